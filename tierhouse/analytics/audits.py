@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions import json_text, utc
 from tierhouse.functions.conversions import id_or_zero, timestamp_or_null
 from tierhouse.operators.frames import small_frame, union_all
+from tierhouse.operators.joins import lookup_join
 from tierhouse.operators.percentiles import exact_percentiles
-from tierhouse.operators.skew import lookup_join
 from tierhouse.sources.schemas import (
     CUSTOMERS_RAW,
     EVENTS,

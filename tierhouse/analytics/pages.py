@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tierhouse.analytics.sessions import EVENT_ORDER, in_sessions, place_if
 from tierhouse.functions.text import is_filled
 from tierhouse.models.gold import PURCHASE, is_named
+from tierhouse.operators.joins import is_small, salted_join
 from tierhouse.operators.sequences import with_neighbour
-from tierhouse.operators.skew import is_small, salted_join, with_group_totals
+from tierhouse.operators.skew import HotKeys, hot_keys, with_group_totals
 from tierhouse.sources.scratch import materialize
 
 # Stands for a purchase where a page is expected. No real page is empty.
@@ -20,7 +21,7 @@ def transitions(events: DataFrame) -> DataFrame:
     """The number and share of moves from each page to the next; a null page means leaving."""
     visits = in_sessions(events).where(is_filled("page_path"))
     moves = materialize(_count_moves(visits.select("session_id", *EVENT_ORDER, "page_path")))
-    return with_group_totals(moves, ["from_page"], total=F.sum("moves")).select(
+    return with_group_totals(moves, ["from_page"], {"total": F.sum("moves")}).select(
         "from_page", "to_page", "moves", (F.col("moves") / F.col("total")).alias("share")
     )
 
@@ -31,30 +32,45 @@ def purchase_probability(events: DataFrame, horizon: int = 10) -> DataFrame:
     Sessions count up to their first purchase. The events are reduced to one row per pair of
     pages, and each step of the horizon is a join of that table with one value per page.
     """
-    steps = in_sessions(events).where(is_named(PURCHASE) | is_filled("page_path"))
-    page = F.when(is_named(PURCHASE), _BUYING).otherwise(F.col("page_path")).alias("page_path")
-    marked = with_group_totals(
-        steps.select("session_id", *EVENT_ORDER, page),
-        ["session_id"],
-        bought=F.min(place_if(F.col("page_path") == _BUYING)),
-    )
-    until_purchase = marked.where(F.col("bought").isNull() | (F.struct(*EVENT_ORDER) <= F.col("bought")))
-    moves = materialize(_count_moves(materialize(until_purchase.drop("bought"))).where(is_filled("from_page")))
-
+    moves = materialize(_moves_until_purchase(events))
     has_few_pages = is_small(moves.select("from_page").distinct())
-    values = _page_values(moves.withColumn("worth", F.lit(0.0)))
-    for _ in range(horizon - 1):
+    hubs = {} if has_few_pages else hot_keys(moves, ["to_page"])
+
+    def with_worth(values: DataFrame) -> DataFrame:
         worth = values.selectExpr("page_path AS to_page", "probability AS worth")
         if has_few_pages:
-            values = _page_values(moves.join(F.broadcast(worth), "to_page", "left"))
-        else:
-            values = _page_values(salted_join(moves, worth, ["to_page"], "from_page", "left"))
+            return moves.join(F.broadcast(worth), "to_page", "left")
+        return salted_join(moves, materialize(worth), ["to_page"], "from_page", "left", hubs)
+
+    values = _page_values(moves.withColumn("worth", F.lit(0.0)))
+    for _ in range(horizon - 1):
+        values = _page_values(with_worth(values))
     return values
 
 
-def _count_moves(visits: DataFrame) -> DataFrame:
-    moves = with_neighbour(visits, ["session_id"], EVENT_ORDER, "page_path", "to_page", following=True)
-    return moves.groupBy(F.col("page_path").alias("from_page"), "to_page").agg(F.count("*").alias("moves"))
+def _moves_until_purchase(events: DataFrame) -> DataFrame:
+    page = F.when(is_named(PURCHASE), _BUYING).otherwise(F.col("page_path"))
+    steps = (
+        in_sessions(events)
+        .where(is_named(PURCHASE) | is_filled("page_path"))
+        .select("session_id", *EVENT_ORDER, page.alias("page_path"))
+    )
+    long_sessions = hot_keys(steps, ["session_id"])
+    first_purchase = {"bought": F.min(place_if(F.col("page_path") == _BUYING))}
+    visits = (
+        with_group_totals(steps, ["session_id"], first_purchase, long_sessions)
+        .where(F.col("bought").isNull() | (F.struct(*EVENT_ORDER) <= F.col("bought")))
+        .drop("bought")
+    )
+    return _count_moves(visits, long_sessions).where(F.col("from_page") != _BUYING)
+
+
+def _count_moves(visits: DataFrame, long_sessions: HotKeys | None = None) -> DataFrame:
+    moves = with_neighbour(
+        visits, ["session_id"], EVENT_ORDER, "page_path", "to_page", following=True, hot=long_sessions
+    )
+    from_page = F.col("page_path").alias("from_page")
+    return moves.groupBy(from_page, "to_page").agg(F.count("*").alias("moves"))
 
 
 def _page_values(moves: DataFrame) -> DataFrame:

@@ -60,19 +60,19 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     The chain is closed from both ends: the first product view after the first page view has to
     precede the last cart addition before the last purchase.
     """
-    place = F.struct(*EVENT_ORDER)
-    marked = with_group_totals(
-        in_sessions(events).select("session_id", *EVENT_ORDER, "event_name"),
-        ["session_id"],
-        first_page=F.min(place_if(is_named(PAGE_VIEW))),
-        last_purchase=F.max(place_if(is_named(PURCHASE))),
-    )
+    steps = in_sessions(events).select("session_id", *EVENT_ORDER, "event_name")
+    ends = {
+        "first_page": F.min(place_if(is_named(PAGE_VIEW))),
+        "last_purchase": F.max(place_if(is_named(PURCHASE))),
+    }
+    marked = with_group_totals(steps, ["session_id"], ends)
+    place, is_cart = F.struct(*EVENT_ORDER), is_named(ADD_TO_CART)
     sessions = marked.groupBy("session_id").agg(
         F.min("event_ts").alias("started_at"),
         F.min("first_page").alias("page"),
         F.min(place_if(is_named(PRODUCT_VIEW) & (place > F.col("first_page")))).alias("product"),
-        F.max(place_if(is_named(ADD_TO_CART))).alias("cart"),
-        F.max(place_if(is_named(ADD_TO_CART) & (place < F.col("last_purchase")))).alias("paid_cart"),
+        F.max(place_if(is_cart)).alias("cart"),
+        F.max(place_if(is_cart & (place < F.col("last_purchase")))).alias("paid_cart"),
     )
     return sessions.groupBy(utc.day("started_at").alias("start_date")).agg(
         F.count("*").alias("sessions"),

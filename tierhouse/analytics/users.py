@@ -14,7 +14,7 @@ from tierhouse.functions.text import is_filled
 from tierhouse.models.gold import PURCHASE, is_named
 from tierhouse.operators.components import smallest_connected
 from tierhouse.operators.latest import first_per_key
-from tierhouse.operators.skew import with_group_totals
+from tierhouse.operators.skew import hot_keys, with_group_totals
 from tierhouse.sources.scratch import materialize
 
 ACTIVE_SPANS = (1, 7, 30)
@@ -25,7 +25,8 @@ def latest_events(events: DataFrame, count: int = 3) -> DataFrame:
     """Each user's newest events, ranked from 1."""
     newest_first = [F.desc("event_ts"), F.desc("event_id")]
     ranked = first_per_key(_identified(events), ["user_id"], newest_first, count, "recency_rank")
-    return ranked.select("user_id", "recency_rank", "event_id", "event_ts", "event_name", "product_id")
+    shown = ("event_id", "event_ts", "event_name", "product_id")
+    return ranked.select("user_id", "recency_rank", *shown)
 
 
 def active_users(events: DataFrame) -> DataFrame:
@@ -110,23 +111,16 @@ def identities(events: DataFrame) -> DataFrame:
     """
     sightings = materialize(_identified(events).select("user_id", "session_id").distinct())
     in_sessions = sightings.where(is_filled("session_id"))
-    links = with_group_totals(in_sessions, ["session_id"], smallest=F.min("user_id"))
-    members = smallest_connected(links.select("user_id", "smallest")).toDF("user_id", "identity_id")
-
-    group_size = (F.col("others") + 1).alias("group_size")
-    followers = with_group_totals(members, ["identity_id"], others=F.count("*"))
-    leaders = members.groupBy("identity_id").agg(F.count("*").alias("others"))
-    linked = followers.unionByName(leaders.withColumn("user_id", F.col("identity_id")))
-    return (
+    links = with_group_totals(in_sessions, ["session_id"], {"smallest": F.min("user_id")})
+    linked = smallest_connected(links.select("user_id", "smallest")).toDF("user_id", "identity_id")
+    everyone = (
         sightings.select("user_id")
         .distinct()
-        .join(linked.select("user_id", "identity_id", group_size), "user_id", "left")
-        .select(
-            "user_id",
-            F.coalesce("identity_id", "user_id").alias("identity_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
+        .join(linked, "user_id", "left")
+        .withColumn("identity_id", F.coalesce("identity_id", "user_id"))
     )
+    large_groups = hot_keys(linked, ["identity_id"])
+    return with_group_totals(everyone, ["identity_id"], {"group_size": F.count("*")}, large_groups)
 
 
 def _identified(events: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ def timestamp_or_null(text: Column) -> Column:
 def event_time_or_null(text: Column) -> Column:
     """An ISO date with a time of day, as events must carry it, cut to milliseconds."""
     seconds = within_supported_years(F.when(matches(text, _ISO_TIME), _iso_seconds(text)))
-    millis = F.rpad(F.regexp_extract(text, r"\.(\d{1,3})", 1), 3, "0").cast("int")
-    return F.timestamp_millis(seconds * 1000 + millis)
+    fraction = F.rpad(F.regexp_extract(text, r"\.(\d{1,3})", 1), 3, "0").cast("int")
+    return F.timestamp_millis(seconds * 1000 + F.when(text.contains("."), fraction).otherwise(0))
 
 
 def epoch_seconds(local_time: Column) -> Column:
@@ -112,7 +112,7 @@ def within_supported_years(seconds: Column) -> Column:
 
 def _iso_seconds(text: Column) -> Column:
     """Seconds since 1970 of text that is known to match the ISO pattern."""
-    sign = F.substring(text, -6, 1)
-    offset = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    sign = text.substr(-6, 1)
+    offset = text.substr(-5, 2).try_cast("int") * 60 + text.substr(-2, 2).try_cast("int")
     minutes_east = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
     return epoch_seconds(F.substring(text, 1, 19)) - minutes_east * 60

@@ -9,14 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierhouse.functions.binding import let
 from tierhouse.functions.conversions import MONTH_NAMES, epoch_seconds, within_supported_years
 from tierhouse.functions.text import matches, strip
 
 # Zone abbreviations with one widely agreed meaning, in hours east of UTC.
 ZONE_HOURS = {
-    "z": 0, "ut": 0, "utc": 0, "gmt": 0,
-    "cet": 1, "cest": 2, "eet": 2, "eest": 3, "msk": 3, "msd": 4, "jst": 9,
-    "edt": -4, "est": -5, "cdt": -5, "cst": -6, "mdt": -6, "mst": -7, "pdt": -7, "pst": -8,
+    "pst": -8,
+    "pdt": -7,
+    "mst": -7,
+    "mdt": -6,
+    "cst": -6,
+    "cdt": -5,
+    "est": -5,
+    "edt": -4,
+    "z": 0,
+    "ut": 0,
+    "utc": 0,
+    "gmt": 0,
+    "cet": 1,
+    "cest": 2,
+    "eet": 2,
+    "eest": 3,
+    "msk": 3,
+    "msd": 4,
+    "jst": 9,
 }
 
 _PARTS = ("year", "month", "day", "hour", "minute", "second", "half", "zone", "sign", "hh", "mm")
@@ -47,8 +64,12 @@ NOTATIONS = {
     ),
     "day_first": rf"{_WEEKDAY}(?<day>\d\d?)[-/.](?<month>0?\d|1[0-2])[-/.]{_YEAR}{_THEN_CLOCK}",
     "month_first": rf"{_WEEKDAY}(?<month>\d\d?)[-/.](?<day>\d\d)[-/.]{_YEAR}{_THEN_CLOCK}",
-    "day_month_name": rf"{_WEEKDAY}{_DAY}(?:[-/]|\.? (?:of )?)?{_MONTH_NAME},?[-/ ]?{_YEAR}{_THEN_CLOCK}",
-    "month_name_day": rf"{_WEEKDAY}{_MONTH_NAME}(?:[-/ ]{_DAY})?,?[-/ ](?<year>\d{{4}}){_THEN_CLOCK}",
+    "day_month_name": (
+        rf"{_WEEKDAY}{_DAY}(?:[-/]|\.? (?:of )?)?{_MONTH_NAME},?[-/ ]?{_YEAR}{_THEN_CLOCK}"
+    ),
+    "month_name_day": (
+        rf"{_WEEKDAY}{_MONTH_NAME}(?:[-/ ]{_DAY})?,?[-/ ](?<year>\d{{4}}){_THEN_CLOCK}"
+    ),
     "year_month_name": rf"(?<year>\d{{4}})[-/ ]{_MONTH_NAME}[-/ ]{_DAY}{_THEN_CLOCK}",
     "year_last": rf"{_WEEKDAY}{_MONTH_NAME} {_DAY} {_CLOCK} (?<year>\d{{4}})",
 }
@@ -65,7 +86,7 @@ def free_form_time(text: Column) -> Column:
     possible. A time without a date stays null rather than depend on the day the job runs.
     """
     tidy = F.lower(F.collate(F.regexp_replace(strip(text), r"(?U)\s+", " "), "UNICODE"))
-    return F.transform(F.array(F.collate(tidy, "UTF8_BINARY")), _read)[0]
+    return let(F.collate(tidy, "UTF8_BINARY"), _read)
 
 
 def _read(text: Column) -> Column:
@@ -76,10 +97,9 @@ def _read(text: Column) -> Column:
         fits = matches(text, pattern)
         notation = notation.when(fits, name)
         listed = listed.when(fits, F.regexp_replace(text, rf"\A(?:{pattern})\z", template))
-    seconds = F.when(is_epoch, F.regexp_extract(text, r"\d{9,10}", 0).try_cast("bigint")).otherwise(
-        F.transform(F.array(F.split(listed, r"\|")), _seconds)[0]
-    )
-    parsed = F.timestamp_seconds(F.transform(F.array(seconds), within_supported_years)[0])
+    whole_seconds = F.regexp_extract(text, r"\d{9,10}", 0).try_cast("bigint")
+    seconds = F.when(is_epoch, whole_seconds).otherwise(let(F.split(listed, r"\|"), _seconds))
+    parsed = F.timestamp_seconds(let(seconds, within_supported_years))
     return F.struct(parsed.alias("parsed"), notation.alias("notation"))
 
 

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierhouse.functions.binding import let
 from tierhouse.functions.conversions import amount_or_zero
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "tierhouse_end_of_text"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+_END = "~end"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
-def object_fields(text: Column, keys: Sequence[str]) -> Column:
+def object_fields(text: Column, keys: Iterable[str]) -> Column:
     """The top-level ``keys`` as a struct of strings; null unless the text is one JSON object.
 
     Strings give their unescaped content, other values their compact JSON text.
     """
-    fields = ", ".join(f"`{key}`: string" for key in (*keys, _END))
-    return _only_object(text, f"struct<{fields}>")
+    return _only_object(text, f"struct<{', '.join(f'`{key}`: string' for key in keys)}>")
 
 
 def value_types(text: Column) -> Column:
@@ -29,31 +33,29 @@ def value_types(text: Column) -> Column:
     # Parsed as text, the string "7" and the number 7 look alike, so strings are tagged first.
     tagged = _only_object(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string, string>")
 
-    def type_name(value: Column) -> Column:
-        first = F.substring(value, 1, 1)
-        return (
-            F.when(value.isNull(), "null")
+    def key_and_type(entry: Column) -> Column:
+        first = F.substring(entry["value"], 1, 1)
+        type_name = (
+            F.when(first.isNull(), "null")
             .when(first == "s", "string")
             .when(first == "{", "object")
             .when(first == "[", "array")
             .when(first.isin("t", "f"), "boolean")
             .otherwise("number")
         )
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), type_name.alias("type"))
 
-    return F.transform(
-        F.map_entries(tagged),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("key"), type_name(entry["value"]).alias("type")
-        ),
-    )
+    return F.transform(F.map_entries(tagged), key_and_type)
 
 
 def number_or_zero(field: Column, text: Column) -> Column:
     """A field of :func:`object_fields` of ``text`` as a double; strings are read as amounts."""
     # Spark renders a number too large for a double as the word Infinity in quotes.
     overflowed = field.endswith('Infinity"') & ~text.contains("Infinity")
-    return F.when(overflowed, F.btrim(field, F.lit('"')).try_cast("double")).otherwise(
-        amount_or_zero(field)
+    return (
+        F.when(field.isNull(), 0.0)
+        .when(overflowed, F.btrim(field, F.lit('"')).try_cast("double"))
+        .otherwise(amount_or_zero(field))
     )
 
 
@@ -63,8 +65,8 @@ def as_sent(field: Column, key: str, text: Column) -> Column:
     Spark renders a nested object with every character beyond U+FFFF as an escaped surrogate
     pair. This undoes that for objects and arrays, and leaves strings exactly as they were.
     """
-    was_nested = F.exists(
-        value_types(text), lambda entry: (entry["key"] == key) & (entry["type"] != "string")
+    was_string = F.exists(
+        value_types(text), lambda entry: (entry["key"] == key) & (entry["type"] == "string")
     )
     pieces = F.regexp_extract_all(field, F.lit(rf"{_SURROGATE_PAIR}|\\.|[^\\]+"), F.lit(0))
 
@@ -72,8 +74,8 @@ def as_sent(field: Column, key: str, text: Column) -> Column:
         character = F.get_json_object(F.concat(F.lit('"'), piece, F.lit('"')), "$")
         return F.when(piece.startswith("\\uD"), character).otherwise(piece)
 
-    restored = F.array_join(F.transform(pieces, unescaped), "")
-    return F.when(field.isNotNull() & field.contains("\\uD") & was_nested, restored).otherwise(field)
+    restored = F.when(was_string, field).otherwise(F.array_join(F.transform(pieces, unescaped), ""))
+    return F.when(field.contains("\\uD"), restored).otherwise(field)
 
 
 def _only_object(text: Column, schema: str) -> Column:
@@ -82,11 +84,11 @@ def _only_object(text: Column, schema: str) -> Column:
     ``from_json`` stops at the end of the first value and ignores what follows. Placed in an
     array before an end marker, the text has to be read to its last character.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    parsed = F.from_json(enclosed, f"array<{schema}>", _STRICT)
+    enclosed = F.concat(F.lit('{"all":['), text, F.lit(f'],"{_END}":true}}'))
+    wrapper = f"`all` array<{schema}>, `{_END}` boolean, broken string"
 
-    def first_of_two(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)[_END].isNotNull(), F.get(items, 0))
+    def only_value(parsed: Column) -> Column:
+        is_whole = parsed[_END] & parsed["broken"].isNull() & (F.size(parsed["all"]) == 1)
+        return F.when(is_whole, F.get(parsed["all"], 0))
 
-    # The lambda gives the parsed array a name, so that it is parsed once however often it is used.
-    return F.transform(F.array(parsed), first_of_two)[0]
+    return let(F.from_json(enclosed, wrapper, _STRICT), only_value)

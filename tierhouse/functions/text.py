@@ -27,6 +27,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def is_filled(name: str) -> Column:
     """A filter for rows whose column is neither null nor empty."""
     return F.col(name) != ""

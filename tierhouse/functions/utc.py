@@ -18,6 +18,12 @@ MAX_PUSHED_RANGES = 16
 _EPOCH = date(1970, 1, 1)
 
 
+def now() -> datetime:
+    """The current time in whole milliseconds, the precision of the landing tables."""
+    instant = datetime.now(UTC)
+    return instant.replace(microsecond=instant.microsecond // 1000 * 1000)
+
+
 def day(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

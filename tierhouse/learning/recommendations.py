@@ -18,7 +18,7 @@ from tierhouse.models.gold import ADD_TO_CART, PRODUCT_VIEW, PURCHASE
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.latest import first_per_key
 from tierhouse.operators.sequences import with_neighbour, with_position
-from tierhouse.operators.skew import lookup_join
+from tierhouse.operators.joins import lookup_join
 from tierhouse.sources.scratch import materialize
 
 # The size of the model: how many neighbours it keeps for each product.

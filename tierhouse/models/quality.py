@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,14 @@ from tierhouse.operators.frames import union_all
 
 
 class Check(NamedTuple):
-    """One test of one column."""
+    """One test of one column. ``offenders`` maps a table to one row per failure."""
 
     column: str
-    test: Literal["not_null", "unique"]
+    test: str
+    offenders: Callable[[DataFrame], DataFrame]
+
+    def __str__(self) -> str:
+        return f"{self.test}({self.column})"
 
 
 class Findings(NamedTuple):
@@ -30,38 +34,24 @@ class Findings(NamedTuple):
 
 
 def not_null(column: str) -> Check:
-    """Fails once for every row where the column is null."""
-    return Check(column, "not_null")
+    """Fails once for every row where the column is null. Parquet's null counts spare the scan."""
+    return Check(column, "not_null", lambda rows: rows.where(F.col(column).isNull()))
 
 
 def unique(column: str) -> Check:
     """Fails once for every non-null value that occurs on more than one row."""
-    return Check(column, "unique")
+
+    def repeated_values(rows: DataFrame) -> DataFrame:
+        counted = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("_rows"))
+        return counted.where(F.col("_rows") > 1)
+
+    return Check(column, "unique", repeated_values)
 
 
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> Findings:
     """Count the rows and each check's failures. Only the tested columns are read."""
-    names = {check: f"check_{number}" for number, check in enumerate(checks)}
-    nulls = (
-        F.count_if(F.col(check.column).isNull()).alias(name)
-        for check, name in names.items()
-        if check.test == "not_null"
-    )
-    repeats = (
-        _repeated_values(rows, check.column).agg(F.count("*").alias(name))
-        for check, name in names.items()
-        if check.test == "unique"
-    )
-    one_row_each = union_all([rows.agg(F.count("*").alias("rows"), *nulls), *repeats])
-    counts = {
-        name: count
-        for row in one_row_each.collect()
-        for name, count in row.asDict().items()
-        if count is not None
-    }
-    return Findings(counts["rows"], {check: counts[name] for check, name in names.items()})
-
-
-def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    counted = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
-    return counted.where(F.col("_rows") > 1)
+    counted = [rows, *(check.offenders(rows) for check in checks)]
+    tagged = union_all(each.select(F.lit(tag).alias("tag")) for tag, each in enumerate(counted))
+    counts = dict(tagged.groupBy("tag").count().collect())
+    row_count, *failures = (counts.get(tag, 0) for tag in range(len(counted)))
+    return Findings(row_count, dict(zip(checks, failures)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions import json_text, text
@@ -23,14 +23,16 @@ from tierhouse.functions.conversions import (
     id_or_zero,
     timestamp_or_null,
 )
-from tierhouse.operators.frames import with_computed_once
+from tierhouse.operators.frames import named, with_computed_once
 from tierhouse.operators.latest import greatest_per_key
 from tierhouse.sources.schemas import CUSTOMER_FIELDS, EVENT_RANK, ORDER_FIELDS
 
 Step = Callable[[DataFrame], DataFrame]
 
+RANK = "_rank"
 # A later version that lacks one of these does not erase what an earlier version knew.
 STICKY_EVENT_COLUMNS = ("user_id", "session_id")
+PROPERTY_COLUMNS = ("product_id", "page_path", "revenue")
 
 
 @dataclass(frozen=True)
@@ -87,36 +89,40 @@ def with_properties(rows: DataFrame) -> DataFrame:
 
 
 def _event_versions(landed: DataFrame) -> DataFrame:
-    rank = F.struct(*EVENT_RANK).alias("_rank")
-    sticky = (
-        F.when(F.col(name).isNotNull(), F.struct(rank, name)).alias(f"_{name}")
-        for name in STICKY_EVENT_COLUMNS
-    )
-    return landed.select("event_id", rank, *sticky)
+    rank = F.struct(*EVENT_RANK)
+    offers = {f"_{name}": _offer(name, rank) for name in STICKY_EVENT_COLUMNS}
+    # A version that makes an offer is ranked there, and need not be shuffled once more.
+    unoffered = F.when(F.coalesce(*STICKY_EVENT_COLUMNS).isNull(), rank)
+    return landed.select("event_id", unoffered.alias(RANK), *named(offers))
 
 
 def _stored_event_versions(stored: DataFrame) -> DataFrame:
-    rows = stored.withColumnRenamed("_ingest_source", "ingest_source")
     rank = F.struct(*EVENT_RANK)
-    sticky = {
-        f"_{name}": F.when(
-            F.col(name).isNotNull(), F.struct(F.coalesce(f"_{name}_rank", rank).alias("_rank"), name)
-        )
-        for name in STICKY_EVENT_COLUMNS
+    offers = {
+        f"_{name}": _offer(name, F.coalesce(f"_{name}_rank", rank)) for name in STICKY_EVENT_COLUMNS
     }
-    return rows.withColumns({"_rank": rank, **sticky})
+    rows = stored.withColumnRenamed("_ingest_source", "ingest_source")
+    return rows.withColumns({RANK: rank, **offers})
+
+
+def _offer(name: str, rank: Column) -> Column:
+    """A version's value for a sticky column behind its rank; null if it has none."""
+    return F.when(F.col(name).isNotNull(), F.struct(rank.alias(RANK), name))
 
 
 def _winning_event(winners: DataFrame) -> DataFrame:
-    rank = F.col("_rank")
+    offers, rank = {name: F.col(f"_{name}") for name in STICKY_EVENT_COLUMNS}, F.col(RANK)
     columns = {name: rank[name] for name in ("event_ts", "event_name", "properties", "ingest_ts")}
     columns["_ingest_source"] = rank["ingest_source"]
-    for name in STICKY_EVENT_COLUMNS:
-        supplier = F.col(f"_{name}")
-        columns[name] = supplier[name]
+    for name, offer in offers.items():
+        columns[name] = offer[name]
         # Nearly always the winner supplies the value itself; null says so and takes no space.
-        columns[f"_{name}_rank"] = F.when(supplier["_rank"] != rank, supplier["_rank"])
-    return winners.withColumns(columns).drop("_rank", *(f"_{n}" for n in STICKY_EVENT_COLUMNS))
+        columns[f"_{name}_rank"] = F.when(offer[RANK] != rank, offer[RANK])
+    return (
+        winners.withColumn(RANK, F.greatest(rank, *(offer[RANK] for offer in offers.values())))
+        .withColumns(columns)
+        .drop(RANK, *(f"_{name}" for name in offers))
+    )
 
 
 def _conform_event(winners: DataFrame) -> DataFrame:
@@ -127,12 +133,12 @@ def _load_versions(fields: tuple[str, ...]) -> Step:
     """Rows of one load share their time, so ties go to the greater raw fields, key first."""
     key = fields[0]
     return lambda landed: landed.select(
-        id_or_zero(F.col(key)).alias(key), F.struct("loaded_at", *fields).alias("_rank")
+        id_or_zero(F.col(key)).alias(key), F.struct("loaded_at", *fields).alias(RANK)
     )
 
 
 def _conform_customer(winners: DataFrame) -> DataFrame:
-    raw = F.col("_rank")
+    raw = F.col(RANK)
     return winners.withColumns(
         {
             "email": F.trim(raw["email"]),
@@ -144,7 +150,7 @@ def _conform_customer(winners: DataFrame) -> DataFrame:
 
 
 def _conform_order(winners: DataFrame) -> DataFrame:
-    raw = F.col("_rank")
+    raw = F.col(RANK)
     return winners.withColumns(
         {
             "customer_id": id_or_zero(raw["customer_id"]),
@@ -155,10 +161,10 @@ def _conform_order(winners: DataFrame) -> DataFrame:
     )
 
 
-def _as_stored(stored: DataFrame) -> DataFrame:
+def _as_is(stored: DataFrame) -> DataFrame:
     return stored
 
 
 EVENTS = LatestWins("event_id", _event_versions, _stored_event_versions, _conform_event)
-CUSTOMERS = LatestWins("customer_id", _load_versions(CUSTOMER_FIELDS), _as_stored, _conform_customer)
-ORDERS = LatestWins("order_id", _load_versions(ORDER_FIELDS), _as_stored, _conform_order)
+CUSTOMERS = LatestWins("customer_id", _load_versions(CUSTOMER_FIELDS), _as_is, _conform_customer)
+ORDERS = LatestWins("order_id", _load_versions(ORDER_FIELDS), _as_is, _conform_order)

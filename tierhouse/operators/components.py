@@ -1,16 +1,16 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of edges never grows, and the number of steps grows only with the logarithm of the longest
-chain.
+number of links never grows, and the number of steps grows only with the logarithm of the longest
+chain. Every link is kept as a ``node`` and a smaller ``root``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.skew import with_group_totals
+from tierhouse.operators.skew import HotKeys, hot_keys, with_group_totals
 from tierhouse.sources.scratch import materialize
 
 
@@ -23,34 +23,34 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    links = materialize(links.distinct())
     while True:
-        links, was_settled = _large_star(links)
-        if was_settled:
+        links = materialize(links.distinct())
+        neighbours = links.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
+        if _forms_stars(neighbours):
             return links
-        links = _small_star(links)
+        # A large-star step gives no node more smaller neighbours, so one count serves both.
+        hubs = hot_keys(neighbours, ["centre"])
+        links = _small_star(_large_star(neighbours, hubs), hubs)
 
 
-def _large_star(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Link each node's greater neighbours to the smallest node around it.
+def _forms_stars(neighbours: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other one."""
+    has_smaller = F.bool_or(F.col("neighbour") < F.col("centre"))
+    nodes = neighbours.groupBy("centre").agg((has_smaller & (F.count("*") > 1)).alias("can_move"))
+    return nodes.where("can_move").isEmpty()
 
-    Also tells whether the graph already was a set of stars, in which no node has both a smaller
-    neighbour and any other one.
-    """
-    both_ways = links.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
-    around = with_group_totals(both_ways, ["centre"], smallest=F.min("neighbour"))
-    is_unsettled = (F.col("smallest") < F.col("centre")) & (F.col("smallest") != F.col("neighbour"))
-    progress = Observation()
-    relinked = materialize(
-        around.observe(progress, F.count_if(is_unsettled).alias("unsettled"))
+
+def _large_star(neighbours: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Link each node's greater neighbours to the smallest node around it."""
+    return (
+        with_group_totals(neighbours, ["centre"], {"smallest": F.min("neighbour")}, hubs)
         .where(F.col("neighbour") > F.col("centre"))
         .select(F.col("neighbour").alias("node"), F.least("centre", "smallest").alias("root"))
     )
-    return relinked, not progress.get["unsettled"]
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    around = with_group_totals(links, ["node"], smallest=F.min("root"))
+    around = with_group_totals(links, ["node"], {"smallest": F.min("root")}, hubs)
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return materialize(around.select(moved.alias("node"), F.col("smallest").alias("root")).distinct())
+    return around.select(moved.alias("node"), F.col("smallest").alias("root"))

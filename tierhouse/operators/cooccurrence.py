@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.joins import grid_join, lookup_join, salted_join
 from tierhouse.operators.latest import first_per_key
-from tierhouse.operators.skew import salted_join, with_group_totals
 from tierhouse.sources.scratch import materialize
 
-SMALL_BASKET = 64
+SMALL_BASKET = 200
+
+_AS_OTHER = {"item": "other", "profile": "other_profile"}
 
 
 def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
@@ -27,13 +29,13 @@ def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BAS
     decides only the route that a basket takes, never the result.
     """
     distinct = materialize(members.select("basket", "item").distinct())
-    sizes = distinct.groupBy("basket").count()
-    large = materialize(sizes.where(F.col("count") > small_basket).select("basket"))
+    large = distinct.groupBy("basket").count().where(F.col("count") > small_basket).drop("count")
     if large.isEmpty():
         shared = _count_directly(distinct)
     else:
-        in_small = salted_join(distinct, large, ["basket"], "item", "left_anti")
-        in_large = salted_join(distinct, large, ["basket"], "item", "left_semi")
+        large = materialize(large)
+        in_small = lookup_join(distinct, large, ["basket"], "item", "left_anti")
+        in_large = lookup_join(distinct, large, ["basket"], "item", "left_semi")
         shared = _add_large(materialize(_count_directly(in_small)), materialize(in_large), count)
     best = first_per_key(shared, ["item"], [F.desc("shared"), "other"], count, "rank")
     return best.join(distinct.groupBy("item").agg(F.count("*").alias("baskets")), "item")
@@ -57,38 +59,35 @@ def _add_large(direct: DataFrame, members: DataFrame, count: int) -> DataFrame:
     # Two independent 64-bit digests name a set of baskets without collecting it.
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"d{seed}") for seed in (1, 2))
     profiles = materialize(members.groupBy("item").agg(F.struct(*digests).alias("profile")))
+    # One more than is asked for, since an item is not its own companion.
     leaders = materialize(first_per_key(profiles, ["profile"], ["item"], count + 1, "place"))
-    examples = leaders.where(F.col("place") == 1).drop("place")
-    overlaps = _profile_overlaps(materialize(salted_join(members, examples, ["item"], "basket")))
+    overlaps = _profile_overlaps(members, leaders.where(F.col("place") == 1))
 
-    as_other = {"item": "other", "profile": "other_profile"}
-    offered = overlaps.join(leaders.drop("place").withColumnsRenamed(as_other), "other_profile")
+    others = leaders.drop("place").withColumnsRenamed(_AS_OTHER)
+    offered = overlaps.join(others, "other_profile")
     best = first_per_key(offered, ["profile"], [F.desc("overlap"), "other"], count + 1)
     from_large_only = (
         salted_join(profiles, best, ["profile"], "item")
         .where(F.col("item") != F.col("other"))
         .select("item", "other", F.col("overlap").alias("shared"))
     )
-
-    profiled = materialize(
-        direct.join(profiles, "item", "left").join(profiles.withColumnsRenamed(as_other), "other", "left")
-    )
-    from_both = salted_join(profiled, overlaps, ["profile", "other_profile"], "item", "left").select(
-        "item", "other", (F.col("shared") + F.coalesce("overlap", F.lit(0))).alias("shared")
-    )
-    candidates = from_both.unionByName(from_large_only)
+    candidates = _with_overlaps(direct, profiles, overlaps).unionByName(from_large_only)
     return candidates.groupBy("item", "other").agg(F.max("shared").alias("shared"))
 
 
-def _profile_overlaps(present: DataFrame) -> DataFrame:
-    """How many large baskets two profiles share. A basket's profiles are dealt out in strips."""
-    sized = with_group_totals(present.select("basket", "profile"), ["basket"], size=F.count("*"))
-    strips = F.ceil(F.col("size") / SMALL_BASKET)
-    dealt = sized.select("basket", F.pmod(F.hash("profile"), strips).alias("strip"), "profile")
-    repeated = sized.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), strips - 1)).alias("strip"),
-        F.col("profile").alias("other_profile"),
-    )
-    met = dealt.join(repeated, ["basket", "strip"])
+def _profile_overlaps(members: DataFrame, examples: DataFrame) -> DataFrame:
+    """How many large baskets two profiles share, going by one example item of each."""
+    present = lookup_join(members, examples, ["item"], "basket").select("basket", "profile")
+    present = materialize(present)
+    met = grid_join(present, present.withColumnsRenamed(_AS_OTHER), ["basket"])
     return materialize(met.groupBy("profile", "other_profile").agg(F.count("*").alias("overlap")))
+
+
+def _with_overlaps(direct: DataFrame, profiles: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """The directly counted pairs, with the overlap of their two profiles added."""
+    one_side = lookup_join(direct, profiles, ["item"], "other", "left")
+    as_other = profiles.withColumnsRenamed(_AS_OTHER)
+    both_sides = materialize(lookup_join(one_side, as_other, ["other"], "item", "left"))
+    joined = lookup_join(both_sides, overlaps, ["profile", "other_profile"], "item", "left")
+    shared = F.col("shared") + F.coalesce("overlap", F.lit(0))
+    return joined.select("item", "other", shared.alias("shared"))

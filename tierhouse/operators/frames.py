@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +37,18 @@ def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def summed_by(key: str, frames: Iterable[DataFrame]) -> DataFrame:
+    """Add up frames of counts: one row per key with the sum of every other column."""
+    rows = union_all(frames)
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Expressions under their names, as ``select`` and ``agg`` take them."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -47,4 +58,4 @@ def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     would parse a JSON text again for every test of it. It does not do so through a generator,
     while filters on the other columns still pass and run first.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))

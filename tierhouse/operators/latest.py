@@ -30,7 +30,6 @@ def first_per_key(
     rank: str | None = None,
 ) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 if ``rank`` is named."""
-    position = rank or "_position"
-    ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    first = ranked.where(F.col(position) <= count)
+    position, window = rank or "_position", Window.partitionBy(*keys).orderBy(*order)
+    first = rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= count)
     return first if rank else first.drop(position)

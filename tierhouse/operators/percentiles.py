@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.skew import broadcast_if_small
+from tierhouse.operators.joins import lookup_join
 from tierhouse.sources.scratch import materialize
 
 BUCKET_BITS = 18
@@ -46,7 +46,7 @@ def exact_percentiles(
         return F.min(F.when(found, F.col(value)))
 
     return (
-        bucketed.join(broadcast_if_small(targets), [*keys, "_bucket"])
+        lookup_join(bucketed, targets, [*keys, "_bucket"], spread_by=value)
         .groupBy(*keys, "_percent", "_position", value)
         .count()
         .withColumn("_reached", reached)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators.frames import small_frame
-from tierhouse.operators.skew import split_hot
+from tierhouse.operators.skew import HotKeys, split_hot
 from tierhouse.sources.scratch import materialize
 
 
@@ -25,6 +25,7 @@ def with_neighbour(
     value: str,
     name: str,
     following: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add, as ``name``, the nearest non-null ``value`` on an earlier row of the same key.
 
@@ -32,31 +33,28 @@ def with_neighbour(
     nulls, and an as-of join when both sides are stacked. Keys must not be null, and ``order``
     must leave no ties within a key. ``rows`` is read more than once.
     """
-    direction = F.desc if following else F.asc
+    direction, last = (F.desc, F.min) if following else (F.asc, F.max)
+    reading_order = [direction(column) for column in order]
 
-    def nearest(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def nearest(column: str, partition: Sequence[str], ordering: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*ordering)
+        return F.last(column, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    ordinary, hot = split_hot(rows, keys)
-    result = ordinary.withColumn(name, nearest(*keys))
-    if hot is None:
+    ordinary_rows, hot_rows = split_hot(rows, keys, hot)
+    result = ordinary_rows.withColumn(name, nearest(value, keys, reading_order))
+    if hot_rows is None:
         return result
 
-    sliced = _slices(hot, [*keys, *map(direction, order)])
-    last = F.min if following else F.max
+    sliced = _slices(hot_rows, [*keys, *reading_order])
     offered = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value")))
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
     # At most one row per hot key plus one per slice.
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(last(offered)["_value"].alias("_last"))
-        .select(*keys, "_slice", F.last("_last", True).over(earlier_slices).alias("_carried"))
+        .select(*keys, "_slice", nearest("_last", keys, ["_slice"]).alias("_carried"))
     )
     stitched = (
-        sliced.withColumn(name, nearest(*keys, "_slice"))
+        sliced.withColumn(name, nearest(value, [*keys, "_slice"], reading_order))
         .join(F.broadcast(carried), [*keys, "_slice"])
         .withColumn(name, F.coalesce(name, "_carried"))
     )
@@ -70,8 +68,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     offsets = zip(sizes, accumulate(sizes.values(), initial=0))
     before = small_frame(rows.sparkSession, offsets, {"_slice": "int", "_before": "bigint"})
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    numbered = sliced.join(F.broadcast(before), "_slice").withColumn(name, F.col("_before") + within)
-    return numbered.drop("_slice", "_before")
+    return (
+        sliced.join(F.broadcast(before), "_slice")
+        .withColumn(name, F.col("_before") + within)
+        .drop("_slice", "_before")
+    )
 
 
 def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -1,39 +1,37 @@
-"""Joins and per-group totals that split hot keys instead of sending each to one task.
+"""Finding hot keys, and per-group totals that do not send a hot key to one task.
 
-A store terminal, a guest account or a faulty client can hold a third of a table. Adaptive
-execution splits neither a window's partition nor a join next to an aggregate, so these operators
-count the keys first and give the hot ones their own route. They read their input more than once:
-pass a stored table or the result of :func:`tierhouse.sources.scratch.materialize`.
+A store terminal, a guest account or a faulty client can hold a third of a table, and adaptive
+execution does not split a window's partition. So keys are counted first, and the hot ones get a
+route of their own. This reads the input more than once: pass a stored table or the result of
+:func:`tierhouse.sources.scratch.materialize`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import ceil
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.frames import small_frame
+from tierhouse.operators.frames import named
 
 HOT_KEY_ROWS_SETTING = "spark.tierhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4_096
 
-BROADCAST_ROWS_SETTING = "spark.tierhouse.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# The row counts of hot keys, by the key's 64-bit hash.
+HotKeys = Mapping[int, int]
 
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), 1)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The row counts of the hot keys, by their 64-bit hash.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Count the keys and return the hot ones. They decide routes only, never a result.
 
-    Only the ``MAX_HOT_KEYS`` largest are returned, so any other key holds less than one
+    At most the ``MAX_HOT_KEYS`` largest are returned, so any other key holds less than one
     ten-thousandth of the rows. A key that shares a hash with a hot one merely takes its route.
     """
     counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
@@ -41,71 +39,32 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys or None if there are none."""
-    hashes = ", ".join(map(str, hot_keys(rows, keys)))
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys or None if there are none.
+
+    Passing the ``hot`` keys of an earlier count saves counting again.
+    """
+    hashes = ", ".join(map(str, hot_keys(rows, keys) if hot is None else hot))
     if not hashes:
         return rows, None
     is_hot = F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) IN ({hashes})")
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
     """Add aggregates over each key's rows to all of them. Keys must not be null.
 
     Ordinary keys take a window. Hot keys are aggregated where they lie and get their totals by
     a broadcast of one row per hot key, so their rows are not shuffled at all.
     """
-    ordinary, hot = split_hot(rows, keys)
+    ordinary_rows, hot_rows = split_hot(rows, keys, hot)
     group = Window.partitionBy(*keys)
-    result = ordinary.withColumns({name: total.over(group) for name, total in totals.items()})
-    if hot is None:
+    result = ordinary_rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    if hot_rows is None:
         return result
-    hot_totals = hot.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return result.unionByName(hot.join(F.broadcast(hot_totals), list(keys)))
-
-
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which ``left`` may have hot keys.
-
-    A hot key's rows are dealt out by the hash of column ``spread_by`` to as many salts as its
-    size needs, and its partners in ``right`` are repeated for each. Other keys have one salt.
-    """
-    hot = hot_keys(left, keys)
-    if not hot:
-        return left.join(right, list(keys), how)
-    spark = left.sparkSession
-    per_salt = max(hot_key_rows(spark), 1)
-    needed = [(key, min(ceil(count / per_salt), MAX_SALTS)) for key, count in hot.items()]
-    salts_by_hash = F.broadcast(small_frame(spark, needed, {"_hash": "bigint", "_salts": "int"}))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        sized = rows.withColumn("_hash", F.xxhash64(*keys)).join(salts_by_hash, "_hash", "left")
-        return sized.select(*rows.columns, salt.alias("_salt"))
-
-    dealt = salted(left, F.pmod(F.hash(spread_by), salts))
-    repeated = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Count a frame of narrow rows, to tell whether it may be broadcast."""
-    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return rows.count() <= int(limit)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the side of a join for a broadcast if it :func:`is_small`, else for a shuffle."""
-    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Broadcast ``lookup`` if it :func:`is_small`; beyond that, do a :func:`salted_join`."""
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    hot_totals = hot_rows.groupBy(*keys).agg(*named(totals))
+    return result.unionByName(hot_rows.join(F.broadcast(hot_totals), list(keys)))

@@ -10,13 +10,12 @@ import logging
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-
 from tierhouse.plans.parallel import side_by_side
 from tierhouse.plans.refresh import Run, refresh
 from tierhouse.sources import deliveries as csv_source
 from tierhouse.sources.deliveries import LANDING_TABLE, Delivery, Load
 from tierhouse.sources.schemas import CSV_LOADS
+from tierhouse.sources.tables import Table
 from tierhouse.sources.warehouse import Warehouse
 
 DATASETS = tuple(LANDING_TABLE)
@@ -48,36 +47,42 @@ def reloading(
     Until then readers, a running refresh among them, find the earlier content complete. Raising
     inside the block, say because a delivery was rejected, leaves the tables as they were.
     """
-    loads = _check_and_report(warehouse, [each for each in deliveries if each.dataset in datasets])
+    loads, written = _check_and_write(warehouse, deliveries, datasets)
+    yield loads
+    for table, folders in written:
+        table.publish_whole(folders)
 
-    def write(dataset: str) -> list[str]:
-        rows = csv_source.read(warehouse.spark, loads, dataset)
-        return warehouse[LANDING_TABLE[dataset]].write(rows)
 
-    written = side_by_side(warehouse.spark, write, datasets)
-    yield loads
-    for dataset, folders in zip(datasets, written):
-        warehouse[LANDING_TABLE[dataset]].publish_only(folders)
+def add(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Load]:
+    """Append the loadable deliveries to their landing tables, for a merge into silver.
 
+    Adding a delivery again repeats its rows in bronze and changes nothing in silver.
+    """
+    loads, written = _check_and_write(warehouse, deliveries, {each.dataset for each in deliveries})
+    for table, folders in written:
+        table.publish_added(folders)
+    return loads
 
-def add(
-    warehouse: Warehouse, deliveries: Sequence[Delivery], dataset: str
-) -> tuple[list[Load], DataFrame]:
-    """Append a dataset's loadable deliveries to its landing table and return the new rows."""
-    loads = _check_and_report(warehouse, [each for each in deliveries if each.dataset == dataset])
-    table = warehouse[LANDING_TABLE[dataset]]
-    folders = table.write(csv_source.read(warehouse.spark, loads, dataset))
-    table.publish_added(folders)
-    return loads, table.read(table.version().only(folders))
 
+def _check_and_write(
+    warehouse: Warehouse, deliveries: Sequence[Delivery], datasets: Collection[str]
+) -> tuple[list[Load], list[tuple[Table, list[str]]]]:
+    spark = warehouse.spark
+    loads = csv_source.check(spark, [each for each in deliveries if each.dataset in datasets])
+    _report(warehouse, loads)
 
-def _check_and_report(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Load]:
-    loads = csv_source.check(warehouse.spark, deliveries)
+    def write(dataset: str) -> tuple[Table, list[str]]:
+        table = warehouse[LANDING_TABLE[dataset]]
+        return table, table.write(csv_source.read(spark, loads, dataset))
+
+    return loads, side_by_side(spark, write, datasets)
+
+
+def _report(warehouse: Warehouse, loads: Sequence[Load]) -> None:
     for load in loads:
-        if load.verdict.status != "ok":
+        if not load.verdict.is_loadable:
             log.warning("Not loading %s: %s", load.delivery.file_name, load.verdict.status)
     warehouse[CSV_LOADS].append_rows(
         (load_id, delivery.file_name, delivery.delivered_at, delivery.dataset, *verdict)
         for load_id, delivery, _, verdict in loads
     )
-    return loads

@@ -4,56 +4,62 @@ from __future__ import annotations
 
 from collections import defaultdict
 from math import ceil
+from typing import NamedTuple
 
-from tierhouse.sources.keyed import split_corrections
-from tierhouse.sources.tables import MONTH, Table, Version, month_of_folder
+from tierhouse.plans.parallel import side_by_side
+from tierhouse.sources.keyed import is_correction
+from tierhouse.sources.tables import Table, is_adopted, month_of_folder
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+class Compacted(NamedTuple):
+    """What a compaction did with one month."""
+
+    partition_month: int
+    files_before: int
+    files_after: int
+
+
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Compacted]:
     """Rewrite each month's small files into files of about the target size, changing no row.
 
     Folders of large files stay as they are, so the cost follows what landed since the last
-    compaction. The new files take the old ones' place in one step, and rows appended meanwhile
-    are kept. A keyed table that has corrections is rewritten whole, which folds them in.
+    compaction. A month's new files take the old ones' place in one step, and rows appended
+    meanwhile are kept. A keyed table that has corrections is rewritten whole, which folds them in.
     """
-    version = table.version()
-    sizes = {folder: table.file_sizes(folder) for folder in version.folders}
-    has_corrections = bool(split_corrections(version.folders)[1])
-    chosen = list(sizes) if has_corrections else _fragmented(sizes, target_file_bytes)
-    if not chosen:
-        return
-
-    files = ceil(sum(sum(sizes[folder]) for folder in chosen) / target_file_bytes)
-    rows = table.read_stored(version.only(chosen))
-    spec = table.spec
-    # Ranges of the sort order split a large month evenly and give each file a span of its own.
-    order = [*([MONTH] if spec.month_of else []), *(spec.sort_by or list(spec.columns)[:1])]
-    arranged = rows.repartitionByRange(files, *order)
-    if has_corrections:
-        table.swap(version, arranged)
-    else:
-        table.publish_copy(chosen, table.write(arranged))
-
-
-def files_per_month(table: Table, version: Version | None = None) -> dict[int, int]:
-    """The number of data files in each month."""
-    counts = defaultdict(int)
-    for folder in (version or table.version()).folders:
-        counts[month_of_folder(folder)] += len(table.file_sizes(folder))
-    return dict(counts)
-
-
-def _fragmented(sizes: dict[str, list[int]], target_file_bytes: int) -> list[str]:
-    """The folders of small files in every month that would end up with fewer files."""
-    small = defaultdict(list)
-    for folder, files in sizes.items():
-        if sum(files) < len(files) * target_file_bytes / 2:
-            small[month_of_folder(folder)].append(folder)
-    return [
+    folders_by_month = defaultdict(list)
+    for folder in table.version().folders:
+        if not is_adopted(folder):
+            folders_by_month[month_of_folder(folder)].append(folder)
+
+    def compact_month(month: int) -> Compacted:
+        return Compacted(month, *_rewrite(table, folders_by_month[month], target_file_bytes))
+
+    return side_by_side(table.spark, compact_month, sorted(folders_by_month))
+
+
+def _rewrite(table: Table, folders: list[str], target_bytes: int) -> tuple[int, int]:
+    """Compact the folders of one month, and return its numbers of files before and after."""
+    sizes = {folder: _file_sizes(table, folder) for folder in folders}
+    files_before, must_fold = sum(map(len, sizes.values())), any(map(is_correction, folders))
+    chosen = [
         folder
-        for folders in small.values()
-        if sum(len(sizes[each]) for each in folders) > 1
-        for folder in folders
+        for folder, files in sizes.items()
+        if must_fold or sum(files) < len(files) * target_bytes / 2
     ]
+    old_files = [size for folder in chosen for size in sizes[folder]]
+    file_count = ceil(sum(old_files) / target_bytes)
+    if file_count >= len(old_files) and not must_fold:
+        return files_before, files_before
+
+    # Ranges of the sort order split a large month evenly and give each file a span of its own.
+    order = table.spec.sort_by or list(table.spec.columns)[:1]
+    written = table.write(table.read_stored(chosen).repartitionByRange(file_count, *order))
+    table.exchange(chosen, written, added=())
+    new_files = sum(len(_file_sizes(table, folder)) for folder in written)
+    return files_before, files_before - len(old_files) + new_files
+
+
+def _file_sizes(table: Table, folder: str) -> list[int]:
+    return [file.size for file in table.files.walk(table.location(folder))]

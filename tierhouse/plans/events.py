@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -12,51 +11,52 @@ from tierhouse.functions import utc
 from tierhouse.functions.conversions import timestamp_or_null
 from tierhouse.models.gold import PAGE_VIEW, PRODUCT_VIEW
 from tierhouse.sources.messages import accepted, rejected, route
-from tierhouse.sources.schemas import EVENTS, MESSAGE_COLUMNS, QUARANTINE
-from tierhouse.sources.tables import Table
+from tierhouse.sources.schemas import EVENTS, QUARANTINE
+from tierhouse.sources.scratch import materialize
+from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse
 
 # The two marker events of a smoke test: name and properties.
 SEED_EVENTS = {PAGE_VIEW: '{"page":"/"}', PRODUCT_VIEW: '{"product_id":"SKU-1"}'}
 
 _REPLAY = "replay"
+_BAD_TIME = "bad_event_ts"
 
 
-def land(warehouse: Warehouse, messages: DataFrame, batch: tuple[str, int] | None = None) -> None:
-    """Append accepted messages to the landing table and the others to the quarantine.
+def land(warehouse: Warehouse, routed: DataFrame, batch: Batch | None = None) -> None:
+    """Append the accepted ones of routed messages to the landing table, the rest to quarantine.
 
-    Given ``(writer, number)``, each table takes the batch once however often this is called.
+    Given a ``batch``, each table takes it once however often this is called.
     """
     # Both writes share one parse. Only rejected messages still need their bodies.
-    body = F.when(F.col("reason").isNotNull(), F.col("body"))
-    routed = route(messages).withColumn("body", body).persist()
+    shared = routed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).persist()
     try:
-        warehouse[EVENTS].append(accepted(routed), batch)
-        quarantine(warehouse, routed, batch)
+        warehouse[EVENTS].append(accepted(shared), batch)
+        quarantine(warehouse, shared, batch)
     finally:
-        routed.unpersist()
+        shared.unpersist()
 
 
-def quarantine(warehouse: Warehouse, routed: DataFrame, batch: tuple[str, int] | None = None) -> None:
+def quarantine(warehouse: Warehouse, routed: DataFrame, batch: Batch | None = None) -> None:
     """Append the rejected ones of routed messages to the dead-letter table, in few files."""
     warehouse[QUARANTINE].append(rejected(routed).hint("rebalance"), batch)
 
 
-def insert_direct(warehouse: Warehouse, messages: DataFrame) -> None:
+def insert_direct(warehouse: Warehouse, routed: DataFrame) -> None:
     """Bypass the router: append the valid events that carry both of their own ingest stamps."""
-    warehouse[EVENTS].append(accepted(route(messages)).where("self_stamped"))
+    warehouse[EVENTS].append(accepted(routed).where("self_stamped"))
 
 
-def import_history(table: Table, landed: DataFrame) -> None:
-    """Take over events that landed elsewhere, each ingest day in its own files as landing left it."""
+def import_history(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Take over events that landed elsewhere, each ingest day in files of its own."""
+    table = warehouse[EVENTS]
     dated = landed.withColumn("ingest_day", utc.day("ingest_ts")).hint("rebalance", "ingest_day")
     table.publish_added(table.write_apart(dated, "ingest_day"))
 
 
 def seed(warehouse: Warehouse) -> None:
     """Append two marker events with fresh ids and the current time, to see data flow."""
-    now = datetime.now(UTC)
-    now = now.replace(microsecond=now.microsecond // 1000 * 1000)
+    now = utc.now()
     warehouse[EVENTS].append_rows(
         (str(uuid4()), now, name, "u1", "s1", properties, now, "seed", None)
         for name, properties in SEED_EVENTS.items()
@@ -77,16 +77,16 @@ def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
 
     def publish_last_replay() -> None:
         if noted := dead_letters.version().marks.get(_REPLAY):
-            landing.publish_added(noted["folders"], (_REPLAY, noted["number"]))
+            landing.publish_added(noted["folders"], Batch(_REPLAY, noted["number"]))
 
     publish_last_replay()
     before = dead_letters.version()
-    held = dead_letters.read(before)
-    has_bad_time = F.col("reason") == "bad_event_ts"
-    retried = route(held.where(has_bad_time), read_event_time=timestamp_or_null)
+    held, has_bad_time = dead_letters.read(before.folders), F.col("reason") == _BAD_TIME
+    retried = materialize(route(held.where(has_bad_time), read_event_time=timestamp_or_null))
     if folders := landing.write(accepted(retried)):
-        still_bad = rejected(retried).select(*MESSAGE_COLUMNS, F.lit("bad_event_ts").alias("reason"))
-        remaining = held.where(~has_bad_time).unionByName(still_bad)
-        dead_letters.swap(before, remaining, **{_REPLAY: {"number": before.number, "folders": folders}})
+        still_bad = rejected(retried).withColumn("reason", F.lit(_BAD_TIME))
+        remaining = dead_letters.write(held.where(~has_bad_time).unionByName(still_bad))
+        note = {_REPLAY: {"number": before.number, "folders": folders}}
+        dead_letters.exchange(before.folders, remaining, marks=note)
         publish_last_replay()
     return accepted(retried).select("message_id", *EVENTS.columns)

@@ -16,64 +16,67 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
 from tierhouse.models import gold, silver
-from tierhouse.operators.frames import union_all
-from tierhouse.operators.skew import broadcast_if_small
+from tierhouse.operators.frames import summed_by, union_all
+from tierhouse.operators.joins import possible_matches
 from tierhouse.plans.models import SOURCE_VERSION, Model
 from tierhouse.sources import schemas
-from tierhouse.sources.keyed import PREVIOUS, KeyedTable
-from tierhouse.sources.tables import NO_MONTH, Table
+from tierhouse.sources.keyed import PREVIOUS, UPSERT_NUMBER, KeyedTable
+from tierhouse.sources.tables import NO_MONTH, Table, month_of_folder
+from tierhouse.sources.versions import Marks, Version
 from tierhouse.sources.warehouse import Warehouse
 
+# The fact column whose day each daily mart groups by.
+FACT_TIME = {schemas.FUNNEL_DAILY: "event_ts", schemas.SALES_DAILY: "order_ts"}
+# A daily mart with more changed days than this is rebuilt instead.
+MAX_CHANGED_DAYS = 2_000
+
 _RULES = {
     schemas.FCT_EVENTS: silver.EVENTS,
     schemas.DIM_CUSTOMER: silver.CUSTOMERS,
     schemas.FCT_ORDERS: silver.ORDERS,
 }
-# The fact column whose day each daily mart groups by.
-_FACT_TIME = {schemas.FUNNEL_DAILY: "event_ts", schemas.SALES_DAILY: "order_ts"}
-
-MAX_CHANGED_DAYS = 2_000
 
 
 def catch_up(warehouse: Warehouse, model: Model) -> None:
-    """Apply what a table's source has gained; rebuild if the source was replaced or compacted."""
+    """Apply what a table's source has gained; rebuild where the source's rows were replaced."""
     source, target = warehouse[model.source], warehouse[model.table]
-    reflected, now = target.version().marks.get(SOURCE_VERSION), source.version()
-    if reflected == now.number:
-        return
-    added = None if reflected is None else now.added_since(source.version(reflected))
+    before, now = target.version(), source.version()
+    reflected, marks = before.marks.get(SOURCE_VERSION), {SOURCE_VERSION: now.number}
+    added = None if reflected is None else source.versions.added_between(reflected, now.number)
     if added is None:
         model.rebuild(warehouse)
+    elif not added:
+        return
     elif model.table in _RULES:
-        merge(target, source.read(added), now.number)
+        merge(target, source.read(added), marks)
     elif model.table is schemas.PRODUCT_POPULARITY:
-        _adjust_popularity(target, source.changes(added), now.number)
-    elif (days := _changed_days(source.changes(added), model)) is not None:
-        replace_days(target, model, source.read(now), days, now.number)
+        _adjust_popularity(target, before, source.written_rows(added), marks)
+    elif days := _changed_days(source.written_rows(added), model):
+        replace_days(target, model, source.read(now.folders), days, marks)
     else:
         model.rebuild(warehouse)
 
 
-def merge(table: KeyedTable, landed: DataFrame, source_version: int | None = None) -> DataFrame:
+def merge(table: KeyedTable, landed: DataFrame, marks: Marks | None = None) -> list[str]:
     """Upsert landing rows into their silver table, with the outcome of a rebuild over all rows.
 
     The stored table is scanned once for the keys of ``landed``. Only those rows are shuffled, and
-    only the ones that change are written, so merging the same rows again writes none.
-
-    Returns the written rows, each with the row it replaced as ``_previous``.
+    only the ones that change are written, so merging the same rows again writes none. Returns the
+    written folders, whose :meth:`KeyedTable.written_rows` tell what changed.
     """
     rule, spec, before = _RULES[table.spec], table.spec, table.version()
     incoming = rule.landed_versions(landed)
-    key_hash = F.xxhash64(rule.key)
-    wanted = broadcast_if_small(incoming.select(key_hash.alias("_wanted")).distinct())
-    stored = table.read_stored(before).join(wanted, key_hash == F.col("_wanted"), "left_semi")
-
-    whole_row = F.struct(*spec.stored_columns)
-    rivals = rule.stored_versions(stored.withColumn("_stored", whole_row))
-    resolved = rule.resolve(union_all([rivals.select(*incoming.columns, "_stored"), incoming]))
-    previous = F.col("_stored").dropFields(*spec.merge_columns)
-    changed = resolved.where(~whole_row.eqNullSafe(F.col("_stored"))).withColumn(PREVIOUS, previous)
-    return table.changes(table.upsert(before, changed, **{SOURCE_VERSION: source_version}))
+    row, stored_row = F.struct(*spec.stored_columns), F.col("_stored.row")
+    stored = possible_matches(table.written_rows(before.folders), incoming, [rule.key])
+    rivals = rule.stored_versions(
+        stored.withColumn("_stored", F.struct(UPSERT_NUMBER, row.alias("row")))
+    )
+    changed = (
+        rule.resolve(union_all([rivals.select(*incoming.columns, "_stored"), incoming]))
+        .where(stored_row.isNull() | (row != stored_row))
+        .withColumn(PREVIOUS, stored_row.dropFields(*spec.merge_columns))
+    )
+    return table.upsert(changed, before, marks)
 
 
 def replace_days(
@@ -81,25 +84,26 @@ def replace_days(
     model: Model,
     facts: DataFrame,
     days: Collection[date | None],
-    source_version: int | None = None,
+    marks: Marks | None = None,
 ) -> None:
     """Recompute some days of a daily mart from its facts, rewriting only their months.
 
     Distinct counts cannot be adjusted, and a sum that once held NaN or a huge total cannot be
     undone, so these days are aggregated afresh. Groups that have become empty disappear.
     """
+    before = mart.version()
     months = {day.year * 100 + day.month if day else NO_MONTH for day in days}
-    touched = mart.version().in_months(months)
+    touched = [folder for folder in before.folders if month_of_folder(folder) in months]
     other_days = mart.read(touched).where(~utc.is_among(mart.spec.month_of, days))
-    recomputed = model.build(facts.where(utc.on_days(_FACT_TIME[mart.spec], days)))
-    marks = {} if source_version is None else {SOURCE_VERSION: source_version}
-    mart.swap(touched, recomputed.unionByName(other_days).hint("rebalance"), **marks)
+    recomputed = model.build(facts.where(utc.on_days(FACT_TIME[mart.spec], days)))
+    written = mart.write(recomputed.unionByName(other_days).hint("rebalance"))
+    mart.exchange(touched, written, marks=marks, unchanged_since=before)
 
 
 def backfill_month(
     warehouse: Warehouse, model: Model, year: int, month: int, facts: DataFrame | None = None
 ) -> None:
-    """Recompute one month of a daily mart, from silver or ``facts``; other months stay as they are."""
+    """Recompute one month of a daily mart, from silver or ``facts``. Other months stay as is."""
     days = [date(year, month, day + 1) for day in range(monthrange(year, month)[1])]
     facts = warehouse[model.source].read() if facts is None else facts
     replace_days(warehouse[model.table], model, facts, days)
@@ -107,7 +111,7 @@ def backfill_month(
 
 def _changed_days(changes: DataFrame, model: Model) -> list[date | None] | None:
     """The days that changed rows have entered or left; None if a rebuild is the better way."""
-    time = _FACT_TIME.get(model.table)
+    time = FACT_TIME.get(model.table)
     if time is None:
         return None
     days = _signed(changes, time).select(utc.day(time)).distinct().limit(MAX_CHANGED_DAYS + 1)
@@ -115,13 +119,12 @@ def _changed_days(changes: DataFrame, model: Model) -> list[date | None] | None:
     return listed if len(listed) <= MAX_CHANGED_DAYS else None
 
 
-def _adjust_popularity(mart: Table, changes: DataFrame, source_version: int) -> None:
+def _adjust_popularity(mart: Table, before: Version, changes: DataFrame, marks: Marks) -> None:
     """Add the new versions' counts and take back the replaced ones', without reading the facts."""
-    before = mart.version()
     delta = gold.product_popularity(_signed(changes, "product_id", "event_name"), F.col("sign"))
-    counts = (F.sum(name).alias(name) for name in delta.columns if name != "product_id")
-    after = mart.read_stored(before).unionByName(delta).groupBy("product_id").agg(*counts)
-    mart.swap(before, after.where(F.col("_events") > 0), **{SOURCE_VERSION: source_version})
+    after = summed_by("product_id", [mart.read_stored(before.folders), delta])
+    written = mart.write(after.where(F.col("_events") > 0))
+    mart.exchange(before.folders, written, marks=marks, unchanged_since=before)
 
 
 def _signed(changes: DataFrame, *columns: str) -> DataFrame:

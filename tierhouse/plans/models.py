@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.models import gold, silver
 from tierhouse.models.quality import Check, not_null, unique
 from tierhouse.sources import schemas
-from tierhouse.sources.schemas import TableSpec
+from tierhouse.sources.schemas import LANDED_AT, TableSpec
 from tierhouse.sources.warehouse import Warehouse
 
 # The mark in which a derived table notes the version of its source that it reflects.
@@ -26,13 +28,16 @@ class Model:
     build: Callable[[DataFrame], DataFrame]
     checks: tuple[Check, ...]
 
-    def rebuild(self, warehouse: Warehouse, source_rows: DataFrame | None = None) -> None:
-        """Replace the table by a full build from its source table, or from ``source_rows``."""
-        reflected = None
-        if source_rows is None:
-            version = warehouse[self.source].version()
-            source_rows, reflected = warehouse[self.source].read(version), version.number
-        warehouse[self.table].replace(self.build(source_rows), **{SOURCE_VERSION: reflected})
+    def rebuild(self, warehouse: Warehouse, landed_before: datetime | None = None) -> None:
+        """Replace the table by a full build from its source.
+
+        With ``landed_before``, a silver table is built as it would have been at that time.
+        """
+        version = warehouse[self.source].version()
+        rows, reflected = warehouse[self.source].read(version.folders), version.number
+        if landed_before and self.source in LANDED_AT:
+            rows, reflected = rows.where(F.col(LANDED_AT[self.source]) < landed_before), None
+        warehouse[self.table].replace(self.build(rows), {SOURCE_VERSION: reflected})
 
 
 FCT_EVENTS = Model(
@@ -72,4 +77,7 @@ EVENT_MODELS = (FCT_EVENTS, FUNNEL_DAILY, PRODUCT_POPULARITY)
 
 def with_check(models: Sequence[Model], table: TableSpec, check: Check) -> list[Model]:
     """The same models with one more check on ``table``."""
-    return [replace(m, checks=(*m.checks, check)) if m.table is table else m for m in models]
+    return [
+        replace(model, checks=(*model.checks, check)) if model.table is table else model
+        for model in models
+    ]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from tierhouse.operators.frames import small_frame
 from tierhouse.plans.incremental import catch_up
 from tierhouse.plans.models import ALL_MODELS, Model
 from tierhouse.plans.parallel import side_by_side
-from tierhouse.sources.schemas import REFRESH_RUNS, TableSpec
+from tierhouse.sources.schemas import REFRESH_RUNS
 from tierhouse.sources.warehouse import Warehouse
 
 OK, FAILED, SKIPPED, ERROR = "ok", "failed", "skipped", "error"
@@ -84,7 +84,7 @@ def refresh(
     *,
     incremental: bool = False,
     gate: bool = True,
-    landing: Mapping[TableSpec, DataFrame] | None = None,
+    landed_before: datetime | None = None,
 ) -> Run:
     """Bring the silver and gold tables up to date and add the run to ``ops.refresh_runs``.
 
@@ -95,30 +95,28 @@ def refresh(
     Args:
         incremental: merge only what has landed since the last run. The tables come out the same.
         gate: skip a table, keeping its last good content, when a test of its source failed.
-        landing: rows to use in place of the warehouse's own landing tables, which saves copying
-            data that already lies elsewhere. Tables built from them are always rebuilt.
+        landed_before: rebuild the tables as they would have been at that time, such as a close.
     """
     started_at, outcomes = datetime.now(UTC), {}
 
     def is_blocked(model: Model) -> bool:
-        source = outcomes.get(model.source)
-        return source is not None and (source.status == ERROR or gate and source.status == FAILED)
+        blocking = (ERROR, FAILED) if gate else (ERROR,)
+        return model.source in outcomes and outcomes[model.source].status in blocking
 
     def build_and_test(model: Model) -> Outcome:
         name, table = model.table.name, warehouse[model.table]
         if is_blocked(model):
             return Outcome(name, SKIPPED, evaluate(table.read(), ()))
-        source_rows = (landing or {}).get(model.source)
         try:
-            if incremental and source_rows is None:
+            if incremental and landed_before is None:
                 catch_up(warehouse, model)
             else:
-                model.rebuild(warehouse, source_rows)
+                model.rebuild(warehouse, landed_before)
             findings = evaluate(table.read(), model.checks)
         except Exception as error:
             return Outcome(name, ERROR, Findings(None, {}), error)
         for check in findings.failed:
-            log.warning("%s: %s(%s) has %d failures", name, *check[::-1], findings.failures[check])
+            log.warning("%s: %s has %d failures", name, check, findings.failures[check])
         return Outcome(name, FAILED if findings.failed else OK, findings)
 
     for layer in ("silver", "gold"):

@@ -8,7 +8,6 @@ from tierhouse.analytics import audits, parsing
 from tierhouse.plans import models
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources.schemas import CUSTOMERS_RAW, EVENTS, FCT_EVENTS, FUNNEL_DAILY, ORDERS_RAW
-from tierhouse.sources.warehouse import Warehouse
 
 
 def parse_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +61,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver events and the funnel, then compare all three layers day by day."""
-    landed, warehouse = Inputs(spark, data_dir).landed(EVENTS), Warehouse.temporary(spark)
-    models.FCT_EVENTS.rebuild(warehouse, landed)
+    warehouse = Inputs(spark, data_dir).warehouse(EVENTS)
+    models.FCT_EVENTS.rebuild(warehouse)
     models.FUNNEL_DAILY.rebuild(warehouse)
-    return audits.reconcile(landed, warehouse[FCT_EVENTS].read(), warehouse[FUNNEL_DAILY].read())
+    layers = (warehouse[table].read() for table in (EVENTS, FCT_EVENTS, FUNNEL_DAILY))
+    return audits.reconcile(*layers)
 
 
 def event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

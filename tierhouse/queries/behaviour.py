@@ -22,7 +22,7 @@ _PRODUCT_STEP = ("user_id", *EVENT_ORDER, "event_name", "product_id")
 
 def funnel_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel with one column per stage and the ratios between them."""
-    events = Inputs(spark, data_dir).events_without_properties()
+    events = Inputs(spark, data_dir).unparsed_events()
     return sessions.daily_conversion(gold.funnel_daily(events))
 
 
@@ -48,22 +48,22 @@ def latest_events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact new, daily, weekly and monthly active users."""
-    return users.active_users(Inputs(spark, data_dir).events_without_properties())
+    return users.active_users(Inputs(spark, data_dir).unparsed_events())
 
 
 def user_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new visitors come back in later weeks."""
-    return users.weekly_retention(Inputs(spark, data_dir).events_without_properties())
+    return users.weekly_retention(Inputs(spark, data_dir).unparsed_events())
 
 
 def user_visits_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, cut at pauses of half an hour."""
-    return users.visits(Inputs(spark, data_dir).events_without_properties())
+    return users.visits(Inputs(spark, data_dir).unparsed_events())
 
 
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of user ids that are linked through shared sessions."""
-    return users.identities(Inputs(spark, data_dir).events_without_properties())
+    return users.identities(Inputs(spark, data_dir).unparsed_events())
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +95,14 @@ def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel with estimated sessions and users."""
-    events = Inputs(spark, data_dir).events_without_properties()
+    events = Inputs(spark, data_dir).unparsed_events()
     return estimates.funnel_daily(estimates.audience_sketches(events))
 
 
 def approx_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily sketches, then estimate users and sessions of every period from them alone."""
     sketches = Warehouse.temporary(spark)[AUDIENCE_SKETCHES]
-    sketches.replace(estimates.audience_sketches(Inputs(spark, data_dir).events_without_properties()))
+    sketches.replace(estimates.audience_sketches(Inputs(spark, data_dir).unparsed_events()))
     return estimates.audience_by_period(sketches.read())
 
 

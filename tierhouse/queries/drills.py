@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tierhouse.functions import utc
 from tierhouse.models.quality import not_null
-from tierhouse.operators.frames import union_all
+from tierhouse.operators.frames import small_frame
 from tierhouse.plans.batch import reloading
 from tierhouse.plans.models import ALL_MODELS, with_check
+from tierhouse.plans.parallel import side_by_side
 from tierhouse.plans.refresh import Run, refresh
 from tierhouse.queries.inputs import LAST_CLOSE, Inputs
 from tierhouse.sources.schemas import FCT_EVENTS, LANDING_TABLES
-from tierhouse.sources.warehouse import Warehouse
 
 
 class Stopped(BaseException):
@@ -26,36 +27,32 @@ class Stopped(BaseException):
 def build_gate_skips_dependants(
     spark: SparkSession, data_dir: str, first_run_on: date = LAST_CLOSE
 ) -> DataFrame:
-    """Refresh, then refresh again demanding a user on every event: its marts must stay as were."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    first = refresh(warehouse, landing=inputs.landing(before=first_run_on))
-    stricter = with_check(ALL_MODELS, FCT_EVENTS, not_null("user_id"))
-    second = refresh(warehouse, stricter, landing=inputs.landing())
-    statuses = second.tables().select("table_name", "status")
-    return _per_table(statuses, _sizes(first, "rows_before"), _sizes(second, "rows_after"))
+    """Refresh, then refresh again demanding a user on every event: its marts must stay put."""
+    warehouse = Inputs(spark, data_dir).warehouse(*LANDING_TABLES)
+    first = refresh(warehouse, landed_before=utc.midnight(first_run_on))
+    second = refresh(warehouse, with_check(ALL_MODELS, FCT_EVENTS, not_null("user_id")))
+    sizes = _per_table(spark, rows_before=_sizes(first), rows_after=_sizes(second))
+    return second.tables().select("table_name", "status").join(sizes, "table_name")
 
 
 def refresh_resume_after_stop(
     spark: SparkSession, data_dir: str, first_run_on: date = LAST_CLOSE
 ) -> DataFrame:
-    """Refresh, stop a second refresh between silver and gold, and simply run it again."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    first = refresh(warehouse, landing=inputs.landing(before=first_run_on))
+    """Refresh, stop a second refresh between silver and gold, and let the next run finish it."""
+    warehouse = Inputs(spark, data_dir).warehouse(*LANDING_TABLES)
+    first = refresh(warehouse, landed_before=utc.midnight(first_run_on))
 
     def stop(_source: DataFrame) -> DataFrame:
         raise Stopped
 
     stopping = [replace(m, build=stop) if m.table.layer == "gold" else m for m in ALL_MODELS]
     with suppress(Stopped):
-        refresh(warehouse, stopping, landing=inputs.landing())
-    after_stop = union_all(
-        warehouse[model.table]
-        .read()
-        .agg(F.lit(model.table.name).alias("table_name"), F.count("*").alias("rows_stopped"))
-        for model in ALL_MODELS
+        refresh(warehouse, stopping)
+    stopped = side_by_side(spark, lambda model: warehouse[model.table].read().count(), ALL_MODELS)
+    resumed = refresh(warehouse, incremental=True)
+    return _per_table(
+        spark, rows_first=_sizes(first), rows_stopped=stopped, rows_resumed=_sizes(resumed)
     )
-    resumed = refresh(warehouse, landing=inputs.landing())
-    return _per_table(_sizes(first, "rows_first"), after_stop, _sizes(resumed, "rows_resumed"))
 
 
 def refresh_during_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +64,19 @@ def refresh_during_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(*LANDING_TABLES)
     before = refresh(warehouse)
-    with reloading(warehouse, inputs.deliveries()):
+    with inputs.deliveries() as deliveries, reloading(warehouse, deliveries):
         during = refresh(warehouse)
     after = refresh(warehouse, incremental=True)
     return _per_table(
-        _sizes(before, "rows_before"), _sizes(during, "rows_during"), _sizes(after, "rows_after")
+        spark, rows_before=_sizes(before), rows_during=_sizes(during), rows_after=_sizes(after)
     )
 
 
-def _sizes(run: Run, name: str) -> DataFrame:
+def _sizes(run: Run) -> list[int]:
     """The row counts that a run read from the published tables."""
-    return run.tables().select("table_name", F.col("row_count").alias(name))
+    return [outcome.findings.row_count for outcome in run.outcomes]
 
 
-def _per_table(*reports: DataFrame) -> DataFrame:
-    stacked = union_all(reports)
-    return stacked.groupBy("table_name").agg(*(F.max(n).alias(n) for n in stacked.columns[1:]))
+def _per_table(spark: SparkSession, **sizes: Sequence[int]) -> DataFrame:
+    rows = zip((model.table.name for model in ALL_MODELS), *sizes.values())
+    return small_frame(spark, rows, {"table_name": "string", **dict.fromkeys(sizes, "bigint")})

@@ -1,4 +1,4 @@
-"""The input folder of the queries.
+"""The input folder of the queries. Each table is a Parquet file or folder ``<name>.parquet``.
 
 ===================  ==================================================================
 ``bronze_events``    landed events, with the columns of ``bronze.events``
@@ -12,13 +12,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions import utc
 from tierhouse.models import silver
 from tierhouse.plans.parallel import side_by_side
 from tierhouse.sources import archive, scratch
@@ -26,19 +27,27 @@ from tierhouse.sources.deliveries import Delivery
 from tierhouse.sources.schemas import (
     CUSTOMERS_RAW,
     EVENTS,
-    LANDED_AT,
     MESSAGE_COLUMNS,
     ORDERS_RAW,
     TableSpec,
     ddl,
 )
 from tierhouse.sources.warehouse import Warehouse
+from tierhouse.streaming.replay import replayed
 
 # The default for queries that compare "then" with "now": the close of May 2025.
 LAST_CLOSE = date(2025, 6, 1)
 
-_LANDING_FILES = {EVENTS: "bronze_events", CUSTOMERS_RAW: "customers_raw", ORDERS_RAW: "orders_raw"}
-_FROM_PROPERTIES = {"product_id", "page_path", "revenue"}
+INPUT_COLUMNS = {
+    "bronze_events": EVENTS.columns,
+    "customers_raw": CUSTOMERS_RAW.columns,
+    "orders_raw": ORDERS_RAW.columns,
+    "event_messages": MESSAGE_COLUMNS,
+    "csv_files": archive.FILE_COLUMNS,
+    "csv_lines": archive.LINE_COLUMNS,
+}
+
+_LANDED = {EVENTS: "bronze_events", CUSTOMERS_RAW: "customers_raw", ORDERS_RAW: "orders_raw"}
 
 
 @dataclass(frozen=True)
@@ -48,38 +57,42 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def landed(self, table: TableSpec, before: date | None = None) -> DataFrame:
-        """A landing table, or what it held when the day ``before`` began."""
-        rows = self._read(_LANDING_FILES[table], ddl(table.columns))
-        return rows if before is None else rows.where(F.col(LANDED_AT[table]) < utc.midnight(before))
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(self._path(name))
+
+    def stream(self, name: str) -> AbstractContextManager[DataFrame]:
+        """A whole table as a stream of several batches."""
+        return replayed(self.spark, self._path(name), INPUT_COLUMNS[name])
 
-    def landing(self, before: date | None = None) -> dict[TableSpec, DataFrame]:
+    def landed(self, table: TableSpec) -> DataFrame:
+        return self.table(_LANDED[table])
+
+    def landing(self) -> dict[TableSpec, DataFrame]:
         """All three landing tables."""
-        return {table: self.landed(table, before) for table in _LANDING_FILES}
+        return {table: self.landed(table) for table in _LANDED}
 
     def messages(self) -> DataFrame:
-        return self._read("event_messages", ddl(MESSAGE_COLUMNS))
-
-    def csv_archive(self) -> tuple[DataFrame, DataFrame]:
-        files = self._read("csv_files", archive.FILES_SCHEMA)
-        return files, self._read("csv_lines", archive.LINES_SCHEMA)
+        return self.table("event_messages")
 
-    def deliveries(self, dataset: str | None = None) -> list[Delivery]:
+    @contextmanager
+    def deliveries(self, dataset: str | None = None) -> Iterator[list[Delivery]]:
         """The archived deliveries, of one dataset or of both, as CSV files on scratch storage."""
-        files, lines = self.csv_archive()
+        files = self.table("csv_files")
         chosen = files if dataset is None else files.where(F.col("dataset") == dataset)
-        return archive.restore(chosen, lines, f"{scratch.new_folder(self.spark, 'csv')}/files")
+        with scratch.temporary_folder(self.spark, "csv") as folder:
+            yield archive.restore(chosen, self.table("csv_lines"), f"{folder}/files")
 
     def events(self) -> DataFrame:
         return silver.current_events(self.landed(EVENTS))
 
-    def events_without_properties(self) -> DataFrame:
+    def unparsed_events(self) -> DataFrame:
+        """The current events without product, page and revenue, which spares reading JSON."""
         return silver.deduplicated_events(self.landed(EVENTS))
 
     def stored_events(self, *columns: str) -> DataFrame:
         """Some columns of the current events, written down for a report that scans them twice."""
-        needs_json = _FROM_PROPERTIES.intersection(columns)
-        events = self.events() if needs_json else self.events_without_properties()
+        needs_json = not set(columns).isdisjoint(silver.PROPERTY_COLUMNS)
+        events = self.events() if needs_json else self.unparsed_events()
         return scratch.materialize(events.select(*columns))
 
     def customers(self) -> DataFrame:
@@ -89,11 +102,18 @@ class Inputs:
         return silver.current_orders(self.landed(ORDERS_RAW))
 
     def warehouse(self, *landed: TableSpec) -> Warehouse:
-        """A temporary warehouse that starts with the named landing tables filled."""
+        """A temporary warehouse whose named landing tables start as the inputs, read in place."""
+        warehouse = Warehouse.temporary(self.spark)
+        for table in landed:
+            warehouse[table].adopt(self._path(_LANDED[table]))
+        return warehouse
+
+    def loaded_warehouse(self, *landed: TableSpec) -> Warehouse:
+        """Like :meth:`warehouse`, but the inputs are written into it, by month and sorted."""
         warehouse = Warehouse.temporary(self.spark)
         warehouse.create()
         side_by_side(self.spark, lambda table: warehouse[table].append(self.landed(table)), landed)
         return warehouse
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"

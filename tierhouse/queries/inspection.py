@@ -23,12 +23,12 @@ def inspect_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspect_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of events in bronze and in silver."""
     inputs = Inputs(spark, data_dir)
-    return inspection.layer_counts(inputs.landed(EVENTS), inputs.events_without_properties())
+    return inspection.layer_counts(inputs.landed(EVENTS), inputs.unparsed_events())
 
 
 def inspect_funnel_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest rows of the funnel mart."""
-    events = Inputs(spark, data_dir).events_without_properties()
+    events = Inputs(spark, data_dir).unparsed_events()
     return inspection.latest_funnel(gold.funnel_daily(events))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.operators.frames import small_frame, union_all
-from tierhouse.plans import batch, compaction, events
+from tierhouse.plans import batch, events
+from tierhouse.plans.compaction import compact
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources import archive
 from tierhouse.sources.deliveries import LANDING_TABLE
@@ -18,7 +19,8 @@ from tierhouse.sources.warehouse import Warehouse
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every announced CSV delivery for presence, columns and complete records."""
-    return archive.validate(*Inputs(spark, data_dir).csv_archive())
+    inputs = Inputs(spark, data_dir)
+    return archive.validate(inputs.table("csv_files"), inputs.table("csv_lines"))
 
 
 def bronze_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +36,13 @@ def bronze_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_reload_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload both filled batch tables twice, then count rows and loads per delivered file."""
     inputs, tables = Inputs(spark, data_dir), (CUSTOMERS_RAW, ORDERS_RAW)
-    warehouse, deliveries = inputs.warehouse(*tables), inputs.deliveries()
-    batch.reload(warehouse, deliveries)
-    batch.reload(warehouse, deliveries)
-    rows = union_all(warehouse[t].read().withColumn("table_name", F.lit(t.name)) for t in tables)
+    warehouse = inputs.loaded_warehouse(*tables)
+    with inputs.deliveries() as deliveries:
+        batch.reload(warehouse, deliveries)
+        batch.reload(warehouse, deliveries)
+    rows = union_all(
+        warehouse[table].read().withColumn("table_name", F.lit(table.name)) for table in tables
+    )
     return rows.groupBy("table_name", "file_name", "loaded_at").agg(
         F.count("*").alias("row_count"), F.count_distinct("load_id").alias("loads")
     )
@@ -45,57 +50,52 @@ def bronze_reload_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_partition_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landing tables by month and sorted; list each partition's size and time span."""
-    warehouse = Inputs(spark, data_dir).warehouse(*LANDING_TABLES)
-    return union_all(
+    warehouse = Inputs(spark, data_dir).loaded_warehouse(*LANDING_TABLES)
+    times = union_all(
         warehouse[table]
         .read_stored()
-        .groupBy(F.lit(table.name).alias("table_name"), MONTH)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(table.month_of).alias("first_ts"),
-            F.max(table.month_of).alias("last_ts"),
-        )
+        .select(F.lit(table.name).alias("table_name"), MONTH, F.col(table.month_of).alias("time"))
         for table in LANDING_TABLES
     )
+    return times.groupBy("table_name", MONTH).agg(
+        F.count("*").alias("row_count"),
+        F.min("time").alias("first_ts"),
+        F.max("time").alias("last_ts"),
+    )
 
 
 def events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the messages that cannot land to the dead-letter table, each with its reason."""
-    warehouse = Warehouse.temporary(spark)
-    events.quarantine(warehouse, route(Inputs(spark, data_dir).messages()))
-    return warehouse[QUARANTINE].read()
+    return _with_quarantine(Inputs(spark, data_dir))[QUARANTINE].read()
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad messages, then recover those whose only fault is the time's notation."""
-    warehouse = Warehouse.temporary(spark)
-    events.quarantine(warehouse, route(Inputs(spark, data_dir).messages()))
-    return events.replay_dead_letters(warehouse)
+    return events.replay_dead_letters(_with_quarantine(Inputs(spark, data_dir)))
 
 
 def direct_events_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the self-stamped messages; count rows before, added and after by month and source."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse(EVENTS)
-    table = warehouse[EVENTS]
-    before = table.version()
-    events.insert_direct(warehouse, inputs.messages())
-    old = table.read_stored(before).withColumn("is_added", F.lit(False))
-    added = table.read_stored(table.version().added_since(before)).withColumn("is_added", F.lit(True))
+    warehouse = inputs.loaded_warehouse(EVENTS)
+    before = warehouse[EVENTS].read_stored().withColumn("is_after", F.lit(False))
+    events.insert_direct(warehouse, route(inputs.messages()))
+    after = warehouse[EVENTS].read_stored().withColumn("is_after", F.lit(True))
+    rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
     return (
-        old.unionByName(added)
+        before.unionByName(after)
         .groupBy(F.col(MONTH).alias("event_month"), "ingest_source")
         .agg(
-            F.count_if(~F.col("is_added")).alias("rows_before"),
-            F.count_if("is_added").alias("rows_added"),
-            F.count("*").alias("rows_after"),
+            rows_before.alias("rows_before"),
+            (rows_after - rows_before).alias("rows_added"),
+            rows_after.alias("rows_after"),
         )
     )
 
 
 def seed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the two marker events; count rows and ids by source and event name."""
-    warehouse = Inputs(spark, data_dir).warehouse(EVENTS)
+    warehouse = Inputs(spark, data_dir).loaded_warehouse(EVENTS)
     events.seed(warehouse)
     return (
         warehouse[EVENTS]
@@ -107,29 +107,31 @@ def seed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events in files per ingest day, compact them, and report on every month."""
-    table = Warehouse.temporary(spark)[EVENTS]
-    events.import_history(table, Inputs(spark, data_dir).landed(EVENTS))
-    before = compaction.files_per_month(table)
-    compaction.compact(table)
-    after = compaction.files_per_month(table)
-    file_counts = small_frame(
-        spark,
-        ((month, before[month], after[month]) for month in after),
-        {MONTH: "int", "files_before": "bigint", "files_after": "bigint"},
-    )
+    warehouse = Warehouse.temporary(spark)
+    events.import_history(warehouse, Inputs(spark, data_dir).landed(EVENTS))
+    report_columns = {MONTH: "int", "files_before": "bigint", "files_after": "bigint"}
+    report = small_frame(spark, compact(warehouse[EVENTS]), report_columns)
     return (
-        table.read_stored()
+        warehouse[EVENTS]
+        .read_stored()
         .groupBy(MONTH)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("event_id").alias("event_ids"),
             F.max("ingest_ts").alias("last_ingest_ts"),
         )
-        .join(file_counts, MONTH)
+        .join(report, MONTH)
     )
 
 
 def _land_csv(inputs: Inputs, dataset: str) -> DataFrame:
     warehouse = Warehouse.temporary(inputs.spark)
-    batch.reload(warehouse, inputs.deliveries(dataset), [dataset])
+    with inputs.deliveries(dataset) as deliveries:
+        batch.reload(warehouse, deliveries, [dataset])
     return warehouse[LANDING_TABLE[dataset]].read()
+
+
+def _with_quarantine(inputs: Inputs) -> Warehouse:
+    warehouse = Warehouse.temporary(inputs.spark)
+    events.quarantine(warehouse, route(inputs.messages()))
+    return warehouse

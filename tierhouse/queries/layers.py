@@ -30,7 +30,7 @@ def silver_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the funnel mart: exact sessions, users and events per day and event name."""
-    return _published(models.FUNNEL_DAILY, Inputs(spark, data_dir).events_without_properties())
+    return _published(models.FUNNEL_DAILY, Inputs(spark, data_dir).unparsed_events())
 
 
 def gold_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,24 +45,24 @@ def gold_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and test all six tables; report each one's size, tests and status."""
-    return refresh(Warehouse.temporary(spark), landing=Inputs(spark, data_dir).landing()).tables()
+    return refresh(Inputs(spark, data_dir).warehouse(*LANDING_TABLES)).tables()
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all six tables and report every one of their tests, whatever the others give."""
-    landing = Inputs(spark, data_dir).landing()
-    return refresh(Warehouse.temporary(spark), gate=False, landing=landing).tests()
+    return refresh(Inputs(spark, data_dir).warehouse(*LANDING_TABLES), gate=False).tests()
 
 
 def batch_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job on a filled warehouse and return the published sales mart."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(*LANDING_TABLES)
-    run_batch(warehouse, inputs.deliveries())
+    with inputs.deliveries() as deliveries:
+        run_batch(warehouse, deliveries)
     return warehouse[SALES_DAILY].read()
 
 
 def _published(model: Model, source_rows: DataFrame) -> DataFrame:
-    warehouse = Warehouse.temporary(source_rows.sparkSession)
-    model.rebuild(warehouse, source_rows)
-    return warehouse[model.table].read()
+    table = Warehouse.temporary(source_rows.sparkSession)[model.table]
+    table.replace(model.build(source_rows))
+    return table.read()

@@ -5,15 +5,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.analytics import changes
-from tierhouse.models.silver import deduplicated_events
+from tierhouse.functions import utc
+from tierhouse.models import gold, silver
 from tierhouse.plans import batch, models
 from tierhouse.plans.events import land
-from tierhouse.plans.incremental import backfill_month, catch_up, merge
+from tierhouse.plans.incremental import backfill_month, catch_up
 from tierhouse.plans.models import Model
 from tierhouse.queries.inputs import LAST_CLOSE, Inputs
-from tierhouse.sources.schemas import DIM_CUSTOMER, EVENTS, FCT_EVENTS, FCT_ORDERS, FUNNEL_DAILY
+from tierhouse.sources.keyed import KeyedTable
+from tierhouse.sources.messages import route
+from tierhouse.sources.schemas import EVENTS, FCT_EVENTS, FUNNEL_DAILY
 from tierhouse.sources.warehouse import Warehouse
 
 
@@ -22,21 +26,21 @@ def merge_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(EVENTS)
     models.FCT_EVENTS.rebuild(warehouse)
-    land(warehouse, inputs.messages())
+    land(warehouse, route(inputs.messages()))
     catch_up(warehouse, models.FCT_EVENTS)
     return warehouse[FCT_EVENTS].read()
 
 
 def merge_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order deliveries; return every order as inserted, updated or unchanged."""
-    warehouse, written = _merge_deliveries(Inputs(spark, data_dir), models.FCT_ORDERS, "orders")
-    return changes.with_outcome(warehouse[FCT_ORDERS].read(), written, FCT_ORDERS)
+    table = _merge_deliveries(Inputs(spark, data_dir), models.FCT_ORDERS, "orders")
+    return changes.with_outcome(table.read(), table.last_changes(), table.spec)
 
 
 def merge_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the customer deliveries; return only the customers that are new or really differ."""
-    _, written = _merge_deliveries(Inputs(spark, data_dir), models.DIM_CUSTOMER, "customers")
-    return changes.change_feed(written, DIM_CUSTOMER)
+    table = _merge_deliveries(Inputs(spark, data_dir), models.DIM_CUSTOMER, "customers")
+    return changes.change_feed(table.last_changes(), table.spec)
 
 
 def refresh_funnel_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def refresh_funnel_changed_days(spark: SparkSession, data_dir: str) -> DataFrame
     for model in chain:
         model.rebuild(warehouse)
     before = warehouse[FUNNEL_DAILY].read()
-    land(warehouse, inputs.messages())
+    land(warehouse, route(inputs.messages()))
     for model in chain:
         catch_up(warehouse, model)
     return changes.differences(before, warehouse[FUNNEL_DAILY].read(), ["event_date", "event_name"])
@@ -61,14 +65,16 @@ def backfill_funnel_month(
 ) -> DataFrame:
     """Publish the funnel as it stood on a past day, then recompute one month of it as of now."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    known_then = deduplicated_events(inputs.landed(EVENTS, before=published_on))
-    models.FUNNEL_DAILY.rebuild(warehouse, known_then)
-    backfill_month(warehouse, models.FUNNEL_DAILY, year, month, inputs.events_without_properties())
+    landed_then = inputs.landed(EVENTS).where(F.col("ingest_ts") < utc.midnight(published_on))
+    warehouse[FUNNEL_DAILY].replace(gold.funnel_daily(silver.deduplicated_events(landed_then)))
+    backfill_month(warehouse, models.FUNNEL_DAILY, year, month, inputs.unparsed_events())
     return warehouse[FUNNEL_DAILY].read()
 
 
-def _merge_deliveries(inputs: Inputs, model: Model, dataset: str) -> tuple[Warehouse, DataFrame]:
-    warehouse = Warehouse.temporary(inputs.spark)
-    model.rebuild(warehouse, inputs.landed(model.source))
-    _, landed = batch.add(warehouse, inputs.deliveries(dataset), dataset)
-    return warehouse, merge(warehouse[model.table], landed)
+def _merge_deliveries(inputs: Inputs, model: Model, dataset: str) -> KeyedTable:
+    warehouse = inputs.warehouse(model.source)
+    model.rebuild(warehouse)
+    with inputs.deliveries(dataset) as deliveries:
+        batch.add(warehouse, deliveries)
+    catch_up(warehouse, model)
+    return warehouse[model.table]

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed from recorded rows in several batches with a restart in between."""
+"""The streaming jobs, each fed a whole input table in several batches."""
 
 from __future__ import annotations
 
@@ -11,60 +11,64 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.plans import models
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources import schemas
-from tierhouse.sources.schemas import EVENTS, ORDERS_RAW
+from tierhouse.sources.schemas import TableSpec
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.carts import start_cart_matching
 from tierhouse.streaming.monitor import start_monitor
 from tierhouse.streaming.realtime import start_landing, start_realtime
-from tierhouse.streaming.replay import replay
 from tierhouse.streaming.upserts import start_upserts
 
 
 def stream_events_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into an empty landing table, with failures set aside."""
-    return _streamed(start_landing, Inputs(spark, data_dir).messages())[EVENTS].read()
+    warehouse = _streamed(start_landing, Inputs(spark, data_dir), "event_messages")
+    return warehouse[schemas.EVENTS].read()
 
 
 def realtime_events_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages in beside the landed events, refreshing as they come; return the funnel."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = _streamed(start_realtime, inputs.messages(), inputs.warehouse(EVENTS))
+    """Stream the messages in beside the landed events, refresh as they come; return the funnel."""
+    warehouse = _streamed(start_realtime, Inputs(spark, data_dir), "event_messages", schemas.EVENTS)
     return warehouse[schemas.FUNNEL_DAILY].read()
 
 
 def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the events fact current from a stream of landed rows, however late a version comes."""
     job = partial(start_upserts, table=schemas.FCT_EVENTS)
-    return _streamed(job, Inputs(spark, data_dir).landed(EVENTS))[schemas.FCT_EVENTS].read()
+    warehouse = _streamed(job, Inputs(spark, data_dir), "bronze_events")
+    return warehouse[schemas.FCT_EVENTS].read()
 
 
 def stream_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the product mart live, taking counts back when an event is corrected."""
     job = partial(start_upserts, table=schemas.FCT_EVENTS, marts=[models.PRODUCT_POPULARITY])
-    return _streamed(job, Inputs(spark, data_dir).landed(EVENTS))[schemas.PRODUCT_POPULARITY].read()
+    warehouse = _streamed(job, Inputs(spark, data_dir), "bronze_events")
+    return warehouse[schemas.PRODUCT_POPULARITY].read()
 
 
 def stream_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the orders fact and the sales mart current as order rows keep landing."""
     job = partial(start_upserts, table=schemas.FCT_ORDERS, marts=[models.SALES_DAILY])
-    return _streamed(job, Inputs(spark, data_dir).landed(ORDERS_RAW))[schemas.SALES_DAILY].read()
+    warehouse = _streamed(job, Inputs(spark, data_dir), "orders_raw")
+    return warehouse[schemas.SALES_DAILY].read()
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages in, accepted, rejected and late, and their bytes, per five minutes."""
-    warehouse = _streamed(start_monitor, Inputs(spark, data_dir).messages())
+    warehouse = _streamed(start_monitor, Inputs(spark, data_dir), "event_messages")
     return warehouse[schemas.INGEST_MONITOR].read()
 
 
 def stream_cart_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match purchases to cart additions of the same session and product within an hour."""
-    warehouse = _streamed(start_cart_matching, Inputs(spark, data_dir).messages())
+    warehouse = _streamed(start_cart_matching, Inputs(spark, data_dir), "event_messages")
     return warehouse[schemas.CART_PURCHASES].read()
 
 
 def _streamed(
-    job: Callable[..., StreamingQuery], rows: DataFrame, warehouse: Warehouse | None = None
+    job: Callable[..., StreamingQuery], inputs: Inputs, source: str, *landed: TableSpec
 ) -> Warehouse:
-    warehouse = warehouse or Warehouse.temporary(rows.sparkSession)
-    replay(rows, partial(job, warehouse, interval=None))
+    """Run a job on a temporary warehouse until the source is used up."""
+    warehouse = inputs.warehouse(*landed)
+    with inputs.stream(source) as stream:
+        job(warehouse, stream, interval=None).awaitTermination()
     return warehouse

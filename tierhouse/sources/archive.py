@@ -7,28 +7,28 @@ record after the header: ``file_id``, ``line_no`` and ``line_text``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.frames import small_frame
-from tierhouse.sources.deliveries import (
-    FIELDS,
-    MAX_FILES,
-    Delivery,
-    Layout,
-    Verdict,
-    count_fields,
-    record_counts,
-)
+from tierhouse.operators.frames import small_frame, union_all
+from tierhouse.sources.deliveries import FIELDS, Delivery, Header, Verdict, count_fields, tally
 
-FILES_SCHEMA = (
-    "file_id bigint, dataset string, file_name string, delivered_at timestamp, header_line string"
-)
-LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
+FILE_COLUMNS = {
+    "file_id": "bigint",
+    "dataset": "string",
+    "file_name": "string",
+    "delivered_at": "timestamp",
+    "header_line": "string",
+}
+LINE_COLUMNS = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
 
-RECORDS_PER_PART = 2_000_000
+MAX_DELIVERIES = 100_000
+# Restored parts have this many records, or more where that would make too many files.
+RECORDS_PER_PART = 200_000
+MAX_PARTS = 200_000
 
 _VALIDATION_COLUMNS = {
     "file_id": "bigint",
@@ -43,35 +43,21 @@ _VALIDATION_COLUMNS = {
 
 def validate(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per delivery: is it there, has it the needed columns, is every record complete?"""
-    spark, announced = files.sparkSession, _announced(files)
-    layouts = {
-        file["file_id"]: Layout.of(file["dataset"], [file["header_line"]])
-        for file in announced
+    announced = _announced(files)
+    headers = {
+        file_id: Header.of(file["dataset"], [file["header_line"]])
+        for file_id, file in announced.items()
         if file["header_line"] is not None
     }
-    no_header = Layout(0, None)
-    limits = small_frame(
-        spark,
-        (
-            (file["file_id"], layout.width, layout.reach)
-            for file in announced
-            for layout in [layouts.get(file["file_id"], no_header)]
-        ),
-        {"file_id": "bigint", "width": "int", "reach": "int"},
-    )
-    shapes = (
-        lines.where(F.col("line_text") != "")
-        .join(F.broadcast(limits), "file_id")
-        .withColumn("fields", count_fields(F.col("line_text")))
+    too_many = max((header.width for header in headers.values()), default=0) + 1
+    records = _of_files(lines, announced).where(F.col("line_text") != "")
+    fields = F.least(count_fields(F.col("line_text")), F.lit(too_many))
+    tallies = tally(records.withColumn("fields", fields), "file_id")
+    rows = (
+        (key, file["dataset"], file["file_name"], *Verdict.of([(headers.get(key), tallies[key])]))
+        for key, file in announced.items()
     )
-    counts = record_counts(shapes, "file_id")
-
-    def verdict(file_id: int) -> Verdict:
-        header = [layouts[file_id]] if file_id in layouts else []
-        return Verdict.of(header, *counts.get(file_id, ()))
-
-    rows = ((f["file_id"], f["dataset"], f["file_name"], *verdict(f["file_id"])) for f in announced)
-    return small_frame(spark, rows, _VALIDATION_COLUMNS)
+    return small_frame(files.sparkSession, rows, _VALIDATION_COLUMNS)
 
 
 def restore(files: DataFrame, lines: DataFrame, folder: str) -> list[Delivery]:
@@ -81,37 +67,39 @@ def restore(files: DataFrame, lines: DataFrame, folder: str) -> list[Delivery]:
     largest is written and read in parallel too. One that never came gets no file.
     """
     spark, announced = files.sparkSession, _announced(files)
-    headers = {f["file_id"]: f["header_line"] for f in announced if f["header_line"] is not None}
-    arrived = small_frame(spark, zip(headers), {"file_id": "bigint"})
-    sizes = dict(lines.join(F.broadcast(arrived), "file_id").groupBy("file_id").count().collect())
-    parts = {file_id: ceil(sizes.get(file_id, 1) / RECORDS_PER_PART) for file_id in headers}
-
-    first_lines = small_frame(
-        spark,
-        ((file_id, part, None, text) for file_id, text in headers.items() for part in range(parts[file_id])),
-        {"file_id": "bigint", "part": "int", "line_no": "bigint", "line_text": "string"},
-    )
-    part_counts = small_frame(spark, parts.items(), {"file_id": "bigint", "parts": "int"})
-    records = lines.join(F.broadcast(part_counts), "file_id").select(
-        "file_id", F.pmod(F.hash("line_no"), "parts").alias("part"), "line_no", "line_text"
+    arrived = [file_id for file_id, file in announced.items() if file["header_line"] is not None]
+    sizes = dict(_of_files(lines, arrived).groupBy("file_id").count().collect())
+    part_size = max(RECORDS_PER_PART, sum(sizes.values()) / MAX_PARTS)
+    counts = ((file_id, ceil(sizes.get(file_id, 1) / part_size)) for file_id in arrived)
+    parts = F.broadcast(small_frame(spark, counts, {"file_id": "bigint", "parts": "int"}))
+
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    headers = files.join(parts, "file_id").select(
+        "file_id", every_part.alias("part"), F.col("header_line").alias("line_text")
     )
+    records = lines.join(parts, "file_id").withColumn("part", F.pmod(F.hash("line_no"), "parts"))
     (
-        records.unionByName(first_lines)
+        union_all([records, headers])
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        .select("file_id", "part", "line_text")
         .write.partitionBy("file_id", "part")
         .text(folder)
     )
     return [
-        Delivery(f["dataset"], f"{folder}/file_id={f['file_id']}", f["delivered_at"], f["file_name"])
-        for f in announced
+        Delivery(file["dataset"], f"{folder}/file_id={key}", file["delivered_at"], file["file_name"])
+        for key, file in announced.items()
     ]
 
 
-def _announced(files: DataFrame) -> list[dict]:
-    """The list of deliveries. It names files and holds none of their records."""
-    listed = files.where(F.col("dataset").isin(*FIELDS)).limit(MAX_FILES + 1).toArrow().to_pylist()
-    if len(listed) > MAX_FILES:
-        raise ValueError(f"More than {MAX_FILES} deliveries; load them in several runs.")
-    return listed
+def _announced(files: DataFrame) -> dict[int, dict]:
+    """The list of deliveries, by ``file_id``. It names files and holds none of their records."""
+    listed = files.where(F.col("dataset").isin(*FIELDS)).limit(MAX_DELIVERIES + 1).toArrow()
+    if listed.num_rows > MAX_DELIVERIES:
+        raise ValueError(f"More than {MAX_DELIVERIES} deliveries; load them in several runs.")
+    return {file["file_id"]: file for file in listed.to_pylist()}
+
+
+def _of_files(lines: DataFrame, file_ids: Iterable[int]) -> DataFrame:
+    """A plain filter, so that Parquet can skip the other files' records."""
+    return lines.where(F.col("file_id").isin(list(file_ids)))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from tierhouse.sources.keyed import split_corrections
+from tierhouse.sources.files import without_wildcards
+from tierhouse.sources.keyed import UPSERT_NUMBER, is_correction
 from tierhouse.sources.schemas import TABLES
-from tierhouse.sources.tables import Table
+from tierhouse.sources.tables import Table, is_adopted
 from tierhouse.sources.warehouse import Warehouse
 
 
@@ -22,29 +23,30 @@ def register_views(warehouse: Warehouse) -> None:
     for name in TABLES:
         # Replacing a view drops it first; altering it leaves no moment without one.
         verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-        spark.sql(f"{verb} VIEW {name} AS {_select(warehouse[name])}")
+        spark.sql(f"{verb} VIEW {name} AS {_definition(warehouse[name])}")
 
 
-def _select(table: Table) -> str:
-    spec = table.spec
-    plain, corrected = split_corrections(table.version().folders)
-    if not plain:
+def _definition(table: Table) -> str:
+    spec, folders = table.spec, table.version().folders
+    if not folders:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
         return f"SELECT {nulls} WHERE false"
     columns = ", ".join(spec.columns)
-    if not corrected:
-        return f"SELECT {columns} FROM {_files(table, plain)}"
+    plain = _select(table, columns, [folder for folder in folders if not is_correction(folder)])
+    corrections = list(filter(is_correction, folders))
+    if not corrections:
+        return plain
+    age = f"row_number() OVER (PARTITION BY {spec.key} ORDER BY {UPSERT_NUMBER} DESC) AS age"
     return f"""
-        WITH first_versions AS (SELECT {columns} FROM {_files(table, plain)}),
-        corrections AS (
-            SELECT {columns}, row_number() OVER (PARTITION BY {spec.key} ORDER BY write DESC) AS age
-            FROM {_files(table, corrected)}
-        )
-        SELECT {columns} FROM first_versions LEFT ANTI JOIN corrections USING ({spec.key})
+        WITH plain AS ({plain}), corrections AS ({_select(table, f"{columns}, {age}", corrections)})
+        SELECT {columns} FROM plain LEFT ANTI JOIN corrections USING ({spec.key})
         UNION ALL
         SELECT {columns} FROM corrections WHERE age = 1
     """
 
 
-def _files(table: Table, folders: Sequence[str]) -> str:
-    return f"parquet.`{table.data_path}/{{{','.join(folders)}}}` WITH ('basePath' = '{table.data_path}')"
+def _select(table: Table, columns: str, folders: Sequence[str]) -> str:
+    patterns = [without_wildcards(folder) for folder in folders if is_adopted(folder)]
+    if own := [folder for folder in folders if not is_adopted(folder)]:
+        patterns.append(f"{without_wildcards(table.data_path)}/{{{','.join(own)}}}")
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{each}`" for each in patterns)

@@ -1,43 +1,42 @@
 """CSV deliveries of customers and orders: checked whole, then read by header name.
 
 Spark binds CSV columns by position and applies one header to all files of a scan, which silently
-swaps columns. Here each file's own header decides, and files with equal headers share a scan.
+swaps columns. Here the fields are read by position and each file's own header then picks them.
 """
 
 from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
-from typing import NamedTuple
+from datetime import datetime
+from itertools import chain
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.text import strip
+from tierhouse.functions import utc
+from tierhouse.functions.text import occurrences, strip
 from tierhouse.operators.frames import empty_frame, small_frame, union_all
-from tierhouse.sources.files import Files
-from tierhouse.sources.schemas import (
-    CUSTOMER_FIELDS,
-    CUSTOMERS_RAW,
-    LINEAGE,
-    ORDER_FIELDS,
-    ORDERS_RAW,
-    ddl,
-)
-
-FIELDS = {"customers": CUSTOMER_FIELDS, "orders": ORDER_FIELDS}
-LANDING_TABLE = {"customers": CUSTOMERS_RAW, "orders": ORDERS_RAW}
+from tierhouse.sources import schemas
+from tierhouse.sources.files import Entry, Files, source_file_key, without_wildcards
+from tierhouse.sources.large_files import Piece, divide, large_file_bytes
+from tierhouse.sources.schemas import LINEAGE, ddl
+
+FIELDS = {"customers": schemas.CUSTOMER_FIELDS, "orders": schemas.ORDER_FIELDS}
+LANDING_TABLE = {"customers": schemas.CUSTOMERS_RAW, "orders": schemas.ORDERS_RAW}
 
 # The list of files is broadcast to tell each record its load.
-MAX_FILES = 200_000
+MAX_FILES = 1_000_000
 HEADER_READERS = 16
 
-_UNEVEN = "_uneven_record"
+# How many records of a file have each number of fields.
+Tally = Mapping[int, int]
+
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
@@ -46,15 +45,13 @@ class Delivery:
     """One announced load of a dataset, 'customers' or 'orders'.
 
     ``path`` is a UTF-8 file, possibly compressed, or a folder of parts that each start with a
-    header. A file that may have line breaks inside quotes is read by a single task, so send a
-    large delivery in parts, or set ``multi_line`` to false if it has none.
+    header. ``name`` is what its rows carry as ``file_name``, by default the path's last part.
     """
 
     dataset: str
     path: str
-    delivered_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    delivered_at: datetime = field(default_factory=utc.now)
     name: str | None = None
-    multi_line: bool = True
 
     def __post_init__(self) -> None:
         if self.dataset not in FIELDS:
@@ -65,15 +62,15 @@ class Delivery:
         return self.path.rstrip("/").rsplit("/", 1)[-1] if self.name is None else self.name
 
 
-class Layout(NamedTuple):
-    """A header's number of columns, and where it has the dataset's fields if it has them all."""
+class Header(NamedTuple):
+    """A file's number of columns, and where it has the dataset's fields if it has them all."""
 
     width: int
     positions: tuple[int, ...] | None
 
     @classmethod
-    def of(cls, dataset: str, lines: Iterable[str]) -> Layout:
-        """Read the header at the start of ``lines``. Of repeated names the last one counts."""
+    def of(cls, dataset: str, lines: Iterable[str]) -> Header:
+        """Read the record at the start of ``lines``. Of repeated names the last one counts."""
         try:
             names = next(csv.reader(lines), [])
         except csv.Error:
@@ -82,38 +79,40 @@ class Layout(NamedTuple):
         positions = tuple(places.get(name) for name in FIELDS[dataset])
         return cls(max(len(names), 1), None if None in positions else positions)
 
-    @property
-    def reach(self) -> int:
-        """How many fields a record needs."""
-        return max(self.positions) + 1 if self.positions else 0
-
 
 class Verdict(NamedTuple):
     """Whether a delivery can be loaded: 'ok', 'missing', 'missing_column' or 'short_record'."""
 
     status: str
     records: int
-    short_records: int | None
-    surplus_records: int | None
+    short_records: int | None = None
+    surplus_records: int | None = None
 
     @classmethod
-    def of(
-        cls, layouts: Sequence[Layout], records: int = 0, short: int = 0, surplus: int = 0
-    ) -> Verdict:
-        """Decide from the headers of a delivery's files and its :func:`record_counts`."""
-        if not layouts:
-            return cls("missing", records, None, None)
-        if any(layout.positions is None for layout in layouts):
-            return cls("missing_column", records, None, None)
+    def of(cls, files: Sequence[tuple[Header | None, Tally]]) -> Verdict:
+        """Decide from the header, if any, and the records of each of a delivery's files."""
+        shapes = [(header, *entry) for header, tally in files for entry in tally.items()]
+        records = sum(count for _, _, count in shapes)
+        if not any(header for header, _ in files):
+            return cls("missing", records)
+        if not all(header.positions for header, _ in files):
+            return cls("missing_column", records)
+        short = sum(count for header, fields, count in shapes if fields <= max(header.positions))
+        surplus = sum(count for header, fields, count in shapes if fields > header.width)
         return cls("short_record" if short else "ok", records, short, surplus)
 
+    @property
+    def is_loadable(self) -> bool:
+        return self.status == "ok"
+
 
 class Part(NamedTuple):
-    """One physical file of a delivery."""
+    """One of the files that hold a delivery's records."""
 
-    path: str
-    uri: str
-    layout: Layout
+    piece: Piece
+    header: Header
+    line_end: str
+    is_large: bool
 
 
 class Load(NamedTuple):
@@ -122,100 +121,105 @@ class Load(NamedTuple):
     load_id: str
     delivery: Delivery
     parts: Sequence[Part]
-    verdict: Verdict | None = None
+    verdict: Verdict
 
 
 def check(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Load]:
     """Decide for every delivery, in one pass over all files, whether it can be loaded."""
     with ThreadPoolExecutor(HEADER_READERS) as readers:
-        loads = [Load(str(uuid4()), each, _parts(spark, each, readers)) for each in deliveries]
-    counts = {}
-    if scans := _scans(spark, loads):
-        shapes = union_all(
-            records.select(
-                "load_id",
-                F.coalesce(count_fields(F.col(_UNEVEN)), F.lit(layout.width)).alias("fields"),
-                F.lit(layout.width).alias("width"),
-                F.lit(layout.reach).alias("reach"),
-            )
-            for layout, records in scans
-        )
-        counts = record_counts(shapes, "load_id")
-    return [
-        load._replace(
-            verdict=Verdict.of([part.layout for part in load.parts], *counts.get(load.load_id, ()))
-        )
-        for load in loads
+        listed = [_list_parts(spark, delivery, readers) for delivery in deliveries]
+    divided = divide(spark, {part.piece for part in chain(*listed) if part.is_large})
+    parts = [
+        [part._replace(piece=p) for part in own for p in divided.get(part.piece, [part.piece])]
+        for own in listed
     ]
+    tallies = tally(_records(spark, chain(*parts)), "file") if any(parts) else {}
+
+    def verdict(own: Sequence[Part]) -> Verdict:
+        return Verdict.of([(part.header, tallies.get(part.piece.key, {})) for part in own])
+
+    return [Load(str(uuid4()), each, own, verdict(own)) for each, own in zip(deliveries, parts)]
 
 
 def read(spark: SparkSession, loads: Sequence[Load], dataset: str) -> DataFrame:
     """The landing rows of a dataset's loadable deliveries: all text, stripped, with lineage."""
-    loadable = [each for each in loads if each.delivery.dataset == dataset and each.verdict.status == "ok"]
-    bound = (
-        records.select(*LINEAGE, *(f"_c{place}" for place in layout.positions)).toDF(
-            *LINEAGE, *FIELDS[dataset]
-        )
-        for layout, records in _scans(spark, loadable)
+    loads = [one for one in loads if one.delivery.dataset == dataset and one.verdict.is_loadable]
+    if not loads:
+        return empty_frame(spark, LANDING_TABLE[dataset].columns)
+    files = [
+        (part.piece.key, load_id, delivery.file_name, delivery.delivered_at, *part.header.positions)
+        for load_id, delivery, parts, _ in loads
+        for part in parts
+    ]
+    if len(files) > MAX_FILES:
+        raise ValueError(f"More than {MAX_FILES} files; load them in several runs.")
+    columns = {"file": "string", **LINEAGE, **dict.fromkeys(FIELDS[dataset], "int")}
+    values = (
+        strip(F.coalesce(F.get("values", name), F.lit(""))).alias(name) for name in FIELDS[dataset]
+    )
+    return (
+        _records(spark, chain(*(load.parts for load in loads)))
+        .join(F.broadcast(small_frame(spark, files, columns)), "file")
+        .select(*LINEAGE, *values)
     )
-    rows = union_all([empty_frame(spark, LANDING_TABLE[dataset].columns), *bound])
-    return rows.withColumns({name: strip(F.coalesce(name, F.lit(""))) for name in FIELDS[dataset]})
 
 
 def count_fields(record: Column) -> Column:
     """The number of fields in a CSV record: one more than its commas outside quoted fields."""
-    return F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(",")) + 1
+    unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED_FIELD, ""))
+    return occurrences(unquoted.otherwise(record), ",") + 1
 
 
-def record_counts(shapes: DataFrame, delivery: str) -> dict:
-    """All, short and surplus records per delivery, from rows of fields, width and reach."""
-    counted = shapes.groupBy(delivery).agg(
-        F.count("*"),
-        F.count_if(F.col("fields") < F.col("reach")),
-        F.count_if(F.col("fields") > F.col("width")),
-    )
-    return {key: counts for key, *counts in counted.collect()}
+def tally(records: DataFrame, file: str) -> dict[Any, Tally]:
+    """Count records by the column ``file`` and by their number of ``fields``."""
+    tallies = defaultdict(dict)
+    for key, fields, count in records.groupBy(file, "fields").count().collect():
+        tallies[key][fields] = count
+    return tallies
 
 
-def _parts(spark: SparkSession, delivery: Delivery, readers: ThreadPoolExecutor) -> list[Part]:
-    files = Files(spark, delivery.path)
-    if not files.exists(delivery.path):
-        return []
+def _list_parts(spark: SparkSession, delivery: Delivery, readers: ThreadPoolExecutor) -> list[Part]:
+    files, large = Files(spark, delivery.path), large_file_bytes(spark)
 
-    def with_header(path: str) -> Part:
-        with files.lines(path) as lines:
-            return Part(path, files.uri_path(path), Layout.of(delivery.dataset, lines))
+    def part(file: Entry) -> Part:
+        with files.lines(file.path) as lines:
+            first = next(lines, "")
+            header = Header.of(delivery.dataset, chain([first], lines))
+        # The CR of a CRLF is read as white space at the end of a record.
+        line_end = "\r" if first.endswith("\r") else "\n"
+        is_large = file.size > large and line_end == "\n" and not files.is_compressed(file.path)
+        return Part(Piece(file.path, files.key(file.path)), header, line_end, is_large)
 
-    return list(readers.map(with_header, files.walk(delivery.path)))
+    return list(readers.map(part, files.walk(delivery.path))) if files.exists(delivery.path) else []
 
 
-def _scans(spark: SparkSession, loads: Sequence[Load]) -> list[tuple[Layout, DataFrame]]:
-    """One frame per layout: fields by position, lineage, and the text of uneven records.
+def _records(spark: SparkSession, parts: Iterable[Part]) -> DataFrame:
+    """Every record's ``file``, ``values`` and number of ``fields``. Alike files share a scan."""
+    alike = defaultdict(set)
+    for piece, header, line_end, _ in parts:
+        alike[header.width, line_end, piece.has_header, piece.multi_line].add(piece.path)
+    return union_all(
+        _scan(spark, paths, width, lineSep=line_end, header=has_header, multiLine=multi_line)
+        for (width, line_end, has_header, multi_line), paths in alike.items()
+    )
+
+
+def _scan(spark: SparkSession, paths: set[str], width: int, **options: Any) -> DataFrame:
+    """Read records of ``width`` fields; longer ones count as one field too long.
 
     Spark reads an empty field and an absent one both as null. It does keep the text of a record
-    whose number of fields differs from the header's, and that tells them apart.
+    whose number of fields is off, and that tells them apart.
     """
-    if sum(len(load.parts) for load in loads) > MAX_FILES:
-        raise ValueError(f"More than {MAX_FILES} files; load them in several runs.")
-    groups = defaultdict(list)
-    for load in loads:
-        for part in load.parts:
-            groups[part.layout, load.delivery.multi_line].append((load, part))
-
-    scans = []
-    for (layout, multi_line), members in groups.items():
-        columns = [*(f"_c{place}" for place in range(layout.width)), _UNEVEN]
-        records = (
-            spark.read.schema(ddl(dict.fromkeys(columns, "string")))
-            .options(header=True, escape='"', multiLine=multi_line)
-            .options(columnNameOfCorruptRecord=_UNEVEN, columnPruning=False)
-            .csv(sorted({Files.without_wildcards(part.path) for _, part in members}))
-            .withColumn("_uri", F.regexp_replace("_metadata.file_path", "^[^/]*/+", ""))
-        )
-        stamps = (
-            (part.uri, load.load_id, load.delivery.file_name, load.delivery.delivered_at)
-            for load, part in members
-        )
-        lineage = small_frame(spark, stamps, {"_uri": "string", **LINEAGE})
-        scans.append((layout, records.join(F.broadcast(lineage), "_uri")))
-    return scans
+    names, uneven = [f"field_{place}" for place in range(width)], F.col("uneven")
+    fields = (
+        F.when(uneven.isNull(), width)
+        .when(F.col(names[-1]).isNotNull(), width + 1)
+        .otherwise(F.least(count_fields(uneven), F.lit(width + 1)))
+    )
+    return (
+        spark.read.schema(ddl(dict.fromkeys([*names, "uneven"], "string")))
+        .options(escape='"', columnNameOfCorruptRecord="uneven", columnPruning=False, **options)
+        .csv(sorted(map(without_wildcards, paths)))
+        .where(uneven.isNull() | ~uneven.isin("", "\r"))
+        .select(source_file_key().alias("file"), F.array(names).alias("values"), fields.alias("fields"))
+    )

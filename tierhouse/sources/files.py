@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from functools import cached_property
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_SCHEME = "^[^/]*/+"
+_LINE = r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]+"
 
 
 class Entry(NamedTuple):
@@ -22,6 +30,16 @@ class Entry(NamedTuple):
         return self.path.rsplit("/", 1)[-1]
 
 
+def without_wildcards(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def source_file_key() -> Column:
+    """The :meth:`Files.key` of the file that a scanned row comes from."""
+    return F.regexp_replace("_metadata.file_path", _SCHEME, "")
+
+
 class Files:
     """The Hadoop file system that holds ``root``."""
 
@@ -35,74 +53,78 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def uri_path(self, path: str) -> str:
-        """A qualified path as ``_metadata.file_path`` spells it, less scheme and first slashes."""
-        return re.sub("^[^/]*/+", "", self._path(path).toUri().toString())
-
-    @staticmethod
-    def without_wildcards(path: str) -> str:
-        """Escape the characters that Spark's readers would take for a pattern."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    def key(self, path: str) -> str:
+        """A qualified path in a spelling that is the same in listings and in scans."""
+        return re.sub(_SCHEME, "", self._path(path).toUri().toString())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_compressed(self, path: str) -> bool:
+        return self._codecs.getCodec(self._path(path)) is not None
+
+    def modified_at(self, path: str) -> datetime:
+        millis = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def folder_names(self, path: str) -> list[str]:
+        return [entry.name for entry in self._entries(path) if entry.is_folder]
+
+    def walk(self, path: str) -> list[Entry]:
+        """All files at or below a path, without those that Spark hides."""
+        return [
+            file
+            for entry in self._entries(path)
+            for file in (self.walk(entry.path) if entry.is_folder else [entry])
+        ]
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed again when this application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
+    def make_session_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a fresh name that is removed when this application ends."""
+        path = self.qualified(f"{parent}/{prefix}-{uuid4().hex}")
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
+        return path
 
-    def rename(self, source: str, target: str) -> bool:
-        return self._system.rename(self._path(source), self._path(target))
-
-    def modified_millis(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
-
-    def entries(self, path: str) -> list[Entry]:
-        """A folder's content, or the file itself, without the names that Spark hides."""
-        listed = (
-            Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
-            for status in self._system.listStatus(self._path(path))
-        )
-        return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a folder with a fresh name that is removed on leaving the block."""
+        path = self.make_session_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._path(path), True)
 
-    def walk(self, path: str) -> list[str]:
-        """All files at or below a path."""
-        return [
-            file
-            for entry in self.entries(path)
-            for file in (self.walk(entry.path) if entry.is_folder else [entry.path])
-        ]
+    def rename(self, source: str, target: str) -> None:
+        self._system.rename(self._path(source), self._path(target))
 
     def write_text(self, path: str, text: str) -> None:
         """Write a new file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
-        try:
+        with closing(self._system.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     @contextmanager
     def lines(self, path: str) -> Iterator[Iterator[str]]:
-        """Read a UTF-8 file lazily, line by line, unpacking it if its suffix says so."""
-        location, java_io = self._path(path), self._jvm.java.io
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
-        codec, stream = codecs.getCodec(location), self._system.open(location)
+        """Read a UTF-8 file's lines lazily, with their ends, unpacking it if its suffix says so."""
+        location = self._path(path)
+        codec, stream = self._codecs.getCodec(location), self._system.open(location)
         unpacked = stream if codec is None else codec.createInputStream(stream)
-        reader = java_io.BufferedReader(java_io.InputStreamReader(unpacked, "UTF-8"))
-        try:
-            yield (line + "\n" for line in iter(reader.readLine, None))
-        finally:
-            reader.close()
+        with closing(self._jvm.java.util.Scanner(unpacked, "UTF-8")) as text:
+            yield iter(lambda: text.findWithinHorizon(_LINE, 0), None)
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+
+    def _entries(self, path: str) -> list[Entry]:
+        listed = (
+            Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+            for status in self._system.listStatus(self._path(path))
+        )
+        return sorted(entry for entry in listed if not entry.name.startswith(("_", ".")))

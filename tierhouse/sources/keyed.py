@@ -8,49 +8,57 @@ corrections that hide the older row when the table is read. A rebuild or compact
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.latest import first_per_key
 from tierhouse.sources.schemas import ddl
-from tierhouse.sources.tables import Table, Version
+from tierhouse.sources.tables import Table
+from tierhouse.sources.versions import Marks, Version
 
 PREVIOUS = "_previous"
+UPSERT_NUMBER = "_upsert_number"
 
 
-def split_corrections(folders: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The folders of first versions, and the folders of corrections."""
-    suffix = "/correction=true"
-    return [f for f in folders if not f.endswith(suffix)], [f for f in folders if f.endswith(suffix)]
+def is_correction(folder: str) -> bool:
+    """Whether a folder's rows replace older ones."""
+    return folder.endswith("/correction=true")
 
 
 class KeyedTable(Table):
     """A table whose spec names a key."""
 
-    def read_stored(self, version: Version | None = None) -> DataFrame:
-        key = self.spec.key
-        plain, corrected = split_corrections((version or self.version()).folders)
-        rows = self._scan(plain)
-        if not corrected:
+    def read_stored(self, folders: Sequence[str] | None = None) -> DataFrame:
+        folders = self.version().folders if folders is None else folders
+        rows = super().read_stored([folder for folder in folders if not is_correction(folder)])
+        if not any(map(is_correction, folders)):
             return rows
-        corrections = self._scan(corrected, write="string")
-        newest = first_per_key(corrections, [key], [F.desc("write")]).drop("write")
+        key, corrections = self.spec.key, self.written_rows(list(filter(is_correction, folders)))
+        newest = first_per_key(corrections, [key], [F.desc(UPSERT_NUMBER)]).select(*rows.columns)
         return rows.join(corrections.select(key), key, "left_anti").unionByName(newest)
 
-    def upsert(self, read: Version, rows: DataFrame, **marks: Any) -> Version:
-        """Store one row per changed key of version ``read``, and return the part that was added.
+    def written_rows(self, folders: Sequence[str]) -> DataFrame:
+        """All rows in some folders, superseded ones too; of added folders, the change feed.
 
-        Column ``_previous`` is a struct of the row that is replaced, or null for a new key.
+        ``_previous`` is the row that one replaced, or null for a new key. ``_upsert_number``
+        rises with every upsert and is null on the rows of a full build.
         """
-        is_correction = F.col(PREVIOUS).isNotNull().alias("correction")
-        stored = rows.select(*self.spec.stored_columns, PREVIOUS, is_correction)
-        added = self._write(stored, "correction")
-        self._publish_after(read, [*read.folders, *added], marks)
-        return Version(read.number + 1, added)
-
-    def changes(self, added: Version) -> DataFrame:
-        """The rows in a part that upserts added, each with its ``_previous`` row."""
-        previous = {PREVIOUS: f"struct<{ddl(self.spec.columns)}>"}
-        return self._scan(added.folders, **previous).select(*self.spec.columns, PREVIOUS)
+        history = {PREVIOUS: f"struct<{ddl(self.spec.columns)}>", UPSERT_NUMBER: "bigint"}
+        return self._scan(folders, {**self.spec.stored_columns, **history})
+
+    def last_changes(self) -> DataFrame:
+        """The :meth:`written_rows` of the newest version; none unless that was an upsert."""
+        return self.written_rows(self.version().added or ())
+
+    def upsert(self, rows: DataFrame, read: Version, marks: Marks | None = None) -> list[str]:
+        """Store the rows that differ from version ``read``, each with its ``_previous``."""
+        stored = rows.select(
+            *self.spec.stored_columns,
+            PREVIOUS,
+            F.lit(read.number + 1).cast("bigint").alias(UPSERT_NUMBER),
+            F.col(PREVIOUS).isNotNull().alias("correction"),
+        )
+        folders = self._write(stored, ["correction"])
+        self.exchange([], folders, added=folders, marks=marks, unchanged_since=read)
+        return folders

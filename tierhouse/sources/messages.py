@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions import json_text
 from tierhouse.functions.conversions import event_time_or_null
 from tierhouse.functions.text import matches
-from tierhouse.operators.frames import with_computed_once
+from tierhouse.operators.frames import named, with_computed_once
 from tierhouse.sources.schemas import EVENTS, MESSAGE_COLUMNS, ddl
 
 # The ingest_source of events that came through the HTTP router and name no source of their own.
@@ -24,13 +24,14 @@ _UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 def stream_parquet(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
     """Messages from Parquet files that a listener keeps dropping into a folder."""
-    reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS))
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(folder)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.schema(ddl(MESSAGE_COLUMNS)).parquet(folder)
 
 
 def stream_json_lines(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
     """Messages from text files with one body per line that keep arriving in a folder."""
-    return _from_lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).text(folder))
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return _from_lines(reader.text(folder))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,38 +58,34 @@ def route(
     that the body brought both ingest stamps. Where it lacks them, ``received_at`` stands for the
     clock, so routing a message again always gives the same row.
     """
-    body, sent = F.col("body"), F.col("_sent")
-
-    def value(key: str) -> Column:
-        return json_text.as_sent(sent[key], key, body)
-
-    times = F.struct(
+    body, sent, times = F.col("body"), F.col("_sent"), F.col("_times")
+    both_times = F.struct(
         read_event_time(sent["event_ts"]).alias("event"),
         event_time_or_null(sent["ingest_ts"]).alias("ingest"),
     )
     parsed = with_computed_once(messages, "_sent", json_text.object_fields(body, EVENTS.columns))
-    event_ts, ingest_ts = F.col("_times.event"), F.col("_times.ingest")
     reason = (
         F.when(sent.isNull(), "bad_json")
         .when(sent["event_id"].isNull() | ~matches(sent["event_id"], _UUID), "bad_event_id")
-        .when(event_ts.isNull(), "bad_event_ts")
+        .when(times["event"].isNull(), "bad_event_ts")
         .when(sent["event_name"].isNull(), "no_event_name")
-        .when(sent["ingest_ts"].isNotNull() & ingest_ts.isNull(), "bad_ingest_ts")
-    )
-    return with_computed_once(parsed, "_times", times).select(
-        *MESSAGE_COLUMNS,
-        reason.alias("reason"),
-        (sent["ingest_ts"].isNotNull() & sent["ingest_source"].isNotNull()).alias("self_stamped"),
-        F.lower(sent["event_id"]).alias("event_id"),
-        event_ts.alias("event_ts"),
-        value("event_name").alias("event_name"),
-        value("user_id").alias("user_id"),
-        value("session_id").alias("session_id"),
-        F.coalesce(value("properties"), F.lit("")).alias("properties"),
-        F.coalesce(ingest_ts, F.timestamp_seconds(F.unix_seconds("received_at"))).alias("ingest_ts"),
-        F.coalesce(value("ingest_source"), F.lit(ROUTER_SOURCE)).alias("ingest_source"),
-        value("_raw").alias("_raw"),
+        .when(sent["ingest_ts"].isNotNull() & times["ingest"].isNull(), "bad_ingest_ts")
     )
+    properties = json_text.as_sent(sent["properties"], "properties", body)
+    added = {
+        "reason": reason,
+        "self_stamped": sent["ingest_ts"].isNotNull() & sent["ingest_source"].isNotNull(),
+        "event_id": F.lower(sent["event_id"]),
+        "event_ts": times["event"],
+        "event_name": sent["event_name"],
+        "user_id": sent["user_id"],
+        "session_id": sent["session_id"],
+        "properties": F.coalesce(properties, F.lit("")),
+        "ingest_ts": F.coalesce(times["ingest"], F.timestamp_seconds(F.unix_seconds("received_at"))),
+        "ingest_source": F.coalesce(sent["ingest_source"], F.lit(ROUTER_SOURCE)),
+        "_raw": sent["_raw"],
+    }
+    return with_computed_once(parsed, "_times", both_times).select(*MESSAGE_COLUMNS, *named(added))
 
 
 def accepted(routed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +12,22 @@ from tierhouse.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def session_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder under ``spark.checkpoint.dir`` that lasts as long as the session."""
-    folder = f"{_shared_root(spark).rstrip('/')}/tierhouse-{purpose}-{uuid4().hex}"
-    files = Files(spark, folder)
-    files.make_temporary_folder(folder)
-    return files.qualified(folder)
+    root = _shared_root(spark)
+    return Files(spark, root).make_session_folder(root, f"tierhouse-{purpose}")
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Create an empty folder under ``spark.checkpoint.dir`` that lasts for a ``with`` block."""
+    root = _shared_root(spark)
+    return Files(spark, root).temporary_folder(root, f"tierhouse-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows as Parquet and read them back: computed once, without lineage, of known size."""
     spark = rows.sparkSession
-    path = f"{new_folder(spark, 'step')}/rows"
+    path = f"{session_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

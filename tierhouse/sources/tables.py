@@ -1,11 +1,10 @@
 """Parquet tables that readers always find whole.
 
 Spark's overwrite empties a folder before it fills it, and a stopped append leaves part of its
-files. So every write goes to a folder of its own, and a small numbered file then names the folders
-that make up the table::
+files. So every write goes to a folder of its own, and is published by naming it in a small file::
 
-    silver/fct_orders/data/write=000002-8c1f0d9e/part-00000.parquet
-    silver/fct_orders/versions/2/version.json
+    bronze/events/data/write=8c1f0d9e/partition_month=202506/part-00000.parquet
+    bronze/events/versions/2/version.json
 
 Until that file appears nobody sees the write, so a stopped job needs no clean-up. Files are never
 changed or deleted here; :meth:`Table.obsolete_folders` tells a retention job what may go.
@@ -13,59 +12,36 @@ changed or deleted here; :meth:`Table.obsolete_folders` tells a retention job wh
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
-from tierhouse.operators.frames import empty_frame, small_frame
-from tierhouse.sources.files import Files
+from tierhouse.operators.frames import empty_frame, small_frame, union_all
+from tierhouse.sources.files import Files, without_wildcards
 from tierhouse.sources.schemas import TableSpec, ddl
+from tierhouse.sources.versions import Batch, Marks, Version, Versions
 
 MONTH = "partition_month"
 NO_MONTH = 0
 
+_WRITE = "write"
 
-class ConcurrentChange(RuntimeError):
-    """Another job changed the rows that this one was rewriting. Run it again."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. Number 0 is the table that does not exist yet.
-
-    ``marks`` are the writers' notes on how far they have come. They are published together with
-    the folders, which is what makes a repeated step harmless.
-    """
-
-    number: int = 0
-    folders: Sequence[str] = ()
-    marks: Mapping[str, Any] = field(default_factory=dict)
 
-    def only(self, folders: Iterable[str]) -> Version:
-        """The same version, narrowed to some of its folders for reading."""
-        return replace(self, folders=list(folders))
+class ConcurrentChange(RuntimeError):
+    """Another job changed the rows that this one was working from. Run it again."""
 
-    def in_months(self, months: Iterable[int]) -> Version:
-        wanted = set(months)
-        return self.only(folder for folder in self.folders if month_of_folder(folder) in wanted)
 
-    def added_since(self, earlier: Version) -> Version | None:
-        """What was appended after ``earlier``; None if older rows were replaced as well."""
-        known = set(earlier.folders)
-        if not known.issubset(self.folders):
-            return None
-        return self.only(folder for folder in self.folders if folder not in known)
+def is_adopted(folder: str) -> bool:
+    """Whether a folder lies outside its table; see :meth:`Table.adopt`."""
+    return not folder.startswith(f"{_WRITE}=")
 
 
 def month_of_folder(folder: str) -> int:
-    """The month that a folder holds, or ``NO_MONTH``."""
+    """The month that one of a table's own folders holds, or ``NO_MONTH``."""
     _, is_partitioned, month = folder.partition(f"/{MONTH}=")
     return int(month) if is_partitioned else NO_MONTH
 
@@ -74,28 +50,25 @@ class Table:
     """One table of a warehouse."""
 
     def __init__(self, spark: SparkSession, files: Files, path: str, spec: TableSpec):
-        self.spark, self.files, self.path, self.spec = spark, files, path, spec
+        self.spark, self.files, self.spec = spark, files, spec
         self.data_path = f"{path}/data"
-        self._newest_seen = Version()
-
-    def version(self, number: int | None = None) -> Version:
-        """The published version with that number, by default the newest."""
-        seen = self._newest_seen
-        number = self._newest_number(seen.number) if number is None else number
-        if number in (0, seen.number):
-            return seen if number else Version()
-        found = Version(**json.loads(self.files.read_text(self._version_file(number)))["version"])
-        if number > seen.number:
-            self._newest_seen = found
-        return found
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The declared columns. The frame stays on its version, whatever is published later."""
-        return self.read_stored(version).select(*self.spec.columns)
-
-    def read_stored(self, version: Version | None = None) -> DataFrame:
-        """Like :meth:`read`, with merge columns and, to prune by, ``partition_month``."""
-        return self._scan((version or self.version()).folders)
+        self.versions = Versions(files, f"{path}/versions")
+
+    def version(self) -> Version:
+        """The newest published state."""
+        return self.versions.newest()
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The declared columns of the newest version, or of some folders.
+
+        The frame keeps showing those rows, whatever is published later.
+        """
+        return self.read_stored(folders).select(*self.spec.columns)
+
+    def read_stored(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the merge columns and, to prune by, ``partition_month``."""
+        folders = self.version().folders if folders is None else folders
+        return self._scan(folders, self.spec.stored_columns)
 
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
         """Every row that is written to the table, at least once: a compaction repeats rows."""
@@ -108,160 +81,133 @@ class Table:
     def create(self) -> None:
         """Make the table exist, empty, unless it does."""
         self.files.make_folder(self.data_path)
-        self._publish(lambda live: None if live.number else [])
-
-    def replace(self, rows: DataFrame, **marks: Any) -> None:
+        self.versions.publish(lambda live: None if live.number else Version(added=()))
+
+    def adopt(self, path: str) -> None:
+        """Add Parquet data with the table's columns where it lies. It is only ever read."""
+        files = Files(self.spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        folder = files.qualified(path)
+        if folder not in self.version().folders:
+            self.publish_added([folder])
+
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self.publish_only(self.write(rows), **marks)
+        self.publish_whole(self.write(rows), marks)
 
-    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
-        """Add rows. Given ``(writer, number)``, a batch that was added before is ignored."""
-        if not _holds_batch(self.version(), batch):
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless this ``batch`` was added before."""
+        if not self.version().holds(batch):
             self.publish_added(self.write(rows), batch)
 
     def append_rows(self, rows: Iterable[Sequence]) -> None:
         """Add a few Python rows, given in column order, as one file."""
         self.append(small_frame(self.spark, rows, self.spec.columns).coalesce(1))
 
-    def swap(self, old: Version, rows: DataFrame, **marks: Any) -> None:
-        """Put ``rows`` in place of ``old``: all or part of the newest version, as it was read."""
-        kept = sorted(set(self.version(old.number).folders) - set(old.folders))
-        self._publish_after(old, [*kept, *self.write(rows)], marks)
-
     def write(self, rows: DataFrame) -> list[str]:
         """Write sorted files without a shuffle and return their folders, not yet published."""
         stored = rows.select(*self.spec.stored_columns)
         if self.spec.month_of:
-            return self._write(stored.withColumn(MONTH, self.month()), MONTH)
-        return self._write(stored, None)
+            return self._write(stored.withColumn(MONTH, self._month()), [MONTH])
+        return self._write(stored, [])
 
     def write_apart(self, rows: DataFrame, column: str) -> list[str]:
         """One :meth:`write` of a partitioned table for each value of ``column``, in one pass."""
-        name = self._new_write_name()
-        pending = f"{self.data_path}/_{name}"
+        name = uuid4().hex
         (
-            rows.withColumns({"write": F.concat_ws("-", F.lit(name), column), MONTH: self.month()})
-            .select("write", MONTH, *self.spec.stored_columns)
-            .sortWithinPartitions("write", MONTH, *self.spec.sort_by)
-            .write.parquet(pending, partitionBy=["write", MONTH])
+            rows.withColumns({_WRITE: F.concat_ws("-", F.lit(name), column), MONTH: self._month()})
+            .select(_WRITE, MONTH, *self.spec.stored_columns)
+            .sortWithinPartitions(_WRITE, MONTH, *self.spec.sort_by)
+            .write.parquet(self.data_path, mode="append", partitionBy=[_WRITE, MONTH])
         )
-        writes = self.files.entries(pending)
-        for write in writes:
-            self.files.rename(write.path, f"{self.data_path}/{write.name}")
-        return [folder for write in writes for folder in self._subfolders(write.name)]
+        writes = (write for write in self.files.folder_names(self.data_path) if name in write)
+        return [folder for write in writes for folder in self._partitions(write)]
 
-    def publish_only(self, folders: Sequence[str], **marks: Any) -> None:
+    def publish_whole(self, folders: Sequence[str], marks: Marks | None = None) -> None:
         """Make written folders the table's whole content."""
-        self._publish(lambda live: folders, marks)
+        self.versions.publish(lambda live: Version(folders, None, marks or {}))
 
-    def publish_added(self, folders: Sequence[str], batch: tuple[str, int] | None = None) -> None:
+    def publish_added(self, folders: Sequence[str], batch: Batch | None = None) -> None:
         """Add written folders to the table, at most once per ``batch``."""
-        self._publish(
-            lambda live: None if _holds_batch(live, batch) else [*live.folders, *folders],
-            dict([batch]) if batch else {},
-        )
 
-    def publish_copy(self, original: Sequence[str], copy: Sequence[str]) -> None:
-        """Exchange folders for others with the same rows, keeping what was appended meanwhile."""
-        retired = set(original)
+        def extended(live: Version) -> Version | None:
+            if live.holds(batch):
+                return None
+            return Version([*live.folders, *folders], folders, batch.marks if batch else {})
+
+        self.versions.publish(extended)
+
+    def exchange(
+        self,
+        old: Sequence[str],
+        new: Sequence[str],
+        *,
+        added: Sequence[str] | None = None,
+        marks: Marks | None = None,
+        unchanged_since: Version | None = None,
+    ) -> None:
+        """Publish the folders ``new`` in place of ``old``, keeping all others.
 
-        def exchanged(live: Version) -> list[str]:
-            if not retired.issubset(live.folders):
-                raise ConcurrentChange(self.spec.name)
-            return [*(folder for folder in live.folders if folder not in retired), *copy]
+        Raises :class:`ConcurrentChange` if one of ``old`` is gone, or if the table's rows are no
+        longer those of ``unchanged_since``.
+        """
+        retired = set(old)
 
-        self._publish(exchanged)
+        def exchanged(live: Version) -> Version:
+            since = (unchanged_since or live).number
+            if self.versions.added_between(since, live.number) != [] or retired - set(live.folders):
+                raise ConcurrentChange(self.spec.name)
+            kept = [folder for folder in live.folders if folder not in retired]
+            return Version([*kept, *new], added, marks or {})
 
-    def month(self) -> Column:
-        """The partition that a row belongs to."""
-        column = self.spec.month_of
-        day = F.col(column) if self.spec.columns[column] == "date" else utc.day(column)
-        return F.coalesce(utc.month_number(day), F.lit(NO_MONTH))
+        self.versions.publish(exchanged)
 
-    def file_sizes(self, folder: str) -> list[int]:
-        return [entry.size for entry in self.files.entries(f"{self.data_path}/{folder}")]
+    def location(self, folder: str) -> str:
+        """A folder's full path."""
+        return folder if is_adopted(folder) else f"{self.data_path}/{folder}"
 
     def obsolete_folders(self, unused_since: datetime) -> list[str]:
-        """Folders written before ``unused_since`` that no version has needed from then on."""
-        cutoff, needed = unused_since.timestamp() * 1000, set()
-        for number in range(self.version().number, 0, -1):
-            needed.update(self.version(number).folders)
-            if self.files.modified_millis(self._version_file(number)) < cutoff:
-                break
-        writes = self.files.entries(self.data_path) if self.files.exists(self.data_path) else []
+        """Own folders written before ``unused_since`` that no version has needed from then on."""
+        if not self.files.exists(self.data_path):
+            return []
+        in_use = self.versions.folders_in_use(unused_since)
         return [
-            f"{self.data_path}/{folder}"
-            for write in writes
-            if self.files.modified_millis(write.path) < cutoff
-            for folder in self._subfolders(write.name) or [write.name]
-            if folder not in needed
+            self.location(folder)
+            for write in self.files.folder_names(self.data_path)
+            if self.files.modified_at(self.location(write)) < unused_since
+            for folder in self._partitions(write) or [write]
+            if folder not in in_use
         ]
 
-    def _scan(self, folders: Sequence[str], **more_columns: str) -> DataFrame:
-        month = {MONTH: "int"} if self.spec.month_of else {}
-        columns = {**self.spec.stored_columns, **more_columns, **month}
-        if not folders:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.data_path)
-        return reader.parquet(*(f"{self.data_path}/{f}" for f in folders)).select(*columns)
-
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        write = f"write={self._new_write_name()}"
-        partitions = [partition_by] if partition_by else []
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.spec.sort_by)
-        rows.write.parquet(f"{self.data_path}/{write}", partitionBy=partitions)
-        return self._subfolders(write) if partitions else [write]
-
-    def _new_write_name(self) -> str:
-        """A unique name that sorts after those of all published writes."""
-        return f"{self.version().number + 1:09d}-{uuid4().hex[:12]}"
-
-    def _subfolders(self, write: str) -> list[str]:
-        entries = self.files.entries(f"{self.data_path}/{write}")
-        return [f"{write}/{entry.name}" for entry in entries if entry.is_folder]
-
-    def _publish_after(self, read: Version, folders: Sequence[str], marks: Mapping) -> None:
-        def unless_changed(live: Version) -> Sequence[str]:
-            if live.number != read.number:
-                raise ConcurrentChange(self.spec.name)
-            return folders
+    def _month(self) -> Column:
+        column = self.spec.month_of
+        day = F.col(column) if self.spec.columns[column] == "date" else utc.day(column)
+        return F.coalesce(utc.month_number(day), F.lit(NO_MONTH))
 
-        self._publish(unless_changed, marks)
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+        def parquet(chosen: list[str], schema: Mapping[str, str], **options: str) -> DataFrame:
+            paths = (without_wildcards(self.location(folder)) for folder in chosen)
+            return self.spark.read.schema(ddl(schema)).options(**options).parquet(*paths)
 
-    def _publish(
-        self, folders_after: Callable[[Version], Sequence[str] | None], marks: Mapping | None = None
-    ) -> None:
-        """Claim the next version number, starting over whenever another writer was faster.
+        partitioned = {**columns, MONTH: "int"} if self.spec.month_of else columns
+        own = [folder for folder in folders if not is_adopted(folder)]
+        scans = [parquet([folder], columns) for folder in folders if is_adopted(folder)]
+        if self.spec.month_of:
+            scans = [scan.withColumn(MONTH, self._month()) for scan in scans]
+        if own:
+            discovery = {"basePath": self.data_path} if self.spec.month_of else {}
+            scans.append(parquet(own, partitioned, **discovery))
+        if not scans:
+            return empty_frame(self.spark, partitioned)
+        return union_all(scan.select(*partitioned) for scan in scans)
+
+    def _write(self, rows: DataFrame, partition_by: list[str]) -> list[str]:
+        write = f"{_WRITE}={uuid4().hex}"
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
+        rows.write.parquet(self.location(write), partitionBy=partition_by)
+        return self._partitions(write) if partition_by else [write]
 
-        The claim is the rename of a folder: of two racing renames only one puts its file at the
-        target, on HDFS and on POSIX file systems alike.
-        """
-        while (folders := folders_after(live := self.version())) is not None:
-            version = Version(live.number + 1, folders, {**live.marks, **(marks or {})})
-            writer = uuid4().hex
-            schema = ddl(self.spec.columns)
-            text = json.dumps({"writer": writer, "schema": schema, "version": asdict(version)})
-            draft = f"{self.path}/versions/_{writer}"
-            self.files.write_text(f"{draft}/version.json", text)
-            self.files.rename(draft, f"{self.path}/versions/{version.number}")
-            if self.files.read_text(self._version_file(version.number)) == text:
-                self._newest_seen = version
-                return
-
-    def _newest_number(self, known: int) -> int:
-        """Numbers have no gaps, so a few probes in growing steps replace a long listing."""
-        step = 1
-        while step:
-            if self.files.exists(self._version_file(known + step)):
-                known, step = known + step, step * 2
-            else:
-                step //= 2
-        return known
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number}/version.json"
-
-
-def _holds_batch(version: Version, batch: tuple[str, int] | None) -> bool:
-    return batch is not None and version.marks.get(batch[0], -1) >= batch[1]
+    def _partitions(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self.files.folder_names(self.location(write))]

@@ -12,10 +12,13 @@ from tierhouse.sources.tables import Table
 
 
 class Warehouse:
-    """Gives access to tables by spec or name: ``warehouse["gold.mart_sales_daily"].read()``."""
+    """Gives access to tables by spec or name: ``warehouse["gold.mart_sales_daily"].read()``.
+
+    Opening one makes the session write Parquet timestamps as microseconds. Spark's default
+    encoding has no statistics, so a filter on a time range could skip no file.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        # Spark's default timestamp encoding has no statistics, so time ranges could skip no files.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         self.spark = spark
         self.files = Files(spark, root)
@@ -25,7 +28,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse on shared scratch storage that lasts as long as the session."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"))
+        return cls(spark, scratch.session_folder(spark, "warehouse"))
 
     def __getitem__(self, table: TableSpec | str) -> Table:
         spec = TABLES[table] if isinstance(table, str) else table

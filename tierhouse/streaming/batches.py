@@ -7,36 +7,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse
 
 REFRESH_INTERVAL = "5 minutes"
 
-BatchHandler = Callable[[DataFrame, tuple[str, int]], None]
-
 
 def start(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    handle: BatchHandler,
+    handle: Callable[[DataFrame, Batch], None],
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``handle(rows, (writer, number))`` every ``interval``; with None, until input runs out.
+    """Run ``handle(rows, batch)`` every ``interval``; with None, until the input runs out.
 
-    After a stop Spark hands the last batch over again under the same writer and number. The
-    writer is the id kept in the checkpoint, so a stream that starts from a new checkpoint, and
-    counts from 0 again, is not mistaken for a repeat.
+    After a stop Spark hands the last batch over again under the same number. Its writer is the
+    id kept in the checkpoint, so a stream that starts from a new checkpoint, and counts from 0
+    again, is not mistaken for a repeat.
     """
     context = warehouse.spark.sparkContext
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
-        handle(rows, (f"{name}:{context.getLocalProperty('sql.streaming.queryId')}", number))
+        handle(rows, Batch(f"{name}:{context.getLocalProperty('sql.streaming.queryId')}", number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_numbered)
+        stream.writeStream.foreachBatch(handle_numbered)
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**trigger)
         .start()

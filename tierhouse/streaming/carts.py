@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +17,10 @@ from tierhouse.functions import utc
 from tierhouse.functions.text import is_filled
 from tierhouse.models.gold import ADD_TO_CART, PURCHASE, is_named
 from tierhouse.models.silver import with_properties
-from tierhouse.operators.skew import broadcast_if_small, salted_join
+from tierhouse.operators.joins import grid_join, possible_matches
 from tierhouse.sources.messages import accepted, route
 from tierhouse.sources.schemas import CART_PURCHASES, CART_STEPS
+from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming import batches
 
@@ -33,66 +34,63 @@ def start_cart_matching(
 ) -> StreamingQuery:
     """Append to ``gold.cart_purchases``, once each, the matches that every batch completes."""
 
-    def match_batch(rows: DataFrame, batch: tuple[str, int]) -> None:
-        new = cart_steps(rows).persist()
-        try:
-            earlier = _around(warehouse[CART_STEPS].read(), new)
-            # Matches go first: until they are in, a repeat must find the same earlier steps.
-            warehouse[CART_PURCHASES].append(new_matches(earlier, new), batch)
-            warehouse[CART_STEPS].append(new, batch)
-        finally:
-            new.unpersist()
+    def store_and_match(steps: DataFrame, batch: Batch) -> None:
+        warehouse[CART_STEPS].append(steps.distinct(), batch)
+        _match_new_steps(warehouse)
 
-    return batches.start(warehouse, CART_PURCHASES.name, messages, match_batch, interval)
+    steps = cart_steps(messages)
+    return batches.start(warehouse, CART_PURCHASES.name, steps, store_and_match, interval)
 
 
 def cart_steps(messages: DataFrame) -> DataFrame:
-    """The distinct cart additions and purchases among messages that name session and product."""
+    """The cart additions and purchases among the messages that name a session and a product."""
     events = accepted(route(messages)).where(
         F.col("event_name").isin(ADD_TO_CART, PURCHASE) & is_filled("session_id")
     )
-    steps = with_properties(events).where(is_filled("product_id"))
-    return steps.select(*CART_STEPS.columns).distinct()
+    return with_properties(events).where(is_filled("product_id")).select(*CART_STEPS.columns)
 
 
-def new_matches(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The matches among all steps that did not exist among the ``earlier`` ones alone.
+def matches(steps: DataFrame, partners: DataFrame) -> DataFrame:
+    """The matches that have one side in ``steps`` and the other in ``partners``.
 
     A purchase matches the additions of its session and product in the hour before it. They are
     joined by clock hour, so steps that lie further apart are never compared.
     """
-    millis = F.unix_millis("event_ts")
-    hour = F.floor(millis / MATCH_WITHIN_MILLIS)
-    steps = (
-        earlier.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .select(*_BASKET_LINE, "event_name", hour.alias("hour"), F.struct("event_id", millis.alias("at"), "is_new").alias("step"))
-    )
-    purchases = steps.where(is_named(PURCHASE)).select(*_BASKET_LINE, "hour", F.col("step").alias("purchase"))
-    carts = steps.where(is_named(ADD_TO_CART)).select(
-        *_BASKET_LINE,
-        F.explode(F.array(F.col("hour"), F.col("hour") + 1)).alias("hour"),
-        F.col("step").alias("cart"),
+    millis, is_purchase = F.unix_millis("event_ts"), is_named(PURCHASE)
+    hour, step = F.floor(millis / MATCH_WITHIN_MILLIS), F.struct("event_id", millis.alias("at"))
+    partner_hours = F.explode(F.array(hour, F.when(is_purchase, hour - 1).otherwise(hour + 1)))
+
+    def side(rows: DataFrame, name: str, partner_buys: Column, partner_hour: Column) -> DataFrame:
+        keys = (partner_buys.alias("partner_buys"), partner_hour.alias("partner_hour"))
+        return rows.select(*_BASKET_LINE, *keys, step.alias(name))
+
+    pairs = grid_join(
+        side(steps, "own", ~is_purchase, partner_hours),
+        side(partners, "partner", is_purchase, hour),
+        [*_BASKET_LINE, "partner_buys", "partner_hour"],
     )
+    cart = F.when(F.col("partner_buys"), F.col("own")).otherwise(F.col("partner"))
+    purchase = F.when(F.col("partner_buys"), F.col("partner")).otherwise(F.col("own"))
     return (
-        salted_join(carts, purchases, [*_BASKET_LINE, "hour"], spread_by="cart")
-        .where((F.col("purchase.at") - F.col("cart.at")).between(0, MATCH_WITHIN_MILLIS))
-        .groupBy(
-            *_BASKET_LINE,
-            F.col("cart.event_id").alias("cart_event_id"),
-            F.col("purchase.event_id").alias("purchase_event_id"),
-        )
-        .agg(F.every(F.col("cart.is_new") | F.col("purchase.is_new")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        pairs.where((purchase["at"] - cart["at"]).between(0, MATCH_WITHIN_MILLIS))
+        .select(*_BASKET_LINE, cart["event_id"], purchase["event_id"])
+        .toDF(*CART_PURCHASES.columns)
+        .distinct()
     )
 
 
-def _around(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored steps that could match a new one. Accepted times span under 50,000 days."""
-    days = [day for (day,) in new.select(utc.day("event_ts")).distinct().collect()]
-    nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-    line = F.xxhash64(*_BASKET_LINE)
-    wanted = broadcast_if_small(new.select(line.alias("_wanted")).distinct())
-    on_those_days = stored.where(utc.on_days("event_ts", nearby))
-    return on_those_days.join(wanted, line == F.col("_wanted"), "left_semi")
+def _match_new_steps(warehouse: Warehouse) -> None:
+    """Match the steps stored since the last matching. A retry finds its old match, not a new one."""
+    steps, found = warehouse[CART_STEPS], warehouse[CART_PURCHASES]
+    now, matched_up_to = steps.version(), found.version().marks.get(CART_STEPS.name, 0)
+    new = steps.read(steps.versions.added_between(matched_up_to, now.number))
+    partners = possible_matches(steps.read(now.folders).where(_near(new)), new, _BASKET_LINE)
+    known = possible_matches(found.read(), new, _BASKET_LINE)
+    fresh = matches(new, partners).join(known, known.columns, "left_anti")
+    found.append(fresh, Batch(CART_STEPS.name, now.number))
+
+
+def _near(steps: DataFrame) -> Column:
+    """A filter for the steps' days and those next to them. Valid times span under 50,000 days."""
+    days = [day for (day,) in steps.select(utc.day("event_ts")).distinct().collect()]
+    return utc.on_days("event_ts", {day + timedelta(shift) for day in days for shift in (-1, 0, 1)})

@@ -6,45 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.operators.frames import summed_by
 from tierhouse.sources.messages import route
 from tierhouse.sources.schemas import INGEST_MONITOR
+from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming import batches
 
 WINDOW_SECONDS = 300
 
 
-def ingest_windows(messages: DataFrame) -> DataFrame:
-    """Messages in, accepted, rejected, late and their bytes, per window of ``received_at``.
-
-    A message is late if its event happened more than one window before it was received.
-    """
-    is_accepted = F.col("reason").isNull()
-    is_late = F.unix_micros("received_at") - F.unix_micros("event_ts") > WINDOW_SECONDS * 10**6
-    return (
-        route(messages)
-        .groupBy(F.window("received_at", f"{WINDOW_SECONDS} seconds")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(is_accepted).alias("accepted"),
-            F.count_if(~is_accepted).alias("rejected"),
-            F.count_if(is_accepted & is_late).alias("late"),
-            F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
-        )
-    )
-
-
 def start_monitor(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = batches.REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """Keep ``ops.ingest_monitor`` current.
+    """Keep ``ops.ingest_monitor`` current by adding each batch's counts to it, once.
 
-    There is no watermark, so a message counts however late it is read. The state is one row per
+    No window ever closes, so a message counts however late it is read. The table has one row per
     window, about 105,000 a year whatever the traffic.
     """
+    table = warehouse[INGEST_MONITOR]
+
+    def add(counts: DataFrame, batch: Batch) -> None:
+        before = table.version()
+        if not before.holds(batch):
+            written = table.write(summed_by("window_start", [table.read(before.folders), counts]))
+            table.exchange(before.folders, written, marks=batch.marks, unchanged_since=before)
+
+    return batches.start(warehouse, INGEST_MONITOR.name, _counts(messages), add, interval)
 
-    def publish(windows: DataFrame, _batch: tuple[str, int]) -> None:
-        warehouse[INGEST_MONITOR].replace(windows)
 
-    windows = ingest_windows(messages)
-    return batches.start(warehouse, INGEST_MONITOR.name, windows, publish, interval, "complete")
+def _counts(messages: DataFrame) -> DataFrame:
+    """What each message adds to its window. It is late if its event is over one window old."""
+    is_accepted = F.col("reason").isNull()
+    is_late = F.unix_micros("received_at") - F.unix_micros("event_ts") > WINDOW_SECONDS * 10**6
+    return route(messages).select(
+        F.window("received_at", f"{WINDOW_SECONDS} seconds")["start"].alias("window_start"),
+        F.lit(1).alias("messages"),
+        is_accepted.cast("int").alias("accepted"),
+        (~is_accepted).cast("int").alias("rejected"),
+        (is_accepted & is_late).cast("int").alias("late"),
+        F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"),
+    )

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.plans.events import land
 from tierhouse.plans.models import EVENT_MODELS
 from tierhouse.plans.refresh import refresh
+from tierhouse.sources.messages import route
+from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming import batches
 
@@ -23,7 +25,7 @@ def start_landing(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = LANDING_INTERVAL
 ) -> StreamingQuery:
     """Validate and enrich messages; each ends up once in ``bronze.events`` or the quarantine."""
-    return batches.start(warehouse, _STREAM, messages, partial(land, warehouse), interval)
+    return batches.start(warehouse, _STREAM, route(messages), partial(land, warehouse), interval)
 
 
 def start_realtime(
@@ -34,8 +36,8 @@ def start_realtime(
     The refresh is incremental and also takes in what other jobs have landed meanwhile.
     """
 
-    def land_and_refresh(rows: DataFrame, batch: tuple[str, int]) -> None:
-        land(warehouse, rows, batch)
+    def land_and_refresh(routed: DataFrame, batch: Batch) -> None:
+        land(warehouse, routed, batch)
         refresh(warehouse, EVENT_MODELS, incremental=True)
 
-    return batches.start(warehouse, _STREAM, messages, land_and_refresh, interval)
+    return batches.start(warehouse, _STREAM, route(messages), land_and_refresh, interval)

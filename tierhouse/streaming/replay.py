@@ -1,44 +1,44 @@
-"""Feeding recorded rows to a streaming job, to reprocess an archive or rehearse a change."""
+"""Recorded rows as a stream, to reprocess an archive or rehearse a change."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.sources import scratch
-from tierhouse.sources.files import Files
+from tierhouse.sources.schemas import ddl
 
 DEFAULT_BATCHES = 3
 
 
-def replay(
-    rows: DataFrame,
-    start: Callable[[DataFrame], StreamingQuery],
-    batch_count: int = DEFAULT_BATCHES,
-) -> None:
-    """Pass all rows, in no particular order, through a stream in about ``batch_count`` batches.
+@contextmanager
+def replayed(
+    spark: SparkSession, path: str, columns: Mapping[str, str], batch_count: int = DEFAULT_BATCHES
+) -> Iterator[DataFrame]:
+    """A stream of all Parquet rows at ``path`` that delivers them in about ``batch_count`` batches.
 
-    ``start`` must start a query that ends when its input runs out. It is started twice: once for
-    the first batch, and again, from its checkpoint, for the others.
+    A batch is made of whole files. Data that lies in enough files is streamed in place; any other
+    is first dealt out to more files, which last as long as the ``with`` block.
     """
-    spark = rows.sparkSession
-    folder = scratch.new_folder(spark, "replay")
-    files, waiting, inbox = Files(spark, folder), f"{folder}/waiting", f"{folder}/inbox"
-    dealt = rows.withColumn("batch", F.pmod(F.monotonically_increasing_id(), F.lit(batch_count)))
-    dealt.write.partitionBy("batch").parquet(waiting)
-
-    portions = files.entries(waiting)
-    files_per_batch = max((len(files.entries(portion.path)) for portion in portions), default=1)
-    files.make_folder(inbox)
-    stream = (
-        spark.readStream.schema(rows.schema)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .parquet(inbox)
-    )
-    for arriving in (portions[:1], portions[1:]):
-        for portion in arriving:
-            files.rename(portion.path, f"{inbox}/{portion.name}")
-        start(stream).awaitTermination()
+    schema = ddl(columns)
+
+    def file_count(folder: str) -> int:
+        return len(spark.read.schema(schema).parquet(folder).inputFiles())
+
+    def stream(folder: str) -> DataFrame:
+        limit = max(ceil(file_count(folder) / batch_count), 1)
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=limit)
+        return reader.schema(schema).parquet(folder)
+
+    if file_count(path) >= batch_count**2:
+        yield stream(path)
+        return
+    with scratch.temporary_folder(spark, "replay") as folder:
+        portion = F.pmod(F.monotonically_increasing_id(), F.lit(batch_count))
+        dealt = spark.read.schema(schema).parquet(path).withColumn("portion", portion)
+        dealt.write.partitionBy("portion").parquet(f"{folder}/rows")
+        yield stream(f"{folder}/rows")

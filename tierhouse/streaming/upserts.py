@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.plans.incremental import catch_up, merge
 from tierhouse.plans.models import Model
 from tierhouse.sources.schemas import TableSpec
+from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming import batches
 
@@ -31,7 +32,7 @@ def start_upserts(
     any source that delivers at least once, such as ``warehouse[EVENTS].read_stream(1000)``.
     """
 
-    def apply(rows: DataFrame, _batch: tuple[str, int]) -> None:
+    def apply(rows: DataFrame, _batch: Batch) -> None:
         merge(warehouse[table], rows)
         for mart in marts:
             catch_up(warehouse, mart)
