@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions import json_text, utc
-from tierhouse.functions.conversions import id_or_zero, timestamp_or_null
+from tierhouse.functions.conversions import (
+    amount_or_null,
+    date_or_null,
+    id_or_null,
+    id_or_zero,
+    timestamp_or_null,
+)
+from tierhouse.models.silver import RANK
 from tierhouse.operators.frames import small_frame, union_all
 from tierhouse.operators.joins import lookup_join
 from tierhouse.operators.percentiles import exact_percentiles
 from tierhouse.sources.schemas import (
     CUSTOMERS_RAW,
+    DIM_CUSTOMER,
     EVENTS,
+    FCT_ORDERS,
     LANDED_AT,
     LINEAGE,
     ORDERS_RAW,
@@ -27,6 +36,19 @@ LATE_AFTER_MILLIS = 300_000
 
 _KEY = {EVENTS: "event_id", CUSTOMERS_RAW: "customer_id", ORDERS_RAW: "order_id"}
 _RAW_TIME = {CUSTOMERS_RAW: "created_at", ORDERS_RAW: "order_ts"}
+_CONVERSIONS = {
+    DIM_CUSTOMER: {
+        "customer_id": id_or_null,
+        "created_at": timestamp_or_null,
+        "signup_date": date_or_null,
+    },
+    FCT_ORDERS: {
+        "order_id": id_or_null,
+        "customer_id": id_or_null,
+        "order_total": amount_or_null,
+        "order_ts": timestamp_or_null,
+    },
+}
 
 
 def repeated_keys(landing: Landing) -> DataFrame:
@@ -93,7 +115,7 @@ def text_columns(landing: Landing) -> DataFrame:
         spec: [name for name, kind in spec.columns.items() if kind == "string"] for spec in landing
     }
     cells = union_all(
-        rows.unpivot([], names[spec], "column_name", "value").withColumn("table_name", F.lit(spec.name))
+        rows.unpivot(F.lit(spec.name).alias("table_name"), names[spec], "column_name", "value")
         for spec, rows in landing.items()
     )
     counted = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows"))
@@ -153,22 +175,25 @@ def corrections(landed: DataFrame) -> DataFrame:
     One variant means harmless retries. ``tied`` flags differing payloads at the latest
     ``ingest_ts``, where only the tie-break decides which of them is current.
     """
-    payload = F.struct("event_ts", "event_name", "user_id", "session_id", "properties")
-    variants = landed.groupBy("event_id", "event_ts", "event_name", "user_id", "session_id", "properties").agg(
-        F.count("*").alias("rows"),
-        F.min("ingest_ts").alias("first"),
-        F.max("ingest_ts").alias("last"),
-    )
-    greatest_latest = F.max(F.struct("last", payload.alias("payload")))
-    smallest_latest = F.min(F.struct(-F.unix_micros("last"), payload.alias("payload")))
+    payload = ("event_ts", "event_name", "user_id", "session_id", "properties")
+    variants = (
+        landed.groupBy("event_id", *payload)
+        .agg(*_count_and_span("ingest_ts"))
+        .groupBy("event_id", "last")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.min("first").alias("first"),
+            F.count("*").alias("variants"),
+        )
+    )
     return (
         variants.groupBy("event_id")
         .agg(
             F.sum("rows").alias("deliveries"),
-            F.count("*").alias("variants"),
+            F.sum("variants").alias("variants"),
             F.min("first").alias("first_ingest_ts"),
             F.max("last").alias("last_ingest_ts"),
-            (greatest_latest["payload"] != smallest_latest["payload"]).alias("tied"),
+            (F.max_by(variants["variants"], "last") > 1).alias("tied"),
         )
         .where(F.col("deliveries") > 1)
     )
@@ -193,16 +218,74 @@ def ingest_lag(landed: DataFrame) -> DataFrame:
     )
 
 
+def freshness(landing: Landing) -> DataFrame:
+    """Per landing table and route: when it last delivered, and its longest silence before that.
+
+    Landings are first reduced to one row per minute, so the calendar bounds a route's window.
+    """
+    landings = union_all(
+        rows.select(
+            F.lit(spec.name).alias("table_name"),
+            (F.col("ingest_source") if spec is EVENTS else F.lit("csv")).alias("source"),
+            F.col(LANDED_AT[spec]).alias("landed"),
+        )
+        for spec, rows in landing.items()
+    )
+    route = ["table_name", "source"]
+    previous = F.lag("last").over(Window.partitionBy(*route).orderBy("minute"))
+    return (
+        landings.groupBy(*route, F.floor(F.unix_seconds("landed") / 60).alias("minute"))
+        .agg(*_count_and_span("landed"))
+        .withColumn("silence", F.floor(utc.millis_between(previous, "first") / 60_000))
+        .groupBy(*route)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.min("first").alias("first_landed"),
+            F.max("last").alias("last_landed"),
+            F.coalesce(F.max("silence"), F.lit(0)).alias("longest_silence_minutes"),
+        )
+    )
+
+
+def conversion_losses(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The values of current customers and orders that were unreadable, with their raw text.
+
+    These are the rows behind key 0, zero totals and the sales mart's null day. Pass the tables
+    with their merge columns, which keep the raw text: ``read_stored()``.
+    """
+    losses = []
+    for spec, rows in ((DIM_CUSTOMER, customers), (FCT_ORDERS, orders)):
+        raw = F.col(RANK)
+        unreadable = (
+            F.when(read(raw[name]).isNull(), F.struct(F.lit(name), raw[name].alias("raw_text")))
+            for name, read in _CONVERSIONS[spec].items()
+        )
+        losses.append(
+            rows.select(
+                F.lit(spec.name).alias("table_name"),
+                F.col(spec.key).alias("key"),
+                F.inline(F.array_compact(F.array(*unreadable))).alias("column_name", "raw_text"),
+                raw["loaded_at"].alias("loaded_at"),
+            )
+        )
+    return union_all(losses)
+
+
 def property_keys(landed: DataFrame) -> DataFrame:
-    """The top-level keys and JSON types that producers put into properties, per event name."""
+    """The top-level keys and JSON types that producers put into properties, per event name.
+
+    Texts repeat a lot, so they are counted first and each is parsed once per name.
+    """
     entries = F.inline(json_text.value_types(F.col("properties")))
     return (
-        landed.select("event_name", "ingest_ts", entries.alias("property_key", "value_type"))
+        landed.groupBy("event_name", "properties")
+        .agg(*_count_and_span("ingest_ts"))
+        .select("*", entries.alias("property_key", "value_type"))
         .groupBy("event_name", "property_key", "value_type")
         .agg(
-            F.count("*").alias("row_count"),
-            F.min("ingest_ts").alias("first_seen"),
-            F.max("ingest_ts").alias("last_seen"),
+            F.sum("rows").alias("row_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
     )
 
@@ -215,3 +298,7 @@ def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     orphans = lookup_join(orders.select(*shown), known, ["customer_id"], "order_id", "left_anti")
     reason = F.when(customer_id == 0, "zero_id").otherwise("unknown_customer")
     return orphans.select(*shown, reason.alias("reason"))
+
+
+def _count_and_span(time: str) -> list[Column]:
+    return [F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")]

@@ -33,11 +33,12 @@ def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFra
     values = [name for name in after.columns if name not in keys]
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).otherwise(UPDATED)
+    old_values = (old[name].alias(f"old_{name}") for name in values)
     return (
         before.select(*keys, F.struct(*values).alias("old"))
         .join(after.select(*keys, F.struct(*values).alias("new")), keys, "full")
         .where(~old.eqNullSafe(new))
-        .select(*keys, outcome.alias("outcome"), *(old[n].alias(f"old_{n}") for n in values), "new.*")
+        .select(*keys, outcome.alias("outcome"), *old_values, "new.*")
     )
 
 

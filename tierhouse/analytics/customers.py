@@ -1,4 +1,8 @@
-"""Reports on customers. Orders are always summed per customer before they meet the dimension."""
+"""Reports on customers.
+
+A guest account can hold a large share of all orders, so orders are summed per customer, or salted,
+before they meet the dimension.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
 from tierhouse.models import silver
+from tierhouse.operators.joins import salted_join
 from tierhouse.operators.latest import greatest_per_key
 
 ATTRIBUTES = ("email", "country_code", "created_at", "signup_date")
@@ -19,7 +24,7 @@ def history(customers_raw: DataFrame) -> DataFrame:
     One row is chosen per customer and load first, which bounds the window by the number of loads.
     """
     versions = silver.CUSTOMERS.landed_versions(customers_raw)
-    dated = versions.withColumn("valid_from", F.col("_rank.loaded_at"))
+    dated = versions.withColumn("valid_from", F.col(silver.RANK)["loaded_at"])
     per_load = silver.CUSTOMERS.conform(greatest_per_key(dated, ["customer_id", "valid_from"]))
     loads = Window.partitionBy("customer_id").orderBy("valid_from")
     values = F.struct(*ATTRIBUTES)
@@ -32,6 +37,27 @@ def history(customers_raw: DataFrame) -> DataFrame:
     )
 
 
+def at_order_time(orders: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every order with the email and country that its customer had then, from :func:`history`.
+
+    They are null where the order has no time, no real customer, or predates the first load.
+    """
+    period = F.struct("valid_from", "email", "country_code")
+    # A customer has at most one period per load.
+    timelines = (
+        periods.where(F.col("customer_id") != 0)
+        .groupBy("customer_id")
+        .agg(F.collect_list(period).alias("periods"))
+    )
+    begun = F.filter("periods", lambda each: each["valid_from"] <= F.col("order_ts"))
+    shown = ("order_id", "customer_id", "order_ts")
+    return (
+        salted_join(orders.select(*shown), timelines, ["customer_id"], "order_id", "left")
+        .withColumn("period", F.array_max(begun))
+        .select(*shown, "period.*")
+    )
+
+
 def order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every real customer's orders per currency; one who never ordered gets a row of zeros."""
     per_currency = orders.groupBy("customer_id", "currency").agg(
@@ -58,9 +84,8 @@ def order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def signup_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """How many of each month's new customers order in that month and in every later one."""
-    members = customers.where((F.col("customer_id") != 0) & F.col("signup_date").isNotNull()).select(
-        "customer_id", F.trunc("signup_date", "month").alias("cohort_month")
-    )
+    signed_up = customers.where((F.col("customer_id") != 0) & F.col("signup_date").isNotNull())
+    members = signed_up.select("customer_id", F.trunc("signup_date", "month").alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     return (
         orders.groupBy("customer_id", utc.month("order_ts").alias("order_month"))

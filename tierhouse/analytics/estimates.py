@@ -21,7 +21,7 @@ _MERGE_GROUPS = 256
 
 
 def audience_sketches(events: DataFrame) -> DataFrame:
-    """Per day and event name: the exact event count, and mergeable sketches of users and sessions."""
+    """Per day and event name: the event count, and mergeable sketches of users and sessions."""
 
     def sketch(name: str) -> Column:
         # Hashed first, because the sketch would skip '', which is a value here.
@@ -79,14 +79,12 @@ def frequent_products(events: DataFrame, share: float = 0.002) -> DataFrame:
     tenth of ``share``. The tasks' sketches are merged in two levels, so no task reads them all.
     """
     counters, listed = F.lit(ceil(40 / share)), F.lit(ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), counters)
     partial = (
         events.where(is_named(PRODUCT_VIEW) & is_filled("product_id"))
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("event_name", "group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("product_id"), counters).alias("sketch"),
-            F.count("*").alias("views"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("views"))
     )
     # Grouped by the one event name, so that no views give no row rather than an empty sketch.
     merged = partial.groupBy("event_name").agg(

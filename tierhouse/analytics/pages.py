@@ -65,9 +65,9 @@ def _moves_until_purchase(events: DataFrame) -> DataFrame:
     return _count_moves(visits, long_sessions).where(F.col("from_page") != _BUYING)
 
 
-def _count_moves(visits: DataFrame, long_sessions: HotKeys | None = None) -> DataFrame:
+def _count_moves(visits: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     moves = with_neighbour(
-        visits, ["session_id"], EVENT_ORDER, "page_path", "to_page", following=True, hot=long_sessions
+        visits, ["session_id"], EVENT_ORDER, "page_path", "to_page", following=True, hot=hot
     )
     from_page = F.col("page_path").alias("from_page")
     return moves.groupBy(from_page, "to_page").agg(F.count("*").alias("moves"))

@@ -5,13 +5,15 @@ Texts are counted first, so each distinct one is converted once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions import conversions
+from tierhouse.functions import conversions, text
 from tierhouse.functions.free_form_time import free_form_time
 from tierhouse.models.silver import with_properties
-from tierhouse.operators.frames import union_all, with_computed_once
+from tierhouse.operators.frames import named, union_all, with_computed_once
 
 
 def ids(customers_raw: DataFrame, orders_raw: DataFrame) -> DataFrame:
@@ -21,12 +23,26 @@ def ids(customers_raw: DataFrame, orders_raw: DataFrame) -> DataFrame:
         "orders_raw.order_id": orders_raw.select("order_id"),
         "orders_raw.customer_id": orders_raw.select("customer_id"),
     }
-    texts = union_all(
-        rows.select(F.lit(source), "*").toDF("source_column", "raw_text")
-        for source, rows in columns.items()
-    )
     value = conversions.id_or_null(F.col("raw_text"))
-    return _report(texts, readable=value.isNotNull(), id=F.coalesce(value, F.lit(0)))
+    return _report(_by_source(columns), readable=value.isNotNull(), id=F.coalesce(value, F.lit(0)))
+
+
+def text_fields(customers_raw: DataFrame, orders_raw: DataFrame) -> DataFrame:
+    """Each raw email, country and currency as silver keeps it.
+
+    Silver removes only outer spaces. ``still_padded`` flags what keeps a tab or another kind of
+    white space at its edge, and so forms a group of its own in every report.
+    """
+    country = "customers_raw.country_code"
+    columns = {
+        "customers_raw.email": customers_raw.select("email"),
+        country: customers_raw.select("country_code"),
+        "orders_raw.currency": orders_raw.select("currency"),
+    }
+    trimmed = F.trim("raw_text")
+    cleaned = F.when(F.col("source_column") == country, text.upper(trimmed)).otherwise(trimmed)
+    still_padded = text.strip(trimmed) != trimmed
+    return _report(_by_source(columns), cleaned=cleaned, still_padded=still_padded)
 
 
 def amounts(orders_raw: DataFrame) -> DataFrame:
@@ -62,11 +78,17 @@ def event_properties(landed: DataFrame) -> DataFrame:
     )
 
 
+def _by_source(columns: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.select(F.lit(source), "*").toDF("source_column", "raw_text")
+        for source, rows in columns.items()
+    )
+
+
 def _time_texts(customers_raw: DataFrame, orders_raw: DataFrame) -> DataFrame:
     return customers_raw.select("created_at").union(orders_raw.select("order_ts")).toDF("raw_text")
 
 
 def _report(texts: DataFrame, **converted: Column) -> DataFrame:
     counted = texts.groupBy(*texts.columns).agg(F.count("*").alias("row_count"))
-    named = (value.alias(name) for name, value in converted.items())
-    return counted.select(*texts.columns, *named, "row_count")
+    return counted.select(*texts.columns, *named(converted), "row_count")

@@ -10,7 +10,7 @@ from tierhouse.functions import utc
 from tierhouse.functions.text import is_filled
 from tierhouse.models.gold import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is_named
 from tierhouse.operators.cooccurrence import top_companions
-from tierhouse.operators.frames import union_all
+from tierhouse.operators.frames import named, union_all
 from tierhouse.operators.latest import first_per_key
 from tierhouse.operators.sequences import with_neighbour
 
@@ -27,7 +27,7 @@ def best_sellers_daily(events: DataFrame, count: int = 5) -> DataFrame:
         events.where(F.col("event_name").isin(PRODUCT_VIEW, ADD_TO_CART, PURCHASE))
         .where(is_filled("product_id"))
         .groupBy(utc.day("event_ts").alias("event_date"), "product_id")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .agg(*named(figures))
         .where(F.col("purchases") > 0)
     )
     best_first = [F.desc("purchases"), F.desc("product_views"), "product_id"]
@@ -49,8 +49,8 @@ def last_view_before_purchase(events: DataFrame) -> DataFrame:
         is_named(PURCHASE).alias("is_purchase"),
         place_if(is_named(PRODUCT_VIEW)).alias("own_view"),
     )
-    views_first = ["event_ts", "is_purchase", "event_id"]
-    matched = with_neighbour(steps.where(can_match), ["user_id", "product_id"], views_first, "own_view", "view")
+    keys, views_first = ["user_id", "product_id"], ["event_ts", "is_purchase", "event_id"]
+    matched = with_neighbour(steps.where(can_match), keys, views_first, "own_view", "view")
     return (
         union_all([matched, steps.where(~can_match)])
         .where("is_purchase")
@@ -72,8 +72,8 @@ def viewed_together(events: DataFrame, count: int = 5) -> DataFrame:
     ``confidence`` is the share of the product's sessions that viewed the other one too.
     """
     views = in_sessions(events).where(is_named(PRODUCT_VIEW) & is_filled("product_id"))
-    companions = top_companions(views.selectExpr("session_id AS basket", "product_id AS item"), count)
-    return companions.selectExpr(
+    members = views.selectExpr("session_id AS basket", "product_id AS item")
+    return top_companions(members, count).selectExpr(
         "item AS product_id",
         "rank AS pair_rank",
         "other AS other_product_id",

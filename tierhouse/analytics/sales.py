@@ -53,9 +53,9 @@ def moving_totals(sales_daily: DataFrame) -> DataFrame:
 
     The windows run over the mart, which has one row per currency and calendar day.
     """
-    day_number = F.unix_date("order_date")
+    day_number, month = F.unix_date("order_date"), F.trunc("order_date", "month")
     days = Window.partitionBy("currency").orderBy(day_number)
-    month_so_far = Window.partitionBy("currency", F.trunc("order_date", "month")).orderBy(day_number)
+    month_so_far = Window.partitionBy("currency", month).orderBy(day_number)
     return sales_daily.where(F.col("order_date").isNotNull()).select(
         "order_date",
         "currency",
@@ -72,14 +72,15 @@ def restatement(orders_raw: DataFrame, closed_on: date) -> DataFrame:
 
     One shuffle picks both of an order's versions: the latest before the close, and the latest.
     """
-    rank = F.col("_rank")
+    rank = F.col(silver.RANK)
     versions = silver.ORDERS.landed_versions(orders_raw).select(
         "order_id",
         F.when(rank["loaded_at"] < utc.midnight(closed_on), rank).alias("reported"),
         rank.alias("restated"),
     )
     sides = ["reported", "restated"]
-    winners = greatest_per_key(versions, ["order_id"]).unpivot("order_id", sides, "side", "_rank")
+    both_winners = greatest_per_key(versions, ["order_id"])
+    winners = both_winners.unpivot("order_id", sides, "side", silver.RANK)
     figures = []
     for side in sides:
         is_side = F.col("side") == side

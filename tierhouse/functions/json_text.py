@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,13 +25,14 @@ def object_fields(text: Column, keys: Iterable[str]) -> Column:
 
     Strings give their unescaped content, other values their compact JSON text.
     """
-    return _only_object(text, f"struct<{', '.join(f'`{key}`: string' for key in keys)}>")
+    fields = ", ".join(f"`{key}`: string" for key in (*keys, _END))
+    return _only_object(text, f"struct<{fields}>", lambda found: found.dropFields(f"`{_END}`"))
 
 
 def value_types(text: Column) -> Column:
     """An array of ``(key, type)`` for the top-level keys; null unless one JSON object."""
     # Parsed as text, the string "7" and the number 7 look alike, so strings are tagged first.
-    tagged = _only_object(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string, string>")
+    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
 
     def key_and_type(entry: Column) -> Column:
         first = F.substring(entry["value"], 1, 1)
@@ -45,7 +46,7 @@ def value_types(text: Column) -> Column:
         )
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), type_name.alias("type"))
 
-    return F.transform(F.map_entries(tagged), key_and_type)
+    return F.transform(_only_object(tagged, "map<string, string>", F.map_entries), key_and_type)
 
 
 def number_or_zero(field: Column, text: Column) -> Column:
@@ -78,17 +79,18 @@ def as_sent(field: Column, key: str, text: Column) -> Column:
     return F.when(field.contains("\\uD"), restored).otherwise(field)
 
 
-def _only_object(text: Column, schema: str) -> Column:
-    """Parse text that must be exactly one object.
+def _only_object(text: Column, schema: str, then: Callable[[Column], Column]) -> Column:
+    """Parse text that must be exactly one object, and apply ``then`` to it.
 
     ``from_json`` stops at the end of the first value and ignores what follows. Placed in an
     array before an end marker, the text has to be read to its last character.
     """
-    enclosed = F.concat(F.lit('{"all":['), text, F.lit(f'],"{_END}":true}}'))
-    wrapper = f"`all` array<{schema}>, `{_END}` boolean, broken string"
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
 
-    def only_value(parsed: Column) -> Column:
-        is_whole = parsed[_END] & parsed["broken"].isNull() & (F.size(parsed["all"]) == 1)
-        return F.when(is_whole, F.get(parsed["all"], 0))
+    def first_of_two(parsed: Column) -> Column:
+        items = parsed["items"]
+        reached_end = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        return F.when(parsed["broken"].isNull() & reached_end, then(F.get(items, 0)))
 
-    return let(F.from_json(enclosed, wrapper, _STRICT), only_value)
+    wrapper = f"items array<{schema}>, broken string"
+    return let(F.from_json(enclosed, wrapper, _STRICT), first_of_two)

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.analytics.sessions import EVENT_ORDER, in_sessions
-from tierhouse.models.gold import PURCHASE, is_named
+from tierhouse.models.gold import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is_named
 from tierhouse.operators.latest import first_per_key
 from tierhouse.sources.scratch import materialize
 
 OPENING_EVENTS = 3
-HASHED_FEATURES = 4_096
-# The penalty on every weight, in sessions: rare feature values stay close to the average.
-PRIOR_SESSIONS = 10.0
+# The penalty on every weight, in sessions: with little history the model stays near the average.
+PRIOR_SESSIONS = 5.0
 
 
 def predict_purchases(events: DataFrame, trained_before: datetime) -> DataFrame:
@@ -27,59 +26,63 @@ def predict_purchases(events: DataFrame, trained_before: datetime) -> DataFrame:
     Only sessions with three events or more and no purchase among the first three take part.
     Returns ``session_id``, ``purchased`` (what really followed) and ``probability``.
     """
-    features = _features(F.col("opening"))
+    opening = F.col("opening")
+    features = _features(opening)
     sessions = materialize(
         _openings(events).select(
             "session_id",
             "purchased",
-            (F.col("opening")[0]["event_ts"] < trained_before).alias("is_training"),
-            *(feature.cast("string").alias(name) for name, feature in features.items()),
+            (opening[0]["event_ts"] < trained_before).alias("is_training"),
+            *(feature.cast("double").alias(name) for name, feature in features.items()),
         )
     )
-    # All features are categories, so the fit runs over counts of equal sessions.
-    cases = materialize(
-        sessions.where("is_training")
-        .groupBy(*features, F.col("purchased").cast("double").alias("label"))
-        .count()
-    )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    probability = _fit(sessions.where("is_training"), list(features))
     scored = sessions.where(~F.col("is_training"))
-    outcomes = dict(cases.groupBy("label").sum("count").collect())
-    total = sum(outcomes.values())
-    if len(outcomes) < 2:
-        probability = F.lit((outcomes.get(1.0, 0) + 1) / (total + 2))
-    else:
-        regression = LogisticRegression(
-            weightCol="count", regParam=PRIOR_SESSIONS / total, standardization=False, tol=1e-5
-        )
-        scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(scored))
-        probability = vector_to_array(F.col("probability"))[1]
     return scored.select("session_id", "purchased", probability.alias("probability"))
 
 
 def _openings(events: DataFrame) -> DataFrame:
-    """The qualifying sessions, each with its first events in order and whether it purchased."""
-    steps = in_sessions(events)
-    step = F.struct(*EVENT_ORDER, "event_name", "product_id", "page_path")
-    buyers = steps.where(is_named(PURCHASE)).groupBy("session_id").agg(F.lit(True).alias("purchased"))
+    """The qualifying sessions, each with its first events in order and whether it purchased.
+
+    The first few purchases and the first few other events tell both, so no session, however
+    long, brings more than six rows together.
+    """
+    steps = in_sessions(events).withColumn("is_purchase", is_named(PURCHASE))
+    step = F.struct(*EVENT_ORDER, "event_name", F.col("user_id").isNotNull().alias("has_user"))
     return (
-        first_per_key(steps, ["session_id"], EVENT_ORDER, OPENING_EVENTS)
+        first_per_key(steps, ["session_id", "is_purchase"], EVENT_ORDER, OPENING_EVENTS)
         .groupBy("session_id")
-        .agg(F.sort_array(F.collect_list(step)).alias("opening"))
+        .agg(
+            F.slice(F.sort_array(F.collect_list(step)), 1, OPENING_EVENTS).alias("opening"),
+            F.bool_or("is_purchase").alias("purchased"),
+        )
         .where(F.size("opening") == OPENING_EVENTS)
         .where(~F.array_contains("opening.event_name", PURCHASE))
-        .join(buyers, "session_id", "left")
-        .fillna({"purchased": False})
     )
 
 
 def _features(opening: Column) -> dict[str, Column]:
-    names, times = opening["event_name"], opening["event_ts"]
-    seconds = F.unix_seconds(times[OPENING_EVENTS - 1]) - F.unix_seconds(times[0])
-    return {
-        **{f"name_{place}": names[place] for place in range(OPENING_EVENTS)},
-        "path": F.array_join(names, ">"),
-        "products": F.size(F.array_remove(F.array_distinct(opening["product_id"]), "")),
-        "entry_section": F.substring_index(opening[0]["page_path"], "/", 2),
-        "pace": F.floor(F.log10(seconds + 1)),
+    first, last = opening[0], opening[OPENING_EVENTS - 1]
+    seconds = F.unix_seconds(last["event_ts"]) - F.unix_seconds(first["event_ts"])
+    steps = {
+        f"{name}_{place}": opening[place]["event_name"] == name
+        for place in range(OPENING_EVENTS)
+        for name in (PRODUCT_VIEW, ADD_TO_CART)
     }
+    return {**steps, "has_user": last["has_user"], "slowness": F.floor(F.log10(seconds + 1))}
+
+
+def _fit(training: DataFrame, features: Sequence[str]) -> Column:
+    """The fitted probability as a plain expression over the feature columns."""
+    # Every feature has few values, so the fit runs over counts of equal sessions.
+    label = F.col("purchased").cast("double").alias("label")
+    cases = materialize(training.groupBy(label, *features).count())
+    outcomes = dict(cases.groupBy("label").sum("count").collect())
+    total = sum(outcomes.values())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1.0, 0) + 1) / (total + 2))
+
+    regression = LogisticRegression(weightCol="count", regParam=PRIOR_SESSIONS / total, tol=1e-5)
+    model = regression.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,8 +1,10 @@
-"""Personal product recommendations from an item-to-item neighbour model.
+"""Personal product recommendations from a nearest-neighbour model of products.
 
-Two products are neighbours when users go from one straight to the other. Learning from these
-steps costs one row per interaction, and scoring costs a fixed number per product that a user
-knows, so no user is ever compared with the whole catalogue.
+Two products are tied when users go from one straight to the other, and the model consists of each
+product's strongest ties (Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms",
+2004). Every product has a score for every user, and the picks are exactly the best by that score.
+Yet no user is compared with the whole catalogue: learning costs one row per interaction, and
+picking a fixed number per product that a user knows.
 """
 
 from __future__ import annotations
@@ -16,13 +18,11 @@ from tierhouse.analytics.sessions import EVENT_ORDER
 from tierhouse.functions.text import is_filled
 from tierhouse.models.gold import ADD_TO_CART, PRODUCT_VIEW, PURCHASE
 from tierhouse.operators.frames import union_all
-from tierhouse.operators.latest import first_per_key
-from tierhouse.operators.sequences import with_neighbour, with_position
 from tierhouse.operators.joins import lookup_join
+from tierhouse.operators.latest import first_per_key
+from tierhouse.operators.sequences import counted_up, with_neighbour, with_position
 from tierhouse.sources.scratch import materialize
 
-# The size of the model: how many neighbours it keeps for each product.
-NEIGHBOURS = 20
 # Added to a product's number of steps, so that a few chance steps do not look like a strong tie.
 PRIOR_STEPS = 10
 
@@ -34,21 +34,26 @@ def interactions(events: DataFrame) -> DataFrame:
     return named.select("user_id", "product_id", *EVENT_ORDER)
 
 
-def recommend(events: DataFrame, trained_before: datetime, count: int = 10) -> DataFrame:
+def recommend(
+    events: DataFrame, trained_before: datetime, count: int = 10, neighbours: int = 20
+) -> DataFrame:
     """For every user seen before a time, the best ``count`` products that they had not touched.
 
-    A product scores the sum of its ties to the user's own products. Where those run out, the most
-    popular untouched products follow, with scores below 0. Only a user who has touched nearly the
-    whole catalogue gets fewer.
+    A product scores the sum of the model's ties from the user's own products. All products
+    without such a tie follow by popularity, with scores of 0 and below. Only a user who has
+    touched nearly the whole catalogue gets fewer. ``neighbours`` is the size of the model.
     """
-    history = interactions(events).where(F.col("event_ts") < trained_before)
+    history = materialize(interactions(events).where(F.col("event_ts") < trained_before))
     known = materialize(history.select("user_id", "product_id").distinct())
-    by_neighbours = lookup_join(known, _neighbours(history), ["product_id"], "user_id").select(
-        "user_id", F.col("neighbour").alias("product_id"), "tie"
-    )
-    candidates = union_all([by_neighbours, _popular(known, count), known.withColumn("is_known", F.lit(True))])
+    tied = lookup_join(known, _ties(history, neighbours), ["product_id"], "user_id")
+    candidates = [
+        tied.select("user_id", F.col("neighbour").alias("product_id"), "tie"),
+        _popular(known, count),
+        known.withColumn("is_known", F.lit(True)),
+    ]
     scored = (
-        candidates.groupBy("user_id", "product_id")
+        union_all(candidates)
+        .groupBy("user_id", "product_id")
         .agg(
             F.coalesce(F.sum("tie"), 1 / F.min("popularity_rank") - 1).alias("score"),
             F.max("is_known").alias("is_known"),
@@ -59,25 +64,27 @@ def recommend(events: DataFrame, trained_before: datetime, count: int = 10) -> D
     return picks.select("user_id", "pick_rank", "product_id", "score")
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
+def _ties(history: DataFrame, neighbours: int) -> DataFrame:
     """Each product's strongest neighbours, with the share of its steps that they take."""
+    both_ways = "stack(2, product_id, before, before, product_id) AS (product_id, neighbour)"
     steps = materialize(
-        with_neighbour(history, ["user_id"], EVENT_ORDER, "product_id", "neighbour")
-        .where(F.col("product_id") != F.col("neighbour"))
-        .selectExpr("stack(2, product_id, neighbour, neighbour, product_id) AS (product_id, neighbour)")
+        with_neighbour(history, ["user_id"], EVENT_ORDER, "product_id", "before")
+        .where(F.col("product_id") != F.col("before"))
+        .selectExpr(both_ways)
         .groupBy("product_id", "neighbour")
         .count()
     )
     totals = steps.groupBy("product_id").agg(F.sum("count").alias("total"))
-    strongest = first_per_key(steps, ["product_id"], [F.desc("count"), "neighbour"], NEIGHBOURS)
-    tie = (F.col("count") / (F.col("total") + PRIOR_STEPS)).alias("tie")
-    return materialize(strongest.join(totals, "product_id").select("product_id", "neighbour", tie))
+    strongest = first_per_key(steps, ["product_id"], [F.desc("count"), "neighbour"], neighbours)
+    # Multiples of a power of two add up exactly, so the picks do not depend on the order of rows.
+    tie = F.ceil(F.col("count") / (F.col("total") + PRIOR_STEPS) * 2**24) / 2**24
+    ties = strongest.join(totals, "product_id").select("product_id", "neighbour", tie.alias("tie"))
+    return materialize(ties)
 
 
 def _popular(known: DataFrame, count: int) -> DataFrame:
     """For a user who knows n products, the n + ``count`` most popular, which always suffice."""
-    audiences = materialize(known.groupBy("product_id").count())
+    audiences = known.groupBy("product_id").count()
     ranking = with_position(audiences, [F.desc("count"), "product_id"], "popularity_rank")
-    ranks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("count") + count))
-    wanted = known.groupBy("user_id").count().select("user_id", ranks.alias("popularity_rank"))
-    return lookup_join(wanted, ranking.drop("count"), ["popularity_rank"], "user_id")
+    wanted = counted_up(known.groupBy("user_id").count(), F.col("count") + count, "popularity_rank")
+    return lookup_join(wanted.drop("count"), ranking.drop("count"), ["popularity_rank"], "user_id")

@@ -43,10 +43,12 @@ def segment_buyers(orders: DataFrame, as_of: date, segments: int = 5) -> DataFra
     standardized = ((axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, moments))
     point = array_to_vector(F.array(*standardized))
     points = materialize(buyers.groupBy("recency_days", "tenure_days", "order_count").count())
+    # Spark's fit fails unless it starts from k different centres, which only this mode ensures.
+    start = {"k": min(segments, points.count()), "initMode": "random"}
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01)
-        return k_means.fit(points.withColumn("features", point))
+        k_means = KMeans(seed=seed, tol=0.01, weightCol="count", **start)
+        return k_means.setPredictionCol("segment").fit(points.withColumn("features", point))
 
     fits = side_by_side(orders.sparkSession, fit, SEEDS)
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -17,6 +17,8 @@ from tierhouse.operators.frames import small_frame
 from tierhouse.operators.skew import HotKeys, split_hot
 from tierhouse.sources.scratch import materialize
 
+NUMBERS_PER_RUN = 10_000
+
 
 def with_neighbour(
     rows: DataFrame,
@@ -75,6 +77,17 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     )
 
 
+def counted_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to ``last``, a long run spread over many tasks."""
+    first, step = F.col("_first"), F.lit(NUMBERS_PER_RUN)
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, step)))
+        .repartition(*rows.columns, first)
+        .withColumn(name, F.explode(F.sequence(first, F.least(first + step - 1, last))))
+        .drop("_first")
+    )
+
+
 def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``_slice``, which rises with ``order`` and has one value per shuffle partition.
 

@@ -16,6 +16,12 @@ def parse_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.ids(inputs.landed(CUSTOMERS_RAW), inputs.landed(ORDERS_RAW))
 
 
+def parse_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each raw email, country and currency is cleaned, and which stay padded."""
+    inputs = Inputs(spark, data_dir)
+    return parsing.text_fields(inputs.landed(CUSTOMERS_RAW), inputs.landed(ORDERS_RAW))
+
+
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw order total converts, and which silently become 0."""
     return parsing.amounts(Inputs(spark, data_dir).landed(ORDERS_RAW))
@@ -78,6 +84,17 @@ def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ingest_lag(Inputs(spark, data_dir).landed(EVENTS))
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each route last delivered, and its longest silence."""
+    return audits.freshness(Inputs(spark, data_dir).landing())
+
+
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unreadable values that current customers and orders carry as 0 or null."""
+    inputs = Inputs(spark, data_dir)
+    return audits.conversion_losses(inputs.customers(), inputs.orders())
+
+
 def property_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types found in event properties."""
     return audits.property_keys(Inputs(spark, data_dir).landed(EVENTS))

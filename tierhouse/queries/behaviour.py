@@ -111,12 +111,15 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_products(Inputs(spark, data_dir).events())
 
 
-def session_purchase_model(spark: SparkSession, data_dir: str, cut_off: date = LAST_CLOSE) -> DataFrame:
+def session_purchase_model(
+    spark: SparkSession, data_dir: str, cut_off: date = LAST_CLOSE
+) -> DataFrame:
     """Each recent session's chance of a purchase, learned from the sessions before the cut-off."""
-    events = Inputs(spark, data_dir).stored_events(*_SESSION_STEP, "product_id", "page_path")
-    return predict_purchases(events, utc.midnight(cut_off))
+    return predict_purchases(Inputs(spark, data_dir).unparsed_events(), utc.midnight(cut_off))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date = LAST_CLOSE) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cut_off: date = LAST_CLOSE
+) -> DataFrame:
     """Ten new products for each user, learned from the interactions before the cut-off."""
-    return recommend(Inputs(spark, data_dir).stored_events(*_PRODUCT_STEP), utc.midnight(cut_off))
+    return recommend(Inputs(spark, data_dir).events(), utc.midnight(cut_off))

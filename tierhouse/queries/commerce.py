@@ -11,6 +11,7 @@ from tierhouse.learning.segments import segment_buyers
 from tierhouse.models import gold
 from tierhouse.queries.inputs import LAST_CLOSE, Inputs
 from tierhouse.sources.schemas import CUSTOMERS_RAW, ORDERS_RAW
+from tierhouse.sources.scratch import materialize
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,9 @@ def sales_moving_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.moving_totals(gold.sales_daily(Inputs(spark, data_dir).orders()))
 
 
-def sales_restatement(spark: SparkSession, data_dir: str, closed_on: date = LAST_CLOSE) -> DataFrame:
+def sales_restatement(
+    spark: SparkSession, data_dir: str, closed_on: date = LAST_CLOSE
+) -> DataFrame:
     """Daily sales as reported at a close, beside the same days today."""
     return sales.restatement(Inputs(spark, data_dir).landed(ORDERS_RAW), closed_on)
 
@@ -44,6 +47,13 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.history(Inputs(spark, data_dir).landed(CUSTOMERS_RAW))
 
 
+def customer_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the email and country that its customer had when it was placed."""
+    inputs = Inputs(spark, data_dir)
+    orders = materialize(inputs.orders().select("order_id", "customer_id", "order_ts"))
+    return customers.at_order_time(orders, customers.history(inputs.landed(CUSTOMERS_RAW)))
+
+
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's orders per currency, including customers without any."""
     inputs = Inputs(spark, data_dir)
@@ -56,6 +66,8 @@ def signup_cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.signup_cohorts(inputs.customers(), inputs.orders())
 
 
-def customer_segments(spark: SparkSession, data_dir: str, as_of: date = date(2025, 7, 1)) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 7, 1)
+) -> DataFrame:
     """Five clusters of buyers by recency, tenure and number of orders."""
     return segment_buyers(Inputs(spark, data_dir).orders(), as_of)

@@ -14,13 +14,25 @@ from tierhouse.plans import batch, models
 from tierhouse.plans.events import land
 from tierhouse.plans.incremental import backfill_month, catch_up
 from tierhouse.plans.models import Model
+from tierhouse.plans.refresh import refresh
 from tierhouse.queries.inputs import LAST_CLOSE, Inputs
 from tierhouse.sources.keyed import KeyedTable
 from tierhouse.sources.messages import route
-from tierhouse.sources.schemas import EVENTS, FCT_EVENTS, FUNNEL_DAILY
+from tierhouse.sources.schemas import EVENTS, FCT_EVENTS, FUNNEL_DAILY, LANDING_TABLES
 from tierhouse.sources.warehouse import Warehouse
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, land all waiting messages and deliveries, then merge them into all six tables."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse(*LANDING_TABLES)
+    refresh(warehouse)
+    land(warehouse, route(inputs.messages()))
+    with inputs.deliveries() as deliveries:
+        batch.add(warehouse, deliveries)
+    return refresh(warehouse, incremental=True).tables()
+
+
 def merge_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting messages, merge them into the stored events fact, and return all of it."""
     inputs = Inputs(spark, data_dir)

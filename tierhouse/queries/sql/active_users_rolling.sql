@@ -1,5 +1,8 @@
 WITH active AS (
-    SELECT DISTINCT user_id, @utc_day(event_ts) AS seen, min(seen) OVER (PARTITION BY user_id) AS first_seen
+    SELECT DISTINCT
+        user_id,
+        @utc_day(event_ts) AS seen,
+        min(seen) OVER (PARTITION BY user_id) AS first_seen
     FROM @silver_fct_events
     WHERE user_id <> ''
 )

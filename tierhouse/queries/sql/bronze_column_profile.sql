@@ -1,11 +1,15 @@
 WITH declared (table_name, names) AS (
     VALUES
-        ('bronze.events',
-            ['event_id', 'event_name', 'user_id', 'session_id', 'properties', 'ingest_source', '_raw']),
-        ('bronze.customers_raw',
-            ['load_id', 'file_name', 'customer_id', 'email', 'country_code', 'created_at', 'signup_date']),
-        ('bronze.orders_raw',
-            ['load_id', 'file_name', 'order_id', 'customer_id', 'order_total', 'order_ts', 'currency'])
+        ('bronze.events', [
+            'event_id', 'event_name', 'user_id', 'session_id', 'properties', 'ingest_source', '_raw'
+        ]),
+        ('bronze.customers_raw', [
+            'load_id', 'file_name',
+            'customer_id', 'email', 'country_code', 'created_at', 'signup_date'
+        ]),
+        ('bronze.orders_raw', [
+            'load_id', 'file_name', 'order_id', 'customer_id', 'order_total', 'order_ts', 'currency'
+        ])
 ),
 records (table_name, record) AS (
     SELECT 'bronze.events', to_json(e) FROM bronze_events AS e

@@ -5,7 +5,8 @@ WITH per_load AS (
 ),
 starts AS (
     FROM per_load
-    QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY customer_id ORDER BY loaded_at)
+    QUALIFY attributes
+        IS DISTINCT FROM lag(attributes) OVER (PARTITION BY customer_id ORDER BY loaded_at)
 )
 SELECT
     customer_id,

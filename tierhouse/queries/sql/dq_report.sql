@@ -12,7 +12,8 @@ WITH tested (table_name, column_name, test_name) AS (
         ('gold.mart_product_popularity', 'product_id', 'not_null')
 ),
 cells (column_name, cell) AS (
-    SELECT unnest(['event_id', 'event_name']), unnest([event_id, event_name]) FROM @silver_fct_events
+    SELECT unnest(['event_id', 'event_name']), unnest([event_id, event_name])
+    FROM @silver_fct_events
     UNION ALL SELECT 'customer_id', customer_id::VARCHAR FROM @silver_dim_customer
     UNION ALL SELECT 'order_id', order_id::VARCHAR FROM @silver_fct_orders
     UNION ALL SELECT 'event_date', event_date::VARCHAR FROM @gold_funnel_daily

@@ -8,5 +8,8 @@ SELECT
     list(ms ORDER BY ms)[(count(*) * 95 + 99) // 100] AS p95_lag_ms,
     max(ms) AS max_lag_ms,
     max(ingest_ts) AS last_ingest_ts
-FROM (SELECT *, floor((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000)::BIGINT AS ms FROM bronze_events)
+FROM (
+    SELECT *, floor((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000)::BIGINT AS ms
+    FROM bronze_events
+)
 GROUP BY 1, 2

@@ -1,7 +1,8 @@
 CASE
     WHEN regexp_full_match(
         $input,
-        '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,9})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?'
+        '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,9})?'
+            || '(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?'
     )
     THEN epoch_ms(try_cast($input[:19] AS TIMESTAMP))
         + rpad(regexp_extract($input, '\.(\d{1,3})', 1), 3, '0')::BIGINT

@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT event_id, @utc_day(event_ts) AS event_date, current_day
     FROM bronze_events
-    JOIN (SELECT event_id, @utc_day(event_ts) AS current_day FROM @silver_fct_events) USING (event_id)
+    JOIN (SELECT event_id, @utc_day(event_ts) AS current_day FROM @silver_fct_events)
+        USING (event_id)
 )
 SELECT
     event_date,

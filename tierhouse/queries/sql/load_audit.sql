@@ -6,8 +6,14 @@ WITH landed AS (
     UNION ALL
     SELECT 'bronze.orders_raw', load_id, file_name, loaded_at, order_id, order_ts FROM orders_raw
 ),
-keyed AS (SELECT *, nullif(@id_or_null(raw_key), 0) AS id, @timestamp_or_null(raw_time) AS ts FROM landed),
-spans AS (SELECT table_name, id, min(loaded_at) AS oldest, max(loaded_at) AS newest FROM keyed GROUP BY ALL)
+keyed AS (
+    SELECT *, nullif(@id_or_null(raw_key), 0) AS id, @timestamp_or_null(raw_time) AS ts FROM landed
+),
+spans AS (
+    SELECT table_name, id, min(loaded_at) AS oldest, max(loaded_at) AS newest
+    FROM keyed
+    GROUP BY ALL
+)
 SELECT
     table_name, load_id, file_name, loaded_at,
     count(*) AS row_count,

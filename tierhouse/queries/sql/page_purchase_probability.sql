@@ -11,7 +11,8 @@ WITH RECURSIVE made AS MATERIALIZED (
 valued (horizon, page_path, moves, probability) AS (
     SELECT 0, page_path, count(*), 0::DOUBLE FROM made GROUP BY page_path
     UNION ALL
-    SELECT own.horizon + 1, made.page_path, count(*), avg(if(buys, 1, coalesce(ahead.probability, 0)))
+    SELECT
+        own.horizon + 1, made.page_path, count(*), avg(if(buys, 1, coalesce(ahead.probability, 0)))
     FROM made
     JOIN valued AS own USING (page_path)
     LEFT JOIN valued AS ahead ON ahead.page_path = next_page

@@ -6,7 +6,8 @@ WITH viewed AS (
 )
 SELECT
     a.product_id,
-    (row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id))::INT AS pair_rank,
+    (row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id))::INT
+        AS pair_rank,
     b.product_id AS other_product_id,
     count(*) AS sessions,
     count(*) / a.audience AS confidence

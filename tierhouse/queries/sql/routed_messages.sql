@@ -7,7 +7,10 @@ WITH sent AS (
     FROM event_messages
 ),
 timed AS (
-    SELECT *, @event_time_or_null(event_text) AS happened, @event_time_or_null(ingest_text) AS stamped
+    SELECT
+        *,
+        @event_time_or_null(event_text) AS happened,
+        @event_time_or_null(ingest_text) AS stamped
     FROM sent
 )
 SELECT

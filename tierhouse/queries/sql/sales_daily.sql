@@ -1,3 +1,7 @@
-SELECT @utc_day(order_ts) AS order_date, currency, count(*) AS order_count, sum(order_total) AS revenue
+SELECT
+    @utc_day(order_ts) AS order_date,
+    currency,
+    count(*) AS order_count,
+    sum(order_total) AS revenue
 FROM @current_orders($input)
 GROUP BY ALL

@@ -2,7 +2,7 @@ WITH paths AS (
     SELECT
         min(event_ts) AS started_at,
         string_agg(
-            list_position(['page_view', 'product_view', 'add_to_cart', 'purchase'], event_name)::VARCHAR,
+            list_position(['page_view', 'product_view', 'add_to_cart', 'purchase'], event_name),
             '' ORDER BY step
         ) AS stages
     FROM @session_steps

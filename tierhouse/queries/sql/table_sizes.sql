@@ -24,5 +24,8 @@ UNION ALL SELECT
     (SELECT count(*) FROM @gold_sales_daily)
 UNION ALL SELECT
     'gold.mart_product_popularity',
-    (SELECT count(DISTINCT if(product_id = '', 'unknown', product_id)) FROM @current_events(early_events)),
+    (
+        SELECT count(DISTINCT if(product_id = '', 'unknown', product_id))
+        FROM @current_events(early_events)
+    ),
     (SELECT count(*) FROM @gold_product_popularity)

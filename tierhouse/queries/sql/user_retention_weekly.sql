@@ -13,5 +13,6 @@ SELECT
     count(DISTINCT user_id) AS active_users,
     active_users / cohort_size AS retention
 FROM active
-JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM active GROUP BY 1) USING (cohort_week)
+JOIN (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM active GROUP BY 1)
+    USING (cohort_week)
 GROUP BY 1, 2, 3

@@ -1,11 +1,13 @@
 WITH paused AS (
-    SELECT *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts) AS us
+    SELECT *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER in_order AS us
     FROM @silver_fct_events
     WHERE user_id <> ''
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY event_ts)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (us IS NULL OR us >= 1800e6) OVER (PARTITION BY user_id ORDER BY event_ts) AS n
+    SELECT *, count(*) FILTER (us IS NULL OR us >= 1800e6) OVER so_far AS n
     FROM paused
+    WINDOW so_far AS (PARTITION BY user_id ORDER BY event_ts)
 )
 SELECT
     user_id,

@@ -87,8 +87,8 @@ def restore(files: DataFrame, lines: DataFrame, folder: str) -> list[Delivery]:
         .text(folder)
     )
     return [
-        Delivery(file["dataset"], f"{folder}/file_id={key}", file["delivered_at"], file["file_name"])
-        for key, file in announced.items()
+        Delivery(one["dataset"], f"{folder}/file_id={key}", one["delivered_at"], one["file_name"])
+        for key, one in announced.items()
     ]
 
 

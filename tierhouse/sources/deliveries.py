@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
 from tierhouse.functions.text import occurrences, strip
-from tierhouse.operators.frames import empty_frame, small_frame, union_all
+from tierhouse.operators.frames import empty_frame, named, small_frame, union_all
 from tierhouse.sources import schemas
 from tierhouse.sources.files import Entry, Files, source_file_key, without_wildcards
 from tierhouse.sources.large_files import Piece, divide, large_file_bytes
@@ -221,5 +221,5 @@ def _scan(spark: SparkSession, paths: set[str], width: int, **options: Any) -> D
         .options(escape='"', columnNameOfCorruptRecord="uneven", columnPruning=False, **options)
         .csv(sorted(map(without_wildcards, paths)))
         .where(uneven.isNull() | ~uneven.isin("", "\r"))
-        .select(source_file_key().alias("file"), F.array(names).alias("values"), fields.alias("fields"))
+        .select(named({"file": source_file_key(), "values": F.array(names), "fields": fields}))
     )

@@ -72,6 +72,7 @@ def route(
         .when(sent["ingest_ts"].isNotNull() & times["ingest"].isNull(), "bad_ingest_ts")
     )
     properties = json_text.as_sent(sent["properties"], "properties", body)
+    arrival = F.timestamp_seconds(F.unix_seconds("received_at"))
     added = {
         "reason": reason,
         "self_stamped": sent["ingest_ts"].isNotNull() & sent["ingest_source"].isNotNull(),
@@ -81,7 +82,7 @@ def route(
         "user_id": sent["user_id"],
         "session_id": sent["session_id"],
         "properties": F.coalesce(properties, F.lit("")),
-        "ingest_ts": F.coalesce(times["ingest"], F.timestamp_seconds(F.unix_seconds("received_at"))),
+        "ingest_ts": F.coalesce(times["ingest"], arrival),
         "ingest_source": F.coalesce(sent["ingest_source"], F.lit(ROUTER_SOURCE)),
         "_raw": sent["_raw"],
     }

@@ -29,6 +29,8 @@ def start(
     context = warehouse.spark.sparkContext
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
+        # In the stream's own copy of the session. A batch is cached too briefly to repay packing.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
         handle(rows, Batch(f"{name}:{context.getLocalProperty('sql.streaming.queryId')}", number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

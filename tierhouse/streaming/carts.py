@@ -80,7 +80,7 @@ def matches(steps: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def _match_new_steps(warehouse: Warehouse) -> None:
-    """Match the steps stored since the last matching. A retry finds its old match, not a new one."""
+    """Match the steps stored since the last matching. Known matches are not repeated."""
     steps, found = warehouse[CART_STEPS], warehouse[CART_PURCHASES]
     now, matched_up_to = steps.version(), found.version().marks.get(CART_STEPS.name, 0)
     new = steps.read(steps.versions.added_between(matched_up_to, now.number))
