@@ -4,23 +4,30 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-INPUT_TABLES = (
-    "bronze_events",
-    "customers_raw",
-    "orders_raw",
-    "event_messages",
-    "csv_files",
-    "csv_lines",
-)
+from tierhouse.queries.inputs import INPUT_COLUMNS
+from tierhouse.queries.statements import duckdb_sql
+from tierhouse.sources.schemas import ddl
+from tierhouse.sources.versions import Versions
+
+Columns = str | Mapping[str, str]
+
+
+class Crash(RuntimeError):
+    """A failure that a test brings about on purpose."""
 
 
 def data_dir(scale: str) -> str:
@@ -32,51 +39,87 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    """A DataFrame of tuples, or of dicts in which absent columns are null."""
-    struct = StructType.fromDDL(schema)
+def arrow_table(columns: Columns, rows: Iterable) -> pa.Table:
+    """A table of tuples, or of dicts in which absent columns are null."""
+    struct = StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns))
     records = [r if isinstance(r, dict) else dict(zip(struct.names, r, strict=True)) for r in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, columns: Columns, rows: Iterable) -> DataFrame:
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
+def applied(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> dict:
+    """What an expression over the column ``text`` gives for each text, computed in tasks."""
+    rows = frame(spark, "text string", zip(texts)).repartition(2)
+    result = rows.select("text", expression).toArrow()
+    return dict(zip(*(column.to_pylist() for column in result.columns)))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples in a fixed order, with timestamps as aware UTC instants."""
+    """All rows as tuples in a fixed order, with timestamps as aware instants."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def in_order(rows) -> list[tuple]:
+def in_order(rows: Iterable) -> list[tuple]:
     """Sort rows that may hold nulls and NaN. Doubles count last, since sums differ slightly."""
 
     def place(row: tuple) -> tuple:
-        exact = [repr(value) if not isinstance(value, datetime) else value.astimezone(UTC).isoformat() for value in row if not isinstance(value, float)]
+        exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
         return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=place)
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the input tables of a folder."""
+def stated(folder: str, name: str) -> pa.Table:
+    """Run one of the library's SQL statements in DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.sql(statement).to_arrow_table()
+        for table in INPUT_COLUMNS:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return connection.sql(duckdb_sql(name)).to_arrow_table()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Equal as multisets, where NaN equals NaN and doubles may differ by their order of addition."""
-    found, wanted = in_order(actual), in_order(expected)
+    """Equal as multisets. NaN equals NaN, and doubles may differ by their order of addition."""
+    found, wanted = (
+        rows_of(rows) if isinstance(rows, DataFrame | pa.Table) else in_order(rows)
+        for rows in (actual, expected)
+    )
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_same_value, one, other)), f"{one} != {other}"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal in column names, types and rows."""
-    table = actual if isinstance(actual, pa.Table) else actual.toArrow()
-    assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(rows_of(table), rows_of(expected))
+    assert actual.schema.names == expected.schema.names, actual.schema
+    assert actual.schema.types == expected.schema.types, actual.schema
+    assert_same_rows(actual, expected)
+
+
+@contextmanager
+def crash_at_publication(number: int, afterwards: bool = False) -> Iterator[None]:
+    """Within the block, fail just before or after the publication with that number, from 1."""
+    publish, calls = Versions.publish, count(1)
+
+    def failing(versions: Versions, change) -> None:
+        is_due = next(calls) == number
+        if afterwards or not is_due:
+            publish(versions, change)
+        if is_due:
+            raise Crash
+
+    with patch.object(Versions, "publish", failing):
+        yield
 
 
 def _same_value(one, other) -> bool:
