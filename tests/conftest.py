@@ -31,6 +31,7 @@ def strained(spark) -> SparkSession:
         HOT_KEY_ROWS_SETTING: 10,
         BROADCAST_BYTES_SETTING: 0,
         LARGE_FILE_BYTES_SETTING: 1_000,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }.items():

@@ -34,14 +34,6 @@ def largest_partition_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.fixture
-def uncoalesced(strained):
-    """The strained session with its shuffles left as planned, so that their balance shows."""
-    strained.conf.set("spark.sql.adaptive.enabled", False)
-    yield strained
-    strained.conf.unset("spark.sql.adaptive.enabled")
-
-
 def test_hot_keys_are_counted(strained):
     rows = skewed_rows()
     hot = hot_keys(frame(strained, COLUMNS, rows), ["key"])
@@ -76,8 +68,9 @@ def test_neighbour_crosses_slices_without_any_value(any_session, following):
     assert_same_rows(found, expected)
 
 
-def test_positions_run_through_all_slices(spark):
-    numbered = sequences.with_position(frame(spark, COLUMNS, skewed_rows()), [F.desc("place")], "n")
+def test_positions_run_through_all_slices(strained):
+    rows = frame(strained, COLUMNS, skewed_rows())
+    numbered = sequences.with_position(rows, [F.desc("place")], "n")
     assert_same_rows(numbered.select("place", "n"), [(place, 300 - place) for place in range(300)])
 
 
@@ -101,16 +94,16 @@ def test_size_check_counts_bytes_not_rows(spark):
     assert not joins.is_small(spark.range(100).select(F.repeat(F.lit("x"), 2**20).alias("text")))
 
 
-def test_salted_join_spreads_the_hot_key(uncoalesced):
-    left = uncoalesced.range(2_000).withColumn("key", F.col("id") * 0)
-    joined = joins.salted_join(left, uncoalesced.range(1).toDF("key"), ["key"], "id")
+def test_salted_join_spreads_the_hot_key(strained):
+    left = strained.range(2_000).withColumn("key", F.col("id") * 0)
+    joined = joins.salted_join(left, strained.range(1).toDF("key"), ["key"], "id")
     assert largest_partition_share(joined) < 0.4
 
 
 @pytest.mark.parametrize(("lefts", "rights"), [(400, 3), (3, 400), (100, 100)])
-def test_grid_join_spreads_a_key_that_is_hot_on_either_side(uncoalesced, lefts, rights):
-    left = frame(uncoalesced, "key int, a int", [(0, n) for n in range(lefts)] + [(1, 0), (2, 0)])
-    right = frame(uncoalesced, "key int, b int", [(0, n) for n in range(rights)] + [(1, 0)] * 2)
+def test_grid_join_spreads_a_key_that_is_hot_on_either_side(strained, lefts, rights):
+    left = frame(strained, "key int, a int", [(0, n) for n in range(lefts)] + [(1, 0), (2, 0)])
+    right = frame(strained, "key int, b int", [(0, n) for n in range(rights)] + [(1, 0)] * 2)
     joined = joins.grid_join(left, right, ["key"], cell_rows=5)
     assert_same_rows(joined, left.join(right, "key"))
     assert largest_partition_share(joined) < 0.4

@@ -10,11 +10,11 @@ import pytest
 from tests import awkward
 from tests.support import Crash, assert_same_rows, at, crash_at_publication, frame, rows_of
 from tierhouse.models.quality import not_null
-from tierhouse.plans import models
+from tierhouse.plans import shop
 from tierhouse.plans.compaction import compact
-from tierhouse.plans.incremental import backfill_month, catch_up, merge
-from tierhouse.plans.models import ALL_MODELS, EVENT_MODELS, Model
+from tierhouse.plans.models import Model, with_check
 from tierhouse.plans.refresh import refresh
+from tierhouse.plans.shop import ALL_MODELS, EVENT_MODELS
 from tierhouse.sources import schemas
 from tierhouse.sources.catalog import register_views
 from tierhouse.sources.keyed import is_correction
@@ -82,9 +82,48 @@ def test_a_refresh_as_of_a_close_is_not_mistaken_for_a_current_one(warehouse):
 
 def test_merging_the_same_rows_again_writes_nothing(warehouse):
     land_everything(warehouse, 1)
-    for model in (models.FCT_EVENTS, models.FCT_ORDERS):
+    for model in (shop.FCT_EVENTS, shop.FCT_ORDERS):
         model.rebuild(warehouse)
-        assert merge(warehouse[model.table], warehouse[model.source].read()) == []
+        model.merge(warehouse, warehouse[model.source].read())
+        assert warehouse[model.table].version().added == []
+
+
+def test_a_backlog_that_retention_has_removed_is_made_up_by_a_rebuild(warehouse, monkeypatch):
+    land_events(warehouse, 1)
+    shop.FCT_EVENTS.rebuild(warehouse)
+    land_events(warehouse, 2)
+    compact(warehouse[EVENTS])
+    removed, exists = warehouse[EVENTS].obsolete_folders(at("2100-01-01")), warehouse.files.exists
+    monkeypatch.setattr(warehouse.files, "exists", lambda one: one not in removed and exists(one))
+
+    shop.FCT_EVENTS.catch_up(warehouse)
+    assert warehouse[FCT_EVENTS].version().added is None
+    assert_equal_to_a_rebuild(warehouse, [shop.FCT_EVENTS])
+
+
+def test_a_key_that_gets_doubled_after_a_clean_run_is_found_and_stays_found(warehouse):
+    land_events(warehouse, 1)
+    assert refresh(warehouse, [shop.FCT_EVENTS]).status == "ok"
+    warehouse[FCT_EVENTS].append(warehouse[FCT_EVENTS].read_stored().limit(2))
+    for _ in range(2):
+        tests = refresh(warehouse, [shop.FCT_EVENTS], incremental=True).tests().where("NOT passed")
+        assert rows_of(tests.select("test_name", "failures")) == [("unique", 2)]
+
+
+def test_a_model_of_ones_own_is_built_after_its_source_and_gated_with_it(warehouse):
+    totals = Model(
+        table=schemas.TableSpec("gold.event_total", {"events": "bigint"}),
+        source=FUNNEL_DAILY,
+        build=lambda funnel: funnel.selectExpr("sum(event_count) AS events"),
+        checks=(not_null("events"),),
+    )
+    chain = [totals, shop.FUNNEL_DAILY, shop.FCT_EVENTS]
+    for seed in (1, 2):
+        land_events(warehouse, seed)
+        refresh(warehouse, chain, incremental=True)
+        assert rows_of(warehouse[totals.table].read()) == [(warehouse[FCT_EVENTS].read().count(),)]
+    gated = refresh(warehouse, with_check(chain, FCT_EVENTS, not_null("user_id")), incremental=True)
+    assert statuses(gated)[totals.table.name] == "skipped"
 
 
 def test_a_correction_rewrites_only_its_months_and_empties_its_old_group(warehouse):
@@ -110,8 +149,8 @@ def test_a_replaced_nan_or_huge_total_leaves_no_trace(warehouse):
 
     for rows in (orders("2025-01-02", "nan", "1e300", "0.25"), orders("2025-01-03", "1", "2")):
         land_rows(warehouse, ORDERS_RAW, rows)
-        catch_up(warehouse, models.FCT_ORDERS)
-        catch_up(warehouse, models.SALES_DAILY)
+        shop.FCT_ORDERS.catch_up(warehouse)
+        shop.SALES_DAILY.catch_up(warehouse)
     assert warehouse[schemas.SALES_DAILY].read().first()["revenue"] == 3.25
 
 
@@ -119,8 +158,8 @@ def test_a_second_backfill_changes_nothing(warehouse):
     land_events(warehouse, 1)
     refresh(warehouse, EVENT_MODELS)
     for _ in range(2):
-        backfill_month(warehouse, models.FUNNEL_DAILY, 2025, 5)
-    assert_equal_to_a_rebuild(warehouse, [models.FUNNEL_DAILY])
+        shop.FUNNEL_DAILY.backfill_month(warehouse, 2025, 5)
+    assert_equal_to_a_rebuild(warehouse, [shop.FUNNEL_DAILY])
 
 
 def test_marts_wait_behind_a_failed_test_and_then_catch_up(warehouse):
@@ -129,7 +168,7 @@ def test_marts_wait_behind_a_failed_test_and_then_catch_up(warehouse):
     last_good = warehouse[FUNNEL_DAILY].version()
 
     land_events(warehouse, 2)
-    stricter = models.with_check(EVENT_MODELS, FCT_EVENTS, not_null("user_id"))
+    stricter = with_check(EVENT_MODELS, FCT_EVENTS, not_null("user_id"))
     run = refresh(warehouse, stricter, incremental=True)
     assert (run.status, *statuses(run).values()) == ("failed", "failed", "skipped", "skipped")
     assert warehouse[FUNNEL_DAILY].version() == last_good
@@ -145,7 +184,7 @@ def test_an_error_is_recorded_and_raised_and_spares_the_other_tables(warehouse):
 
     land_everything(warehouse, 1)
     with pytest.raises(Crash):
-        refresh(warehouse, [replace(models.FCT_EVENTS, build=fail), *ALL_MODELS[1:]])
+        refresh(warehouse, [replace(shop.FCT_EVENTS, build=fail), *ALL_MODELS[1:]])
     recorded = warehouse[schemas.REFRESH_RUNS].read().where("run_status = 'error'")
     assert dict(recorded.select("table_name", "status").collect()) == {
         "silver.fct_events": "error",

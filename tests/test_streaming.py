@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import partial
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.support import assert_same_rows, crash_at_publication, stated
-from tierhouse.plans import models
+from tierhouse.plans import shop
 from tierhouse.plans.compaction import compact
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources import schemas
@@ -35,12 +36,12 @@ JOBS = {
         {EVENTS: "events_with_messages", schemas.FUNNEL_DAILY: "realtime_events_to_gold"},
     ),
     "products": (
-        partial(start_upserts, table=FCT_EVENTS, marts=[models.PRODUCT_POPULARITY]),
+        partial(start_upserts, model=shop.FCT_EVENTS, marts=[shop.PRODUCT_POPULARITY]),
         "bronze_events",
         {FCT_EVENTS: "silver_fct_events", schemas.PRODUCT_POPULARITY: "gold_product_popularity"},
     ),
     "sales": (
-        partial(start_upserts, table=FCT_ORDERS, marts=[models.SALES_DAILY]),
+        partial(start_upserts, model=shop.FCT_ORDERS, marts=[shop.SALES_DAILY]),
         "orders_raw",
         {FCT_ORDERS: "silver_fct_orders", schemas.SALES_DAILY: "gold_sales_daily"},
     ),
@@ -92,6 +93,15 @@ def test_a_batch_takes_in_a_limited_number_of_files(warehouse, inbox):
     assert warehouse[EVENTS].read().count() == warehouse[schemas.QUARANTINE].read().count() == 3
 
 
+def test_a_file_that_arrives_with_an_old_time_still_lands(warehouse, inbox):
+    for number, seconds in enumerate([1_750_000_000, 1_650_000_000]):
+        (inbox / f"{number}.json").write_text(cart_line(number, "x", "2025-07-01 10:00:00"))
+        os.utime(inbox / f"{number}.json", (seconds, seconds))
+        stream = stream_json_lines(warehouse.spark, str(inbox), 1)
+        start_landing(warehouse, stream, None).awaitTermination()
+    assert warehouse[EVENTS].read().count() == 2
+
+
 def test_a_match_is_listed_once_even_if_both_events_come_again_on_another_day(warehouse, inbox):
     arrivals = [
         cart_line(2, "purchase", "2025-07-02 00:30:00"),
@@ -114,7 +124,7 @@ def test_silver_can_follow_the_landing_table_through_a_compaction(inputs):
         warehouse[EVENTS].append(part)
         compact(warehouse[EVENTS])
         landed = warehouse[EVENTS].read_stream(100)
-        start_upserts(warehouse, landed, FCT_EVENTS, interval=None).awaitTermination()
+        start_upserts(warehouse, landed, shop.FCT_EVENTS, interval=None).awaitTermination()
     assert_same_rows(warehouse[FCT_EVENTS].read(), stated(inputs.data_dir, "silver_fct_events"))
 
 

@@ -14,10 +14,14 @@ def latest_landed_events(landed: DataFrame, count: int = 10) -> DataFrame:
     return landed.orderBy(*map(F.desc, ("ingest_ts", *shown))).limit(count).select(*shown)
 
 
+def last_ingested(events: DataFrame, count: int = 10) -> DataFrame:
+    """The most recently ingested events, whole; a corrected old event counts as recent."""
+    return events.orderBy(F.desc("ingest_ts"), F.desc("event_id")).limit(count)
+
+
 def latest_events(events: DataFrame, count: int = 10) -> DataFrame:
-    """The most recently ingested events; a corrected old event counts as recent."""
-    newest = events.orderBy(F.desc("ingest_ts"), F.desc("event_id")).limit(count)
-    return newest.select("event_ts", "event_name", "product_id", "revenue")
+    """Time, name, product and revenue of the :func:`last_ingested` events."""
+    return last_ingested(events, count).select("event_ts", "event_name", "product_id", "revenue")
 
 
 def layer_counts(landed: DataFrame, events: DataFrame) -> DataFrame:

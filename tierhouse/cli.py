@@ -18,9 +18,9 @@ from tierhouse.analytics import inspection
 from tierhouse.functions import utc
 from tierhouse.plans import batch, events
 from tierhouse.plans.compaction import compact
-from tierhouse.plans.incremental import FACT_TIME, backfill_month
-from tierhouse.plans.models import ALL_MODELS
+from tierhouse.plans.incremental import DailyModel
 from tierhouse.plans.refresh import OK, Run, refresh
+from tierhouse.plans.shop import ALL_MODELS
 from tierhouse.queries.registry import QUERIES
 from tierhouse.session import build_session
 from tierhouse.sources import messages, schemas
@@ -33,7 +33,7 @@ SHOWN_ROWS = 50
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
-_DAILY_MARTS = {model.table.name: model for model in ALL_MODELS if model.table in FACT_TIME}
+_DAILY_MARTS = {model.table.name: model for model in ALL_MODELS if isinstance(model, DailyModel)}
 _MESSAGE_FORMATS = {"json": messages.stream_json_lines, "parquet": messages.stream_parquet}
 
 
@@ -101,7 +101,7 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute one month of a daily mart from silver."""
     mart, month = _DAILY_MARTS[args.mart], args.month
-    backfill_month(Warehouse(spark, args.warehouse), mart, month.year, month.month)
+    mart.backfill_month(Warehouse(spark, args.warehouse), month.year, month.month)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:

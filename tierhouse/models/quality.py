@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -50,8 +50,13 @@ def unique(column: str) -> Check:
 
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> Findings:
     """Count the rows and each check's failures. Only the tested columns are read."""
-    counted = [rows, *(check.offenders(rows) for check in checks)]
+    return count_failures(rows, {check: check.offenders(rows) for check in checks})
+
+
+def count_failures(rows: DataFrame, offenders: Mapping[Check, DataFrame]) -> Findings:
+    """Count the rows and each check's offenders in one action."""
+    counted = [rows, *offenders.values()]
     tagged = union_all(each.select(F.lit(tag).alias("tag")) for tag, each in enumerate(counted))
     counts = dict(tagged.groupBy("tag").count().collect())
     row_count, *failures = (counts.get(tag, 0) for tag in range(len(counted)))
-    return Findings(row_count, dict(zip(checks, failures)))
+    return Findings(row_count, dict(zip(offenders, failures)))

@@ -93,6 +93,4 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The cuts are chosen anew by every run of a range shuffle, so the result is written down.
     """
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.repartitionByRange(count, *order)
-    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))

@@ -1,130 +1,134 @@
-"""Updates whose shuffles and writes follow the size of the change, not of the table.
-
-Every derived table notes which version of its source it reflects, in the same step that publishes
-its rows. :func:`catch_up` works from that note alone, so it needs no batch numbers and is right
-after any stop, repeat or skipped run.
-"""
+"""Models whose shuffles and writes follow the size of the change, not of the table."""
 
 from __future__ import annotations
 
 from calendar import monthrange
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
-from tierhouse.models import gold, silver
+from tierhouse.models import gold
+from tierhouse.models.quality import Findings, count_failures
+from tierhouse.models.silver import LatestWins
 from tierhouse.operators.frames import summed_by, union_all
 from tierhouse.operators.joins import possible_matches
-from tierhouse.plans.models import SOURCE_VERSION, Model
-from tierhouse.sources import schemas
-from tierhouse.sources.keyed import PREVIOUS, UPSERT_NUMBER, KeyedTable
-from tierhouse.sources.tables import NO_MONTH, Table, month_of_folder
-from tierhouse.sources.versions import Marks, Version
+from tierhouse.plans.models import Backlog, Model
+from tierhouse.sources.keyed import PREVIOUS, UPSERT_NUMBER
+from tierhouse.sources.tables import NO_MONTH, month_of_folder
+from tierhouse.sources.versions import Marks
 from tierhouse.sources.warehouse import Warehouse
 
-# The fact column whose day each daily mart groups by.
-FACT_TIME = {schemas.FUNNEL_DAILY: "event_ts", schemas.SALES_DAILY: "order_ts"}
 # A daily mart with more changed days than this is rebuilt instead.
 MAX_CHANGED_DAYS = 2_000
 
-_RULES = {
-    schemas.FCT_EVENTS: silver.EVENTS,
-    schemas.DIM_CUSTOMER: silver.CUSTOMERS,
-    schemas.FCT_ORDERS: silver.ORDERS,
-}
-
-
-def catch_up(warehouse: Warehouse, model: Model) -> None:
-    """Apply what a table's source has gained; rebuild where the source's rows were replaced."""
-    source, target = warehouse[model.source], warehouse[model.table]
-    before, now = target.version(), source.version()
-    reflected, marks = before.marks.get(SOURCE_VERSION), {SOURCE_VERSION: now.number}
-    added = None if reflected is None else source.versions.added_between(reflected, now.number)
-    if added is None:
-        model.rebuild(warehouse)
-    elif not added:
-        return
-    elif model.table in _RULES:
-        merge(target, source.read(added), marks)
-    elif model.table is schemas.PRODUCT_POPULARITY:
-        _adjust_popularity(target, before, source.written_rows(added), marks)
-    elif days := _changed_days(source.written_rows(added), model):
-        replace_days(target, model, source.read(now.folders), days, marks)
-    else:
-        model.rebuild(warehouse)
-
-
-def merge(table: KeyedTable, landed: DataFrame, marks: Marks | None = None) -> list[str]:
-    """Upsert landing rows into their silver table, with the outcome of a rebuild over all rows.
-
-    The stored table is scanned once for the keys of ``landed``. Only those rows are shuffled, and
-    only the ones that change are written, so merging the same rows again writes none. Returns the
-    written folders, whose :meth:`KeyedTable.written_rows` tell what changed.
-    """
-    rule, spec, before = _RULES[table.spec], table.spec, table.version()
-    incoming = rule.landed_versions(landed)
-    row, stored_row = F.struct(*spec.stored_columns), F.col("_stored.row")
-    stored = possible_matches(table.written_rows(before.folders), incoming, [rule.key])
-    rivals = rule.stored_versions(
-        stored.withColumn("_stored", F.struct(UPSERT_NUMBER, row.alias("row")))
-    )
-    changed = (
-        rule.resolve(union_all([rivals.select(*incoming.columns, "_stored"), incoming]))
-        .where(stored_row.isNull() | (row != stored_row))
-        .withColumn(PREVIOUS, stored_row.dropFields(*spec.merge_columns))
-    )
-    return table.upsert(changed, before, marks)
-
-
-def replace_days(
-    mart: Table,
-    model: Model,
-    facts: DataFrame,
-    days: Collection[date | None],
-    marks: Marks | None = None,
-) -> None:
-    """Recompute some days of a daily mart from its facts, rewriting only their months.
-
-    Distinct counts cannot be adjusted, and a sum that once held NaN or a huge total cannot be
-    undone, so these days are aggregated afresh. Groups that have become empty disappear.
-    """
-    before = mart.version()
-    months = {day.year * 100 + day.month if day else NO_MONTH for day in days}
-    touched = [folder for folder in before.folders if month_of_folder(folder) in months]
-    other_days = mart.read(touched).where(~utc.is_among(mart.spec.month_of, days))
-    recomputed = model.build(facts.where(utc.on_days(FACT_TIME[mart.spec], days)))
-    written = mart.write(recomputed.unionByName(other_days).hint("rebalance"))
-    mart.exchange(touched, written, marks=marks, unchanged_since=before)
-
-
-def backfill_month(
-    warehouse: Warehouse, model: Model, year: int, month: int, facts: DataFrame | None = None
-) -> None:
-    """Recompute one month of a daily mart, from silver or ``facts``. Other months stay as is."""
-    days = [date(year, month, day + 1) for day in range(monthrange(year, month)[1])]
-    facts = warehouse[model.source].read() if facts is None else facts
-    replace_days(warehouse[model.table], model, facts, days)
-
-
-def _changed_days(changes: DataFrame, model: Model) -> list[date | None] | None:
-    """The days that changed rows have entered or left; None if a rebuild is the better way."""
-    time = FACT_TIME.get(model.table)
-    if time is None:
-        return None
-    days = _signed(changes, time).select(utc.day(time)).distinct().limit(MAX_CHANGED_DAYS + 1)
-    listed = [day for (day,) in days.collect()]
-    return listed if len(listed) <= MAX_CHANGED_DAYS else None
-
-
-def _adjust_popularity(mart: Table, before: Version, changes: DataFrame, marks: Marks) -> None:
-    """Add the new versions' counts and take back the replaced ones', without reading the facts."""
-    delta = gold.product_popularity(_signed(changes, "product_id", "event_name"), F.col("sign"))
-    after = summed_by("product_id", [mart.read_stored(before.folders), delta])
-    written = mart.write(after.where(F.col("_events") > 0))
-    mart.exchange(before.folders, written, marks=marks, unchanged_since=before)
+
+@dataclass(frozen=True)
+class KeyedModel(Model):
+    """A silver table with one row per key, chosen by ``rule``."""
+
+    rule: LatestWins
+
+    def apply(self, warehouse: Warehouse, backlog: Backlog) -> None:
+        self.merge(warehouse, warehouse[self.source].read(backlog.added), backlog.marks)
+
+    def merge(self, warehouse: Warehouse, landed: DataFrame, marks: Marks | None = None) -> None:
+        """Upsert landing rows, with the outcome of a rebuild over all rows.
+
+        The stored table is scanned once for the keys of ``landed``. Only those rows are shuffled,
+        and only the ones that change are written, so merging the same rows again writes none.
+        """
+        table, rule = warehouse[self.table], self.rule
+        before, incoming = table.version(), rule.landed_versions(landed)
+        row, stored_row = F.struct(*self.table.stored_columns), F.col("_stored.row")
+        stored = possible_matches(table.written_rows(before.folders), incoming, [rule.key])
+        rivals = rule.stored_versions(
+            stored.withColumn("_stored", F.struct(UPSERT_NUMBER, row.alias("row")))
+        )
+        changed = (
+            rule.resolve(union_all([rivals.select(*incoming.columns, "_stored"), incoming]))
+            .where(stored_row.isNull() | (row != stored_row))
+            .withColumn(PREVIOUS, stored_row.dropFields(*self.table.merge_columns))
+        )
+        table.upsert(changed, before, marks)
+
+    def test(self, warehouse: Warehouse) -> Findings:
+        """Once the key's checks have passed, only keys that were written since can fail them."""
+        table = warehouse[self.table]
+        on_key = [check for check in self.checks if check.column == self.rule.key]
+        now, passed = table.version(), f"passed {' '.join(map(str, on_key))}"
+        added = table.added_since(now.marks.get(passed), now)
+        rows = untested = table.read(now.folders)
+        if added is not None:
+            untested = table.read_matching(table.written_rows(added), now.folders)
+        offenders = {c: c.offenders(untested if c in on_key else rows) for c in self.checks}
+        findings = count_failures(table.first_versions(now.folders), offenders)
+        if added != [] and set(findings.failed).isdisjoint(on_key):
+            table.mark({passed: now.number})
+        return findings
+
+
+@dataclass(frozen=True)
+class DailyModel(Model):
+    """A mart whose rows each sum up one UTC day of the facts' column ``fact_time``."""
+
+    fact_time: str
+
+    def apply(self, warehouse: Warehouse, backlog: Backlog) -> None:
+        """Redo the days that changed facts have entered or left."""
+        facts = warehouse[self.source]
+        moved = _signed(facts.written_rows(backlog.added), self.fact_time)
+        changed = moved.select(utc.day(self.fact_time)).distinct()
+        days = [day for (day,) in changed.take(MAX_CHANGED_DAYS + 1)]
+        if len(days) > MAX_CHANGED_DAYS:
+            self.rebuild(warehouse)
+        else:
+            self.replace_days(warehouse, days, facts.read(backlog.source.folders), backlog.marks)
+
+    def backfill_month(
+        self, warehouse: Warehouse, year: int, month: int, facts: DataFrame | None = None
+    ) -> None:
+        """Recompute one month, from silver or from ``facts``. Other months stay as they are."""
+        days = [date(year, month, day + 1) for day in range(monthrange(year, month)[1])]
+        facts = warehouse[self.source].read() if facts is None else facts
+        self.replace_days(warehouse, days, facts)
+
+    def replace_days(
+        self,
+        warehouse: Warehouse,
+        days: Collection[date | None],
+        facts: DataFrame,
+        marks: Marks | None = None,
+    ) -> None:
+        """Recompute some days from the facts, rewriting only their months.
+
+        Distinct counts cannot be adjusted, and a sum that once held NaN or a huge total cannot be
+        undone, so these days are aggregated afresh. Groups that have become empty disappear.
+        """
+        mart = warehouse[self.table]
+        before = mart.version()
+        months = {day.year * 100 + day.month if day else NO_MONTH for day in days}
+        touched = [folder for folder in before.folders if month_of_folder(folder) in months]
+        other_days = mart.read(touched).where(~utc.is_among(self.table.month_of, days))
+        recomputed = self.build(facts.where(utc.on_days(self.fact_time, days)))
+        written = mart.write(recomputed.unionByName(other_days).hint("rebalance"))
+        mart.exchange(touched, written, marks=marks, unchanged_since=before)
+
+
+class PopularityModel(Model):
+    """The product mart, whose plain counts can be adjusted without reading the facts."""
+
+    def apply(self, warehouse: Warehouse, backlog: Backlog) -> None:
+        """Add the new versions' counts and take back those of the versions that they replace."""
+        mart, before = warehouse[self.table], backlog.target
+        changes = warehouse[self.source].written_rows(backlog.added)
+        delta = gold.product_popularity(_signed(changes, "product_id", "event_name"), F.col("sign"))
+        after = summed_by("product_id", [mart.read_stored(before.folders), delta])
+        written = mart.write(after.where(F.col("_events") > 0))
+        mart.exchange(before.folders, written, marks=backlog.marks, unchanged_since=before)
 
 
 def _signed(changes: DataFrame, *columns: str) -> DataFrame:

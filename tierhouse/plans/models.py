@@ -1,27 +1,44 @@
-"""The six derived tables: what each is built from, and how it is tested."""
+"""A derived table: what it is built from, how it is kept current, and how it is tested."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.models import gold, silver
-from tierhouse.models.quality import Check, not_null, unique
-from tierhouse.sources import schemas
+from tierhouse.models.quality import Check, Findings, evaluate
 from tierhouse.sources.schemas import LANDED_AT, TableSpec
+from tierhouse.sources.versions import Marks, Version
 from tierhouse.sources.warehouse import Warehouse
 
-# The mark in which a derived table notes the version of its source that it reflects.
-SOURCE_VERSION = "source_version"
+_SOURCE_VERSION = "source_version"
+
+
+class Backlog(NamedTuple):
+    """What a source has gained since version ``target`` of a derived table was made from it."""
+
+    target: Version
+    source: Version
+    added: Sequence[str]
+
+    @property
+    def marks(self) -> Marks:
+        """What to publish with the derived table once the backlog is worked off."""
+        return {_SOURCE_VERSION: self.source.number}
 
 
 @dataclass(frozen=True)
 class Model:
-    """A derived table."""
+    """A table that is ``build`` applied to its source.
+
+    The table notes which version of its source it reflects, in the same step that publishes its
+    rows. :meth:`catch_up` works from that note alone, so it is right after any stop, repeat or
+    skipped run. The subclasses in :mod:`tierhouse.plans.incremental` do so without a rebuild.
+    """
 
     table: TableSpec
     source: TableSpec
@@ -37,42 +54,24 @@ class Model:
         rows, reflected = warehouse[self.source].read(version.folders), version.number
         if landed_before and self.source in LANDED_AT:
             rows, reflected = rows.where(F.col(LANDED_AT[self.source]) < landed_before), None
-        warehouse[self.table].replace(self.build(rows), {SOURCE_VERSION: reflected})
-
-
-FCT_EVENTS = Model(
-    schemas.FCT_EVENTS,
-    schemas.EVENTS,
-    silver.current_events,
-    (not_null("event_id"), unique("event_id"), not_null("event_name")),
-)
-DIM_CUSTOMER = Model(
-    schemas.DIM_CUSTOMER,
-    schemas.CUSTOMERS_RAW,
-    silver.current_customers,
-    (not_null("customer_id"), unique("customer_id")),
-)
-FCT_ORDERS = Model(
-    schemas.FCT_ORDERS,
-    schemas.ORDERS_RAW,
-    silver.current_orders,
-    (not_null("order_id"), unique("order_id")),
-)
-FUNNEL_DAILY = Model(
-    schemas.FUNNEL_DAILY, schemas.FCT_EVENTS, gold.funnel_daily, (not_null("event_date"),)
-)
-SALES_DAILY = Model(
-    schemas.SALES_DAILY, schemas.FCT_ORDERS, gold.sales_daily, (not_null("order_date"),)
-)
-PRODUCT_POPULARITY = Model(
-    schemas.PRODUCT_POPULARITY,
-    schemas.FCT_EVENTS,
-    gold.product_popularity,
-    (not_null("product_id"),),
-)
-
-ALL_MODELS = (FCT_EVENTS, DIM_CUSTOMER, FCT_ORDERS, FUNNEL_DAILY, SALES_DAILY, PRODUCT_POPULARITY)
-EVENT_MODELS = (FCT_EVENTS, FUNNEL_DAILY, PRODUCT_POPULARITY)
+        warehouse[self.table].replace(self.build(rows), {_SOURCE_VERSION: reflected})
+
+    def catch_up(self, warehouse: Warehouse) -> None:
+        """Apply what the source has gained, if anything; rebuild if its rows were replaced."""
+        target, source = warehouse[self.table].version(), warehouse[self.source].version()
+        added = warehouse[self.source].added_since(target.marks.get(_SOURCE_VERSION), source)
+        if added is None:
+            self.rebuild(warehouse)
+        elif added:
+            self.apply(warehouse, Backlog(target, source, added))
+
+    def apply(self, warehouse: Warehouse, backlog: Backlog) -> None:
+        """Work off a backlog. A model that knows no cheaper way rebuilds."""
+        self.rebuild(warehouse)
+
+    def test(self, warehouse: Warehouse) -> Findings:
+        """Count the published table's rows and the failures of its checks."""
+        return evaluate(warehouse[self.table].read(), self.checks)
 
 
 def with_check(models: Sequence[Model], table: TableSpec, check: Check) -> list[Model]:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.functions import utc
 from tierhouse.models.quality import Findings, evaluate
 from tierhouse.operators.frames import small_frame
-from tierhouse.plans.incremental import catch_up
-from tierhouse.plans.models import ALL_MODELS, Model
+from tierhouse.plans.models import Model
 from tierhouse.plans.parallel import side_by_side
+from tierhouse.plans.shop import ALL_MODELS
 from tierhouse.sources.schemas import REFRESH_RUNS
 from tierhouse.sources.warehouse import Warehouse
 
@@ -97,30 +99,29 @@ def refresh(
         gate: skip a table, keeping its last good content, when a test of its source failed.
         landed_before: rebuild the tables as they would have been at that time, such as a close.
     """
-    started_at, outcomes = datetime.now(UTC), {}
+    started_at, outcomes = utc.now(), {}
 
     def is_blocked(model: Model) -> bool:
-        blocking = (ERROR, FAILED) if gate else (ERROR,)
+        blocking = (ERROR, SKIPPED, FAILED) if gate else (ERROR, SKIPPED)
         return model.source in outcomes and outcomes[model.source].status in blocking
 
     def build_and_test(model: Model) -> Outcome:
-        name, table = model.table.name, warehouse[model.table]
+        name = model.table.name
         if is_blocked(model):
-            return Outcome(name, SKIPPED, evaluate(table.read(), ()))
+            return Outcome(name, SKIPPED, evaluate(warehouse[model.table].read(), ()))
         try:
             if incremental and landed_before is None:
-                catch_up(warehouse, model)
+                model.catch_up(warehouse)
             else:
                 model.rebuild(warehouse, landed_before)
-            findings = evaluate(table.read(), model.checks)
+            findings = model.test(warehouse)
         except Exception as error:
             return Outcome(name, ERROR, Findings(None, {}), error)
         for check in findings.failed:
             log.warning("%s: %s has %d failures", name, check, findings.failures[check])
         return Outcome(name, FAILED if findings.failed else OK, findings)
 
-    for layer in ("silver", "gold"):
-        due = [model for model in models if model.table.layer == layer]
+    for due in _in_dependency_order(models):
         done = side_by_side(warehouse.spark, build_and_test, due)
         outcomes.update(zip((model.table for model in due), done))
 
@@ -132,7 +133,16 @@ def refresh(
     return run
 
 
+def _in_dependency_order(models: Sequence[Model]) -> Iterator[list[Model]]:
+    """Groups of models that need only tables of earlier groups."""
+    tables = TopologicalSorter({model.table: [model.source] for model in models})
+    tables.prepare()
+    while ready := tables.get_ready():
+        yield [model for model in models if model.table in ready]
+        tables.done(*ready)
+
+
 def _record(warehouse: Warehouse, run: Run, started_at: datetime) -> None:
-    header = (str(uuid4()), started_at, datetime.now(UTC), run.status)
+    header = (str(uuid4()), started_at, utc.now(), run.status)
     rows = ((*header, *outcome.as_row()) for outcome in run.outcomes)
     warehouse[REFRESH_RUNS].append_rows(rows)

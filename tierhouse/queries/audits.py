@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.analytics import audits, parsing
-from tierhouse.plans import models
+from tierhouse.plans import shop
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources.schemas import CUSTOMERS_RAW, EVENTS, FCT_EVENTS, FUNNEL_DAILY, ORDERS_RAW
 
@@ -68,8 +68,8 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver events and the funnel, then compare all three layers day by day."""
     warehouse = Inputs(spark, data_dir).warehouse(EVENTS)
-    models.FCT_EVENTS.rebuild(warehouse)
-    models.FUNNEL_DAILY.rebuild(warehouse)
+    shop.FCT_EVENTS.rebuild(warehouse)
+    shop.FUNNEL_DAILY.rebuild(warehouse)
     layers = (warehouse[table].read() for table in (EVENTS, FCT_EVENTS, FUNNEL_DAILY))
     return audits.reconcile(*layers)
 

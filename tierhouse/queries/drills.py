@@ -13,9 +13,10 @@ from tierhouse.functions import utc
 from tierhouse.models.quality import not_null
 from tierhouse.operators.frames import small_frame
 from tierhouse.plans.batch import reloading
-from tierhouse.plans.models import ALL_MODELS, with_check
+from tierhouse.plans.models import with_check
 from tierhouse.plans.parallel import side_by_side
 from tierhouse.plans.refresh import Run, refresh
+from tierhouse.plans.shop import ALL_MODELS
 from tierhouse.queries.inputs import LAST_CLOSE, Inputs
 from tierhouse.sources.schemas import FCT_EVENTS, LANDING_TABLES
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.analytics import inspection
-from tierhouse.models import gold
+from tierhouse.models import gold, silver
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources.schemas import EVENTS
 
@@ -17,7 +17,8 @@ def inspect_bronze_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recently ingested current events, with product and revenue."""
-    return inspection.latest_events(Inputs(spark, data_dir).events())
+    newest = inspection.last_ingested(Inputs(spark, data_dir).unparsed_events())
+    return inspection.latest_events(silver.with_properties(newest))
 
 
 def inspect_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

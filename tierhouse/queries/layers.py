@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.plans import models
+from tierhouse.plans import shop
 from tierhouse.plans.batch import run_batch
 from tierhouse.plans.models import Model
 from tierhouse.plans.refresh import refresh
@@ -15,32 +15,32 @@ from tierhouse.sources.warehouse import Warehouse
 
 def silver_fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events fact: one row per event, latest ingest wins, properties parsed."""
-    return _published(models.FCT_EVENTS, Inputs(spark, data_dir).landed(EVENTS))
+    return _published(shop.FCT_EVENTS, Inputs(spark, data_dir).landed(EVENTS))
 
 
 def silver_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer dimension: typed, trimmed, one row per customer, latest load wins."""
-    return _published(models.DIM_CUSTOMER, Inputs(spark, data_dir).landed(CUSTOMERS_RAW))
+    return _published(shop.DIM_CUSTOMER, Inputs(spark, data_dir).landed(CUSTOMERS_RAW))
 
 
 def silver_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the orders fact: typed, one row per order, latest load wins."""
-    return _published(models.FCT_ORDERS, Inputs(spark, data_dir).landed(ORDERS_RAW))
+    return _published(shop.FCT_ORDERS, Inputs(spark, data_dir).landed(ORDERS_RAW))
 
 
 def gold_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the funnel mart: exact sessions, users and events per day and event name."""
-    return _published(models.FUNNEL_DAILY, Inputs(spark, data_dir).unparsed_events())
+    return _published(shop.FUNNEL_DAILY, Inputs(spark, data_dir).unparsed_events())
 
 
 def gold_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sales mart: orders and revenue per day and currency."""
-    return _published(models.SALES_DAILY, Inputs(spark, data_dir).orders())
+    return _published(shop.SALES_DAILY, Inputs(spark, data_dir).orders())
 
 
 def gold_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the product mart: views and purchases per product over all time."""
-    return _published(models.PRODUCT_POPULARITY, Inputs(spark, data_dir).events())
+    return _published(shop.PRODUCT_POPULARITY, Inputs(spark, data_dir).events())
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

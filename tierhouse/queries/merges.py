@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tierhouse.analytics import changes
 from tierhouse.functions import utc
 from tierhouse.models import gold, silver
-from tierhouse.plans import batch, models
+from tierhouse.plans import batch, shop
 from tierhouse.plans.events import land
-from tierhouse.plans.incremental import backfill_month, catch_up
 from tierhouse.plans.models import Model
 from tierhouse.plans.refresh import refresh
 from tierhouse.queries.inputs import LAST_CLOSE, Inputs
@@ -37,34 +36,34 @@ def merge_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting messages, merge them into the stored events fact, and return all of it."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(EVENTS)
-    models.FCT_EVENTS.rebuild(warehouse)
+    shop.FCT_EVENTS.rebuild(warehouse)
     land(warehouse, route(inputs.messages()))
-    catch_up(warehouse, models.FCT_EVENTS)
+    shop.FCT_EVENTS.catch_up(warehouse)
     return warehouse[FCT_EVENTS].read()
 
 
 def merge_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order deliveries; return every order as inserted, updated or unchanged."""
-    table = _merge_deliveries(Inputs(spark, data_dir), models.FCT_ORDERS, "orders")
+    table = _merge_deliveries(Inputs(spark, data_dir), shop.FCT_ORDERS, "orders")
     return changes.with_outcome(table.read(), table.last_changes(), table.spec)
 
 
 def merge_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the customer deliveries; return only the customers that are new or really differ."""
-    table = _merge_deliveries(Inputs(spark, data_dir), models.DIM_CUSTOMER, "customers")
+    table = _merge_deliveries(Inputs(spark, data_dir), shop.DIM_CUSTOMER, "customers")
     return changes.change_feed(table.last_changes(), table.spec)
 
 
 def refresh_funnel_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting messages, redo only the funnel days they touch, and list what changed."""
-    inputs, chain = Inputs(spark, data_dir), (models.FCT_EVENTS, models.FUNNEL_DAILY)
+    inputs, chain = Inputs(spark, data_dir), (shop.FCT_EVENTS, shop.FUNNEL_DAILY)
     warehouse = inputs.warehouse(EVENTS)
     for model in chain:
         model.rebuild(warehouse)
     before = warehouse[FUNNEL_DAILY].read()
     land(warehouse, route(inputs.messages()))
     for model in chain:
-        catch_up(warehouse, model)
+        model.catch_up(warehouse)
     return changes.differences(before, warehouse[FUNNEL_DAILY].read(), ["event_date", "event_name"])
 
 
@@ -79,7 +78,7 @@ def backfill_funnel_month(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     landed_then = inputs.landed(EVENTS).where(F.col("ingest_ts") < utc.midnight(published_on))
     warehouse[FUNNEL_DAILY].replace(gold.funnel_daily(silver.deduplicated_events(landed_then)))
-    backfill_month(warehouse, models.FUNNEL_DAILY, year, month, inputs.unparsed_events())
+    shop.FUNNEL_DAILY.backfill_month(warehouse, year, month, inputs.unparsed_events())
     return warehouse[FUNNEL_DAILY].read()
 
 
@@ -88,5 +87,5 @@ def _merge_deliveries(inputs: Inputs, model: Model, dataset: str) -> KeyedTable:
     model.rebuild(warehouse)
     with inputs.deliveries(dataset) as deliveries:
         batch.add(warehouse, deliveries)
-    catch_up(warehouse, model)
+    model.catch_up(warehouse)
     return warehouse[model.table]

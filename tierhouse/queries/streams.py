@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.plans import models
+from tierhouse.plans import shop
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources import schemas
 from tierhouse.sources.schemas import TableSpec
@@ -33,21 +33,21 @@ def realtime_events_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the events fact current from a stream of landed rows, however late a version comes."""
-    job = partial(start_upserts, table=schemas.FCT_EVENTS)
+    job = partial(start_upserts, model=shop.FCT_EVENTS)
     warehouse = _streamed(job, Inputs(spark, data_dir), "bronze_events")
     return warehouse[schemas.FCT_EVENTS].read()
 
 
 def stream_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the product mart live, taking counts back when an event is corrected."""
-    job = partial(start_upserts, table=schemas.FCT_EVENTS, marts=[models.PRODUCT_POPULARITY])
+    job = partial(start_upserts, model=shop.FCT_EVENTS, marts=[shop.PRODUCT_POPULARITY])
     warehouse = _streamed(job, Inputs(spark, data_dir), "bronze_events")
     return warehouse[schemas.PRODUCT_POPULARITY].read()
 
 
 def stream_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the orders fact and the sales mart current as order rows keep landing."""
-    job = partial(start_upserts, table=schemas.FCT_ORDERS, marts=[models.SALES_DAILY])
+    job = partial(start_upserts, model=shop.FCT_ORDERS, marts=[shop.SALES_DAILY])
     warehouse = _streamed(job, Inputs(spark, data_dir), "orders_raw")
     return warehouse[schemas.SALES_DAILY].read()
 

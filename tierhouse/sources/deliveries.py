@@ -126,8 +126,8 @@ class Load(NamedTuple):
 
 def check(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Load]:
     """Decide for every delivery, in one pass over all files, whether it can be loaded."""
-    with ThreadPoolExecutor(HEADER_READERS) as readers:
-        listed = [_list_parts(spark, delivery, readers) for delivery in deliveries]
+    with ThreadPoolExecutor(HEADER_READERS) as readers, ThreadPoolExecutor() as listers:
+        listed = list(listers.map(lambda each: _list_parts(spark, each, readers), deliveries))
     divided = divide(spark, {part.piece for part in chain(*listed) if part.is_large})
     parts = [
         [part._replace(piece=p) for part in own for p in divided.get(part.piece, [part.piece])]

@@ -13,6 +13,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 _SCHEME = "^[^/]*/+"
 _LINE = r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]+"
@@ -40,6 +41,14 @@ def source_file_key() -> Column:
     return F.regexp_replace("_metadata.file_path", _SCHEME, "")
 
 
+def file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
+    """A reader of all files that appear below a folder, a limited number at a time."""
+    # By default Spark ignores a file whose time is over a week behind the newest one's.
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
+    )
+
+
 class Files:
     """The Hadoop file system that holds ``root``."""
 

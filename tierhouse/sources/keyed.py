@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.joins import possible_matches
 from tierhouse.operators.latest import first_per_key
 from tierhouse.sources.schemas import ddl
 from tierhouse.sources.tables import Table
@@ -30,13 +31,15 @@ class KeyedTable(Table):
     """A table whose spec names a key."""
 
     def read_stored(self, folders: Sequence[str] | None = None) -> DataFrame:
-        folders = self.version().folders if folders is None else folders
-        rows = super().read_stored([folder for folder in folders if not is_correction(folder)])
-        if not any(map(is_correction, folders)):
-            return rows
-        key, corrections = self.spec.key, self.written_rows(list(filter(is_correction, folders)))
-        newest = first_per_key(corrections, [key], [F.desc(UPSERT_NUMBER)]).select(*rows.columns)
-        return rows.join(corrections.select(key), key, "left_anti").unionByName(newest)
+        return self._current(self.version().folders if folders is None else folders, None)
+
+    def read_matching(self, others: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Like :meth:`read`, but only the keys that occur in ``others``, and a few more."""
+        return self._current(folders, others).select(*self.spec.columns)
+
+    def first_versions(self, folders: Sequence[str]) -> DataFrame:
+        """The rows as they were before any correction: as many as the table has, without a join."""
+        return super().read_stored([folder for folder in folders if not is_correction(folder)])
 
     def written_rows(self, folders: Sequence[str]) -> DataFrame:
         """All rows in some folders, superseded ones too; of added folders, the change feed.
@@ -51,7 +54,7 @@ class KeyedTable(Table):
         """The :meth:`written_rows` of the newest version; none unless that was an upsert."""
         return self.written_rows(self.version().added or ())
 
-    def upsert(self, rows: DataFrame, read: Version, marks: Marks | None = None) -> list[str]:
+    def upsert(self, rows: DataFrame, read: Version, marks: Marks | None = None) -> None:
         """Store the rows that differ from version ``read``, each with its ``_previous``."""
         stored = rows.select(
             *self.spec.stored_columns,
@@ -61,4 +64,15 @@ class KeyedTable(Table):
         )
         folders = self._write(stored, ["correction"])
         self.exchange([], folders, added=folders, marks=marks, unchanged_since=read)
-        return folders
+
+    def _current(self, folders: Sequence[str], wanted: DataFrame | None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else possible_matches(rows, wanted, [key])
+
+        key, corrected = self.spec.key, list(filter(is_correction, folders))
+        rows = narrowed(self.first_versions(folders))
+        if not corrected:
+            return rows
+        corrections = narrowed(self.written_rows(corrected))
+        newest = first_per_key(corrections, [key], [F.desc(UPSERT_NUMBER)]).select(*rows.columns)
+        return rows.join(corrections.select(key), key, "left_anti").unionByName(newest)

@@ -14,6 +14,7 @@ from tierhouse.functions import json_text
 from tierhouse.functions.conversions import event_time_or_null
 from tierhouse.functions.text import matches
 from tierhouse.operators.frames import named, with_computed_once
+from tierhouse.sources.files import file_stream
 from tierhouse.sources.schemas import EVENTS, MESSAGE_COLUMNS, ddl
 
 # The ingest_source of events that came through the HTTP router and name no source of their own.
@@ -24,14 +25,12 @@ _UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 def stream_parquet(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
     """Messages from Parquet files that a listener keeps dropping into a folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.schema(ddl(MESSAGE_COLUMNS)).parquet(folder)
+    return file_stream(spark, max_files_per_batch).schema(ddl(MESSAGE_COLUMNS)).parquet(folder)
 
 
 def stream_json_lines(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
     """Messages from text files with one body per line that keep arriving in a folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return _from_lines(reader.text(folder))
+    return _from_lines(file_stream(spark, max_files_per_batch).text(folder))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

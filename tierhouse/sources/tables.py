@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
 from tierhouse.operators.frames import empty_frame, small_frame, union_all
-from tierhouse.sources.files import Files, without_wildcards
+from tierhouse.sources.files import Files, file_stream, without_wildcards
 from tierhouse.sources.schemas import TableSpec, ddl
 from tierhouse.sources.versions import Batch, Marks, Version, Versions
 
@@ -52,7 +52,7 @@ class Table:
     def __init__(self, spark: SparkSession, files: Files, path: str, spec: TableSpec):
         self.spark, self.files, self.spec = spark, files, spec
         self.data_path = f"{path}/data"
-        self.versions = Versions(files, f"{path}/versions")
+        self.versions = Versions(files, f"{path}/versions", ddl(spec.columns))
 
     def version(self) -> Version:
         """The newest published state."""
@@ -72,11 +72,17 @@ class Table:
 
     def read_stream(self, max_files_per_batch: int) -> DataFrame:
         """Every row that is written to the table, at least once: a compaction repeats rows."""
-        return (
-            self.spark.readStream.schema(ddl(self.spec.columns))
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-            .parquet(self.data_path)
-        )
+        reader = file_stream(self.spark, max_files_per_batch)
+        return reader.schema(ddl(self.spec.columns)).parquet(self.data_path)
+
+    def added_since(self, earlier: int | None, now: Version) -> list[str] | None:
+        """The folders of the rows that came after version ``earlier``.
+
+        None if that cannot be told: rows were replaced, or retention has removed such a folder.
+        """
+        added = None if earlier is None else self.versions.added_between(earlier, now.number)
+        compacted = set(added or ()) - set(now.folders)
+        return added if all(self.files.exists(self.location(each)) for each in compacted) else None
 
     def create(self) -> None:
         """Make the table exist, empty, unless it does."""
@@ -149,8 +155,8 @@ class Table:
     ) -> None:
         """Publish the folders ``new`` in place of ``old``, keeping all others.
 
-        Raises :class:`ConcurrentChange` if one of ``old`` is gone, or if the table's rows are no
-        longer those of ``unchanged_since``.
+        ``added`` and ``marks`` are as in :class:`Version`. Raises :class:`ConcurrentChange` if one
+        of ``old`` is gone, or if the table's rows are no longer those of ``unchanged_since``.
         """
         retired = set(old)
 
@@ -163,6 +169,10 @@ class Table:
 
         self.versions.publish(exchanged)
 
+    def mark(self, marks: Marks) -> None:
+        """Publish notes without changing a row."""
+        self.exchange([], [], added=(), marks=marks)
+
     def location(self, folder: str) -> str:
         """A folder's full path."""
         return folder if is_adopted(folder) else f"{self.data_path}/{folder}"

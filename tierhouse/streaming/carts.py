@@ -83,7 +83,7 @@ def _match_new_steps(warehouse: Warehouse) -> None:
     """Match the steps stored since the last matching. Known matches are not repeated."""
     steps, found = warehouse[CART_STEPS], warehouse[CART_PURCHASES]
     now, matched_up_to = steps.version(), found.version().marks.get(CART_STEPS.name, 0)
-    new = steps.read(steps.versions.added_between(matched_up_to, now.number))
+    new = steps.read(steps.added_since(matched_up_to, now))
     partners = possible_matches(steps.read(now.folders).where(_near(new)), new, _BASKET_LINE)
     known = possible_matches(found.read(), new, _BASKET_LINE)
     fresh = matches(new, partners).join(known, known.columns, "left_anti")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.plans.events import land
-from tierhouse.plans.models import EVENT_MODELS
 from tierhouse.plans.refresh import refresh
+from tierhouse.plans.shop import EVENT_MODELS
 from tierhouse.sources.messages import route
 from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.sources import scratch
+from tierhouse.sources.files import file_stream
 from tierhouse.sources.schemas import ddl
 
 DEFAULT_BATCHES = 3
@@ -31,8 +32,7 @@ def replayed(
 
     def stream(folder: str) -> DataFrame:
         limit = max(ceil(file_count(folder) / batch_count), 1)
-        reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=limit)
-        return reader.schema(schema).parquet(folder)
+        return file_stream(spark, limit).schema(schema).parquet(folder)
 
     if file_count(path) >= batch_count**2:
         yield stream(path)

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.plans.incremental import catch_up, merge
+from tierhouse.plans.incremental import KeyedModel
 from tierhouse.plans.models import Model
-from tierhouse.sources.schemas import TableSpec
 from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming import batches
@@ -22,19 +21,19 @@ from tierhouse.streaming import batches
 def start_upserts(
     warehouse: Warehouse,
     landed: DataFrame,
-    table: TableSpec,
+    model: KeyedModel,
     marts: Sequence[Model] = (),
     interval: str | None = batches.REFRESH_INTERVAL,
 ) -> StreamingQuery:
-    """Merge each batch of landing rows into the silver ``table``, then update ``marts`` from it.
+    """Merge each batch of landing rows into a silver ``model``, then update ``marts`` from it.
 
     Arrival order, batch sizes and repeated rows do not change the outcome, so ``landed`` may be
     any source that delivers at least once, such as ``warehouse[EVENTS].read_stream(1000)``.
     """
 
     def apply(rows: DataFrame, _batch: Batch) -> None:
-        merge(warehouse[table], rows)
+        model.merge(warehouse, rows)
         for mart in marts:
-            catch_up(warehouse, mart)
+            mart.catch_up(warehouse)
 
-    return batches.start(warehouse, table.name, landed, apply, interval)
+    return batches.start(warehouse, model.table.name, landed, apply, interval)
