@@ -47,6 +47,18 @@ def test_a_sketch_of_a_million_users_is_small_and_close(spark):
     assert_close(estimates.funnel_daily(sketches), gold.funnel_daily(events), key_length=2)
 
 
+def test_estimates_do_not_depend_on_how_the_events_are_spread(spark):
+    events = spark.range(20_000).selectExpr(
+        "timestamp_seconds(0) AS event_ts",
+        "'x' AS event_name",
+        "string(id) AS user_id",
+        "string(id % 3000) AS session_id",
+    )
+    arrangements = (events.coalesce(1), events.repartition(50), events.sort(F.desc("user_id")))
+    funnels = (estimates.funnel_daily(estimates.audience_sketches(each)) for each in arrangements)
+    assert len({funnel.first() for funnel in funnels}) == 1
+
+
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark):
     not_finite = "double(elt(int(id % 3 + 1), 'nan', 'inf', '-inf'))"
     orders = spark.range(100_000).selectExpr(

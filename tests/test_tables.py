@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import Crash, assert_same_rows, at, crash_at_publication, frame, plan_of
+from tests.support import Crash, assert_same_rows, at, crash_at_publication, frame, plan_of, rows_of
 from tierhouse.functions import utc
 from tierhouse.plans.compaction import compact
 from tierhouse.plans.events import import_history
@@ -158,6 +158,15 @@ def test_compaction_splits_a_large_month(table, first):
     assert_same_rows(table.read(), first)
 
 
+def test_compaction_splits_even_copies_of_one_row(spark, table):
+    copies = frame(spark, EVENTS.columns, awkward.events(Random(1), 12)[:1] * 3_000)
+    table.append(copies.repartition(12))
+    compact(table, 12_000)
+    sizes = table.read().groupBy(F.input_file_name()).count().select("count")
+    assert max(rows_of(sizes)) < (1_600,)
+    assert_same_rows(table.read(), copies)
+
+
 def test_compaction_keeps_rows_that_land_meanwhile(table, first, second, monkeypatch):
     table.append(first)
     waiting, write = [table.write(second)], table.write

@@ -39,8 +39,8 @@ def funnel_daily(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "event_date",
         "event_name",
-        F.hll_sketch_estimate("sessions").alias("sessions"),
-        F.hll_sketch_estimate("users").alias("users"),
+        _distinct_count("sessions").alias("sessions"),
+        _distinct_count("users").alias("users"),
         "event_count",
     )
 
@@ -51,8 +51,8 @@ def audience_by_period(sketches: DataFrame) -> DataFrame:
         sketches.select("*", utc.periods("event_date"))
         .groupBy("grain", "period_start", "event_name")
         .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
-            F.hll_sketch_estimate(F.hll_union_agg("sessions")).alias("sessions"),
+            _distinct_count(F.hll_union_agg("users")).alias("users"),
+            _distinct_count(F.hll_union_agg("sessions")).alias("sessions"),
             F.sum("event_count").alias("event_count"),
         )
     )
@@ -95,3 +95,8 @@ def frequent_products(events: DataFrame, share: float = 0.002) -> DataFrame:
     return merged.select(top.alias("product_id", "product_views"), "total_views").where(
         F.col("product_views") >= 0.75 * share * F.col("total_views")
     )
+
+
+def _distinct_count(sketch: Column | str) -> Column:
+    """A sketch's estimate depends on the order of its input, until it has been merged."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of links never grows, and the number of steps grows only with the logarithm of the longest
-chain. Every link is kept as a ``node`` and a smaller ``root``.
+number of links never grows, and in practice the number of steps follows the logarithm of the
+longest chain. Every link is kept as a ``node`` and a smaller ``root``.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import lookup_join
+from tierhouse.operators.joins import possible_matches
 from tierhouse.sources.scratch import materialize
 
 BUCKET_BITS = 18
@@ -46,9 +46,10 @@ def exact_percentiles(
         return F.min(F.when(found, F.col(value)))
 
     return (
-        lookup_join(bucketed, targets, [*keys, "_bucket"], spread_by=value)
-        .groupBy(*keys, "_percent", "_position", value)
+        possible_matches(bucketed, targets, [*keys, "_bucket"])
+        .groupBy(*bucketed.columns)
         .count()
+        .join(targets, [*keys, "_bucket"])
         .withColumn("_reached", reached)
         .groupBy(*keys)
         .agg(*(percentile(percent).alias(name) for name, percent in percents.items()))

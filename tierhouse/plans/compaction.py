@@ -6,6 +6,9 @@ from collections import defaultdict
 from math import ceil
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tierhouse.plans.parallel import side_by_side
 from tierhouse.sources.keyed import is_correction
 from tierhouse.sources.tables import Table, is_adopted, month_of_folder
@@ -53,13 +56,22 @@ def _rewrite(table: Table, folders: list[str], target_bytes: int) -> tuple[int,
     if file_count >= len(old_files) and not must_fold:
         return files_before, files_before
 
-    # Ranges of the sort order split a large month evenly and give each file a span of its own.
-    order = table.spec.sort_by or list(table.spec.columns)[:1]
-    written = table.write(table.read_stored(chosen).repartitionByRange(file_count, *order))
+    written = table.write(_in_ranges(table, chosen, file_count))
     table.exchange(chosen, written, added=())
     new_files = sum(len(_file_sizes(table, folder)) for folder in written)
     return files_before, files_before - len(old_files) + new_files
 
 
+def _in_ranges(table: Table, folders: list[str], count: int) -> DataFrame:
+    """Even ranges of the sort order, which give each file a span of its own.
+
+    A row's key, or else its place in the scan, lets a range end within a flood of equal rows.
+    """
+    spec = table.spec
+    tie_break = F.col(spec.key) if spec.key else F.monotonically_increasing_id()
+    rows = table.read_stored(folders).withColumn("_tie_break", tie_break)
+    return rows.repartitionByRange(count, *spec.sort_by, "_tie_break")
+
+
 def _file_sizes(table: Table, folder: str) -> list[int]:
     return [file.size for file in table.files.walk(table.location(folder))]
