@@ -16,6 +16,7 @@ OBJECTS = [
     '{"page":"/a","product_id":"SKU-1"}',
     ' {"page": "a\\"b\\\\", "n": -1.5e3, "on": true, "off": null}\n',
     '{"tags":[1,{"page":"inner"}],"p\\u0061ge":"\\u00e9","more":{"k":"}"}}',
+    '{"a": "page", ":": ",}", "n": 120.25, "page": " é:", "m": -70}',
     "{}",
 ]
 TYPE_NAMES = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
@@ -50,6 +51,13 @@ def test_only_one_strict_object_is_read(spark):
         assert fields is None or fields["page"] == expected.get("page"), text
 
 
+def test_cutting_values_out_of_plain_objects_agrees_with_the_parser(spark):
+    text, keys = F.col("text"), ["page", "product_id", "n", "m"]
+    texts = {*damaged_texts(), '{"page":"first","page":"last"}', '{"n":-0}', '{"n":1.50}', None}
+    parsed = applied(spark, json_text.object_fields(text, keys), texts)
+    assert applied(spark, json_text.plain_object_fields(text, keys), texts) == parsed
+
+
 def test_value_types_are_those_of_the_top_level_keys(spark):
     found = applied(spark, json_text.value_types(F.col("text")), damaged_texts())
     for text, entries in found.items():

@@ -106,8 +106,15 @@ def epoch_seconds(local_time: Column) -> Column:
 
 
 def within_supported_years(seconds: Column) -> Column:
-    """Seconds since 1970 as they are, or null outside the years 1970 to 2105."""
-    return F.when(seconds.between(0, _LAST_SECOND), seconds)
+    """Seconds since 1970 as they are, or null outside the years 1970 to 2105.
+
+    The span is moved to each end of the bigint range and back, where only values outside it
+    overflow to null. Comparisons would repeat the expression, a whole parser, three times, and
+    make the generated code too large for the JVM to compile.
+    """
+    for shift in (-(2**63), 2**63 - 1 - _LAST_SECOND):
+        seconds = F.try_add(seconds, F.lit(shift)) - shift
+    return seconds
 
 
 def _iso_seconds(text: Column) -> Column:

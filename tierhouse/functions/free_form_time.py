@@ -99,7 +99,7 @@ def _read(text: Column) -> Column:
         listed = listed.when(fits, F.regexp_replace(text, rf"\A(?:{pattern})\z", template))
     whole_seconds = F.regexp_extract(text, r"\d{9,10}", 0).try_cast("bigint")
     seconds = F.when(is_epoch, whole_seconds).otherwise(let(F.split(listed, r"\|"), _seconds))
-    parsed = F.timestamp_seconds(let(seconds, within_supported_years))
+    parsed = F.timestamp_seconds(within_supported_years(seconds))
     return F.struct(parsed.alias("parsed"), notation.alias("notation"))
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierhouse.functions.binding import let
 from tierhouse.functions.conversions import amount_or_zero
+from tierhouse.functions.text import matches
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -19,6 +20,12 @@ _END = "~end"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
+# An object of only strings without escapes, and of numbers in the form that the parser prints.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?[1-9]\d{0,6}\.(?:\d{0,5}[1-9]|0)|0|-?[1-9]\d{0,17}"
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})"
+_PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}"
+
 
 def object_fields(text: Column, keys: Iterable[str]) -> Column:
     """The top-level ``keys`` as a struct of strings; null unless the text is one JSON object.
@@ -29,6 +36,24 @@ def object_fields(text: Column, keys: Iterable[str]) -> Column:
     return _only_object(text, f"struct<{fields}>", lambda found: found.dropFields(f"`{_END}`"))
 
 
+def plain_object_fields(text: Column, keys: Sequence[str]) -> Column:
+    """:func:`object_fields` for a column of mostly small, flat objects without escapes.
+
+    Starting the parser costs more than reading such a text. In it every quote borders a string,
+    so a value can simply be cut out behind its key. All other texts still go to the parser.
+    """
+
+    def cut_out(key: str) -> Column:
+        rest = F.ltrim(F.substring_index(text, f'"{key}":', -1))
+        string = F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
+        number = F.substring_index(F.substring_index(rest, ",", 1), "}", 1)
+        value = F.when(rest.startswith('"'), string).otherwise(number)
+        return F.when(text.contains(f'"{key}":'), value).alias(key)
+
+    is_plain = matches(text, _PLAIN_OBJECT)
+    return F.when(is_plain, F.struct(*map(cut_out, keys))).otherwise(object_fields(text, keys))
+
+
 def value_types(text: Column) -> Column:
     """An array of ``(key, type)`` for the top-level keys; null unless one JSON object."""
     # Parsed as text, the string "7" and the number 7 look alike, so strings are tagged first.

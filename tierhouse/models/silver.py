@@ -78,7 +78,7 @@ def with_properties(rows: DataFrame) -> DataFrame:
     Whatever is absent, null or malformed gives '' or 0.
     """
     properties, parsed = F.col("properties"), F.col("_parsed")
-    fields = json_text.object_fields(properties, ["product_id", "page", "revenue"])
+    fields = json_text.plain_object_fields(properties, ["product_id", "page", "revenue"])
     extracted = {
         "is_object": parsed.isNotNull(),
         "product_id": F.coalesce(parsed["product_id"], F.lit("")),
