@@ -51,6 +51,8 @@ def test_the_batch_path(run, file, sql):
     export = file("export.csv", ORDERS + "1,5,90,2025-03-02,EUR\n2,5,7.5,2025-03-02,EUR\n")
     update = file("update.csv", ORDERS + "1,5,20,2025-03-02,EUR\n")
     assert run("batch", "--customers", customers, "--orders", export, update) == 0
+    assert run("batch", "--strict", "--customers", customers, "--orders", update, "typo.csv") == 1
+    assert sql("SELECT count(*) FROM bronze.orders_raw") == [(3,)]
     assert sql("SELECT * FROM gold.mart_sales_daily") == [(date(2025, 3, 2), "EUR", 2, 27.5)]
 
     assert run("merge", "--orders", file("late.csv", ORDERS + "2,5,8,2025-03-02,EUR\n")) == 0
@@ -80,10 +82,15 @@ def test_the_realtime_path(run, file, sql, capsys):
 
 def test_adopted_data_can_be_queried(run, sql):
     path = f"{data_dir('sf0.001')}/orders_raw.parquet"
-    assert run("adopt", "bronze.orders_raw", path) == 0
+    assert run("init") == run("adopt", "bronze.orders_raw", path) == 0
     assert sql("SELECT count(*) FROM bronze.orders_raw") == [(pq.read_table(path).num_rows,)]
 
 
+def test_a_mistyped_warehouse_is_not_created(run, tmp_path, caplog):
+    assert run("refresh") == 1
+    assert "No warehouse" in caplog.text and not any(tmp_path.iterdir())
+
+
 def test_a_named_query(spark, capsys):
     assert main(["query", "inspect_layer_counts", data_dir("sf0.001")], spark) == 0
     assert "silver_events" in capsys.readouterr().out

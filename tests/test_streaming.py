@@ -6,14 +6,16 @@ import json
 import os
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_same_rows, crash_at_publication, stated
+from tests.support import arrow_table, assert_same_rows, crash_at_publication, stated
 from tierhouse.plans import shop
 from tierhouse.plans.compaction import compact
 from tierhouse.queries.inputs import Inputs
+from tierhouse.queries.streams import realtime_events_to_gold
 from tierhouse.sources import schemas
 from tierhouse.sources.messages import stream_json_lines
 from tierhouse.sources.schemas import EVENTS, FCT_EVENTS, FCT_ORDERS
@@ -84,6 +86,12 @@ def test_nothing_is_lost_or_doubled_by_stops(inputs, job):
         assert_same_rows(warehouse[table].read(), stated(inputs.data_dir, statement))
 
 
+def test_the_funnel_is_built_even_if_no_message_waits(spark, tmp_path):
+    folder = awkward.write_inputs(tmp_path, seed=2)
+    pq.write_table(arrow_table(schemas.MESSAGE_COLUMNS, []), tmp_path / "event_messages.parquet")
+    assert_same_rows(realtime_events_to_gold(spark, folder), stated(folder, "gold_funnel_daily"))
+
+
 def test_a_batch_takes_in_a_limited_number_of_files(warehouse, inbox):
     for number in range(3):
         (inbox / f"{number}.json").write_text(cart_line(number, "x", "2025-07-01 10:00:00") + "{\n")

@@ -1,7 +1,7 @@
 """Run a web shop's bronze, silver and gold warehouse on Spark.
 
-Every command is safe to run again. The exit status is 1 if a data test failed or a delivery was
-not loaded, so that a scheduler marks the run as failed.
+Start with 'init' or 'batch'. A stopped command can simply be run again. The exit status is 1 if a
+data test failed or a delivery was not loaded, so that a scheduler marks the run as failed.
 """
 
 from __future__ import annotations
@@ -36,12 +36,18 @@ Command = Callable[[SparkSession, Namespace], int | None]
 _DAILY_MARTS = {model.table.name: model for model in ALL_MODELS if isinstance(model, DailyModel)}
 _MESSAGE_FORMATS = {"json": messages.stream_json_lines, "parquet": messages.stream_parquet}
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in a new session unless one is given, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    return args.run(spark or build_session(), args) or 0
+    try:
+        return args.run(spark or build_session(), args) or 0
+    except (FileNotFoundError, batch.RejectedDelivery) as refusal:
+        log.error("%s", refusal)
+        return 1
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
@@ -51,25 +57,25 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Add existing Parquet data to a landing table without copying it."""
-    Warehouse(spark, args.warehouse)[args.table].adopt(args.path)
+    Warehouse.existing(spark, args.warehouse)[args.table].adopt(args.path)
 
 
 def _batch(spark: SparkSession, args: Namespace) -> int:
     """Replace both CSV landing tables by deliveries, then rebuild and test silver and gold."""
-    loads, run = batch.run_batch(Warehouse(spark, args.warehouse), _deliveries(args))
+    loads, run = batch.run_batch(Warehouse(spark, args.warehouse), _deliveries(args), args.strict)
     return _report(run, loads)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> int:
     """Add deliveries to what has landed, then update and test silver and gold."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     loads = batch.add(warehouse, _deliveries(args))
     return _report(refresh(warehouse, incremental=True), loads)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Rebuild and test silver and gold. This is the job to schedule every five minutes."""
-    return _report(refresh(Warehouse(spark, args.warehouse), incremental=args.incremental))
+    return _report(refresh(Warehouse.existing(spark, args.warehouse), incremental=args.incremental))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -78,35 +84,35 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start = start_landing if args.landing_only else start_realtime
     if args.once or args.interval:
         start = partial(start, interval=args.interval)
-    start(Warehouse(spark, args.warehouse), source).awaitTermination()
+    start(Warehouse.existing(spark, args.warehouse), source).awaitTermination()
 
 
 def _insert(spark: SparkSession, args: Namespace) -> None:
     """Append JSON lines that carry their own ingest stamps straight to the landing table."""
     routed = messages.route(messages.read_json_lines(spark, args.path))
-    events.insert_direct(Warehouse(spark, args.warehouse), routed)
+    events.insert_direct(Warehouse.existing(spark, args.warehouse), routed)
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
     """Append two marker events, to see data flow through the layers."""
-    events.seed(Warehouse(spark, args.warehouse))
+    events.seed(Warehouse.existing(spark, args.warehouse))
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Land the quarantined messages whose only fault is the notation of their event time."""
-    recovered = events.replay_dead_letters(Warehouse(spark, args.warehouse))
+    recovered = events.replay_dead_letters(Warehouse.existing(spark, args.warehouse))
     print(f"Recovered messages: {recovered.count()}")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute one month of a daily mart from silver."""
     mart, month = _DAILY_MARTS[args.mart], args.month
-    mart.backfill_month(Warehouse(spark, args.warehouse), month.year, month.month)
+    mart.backfill_month(Warehouse.existing(spark, args.warehouse), month.year, month.month)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite small files into large sorted ones and fold corrections in. Schedule it daily."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     for name in args.table or schemas.TABLES:
         for month, before, after in compact(warehouse[name]):
             print(f"{name} {month or 'all'}: {before} -> {after} files")
@@ -114,7 +120,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table has used for some days. Nothing is deleted."""
-    warehouse, since = Warehouse(spark, args.warehouse), utc.now() - timedelta(days=args.days)
+    warehouse, since = Warehouse.existing(spark, args.warehouse), utc.now() - timedelta(args.days)
     for name in schemas.TABLES:
         for folder in warehouse[name].obsolete_folders(since):
             print(folder)
@@ -122,7 +128,7 @@ def _obsolete(spark: SparkSession, args: Namespace) -> None:
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the newest rows of every layer."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     for look, *tables in (
         (inspection.latest_landed_events, schemas.EVENTS),
         (inspection.latest_events, schemas.FCT_EVENTS),
@@ -137,7 +143,9 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the tables, which go by names such as gold.mart_sales_daily."""
-    register_views(Warehouse(spark, args.warehouse))
+    # Spark warns, with a stack trace, about every view whose path is a pattern.
+    spark.sparkContext.setLogLevel("ERROR")
+    register_views(Warehouse.existing(spark, args.warehouse))
     _emit(spark.sql(args.statement), args.output)
 
 
@@ -193,11 +201,11 @@ def _parser() -> ArgumentParser:
     sub.add_argument("table", choices=[table.name for table in schemas.LANDING_TABLES])
     sub.add_argument("path", help="a Parquet file or folder with the table's columns")
 
-    for run in (_batch, _merge):
-        sub = command(run)
-        for dataset in batch.DATASETS:
-            options = {"nargs": "+", "default": [], "required": run is _batch, "metavar": "CSV"}
-            sub.add_argument(f"--{dataset}", **options)
+    reload, merge = command(_batch), command(_merge)
+    reload.add_argument("--strict", action="store_true", help="load all files or none")
+    for dataset in batch.DATASETS:
+        reload.add_argument(f"--{dataset}", nargs="+", metavar="CSV", required=True)
+        merge.add_argument(f"--{dataset}", nargs="+", metavar="CSV", default=[])
 
     sub = command(_refresh)
     sub.add_argument("--incremental", action="store_true", help="merge only what is new")

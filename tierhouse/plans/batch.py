@@ -23,10 +23,23 @@ DATASETS = tuple(LANDING_TABLE)
 log = logging.getLogger(__name__)
 
 
-def run_batch(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> tuple[list[Load], Run]:
-    """The whole batch job: create what is absent, reload both landing tables, refresh and test."""
+class RejectedDelivery(RuntimeError):
+    """A strict batch run found a delivery that it cannot load, and changed no table."""
+
+
+def run_batch(
+    warehouse: Warehouse, deliveries: Sequence[Delivery], strict: bool = False
+) -> tuple[list[Load], Run]:
+    """The whole batch job: create what is absent, reload both landing tables, refresh and test.
+
+    A reload keeps no earlier row, so rows are missing afterwards if a delivery is. With ``strict``
+    the job raises :class:`RejectedDelivery` instead.
+    """
     warehouse.create()
-    loads = reload(warehouse, deliveries)
+    with reloading(warehouse, deliveries) as loads:
+        rejected = [load.delivery.file_name for load in loads if not load.verdict.is_loadable]
+        if strict and rejected:
+            raise RejectedDelivery(f"Nothing was loaded because of {', '.join(rejected)}")
     return loads, refresh(warehouse)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.plans import shop
+from tierhouse.plans.refresh import refresh
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources import schemas
 from tierhouse.sources.schemas import TableSpec
@@ -28,6 +29,9 @@ def stream_events_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def realtime_events_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages in beside the landed events, refresh as they come; return the funnel."""
     warehouse = _streamed(start_realtime, Inputs(spark, data_dir), "event_messages", schemas.EVENTS)
+    # Without any message there is no batch, and the landed events still have to be counted.
+    if not warehouse[schemas.FUNNEL_DAILY].version().number:
+        refresh(warehouse, shop.EVENT_MODELS)
     return warehouse[schemas.FUNNEL_DAILY].read()
 
 

@@ -7,6 +7,7 @@ swaps columns. Here the fields are read by position and each file's own header t
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -63,9 +64,9 @@ class Delivery:
 
 
 class Header(NamedTuple):
-    """A file's number of columns, and where it has the dataset's fields if it has them all."""
+    """A file's columns, and where it has the dataset's fields if it has them all."""
 
-    width: int
+    names: tuple[str, ...]
     positions: tuple[int, ...] | None
 
     @classmethod
@@ -77,7 +78,19 @@ class Header(NamedTuple):
             names = []
         places = {name: place for place, name in enumerate(names)}
         positions = tuple(places.get(name) for name in FIELDS[dataset])
-        return cls(max(len(names), 1), None if None in positions else positions)
+        return cls(tuple(names), None if None in positions else positions)
+
+    @property
+    def width(self) -> int:
+        return max(len(self.names), 1)
+
+    @property
+    def scan_names(self) -> tuple[str, ...]:
+        """The file's own names where Spark can take them, since it warns about any others."""
+        usable = {name.lower() for name in self.names if re.fullmatch(r"[A-Za-z]\w*", name)}
+        if self.positions and len(usable) == self.width:
+            return self.names
+        return tuple(f"field_{place}" for place in range(self.width))
 
 
 class Verdict(NamedTuple):
@@ -197,29 +210,29 @@ def _records(spark: SparkSession, parts: Iterable[Part]) -> DataFrame:
     """Every record's ``file``, ``values`` and number of ``fields``. Alike files share a scan."""
     alike = defaultdict(set)
     for piece, header, line_end, _ in parts:
-        alike[header.width, line_end, piece.has_header, piece.multi_line].add(piece.path)
+        alike[header.scan_names, line_end, piece.has_header, piece.multi_line].add(piece.path)
     return union_all(
-        _scan(spark, paths, width, lineSep=line_end, header=has_header, multiLine=multi_line)
-        for (width, line_end, has_header, multi_line), paths in alike.items()
+        _scan(spark, paths, names, lineSep=line_end, header=has_header, multiLine=multi_line)
+        for (names, line_end, has_header, multi_line), paths in alike.items()
     )
 
 
-def _scan(spark: SparkSession, paths: set[str], width: int, **options: Any) -> DataFrame:
-    """Read records of ``width`` fields; longer ones count as one field too long.
+def _scan(spark: SparkSession, paths: set[str], names: Sequence[str], **options: Any) -> DataFrame:
+    """Read records with a field for each name; longer ones count as one field too long.
 
     Spark reads an empty field and an absent one both as null. It does keep the text of a record
     whose number of fields is off, and that tells them apart.
     """
-    names, uneven = [f"field_{place}" for place in range(width)], F.col("uneven")
+    width, uneven = len(names), F.col("_uneven")
     fields = (
         F.when(uneven.isNull(), width)
         .when(F.col(names[-1]).isNotNull(), width + 1)
         .otherwise(F.least(count_fields(uneven), F.lit(width + 1)))
     )
     return (
-        spark.read.schema(ddl(dict.fromkeys([*names, "uneven"], "string")))
-        .options(escape='"', columnNameOfCorruptRecord="uneven", columnPruning=False, **options)
+        spark.read.schema(ddl(dict.fromkeys([*names, "_uneven"], "string")))
+        .options(escape='"', columnNameOfCorruptRecord="_uneven", columnPruning=False, **options)
         .csv(sorted(map(without_wildcards, paths)))
         .where(uneven.isNull() | ~uneven.isin("", "\r"))
-        .select(named({"file": source_file_key(), "values": F.array(names), "fields": fields}))
+        .select(named({"file": source_file_key(), "values": F.array(*names), "fields": fields}))
     )

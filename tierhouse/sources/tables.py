@@ -93,7 +93,7 @@ class Table:
         """Add Parquet data with the table's columns where it lies. It is only ever read."""
         files = Files(self.spark, path)
         if not files.exists(path):
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"Nothing to adopt at {path}")
         folder = files.qualified(path)
         if folder not in self.version().folders:
             self.publish_added([folder])

@@ -25,6 +25,14 @@ class Warehouse:
         self.root = self.files.qualified(root)
         self._tables: dict[str, Table] = {}
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Warehouse:
+        """A warehouse that must be there, so that a mistyped path is not taken for an empty one."""
+        warehouse = cls(spark, root)
+        if not any(warehouse.files.exists(f"{warehouse.root}/{layer}") for layer in LAYERS):
+            raise FileNotFoundError(f"No warehouse at {root}")
+        return warehouse
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse on shared scratch storage that lasts as long as the session."""

@@ -22,8 +22,8 @@ def replayed(
 ) -> Iterator[DataFrame]:
     """A stream of all Parquet rows at ``path`` that delivers them in about ``batch_count`` batches.
 
-    A batch is made of whole files. Data that lies in enough files is streamed in place; any other
-    is first dealt out to more files, which last as long as the ``with`` block.
+    A batch is made of whole files. Data with several files for every batch is streamed in place;
+    any other is first dealt out to more files, which last as long as the ``with`` block.
     """
     schema = ddl(columns)
 
