@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 from uuid import UUID
 
@@ -74,6 +75,11 @@ def test_compaction_keeps_every_month_and_leaves_one_file_each(results):
     assert all(before >= after == 1 for before, after in rows_of(report.select(counts)))
 
 
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listed] == []
+
+
 def test_every_query_runs_without_cross_joins_or_python_functions(results):
     for name in QUERIES:
         assert not [step for step in UNSCALABLE_STEPS if step in results.plan(name)], name

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -20,6 +21,7 @@ from tierhouse.sources.catalog import register_views
 from tierhouse.sources.keyed import is_correction
 from tierhouse.sources.schemas import CUSTOMERS_RAW, EVENTS, FCT_EVENTS, FUNNEL_DAILY, ORDERS_RAW
 from tierhouse.sources.tables import month_of_folder
+from tierhouse.sources.warehouse import Warehouse
 
 
 def land_rows(warehouse, table, rows) -> None:
@@ -154,6 +156,25 @@ def test_a_replaced_nan_or_huge_total_leaves_no_trace(warehouse):
     assert warehouse[schemas.SALES_DAILY].read().first()["revenue"] == 3.25
 
 
+@pytest.mark.parametrize("model", EVENT_MODELS, ids=lambda model: model.table.name)
+def test_a_job_that_is_overtaken_by_another_does_not_apply_its_change_twice(warehouse, model):
+    land_events(warehouse, 1)
+    for each in EVENT_MODELS:
+        each.rebuild(warehouse)
+    land_events(warehouse, 2)
+    if model is not shop.FCT_EVENTS:
+        shop.FCT_EVENTS.catch_up(warehouse)
+    table, exchange = warehouse[model.table], warehouse[model.table].exchange
+
+    def exchange_after_a_rival(*args, **options) -> None:
+        model.catch_up(Warehouse(warehouse.spark, warehouse.root))
+        exchange(*args, **options)
+
+    with patch.object(table, "exchange", exchange_after_a_rival):
+        model.catch_up(warehouse)
+    assert_equal_to_a_rebuild(warehouse, [model])
+
+
 def test_a_second_backfill_changes_nothing(warehouse):
     land_events(warehouse, 1)
     refresh(warehouse, EVENT_MODELS)

@@ -145,7 +145,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the tables, which go by names such as gold.mart_sales_daily."""
     # Spark warns, with a stack trace, about every view whose path is a pattern.
     spark.sparkContext.setLogLevel("ERROR")
-    register_views(Warehouse.existing(spark, args.warehouse))
+    # Making a view lists its table's files, so only those that may be meant are made.
+    mentioned = [name for name in schemas.TABLES if name.split(".")[1] in args.statement.lower()]
+    register_views(Warehouse.existing(spark, args.warehouse), mentioned or schemas.TABLES)
     _emit(spark.sql(args.statement), args.output)
 
 

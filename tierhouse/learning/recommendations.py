@@ -35,7 +35,7 @@ def interactions(events: DataFrame) -> DataFrame:
 
 
 def recommend(
-    events: DataFrame, trained_before: datetime, count: int = 10, neighbours: int = 20
+    events: DataFrame, trained_before: datetime, count: int = 10, neighbours: int = 10
 ) -> DataFrame:
     """For every user seen before a time, the best ``count`` products that they had not touched.
 

@@ -18,8 +18,8 @@ from tierhouse.operators.frames import summed_by, union_all
 from tierhouse.operators.joins import possible_matches
 from tierhouse.plans.models import Backlog, Model
 from tierhouse.sources.keyed import PREVIOUS, UPSERT_NUMBER
-from tierhouse.sources.tables import NO_MONTH, month_of_folder
-from tierhouse.sources.versions import Marks
+from tierhouse.sources.tables import NO_MONTH, Table, month_of_folder
+from tierhouse.sources.versions import Marks, Version
 from tierhouse.sources.warehouse import Warehouse
 
 # A daily mart with more changed days than this is rebuilt instead.
@@ -86,19 +86,22 @@ class DailyModel(Model):
         if len(days) > MAX_CHANGED_DAYS:
             self.rebuild(warehouse)
         else:
-            self.replace_days(warehouse, days, facts.read(backlog.source.folders), backlog.marks)
+            current = facts.read(backlog.source.folders)
+            self._replace_days(warehouse[self.table], backlog.target, days, current, backlog.marks)
 
     def backfill_month(
         self, warehouse: Warehouse, year: int, month: int, facts: DataFrame | None = None
     ) -> None:
         """Recompute one month, from silver or from ``facts``. Other months stay as they are."""
         days = [date(year, month, day + 1) for day in range(monthrange(year, month)[1])]
+        before = warehouse[self.table].version()
         facts = warehouse[self.source].read() if facts is None else facts
-        self.replace_days(warehouse, days, facts)
+        self._replace_days(warehouse[self.table], before, days, facts)
 
-    def replace_days(
+    def _replace_days(
         self,
-        warehouse: Warehouse,
+        mart: Table,
+        before: Version,
         days: Collection[date | None],
         facts: DataFrame,
         marks: Marks | None = None,
@@ -108,8 +111,6 @@ class DailyModel(Model):
         Distinct counts cannot be adjusted, and a sum that once held NaN or a huge total cannot be
         undone, so these days are aggregated afresh. Groups that have become empty disappear.
         """
-        mart = warehouse[self.table]
-        before = mart.version()
         months = {day.year * 100 + day.month if day else NO_MONTH for day in days}
         touched = [folder for folder in before.folders if month_of_folder(folder) in months]
         other_days = mart.read(touched).where(~utc.is_among(self.table.month_of, days))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tierhouse.models.quality import Check, Findings, evaluate
 from tierhouse.sources.schemas import LANDED_AT, TableSpec
+from tierhouse.sources.tables import ConcurrentChange
 from tierhouse.sources.versions import Marks, Version
 from tierhouse.sources.warehouse import Warehouse
 
+CATCH_UP_ATTEMPTS = 3
+
 _SOURCE_VERSION = "source_version"
 
 
@@ -57,13 +61,21 @@ class Model:
         warehouse[self.table].replace(self.build(rows), {_SOURCE_VERSION: reflected})
 
     def catch_up(self, warehouse: Warehouse) -> None:
-        """Apply what the source has gained, if anything; rebuild if its rows were replaced."""
-        target, source = warehouse[self.table].version(), warehouse[self.source].version()
-        added = warehouse[self.source].added_since(target.marks.get(_SOURCE_VERSION), source)
-        if added is None:
-            self.rebuild(warehouse)
-        elif added:
-            self.apply(warehouse, Backlog(target, source, added))
+        """Apply what the source has gained, if anything; rebuild if its rows were replaced.
+
+        If another job updates the table first, this one starts over with whatever is still left.
+        A rebuild cannot lose such a race, so it is the last resort.
+        """
+        for _ in range(CATCH_UP_ATTEMPTS):
+            target, source = warehouse[self.table].version(), warehouse[self.source].version()
+            added = warehouse[self.source].added_since(target.marks.get(_SOURCE_VERSION), source)
+            if added is None:
+                break
+            with suppress(ConcurrentChange):
+                if added:
+                    self.apply(warehouse, Backlog(target, source, added))
+                return
+        self.rebuild(warehouse)
 
     def apply(self, warehouse: Warehouse, backlog: Backlog) -> None:
         """Work off a backlog. A model that knows no cheaper way rebuilds."""

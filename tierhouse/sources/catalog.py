@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from tierhouse.sources.files import without_wildcards
 from tierhouse.sources.keyed import UPSERT_NUMBER, is_correction
@@ -11,8 +11,8 @@ from tierhouse.sources.tables import Table, is_adopted
 from tierhouse.sources.warehouse import Warehouse
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Create a database per layer and point a view at the newest version of every table.
+def register_views(warehouse: Warehouse, names: Iterable[str] = TABLES) -> None:
+    """Create a database per layer and point a view at the newest version of each named table.
 
     A view keeps showing that version until this is called again. Tables that were never written
     appear empty.
@@ -20,7 +20,7 @@ def register_views(warehouse: Warehouse) -> None:
     spark = warehouse.spark
     for layer in dict.fromkeys(spec.layer for spec in TABLES.values()):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    for name in TABLES:
+    for name in names:
         # Replacing a view drops it first; altering it leaves no moment without one.
         verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
         spark.sql(f"{verb} VIEW {name} AS {_definition(warehouse[name])}")

@@ -147,6 +147,8 @@ def check(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Load]:
         for own in listed
     ]
     tallies = tally(_records(spark, chain(*parts)), "file") if any(parts) else {}
+    if strays := tallies.keys() - {part.piece.key for part in chain(*parts)}:
+        raise RuntimeError(f"Cannot tell which delivery the records of {min(strays)} belong to.")
 
     def verdict(own: Sequence[Part]) -> Verdict:
         return Verdict.of([(part.header, tallies.get(part.piece.key, {})) for part in own])
