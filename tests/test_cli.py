@@ -74,7 +74,11 @@ def test_the_realtime_path(run, file, sql, capsys):
     assert run("replay") == run("insert", file("direct.json", stamped + event_line(4))) == 0
     assert run("compact") == run("refresh", "--incremental") == run("inspect") == 0
     assert sql("SELECT * FROM gold.mart_product_popularity") == [("SKU-1", 1, 0), ("unknown", 0, 3)]
-    assert "bronze.events 202503: 3 -> 1 files" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "Inserted 1 of 2 lines" in printed and "bronze.events 202503: 3 -> 1 files" in printed
+
+    assert run("stream", messages.parent, "--job", "monitor", "--once") == 0
+    assert sql("SELECT accepted, rejected FROM ops.ingest_monitor") == [(1, 2)]
 
     assert run("obsolete") == 0 and capsys.readouterr().out == ""
     assert run("obsolete", "--days", 0) == 0 and "/bronze/events/data/" in capsys.readouterr().out

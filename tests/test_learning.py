@@ -16,7 +16,7 @@ from tierhouse.analytics.sessions import in_sessions
 from tierhouse.learning.purchase_model import predict_purchases
 from tierhouse.learning.recommendations import interactions, recommend
 from tierhouse.learning.segments import segment_buyers
-from tierhouse.queries.inputs import Inputs
+from tierhouse.queries.tiers import tiers
 from tierhouse.sources.schemas import FCT_ORDERS
 from tierhouse.sources.scratch import materialize
 
@@ -25,13 +25,13 @@ CUT_OFF, AS_OF = at("2025-06-01"), date(2025, 7, 1)
 
 @pytest.fixture(scope="module")
 def events(spark):
-    return materialize(Inputs(spark, data_dir("sf0.1")).events())
+    return materialize(tiers(spark, data_dir("sf0.1")).events())
 
 
 @pytest.fixture(scope="module")
 def awkward_events(strained, tmp_path_factory):
     folder = awkward.write_inputs(tmp_path_factory.mktemp("learning"), seed=4)
-    return materialize(Inputs(strained, folder).events())
+    return materialize(tiers(strained, folder).events())
 
 
 def products_by_user(events, before: bool) -> dict[str, set[str]]:
@@ -112,7 +112,7 @@ def test_without_history_every_session_gets_an_even_chance(awkward_events):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, scale):
-    orders = Inputs(spark, data_dir(scale)).orders()
+    orders = tiers(spark, data_dir(scale)).orders()
     days_ago = defaultdict(list)
     for order, customer, time in rows_of(orders.select("order_id", "customer_id", "order_ts")):
         if order and customer and time and time.date() < AS_OF:

@@ -7,7 +7,7 @@ from math import nan
 
 from tests.support import assert_same_rows, at, data_dir, frame, plan_of
 from tierhouse.models import gold, quality, silver
-from tierhouse.queries.inputs import Inputs
+from tierhouse.queries.tiers import tiers
 from tierhouse.sources import schemas
 
 EARLY, LATE = at("2025-01-01 10:00"), at("2025-01-02 10:00")
@@ -104,9 +104,9 @@ def test_checks_count_null_rows_and_repeated_values(spark):
 
 
 def test_silver_events_take_one_combined_shuffle_and_one_json_parse(spark):
-    inputs = Inputs(spark, data_dir("sf0.001"))
-    plan = plan_of(inputs.events().where("product_id != '' AND revenue > 0"))
+    tables = tiers(spark, data_dir("sf0.001"))
+    plan = plan_of(tables.events().where("product_id != '' AND revenue > 0"))
     assert plan.count(") Exchange") == 1 and "partial_max" in plan
     assert plan.count("from_json(") == 1
     assert "_raw" not in plan
-    assert "from_json" not in plan_of(inputs.unparsed_events())
+    assert "from_json" not in plan_of(tables.unparsed_events())

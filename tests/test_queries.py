@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 
 from tests import awkward
 from tests.support import assert_same_table, data_dir, plan_of, rows_of, stated
+from tierhouse.plans.refresh import refresh
+from tierhouse.queries.inputs import Inputs
 from tierhouse.queries.registry import QUERIES
 from tierhouse.queries.statements import has_sql
-from tierhouse.sources.schemas import LINEAGE
+from tierhouse.sources.schemas import LANDING_TABLES, LINEAGE
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -75,11 +77,27 @@ def test_compaction_keeps_every_month_and_leaves_one_file_each(results):
     assert all(before >= after == 1 for before, after in rows_of(report.select(counts)))
 
 
-def test_every_query_is_documented():
-    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert [name for name in QUERIES if f"`{name}`" not in listed] == []
-
-
 def test_every_query_runs_without_cross_joins_or_python_functions(results):
     for name in QUERIES:
         assert not [step for step in UNSCALABLE_STEPS if step in results.plan(name)], name
+
+
+def test_reports_give_the_same_from_a_warehouse(spark, tmp_path):
+    folder = awkward.write_inputs(tmp_path, seed=5)
+    warehouse = Inputs(spark, folder).loaded_warehouse(*LANDING_TABLES)
+    refresh(warehouse)
+
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, warehouse.root).toArrow()
+        if has_sql(name):
+            assert_same_table(result, stated(folder, name))
+
+    modules = ("inspection", "audits", "commerce", "behaviour")
+    reports = [name for name, query in QUERIES.items() if query.__module__.endswith(modules)]
+    with ThreadPoolExecutor(6) as threads:
+        list(threads.map(check, reports))
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listed] == []

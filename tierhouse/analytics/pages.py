@@ -33,7 +33,7 @@ def purchase_probability(events: DataFrame, horizon: int = 10) -> DataFrame:
     pages, and each step of the horizon is a join of that table with one value per page.
     """
     moves = materialize(_moves_until_purchase(events))
-    has_few_pages = is_small(moves.select("from_page").distinct())
+    has_few_pages = is_small(moves.select("from_page").distinct(), copies=horizon)
     hubs = {} if has_few_pages else hot_keys(moves, ["to_page"])
 
     def with_worth(values: DataFrame) -> DataFrame:

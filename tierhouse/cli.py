@@ -14,7 +14,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.analytics import inspection
 from tierhouse.functions import utc
 from tierhouse.plans import batch, events
 from tierhouse.plans.compaction import compact
@@ -27,6 +26,8 @@ from tierhouse.sources import messages, schemas
 from tierhouse.sources.catalog import register_views
 from tierhouse.sources.deliveries import Delivery, Load
 from tierhouse.sources.warehouse import Warehouse
+from tierhouse.streaming.carts import start_cart_matching
+from tierhouse.streaming.monitor import start_monitor
 from tierhouse.streaming.realtime import start_landing, start_realtime
 
 SHOWN_ROWS = 50
@@ -35,6 +36,12 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 _DAILY_MARTS = {model.table.name: model for model in ALL_MODELS if isinstance(model, DailyModel)}
 _MESSAGE_FORMATS = {"json": messages.stream_json_lines, "parquet": messages.stream_parquet}
+_STREAM_JOBS = {
+    "realtime": start_realtime,
+    "landing": start_landing,
+    "monitor": start_monitor,
+    "carts": start_cart_matching,
+}
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +88,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Land event messages as they arrive in a folder, and keep the event tables current."""
     source = _MESSAGE_FORMATS[args.format](spark, args.folder, args.max_files)
-    start = start_landing if args.landing_only else start_realtime
+    start = _STREAM_JOBS[args.job]
     if args.once or args.interval:
         start = partial(start, interval=args.interval)
     start(Warehouse.existing(spark, args.warehouse), source).awaitTermination()
@@ -89,8 +96,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _insert(spark: SparkSession, args: Namespace) -> None:
     """Append JSON lines that carry their own ingest stamps straight to the landing table."""
-    routed = messages.route(messages.read_json_lines(spark, args.path))
-    events.insert_direct(Warehouse.existing(spark, args.warehouse), routed)
+    lines = messages.read_json_lines(spark, args.path)
+    added = events.insert_direct(Warehouse.existing(spark, args.warehouse), messages.route(lines))
+    print(f"Inserted {added.count()} of {lines.count()} lines")
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
@@ -128,17 +136,11 @@ def _obsolete(spark: SparkSession, args: Namespace) -> None:
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the newest rows of every layer."""
-    warehouse = Warehouse.existing(spark, args.warehouse)
-    for look, *tables in (
-        (inspection.latest_landed_events, schemas.EVENTS),
-        (inspection.latest_events, schemas.FCT_EVENTS),
-        (inspection.layer_counts, schemas.EVENTS, schemas.FCT_EVENTS),
-        (inspection.latest_funnel, schemas.FUNNEL_DAILY),
-        (inspection.latest_sales, schemas.SALES_DAILY),
-        (inspection.popular_products, schemas.PRODUCT_POPULARITY),
-    ):
-        print(", ".join(table.name for table in tables))
-        look(*(warehouse[table].read() for table in tables)).show(truncate=80)
+    root = Warehouse.existing(spark, args.warehouse).root
+    for name, look in QUERIES.items():
+        if name.startswith("inspect_"):
+            print(look.__doc__)
+            look(spark, root).show(truncate=80)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -152,7 +154,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named job or report on a folder of input tables."""
+    """Run a named job or report on a folder of input tables, or a report on a warehouse."""
     _emit(QUERIES[args.name](spark, args.data_dir), args.output)
 
 
@@ -216,7 +218,8 @@ def _parser() -> ArgumentParser:
     sub.add_argument("folder", help="where files of messages arrive")
     sub.add_argument("--format", choices=_MESSAGE_FORMATS, default="json")
     sub.add_argument("--max-files", type=int, default=1000, help="the most that a batch takes in")
-    sub.add_argument("--landing-only", action="store_true", help="leave the rest to 'refresh'")
+    jobs = "land and refresh (default), only land, count the traffic, or match carts to purchases"
+    sub.add_argument("--job", choices=_STREAM_JOBS, default="realtime", help=jobs)
     pace = sub.add_mutually_exclusive_group()
     pace.add_argument("--interval", help="between batches; 5 minutes, or 30 seconds to land only")
     pace.add_argument("--once", action="store_true", help="take in what has arrived, then end")
@@ -236,7 +239,7 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement")
     query = command(_query, on_warehouse=False)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir", help="the folder of input tables")
+    query.add_argument("data_dir", help="the folder of input tables, or the warehouse's")
     for sub in (sql, query):
         sub.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     return parser

@@ -32,7 +32,6 @@ Step = Callable[[DataFrame], DataFrame]
 RANK = "_rank"
 # A later version that lacks one of these does not erase what an earlier version knew.
 STICKY_EVENT_COLUMNS = ("user_id", "session_id")
-PROPERTY_COLUMNS = ("product_id", "page_path", "revenue")
 
 
 @dataclass(frozen=True)

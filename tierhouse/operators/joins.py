@@ -24,13 +24,13 @@ GRID_CELL_ROWS = 2_000
 KEY_FILTER_BITS = 21
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Measure a frame of strings and fixed-size values, to tell whether it may be broadcast."""
+def is_small(rows: DataFrame, copies: int = 1) -> bool:
+    """Measure a frame of strings and fixed-size values: may it be broadcast ``copies`` times?"""
     texts = (name for name, kind in rows.dtypes if kind == "string")
     fixed_bytes = F.lit(16 * (len(rows.columns) + 1))
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_bytes)
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) * copies <= int(limit)
 
 
 def lookup_join(

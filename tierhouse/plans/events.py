@@ -42,9 +42,12 @@ def quarantine(warehouse: Warehouse, routed: DataFrame, batch: Batch | None = No
     warehouse[QUARANTINE].append(rejected(routed).hint("rebalance"), batch)
 
 
-def insert_direct(warehouse: Warehouse, routed: DataFrame) -> None:
-    """Bypass the router: append the valid events that carry both of their own ingest stamps."""
-    warehouse[EVENTS].append(accepted(routed).where("self_stamped"))
+def insert_direct(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
+    """Bypass the router: append, and return, the valid events that carry both ingest stamps."""
+    landing = warehouse[EVENTS]
+    folders = landing.write(accepted(routed).where("self_stamped"))
+    landing.publish_added(folders)
+    return landing.read(folders)
 
 
 def import_history(warehouse: Warehouse, landed: DataFrame) -> None:

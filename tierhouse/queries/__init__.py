@@ -1,6 +1,7 @@
-"""Every job and report as a function of ``(spark, data_dir)``, ready to run on a folder of inputs.
+"""Every job and report as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the six Parquet tables described in :mod:`tierhouse.queries.inputs`. It is only
-read. A query that writes tables does so in a temporary warehouse of its own, and its result stays
-readable for as long as the Spark session lasts.
+``data_dir`` holds the six Parquet tables described in :mod:`tierhouse.queries.inputs`. For the
+reports in ``inspection``, ``audits``, ``commerce`` and ``behaviour`` it may also be a warehouse.
+It is only read. A query that writes tables does so in a temporary warehouse of its own, and its
+result stays readable for as long as the Spark session lasts.
 """

@@ -2,105 +2,119 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.analytics import audits, parsing
 from tierhouse.plans import shop
-from tierhouse.queries.inputs import Inputs
-from tierhouse.sources.schemas import CUSTOMERS_RAW, EVENTS, FCT_EVENTS, FUNNEL_DAILY, ORDERS_RAW
+from tierhouse.queries.tiers import tiers
+from tierhouse.sources.schemas import (
+    CUSTOMERS_RAW,
+    EVENTS,
+    FCT_EVENTS,
+    FUNNEL_DAILY,
+    LANDING_TABLES,
+    ORDERS_RAW,
+    TableSpec,
+)
 
 
 def parse_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw id converts, and which fall to key 0."""
-    inputs = Inputs(spark, data_dir)
-    return parsing.ids(inputs.landed(CUSTOMERS_RAW), inputs.landed(ORDERS_RAW))
+    tables = tiers(spark, data_dir)
+    return parsing.ids(tables.landed(CUSTOMERS_RAW), tables.landed(ORDERS_RAW))
 
 
 def parse_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw email, country and currency is cleaned, and which stay padded."""
-    inputs = Inputs(spark, data_dir)
-    return parsing.text_fields(inputs.landed(CUSTOMERS_RAW), inputs.landed(ORDERS_RAW))
+    tables = tiers(spark, data_dir)
+    return parsing.text_fields(tables.landed(CUSTOMERS_RAW), tables.landed(ORDERS_RAW))
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw order total converts, and which silently become 0."""
-    return parsing.amounts(Inputs(spark, data_dir).landed(ORDERS_RAW))
+    return parsing.amounts(tiers(spark, data_dir).landed(ORDERS_RAW))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw signup date converts."""
-    return parsing.dates(Inputs(spark, data_dir).landed(CUSTOMERS_RAW))
+    return parsing.dates(tiers(spark, data_dir).landed(CUSTOMERS_RAW))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw time converts under the five forms that silver reads."""
-    inputs = Inputs(spark, data_dir)
-    return parsing.timestamps(inputs.landed(CUSTOMERS_RAW), inputs.landed(ORDERS_RAW))
+    tables = tiers(spark, data_dir)
+    return parsing.timestamps(tables.landed(CUSTOMERS_RAW), tables.landed(ORDERS_RAW))
 
 
 def parse_timestamps_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw time converts when any common notation is allowed."""
-    inputs = Inputs(spark, data_dir)
-    return parsing.free_form_timestamps(inputs.landed(CUSTOMERS_RAW), inputs.landed(ORDERS_RAW))
+    tables = tiers(spark, data_dir)
+    return parsing.free_form_timestamps(tables.landed(CUSTOMERS_RAW), tables.landed(ORDERS_RAW))
 
 
 def parse_event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product, page and revenue in each properties text."""
-    return parsing.event_properties(Inputs(spark, data_dir).landed(EVENTS))
+    return parsing.event_properties(tiers(spark, data_dir).landed(EVENTS))
 
 
 def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw keys that occur more than once in a landing table."""
-    return audits.repeated_keys(Inputs(spark, data_dir).landing())
+    return audits.repeated_keys(_landing(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch load's rows, unreadable values, and new and still current keys."""
-    inputs = Inputs(spark, data_dir)
-    return audits.loads({table: inputs.landed(table) for table in (CUSTOMERS_RAW, ORDERS_RAW)})
+    return audits.loads(_landing(spark, data_dir, [CUSTOMERS_RAW, ORDERS_RAW]))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empties, padding, distinct values and length of every landed text column."""
-    return audits.text_columns(Inputs(spark, data_dir).landing())
+    return audits.text_columns(_landing(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver events and the funnel, then compare all three layers day by day."""
-    warehouse = Inputs(spark, data_dir).warehouse(EVENTS)
-    shop.FCT_EVENTS.rebuild(warehouse)
-    shop.FUNNEL_DAILY.rebuild(warehouse)
+    """Bronze, silver and gold events compared day by day, each counted in its own table."""
+    warehouse = tiers(spark, data_dir).warehouse_with(shop.FCT_EVENTS, shop.FUNNEL_DAILY)
     layers = (warehouse[table].read() for table in (EVENTS, FCT_EVENTS, FUNNEL_DAILY))
     return audits.reconcile(*layers)
 
 
 def event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events delivered more than once: retries, real corrections and ties."""
-    return audits.corrections(Inputs(spark, data_dir).landed(EVENTS))
+    return audits.corrections(tiers(spark, data_dir).landed(EVENTS))
 
 
 def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events take to land, per day and route."""
-    return audits.ingest_lag(Inputs(spark, data_dir).landed(EVENTS))
+    return audits.ingest_lag(tiers(spark, data_dir).landed(EVENTS))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each route last delivered, and its longest silence."""
-    return audits.freshness(Inputs(spark, data_dir).landing())
+    return audits.freshness(_landing(spark, data_dir))
 
 
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable values that current customers and orders carry as 0 or null."""
-    inputs = Inputs(spark, data_dir)
-    return audits.conversion_losses(inputs.customers(), inputs.orders())
+    tables = tiers(spark, data_dir)
+    return audits.conversion_losses(tables.customers(), tables.orders())
 
 
 def property_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types found in event properties."""
-    return audits.property_keys(Inputs(spark, data_dir).landed(EVENTS))
+    return audits.property_keys(tiers(spark, data_dir).landed(EVENTS))
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders without a real customer."""
-    inputs = Inputs(spark, data_dir)
-    return audits.orphan_orders(inputs.orders(), inputs.customers())
+    tables = tiers(spark, data_dir)
+    return audits.orphan_orders(tables.orders(), tables.customers())
+
+
+def _landing(
+    spark: SparkSession, data_dir: str, wanted: Sequence[TableSpec] = LANDING_TABLES
+) -> audits.Landing:
+    tables = tiers(spark, data_dir)
+    return {table: tables.landed(table) for table in wanted}

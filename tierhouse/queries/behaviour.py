@@ -11,8 +11,8 @@ from tierhouse.analytics.sessions import EVENT_ORDER
 from tierhouse.functions import utc
 from tierhouse.learning.purchase_model import predict_purchases
 from tierhouse.learning.recommendations import recommend
-from tierhouse.models import gold
-from tierhouse.queries.inputs import LAST_CLOSE, Inputs
+from tierhouse.queries.inputs import LAST_CLOSE
+from tierhouse.queries.tiers import tiers
 from tierhouse.sources.schemas import AUDIENCE_SKETCHES
 from tierhouse.sources.warehouse import Warehouse
 
@@ -22,104 +22,107 @@ _PRODUCT_STEP = ("user_id", *EVENT_ORDER, "event_name", "product_id")
 
 def funnel_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel with one column per stage and the ratios between them."""
-    events = Inputs(spark, data_dir).unparsed_events()
-    return sessions.daily_conversion(gold.funnel_daily(events))
+    return sessions.daily_conversion(tiers(spark, data_dir).funnel())
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session: span, user, entry and exit page, purchases and revenue."""
-    return sessions.summary(Inputs(spark, data_dir).events())
+    return sessions.summary(tiers(spark, data_dir).events())
 
 
 def session_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the sessions that pass the four funnel stages in order."""
-    return sessions.ordered_funnel(Inputs(spark, data_dir).stored_events(*_SESSION_STEP))
+    tables = tiers(spark, data_dir)
+    return sessions.ordered_funnel(tables.for_rereading(tables.unparsed_events(), *_SESSION_STEP))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products put in the cart and not bought afterwards in the same session."""
-    return sessions.abandoned_carts(Inputs(spark, data_dir).events())
+    return sessions.abandoned_carts(tiers(spark, data_dir).events())
 
 
 def latest_events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three newest events."""
-    return users.latest_events(Inputs(spark, data_dir).events())
+    return users.latest_events(tiers(spark, data_dir).events())
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact new, daily, weekly and monthly active users."""
-    return users.active_users(Inputs(spark, data_dir).unparsed_events())
+    return users.active_users(tiers(spark, data_dir).unparsed_events())
 
 
 def user_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new visitors come back in later weeks."""
-    return users.weekly_retention(Inputs(spark, data_dir).unparsed_events())
+    return users.weekly_retention(tiers(spark, data_dir).unparsed_events())
 
 
 def user_visits_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, cut at pauses of half an hour."""
-    return users.visits(Inputs(spark, data_dir).unparsed_events())
+    return users.visits(tiers(spark, data_dir).unparsed_events())
 
 
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of user ids that are linked through shared sessions."""
-    return users.identities(Inputs(spark, data_dir).unparsed_events())
+    return users.identities(tiers(spark, data_dir).unparsed_events())
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How visitors move from page to page, and where they leave."""
-    events = Inputs(spark, data_dir).stored_events("session_id", *EVENT_ORDER, "page_path")
+    tables = tiers(spark, data_dir)
+    events = tables.for_rereading(tables.events(), "session_id", *EVENT_ORDER, "page_path")
     return pages.transitions(events)
 
 
 def page_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's chance of leading to a purchase within ten moves."""
-    events = Inputs(spark, data_dir).stored_events(*_SESSION_STEP, "page_path")
+    tables = tiers(spark, data_dir)
+    events = tables.for_rereading(tables.events(), *_SESSION_STEP, "page_path")
     return pages.purchase_probability(events)
 
 
 def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five best-selling products."""
-    return products.best_sellers_daily(Inputs(spark, data_dir).events())
+    return products.best_sellers_daily(tiers(spark, data_dir).events())
 
 
 def purchase_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's last view of that product, and the time between them."""
-    return products.last_view_before_purchase(Inputs(spark, data_dir).stored_events(*_PRODUCT_STEP))
+    tables = tiers(spark, data_dir)
+    return products.last_view_before_purchase(tables.for_rereading(tables.events(), *_PRODUCT_STEP))
 
 
 def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five most often viewed in the same sessions."""
-    return products.viewed_together(Inputs(spark, data_dir).events())
+    return products.viewed_together(tiers(spark, data_dir).events())
 
 
 def approx_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel with estimated sessions and users."""
-    events = Inputs(spark, data_dir).unparsed_events()
+    events = tiers(spark, data_dir).unparsed_events()
     return estimates.funnel_daily(estimates.audience_sketches(events))
 
 
 def approx_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily sketches, then estimate users and sessions of every period from them alone."""
     sketches = Warehouse.temporary(spark)[AUDIENCE_SKETCHES]
-    sketches.replace(estimates.audience_sketches(Inputs(spark, data_dir).unparsed_events()))
+    sketches.replace(estimates.audience_sketches(tiers(spark, data_dir).unparsed_events()))
     return estimates.audience_by_period(sketches.read())
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with a large share of all views, with estimated counts."""
-    return estimates.frequent_products(Inputs(spark, data_dir).events())
+    return estimates.frequent_products(tiers(spark, data_dir).events())
 
 
 def session_purchase_model(
     spark: SparkSession, data_dir: str, cut_off: date = LAST_CLOSE
 ) -> DataFrame:
     """Each recent session's chance of a purchase, learned from the sessions before the cut-off."""
-    return predict_purchases(Inputs(spark, data_dir).unparsed_events(), utc.midnight(cut_off))
+    return predict_purchases(tiers(spark, data_dir).unparsed_events(), utc.midnight(cut_off))
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, cut_off: date = LAST_CLOSE
 ) -> DataFrame:
     """Ten new products for each user, learned from the interactions before the cut-off."""
-    return recommend(Inputs(spark, data_dir).events(), utc.midnight(cut_off))
+    return recommend(tiers(spark, data_dir).events(), utc.midnight(cut_off))

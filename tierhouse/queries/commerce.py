@@ -8,66 +8,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.analytics import customers, estimates, sales
 from tierhouse.learning.segments import segment_buyers
-from tierhouse.models import gold
-from tierhouse.queries.inputs import LAST_CLOSE, Inputs
+from tierhouse.queries.inputs import LAST_CLOSE
+from tierhouse.queries.tiers import tiers
 from tierhouse.sources.schemas import CUSTOMERS_RAW, ORDERS_RAW
-from tierhouse.sources.scratch import materialize
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by the customer's country."""
-    inputs = Inputs(spark, data_dir)
-    return sales.by_country(inputs.orders(), inputs.customers())
+    tables = tiers(spark, data_dir)
+    return sales.by_country(tables.orders(), tables.customers())
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and distinct buyers per currency by day, week, month and in total."""
-    return sales.rollup(Inputs(spark, data_dir).orders())
+    return sales.rollup(tiers(spark, data_dir).orders())
 
 
 def sales_moving_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales with trailing-week, month-to-date and week-before figures."""
-    return sales.moving_totals(gold.sales_daily(Inputs(spark, data_dir).orders()))
+    return sales.moving_totals(tiers(spark, data_dir).sales())
 
 
 def sales_restatement(
     spark: SparkSession, data_dir: str, closed_on: date = LAST_CLOSE
 ) -> DataFrame:
     """Daily sales as reported at a close, beside the same days today."""
-    return sales.restatement(Inputs(spark, data_dir).landed(ORDERS_RAW), closed_on)
+    return sales.restatement(tiers(spark, data_dir).landed(ORDERS_RAW), closed_on)
 
 
 def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and high order values per month and currency."""
-    return estimates.order_total_quantiles(Inputs(spark, data_dir).orders())
+    return estimates.order_total_quantiles(tiers(spark, data_dir).orders())
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each customer's attributes were valid."""
-    return customers.history(Inputs(spark, data_dir).landed(CUSTOMERS_RAW))
+    return customers.history(tiers(spark, data_dir).landed(CUSTOMERS_RAW))
 
 
 def customer_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the email and country that its customer had when it was placed."""
-    inputs = Inputs(spark, data_dir)
-    orders = materialize(inputs.orders().select("order_id", "customer_id", "order_ts"))
-    return customers.at_order_time(orders, customers.history(inputs.landed(CUSTOMERS_RAW)))
+    tables = tiers(spark, data_dir)
+    orders = tables.for_rereading(tables.orders(), "order_id", "customer_id", "order_ts")
+    return customers.at_order_time(orders, customers.history(tables.landed(CUSTOMERS_RAW)))
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's orders per currency, including customers without any."""
-    inputs = Inputs(spark, data_dir)
-    return customers.order_summary(inputs.customers(), inputs.orders())
+    tables = tiers(spark, data_dir)
+    return customers.order_summary(tables.customers(), tables.orders())
 
 
 def signup_cohort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each signup month's customers order in the months that follow."""
-    inputs = Inputs(spark, data_dir)
-    return customers.signup_cohorts(inputs.customers(), inputs.orders())
+    tables = tiers(spark, data_dir)
+    return customers.signup_cohorts(tables.customers(), tables.orders())
 
 
 def customer_segments(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 7, 1)
 ) -> DataFrame:
     """Five clusters of buyers by recency, tenure and number of orders."""
-    return segment_buyers(Inputs(spark, data_dir).orders(), as_of)
+    return segment_buyers(tiers(spark, data_dir).orders(), as_of)

@@ -20,7 +20,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.models import silver
 from tierhouse.plans.parallel import side_by_side
 from tierhouse.sources import archive, scratch
 from tierhouse.sources.deliveries import Delivery
@@ -67,10 +66,6 @@ class Inputs:
     def landed(self, table: TableSpec) -> DataFrame:
         return self.table(_LANDED[table])
 
-    def landing(self) -> dict[TableSpec, DataFrame]:
-        """All three landing tables."""
-        return {table: self.landed(table) for table in _LANDED}
-
     def messages(self) -> DataFrame:
         return self.table("event_messages")
 
@@ -82,25 +77,6 @@ class Inputs:
         with scratch.temporary_folder(self.spark, "csv") as folder:
             yield archive.restore(chosen, self.table("csv_lines"), f"{folder}/files")
 
-    def events(self) -> DataFrame:
-        return silver.current_events(self.landed(EVENTS))
-
-    def unparsed_events(self) -> DataFrame:
-        """The current events without product, page and revenue, which spares reading JSON."""
-        return silver.deduplicated_events(self.landed(EVENTS))
-
-    def stored_events(self, *columns: str) -> DataFrame:
-        """Some columns of the current events, written down for a report that scans them twice."""
-        needs_json = not set(columns).isdisjoint(silver.PROPERTY_COLUMNS)
-        events = self.events() if needs_json else self.unparsed_events()
-        return scratch.materialize(events.select(*columns))
-
-    def customers(self) -> DataFrame:
-        return silver.current_customers(self.landed(CUSTOMERS_RAW))
-
-    def orders(self) -> DataFrame:
-        return silver.current_orders(self.landed(ORDERS_RAW))
-
     def warehouse(self, *landed: TableSpec) -> Warehouse:
         """A temporary warehouse whose named landing tables start as the inputs, read in place."""
         warehouse = Warehouse.temporary(self.spark)

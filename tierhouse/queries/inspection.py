@@ -5,39 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.analytics import inspection
-from tierhouse.models import gold, silver
-from tierhouse.queries.inputs import Inputs
+from tierhouse.models import silver
+from tierhouse.queries.tiers import tiers
 from tierhouse.sources.schemas import EVENTS
 
 
 def inspect_bronze_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recently landed raw events."""
-    return inspection.latest_landed_events(Inputs(spark, data_dir).landed(EVENTS))
+    return inspection.latest_landed_events(tiers(spark, data_dir).landed(EVENTS))
 
 
 def inspect_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recently ingested current events, with product and revenue."""
-    newest = inspection.last_ingested(Inputs(spark, data_dir).unparsed_events())
+    newest = inspection.last_ingested(tiers(spark, data_dir).unparsed_events())
     return inspection.latest_events(silver.with_properties(newest))
 
 
 def inspect_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of events in bronze and in silver."""
-    inputs = Inputs(spark, data_dir)
-    return inspection.layer_counts(inputs.landed(EVENTS), inputs.unparsed_events())
+    tables = tiers(spark, data_dir)
+    return inspection.layer_counts(tables.landed(EVENTS), tables.unparsed_events())
 
 
 def inspect_funnel_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest rows of the funnel mart."""
-    events = Inputs(spark, data_dir).unparsed_events()
-    return inspection.latest_funnel(gold.funnel_daily(events))
+    return inspection.latest_funnel(tiers(spark, data_dir).funnel())
 
 
 def inspect_sales_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest rows of the sales mart."""
-    return inspection.latest_sales(gold.sales_daily(Inputs(spark, data_dir).orders()))
+    return inspection.latest_sales(tiers(spark, data_dir).sales())
 
 
 def inspect_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most viewed products."""
-    return inspection.popular_products(gold.product_popularity(Inputs(spark, data_dir).events()))
+    return inspection.popular_products(tiers(spark, data_dir).popularity())

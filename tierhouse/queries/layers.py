@@ -9,6 +9,7 @@ from tierhouse.plans.batch import run_batch
 from tierhouse.plans.models import Model
 from tierhouse.plans.refresh import refresh
 from tierhouse.queries.inputs import Inputs
+from tierhouse.queries.tiers import DerivedTiers
 from tierhouse.sources.schemas import CUSTOMERS_RAW, EVENTS, LANDING_TABLES, ORDERS_RAW, SALES_DAILY
 from tierhouse.sources.warehouse import Warehouse
 
@@ -30,17 +31,17 @@ def silver_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the funnel mart: exact sessions, users and events per day and event name."""
-    return _published(shop.FUNNEL_DAILY, Inputs(spark, data_dir).unparsed_events())
+    return _published(shop.FUNNEL_DAILY, DerivedTiers(Inputs(spark, data_dir)).unparsed_events())
 
 
 def gold_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sales mart: orders and revenue per day and currency."""
-    return _published(shop.SALES_DAILY, Inputs(spark, data_dir).orders())
+    return _published(shop.SALES_DAILY, DerivedTiers(Inputs(spark, data_dir)).orders())
 
 
 def gold_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the product mart: views and purchases per product over all time."""
-    return _published(shop.PRODUCT_POPULARITY, Inputs(spark, data_dir).events())
+    return _published(shop.PRODUCT_POPULARITY, DerivedTiers(Inputs(spark, data_dir)).events())
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tierhouse.plans.events import land
 from tierhouse.plans.models import Model
 from tierhouse.plans.refresh import refresh
 from tierhouse.queries.inputs import LAST_CLOSE, Inputs
+from tierhouse.queries.tiers import DerivedTiers
 from tierhouse.sources.keyed import KeyedTable
 from tierhouse.sources.messages import route
 from tierhouse.sources.schemas import EVENTS, FCT_EVENTS, FUNNEL_DAILY, LANDING_TABLES
@@ -35,8 +36,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting messages, merge them into the stored events fact, and return all of it."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse(EVENTS)
-    shop.FCT_EVENTS.rebuild(warehouse)
+    warehouse = DerivedTiers(inputs).warehouse_with(shop.FCT_EVENTS)
     land(warehouse, route(inputs.messages()))
     shop.FCT_EVENTS.catch_up(warehouse)
     return warehouse[FCT_EVENTS].read()
@@ -57,9 +57,7 @@ def merge_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_funnel_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting messages, redo only the funnel days they touch, and list what changed."""
     inputs, chain = Inputs(spark, data_dir), (shop.FCT_EVENTS, shop.FUNNEL_DAILY)
-    warehouse = inputs.warehouse(EVENTS)
-    for model in chain:
-        model.rebuild(warehouse)
+    warehouse = DerivedTiers(inputs).warehouse_with(*chain)
     before = warehouse[FUNNEL_DAILY].read()
     land(warehouse, route(inputs.messages()))
     for model in chain:
@@ -78,13 +76,12 @@ def backfill_funnel_month(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     landed_then = inputs.landed(EVENTS).where(F.col("ingest_ts") < utc.midnight(published_on))
     warehouse[FUNNEL_DAILY].replace(gold.funnel_daily(silver.deduplicated_events(landed_then)))
-    shop.FUNNEL_DAILY.backfill_month(warehouse, year, month, inputs.unparsed_events())
+    shop.FUNNEL_DAILY.backfill_month(warehouse, year, month, DerivedTiers(inputs).unparsed_events())
     return warehouse[FUNNEL_DAILY].read()
 
 
 def _merge_deliveries(inputs: Inputs, model: Model, dataset: str) -> KeyedTable:
-    warehouse = inputs.warehouse(model.source)
-    model.rebuild(warehouse)
+    warehouse = DerivedTiers(inputs).warehouse_with(model)
     with inputs.deliveries(dataset) as deliveries:
         batch.add(warehouse, deliveries)
     model.catch_up(warehouse)

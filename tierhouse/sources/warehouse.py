@@ -11,6 +11,11 @@ from tierhouse.sources.schemas import LANDING_TABLES, LAYERS, TABLES, TableSpec
 from tierhouse.sources.tables import Table
 
 
+def is_warehouse(spark: SparkSession, root: str) -> bool:
+    """Whether a folder has a bronze layer."""
+    return Files(spark, root).exists(f"{root}/bronze")
+
+
 class Warehouse:
     """Gives access to tables by spec or name: ``warehouse["gold.mart_sales_daily"].read()``.
 
@@ -28,10 +33,9 @@ class Warehouse:
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Warehouse:
         """A warehouse that must be there, so that a mistyped path is not taken for an empty one."""
-        warehouse = cls(spark, root)
-        if not any(warehouse.files.exists(f"{warehouse.root}/{layer}") for layer in LAYERS):
+        if not is_warehouse(spark, root):
             raise FileNotFoundError(f"No warehouse at {root}")
-        return warehouse
+        return cls(spark, root)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
