@@ -107,7 +107,8 @@ def _seconds(parts: Column) -> Column:
     part = {name: parts[place] for place, name in enumerate(_PARTS)}
 
     def number(name: str, default: int = 0) -> Column:
-        return F.coalesce(part[name].try_cast("int"), F.lit(default))
+        # Tested first, because a failing cast costs an exception and most parts are absent.
+        return F.when(part[name] == "", default).otherwise(part[name].try_cast("int"))
 
     year = F.when(F.length(part["year"]) == 4, number("year")).otherwise(
         1970 + (number("year") + 30) % 100
