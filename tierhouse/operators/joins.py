@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.frames import small_frame, union_all
+from tierhouse.operators.frames import union_all
 from tierhouse.operators.skew import MAX_HOT_KEYS, HotKeys, hot_key_rows, hot_keys
 
 BROADCAST_BYTES_SETTING = "spark.tierhouse.broadcastBytes"
@@ -25,10 +25,11 @@ KEY_FILTER_BITS = 21
 
 
 def is_small(rows: DataFrame, copies: int = 1) -> bool:
-    """Measure a frame of strings and fixed-size values: may it be broadcast ``copies`` times?"""
-    texts = (name for name, kind in rows.dtypes if kind == "string")
+    """Measure a frame, nested values as their JSON: may it be broadcast ``copies`` times?"""
+    texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    nested = [F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")]
     fixed_bytes = F.lit(16 * (len(rows.columns) + 1))
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_bytes)
+    row_bytes = sum((F.zeroifnull(F.octet_length(value)) for value in texts + nested), fixed_bytes)
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) * copies <= int(limit)
 
@@ -59,8 +60,8 @@ def salted_join(
     if not hot:
         return left.join(right, list(keys), how)
     per_salt = hot_key_rows(left.sparkSession)
-    needed = ((key, min(ceil(count / per_salt), MAX_SALTS)) for key, count in hot.items())
-    salts = small_frame(left.sparkSession, needed, {"_hash": "bigint", "_salts": "int"})
+    needed = (f"({key}L, {min(ceil(count / per_salt), MAX_SALTS)})" for key, count in hot.items())
+    salts = left.sparkSession.sql(f"VALUES {', '.join(needed)} AS salts(_hash, _salts)")
     dealt = _sized(left, keys, salts).select(*left.columns, _one_of("_salts", [spread_by]))
     repeated = _sized(right, keys, salts).select(*right.columns, _each_of("_salts"))
     return dealt.join(repeated, [*keys, "_salts"], how).drop("_salts")
