@@ -88,7 +88,8 @@ class WindowNetwork:
         slopes.to_hidden[:, -1] = hidden_error.sum(axis=1)
         cells = contexts.astype(np.intp).reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
         input_error = hidden_error.T @ self.to_hidden[:, :-1]
-        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), input_error.ravel())
+        sums = np.bincount(cells.ravel(), input_error.ravel(), self.embeddings.size)
+        slopes.embeddings[:] = sums.reshape(self.embeddings.shape)
         return slopes.parameters
 
     def _forward(self, contexts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
