@@ -5,16 +5,15 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,9 +82,28 @@ def stated(folder: str, name: str) -> pa.Table:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints; unlike capturing that, this is safe in threads."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_writes() -> Iterator[dict[str, DataFrame]]:
+    """Every frame that is written as Parquet within the block, by its path."""
+    written, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, **options) -> None:
+        written[path] = writer._df
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield written
+
+
+def files_read(frames: Iterable[DataFrame], folder: str) -> list[str]:
+    """The files below a folder that any of the frames scans."""
+    inside = folder.removeprefix("file:")
+    return sorted({file for rows in frames for file in rows.inputFiles() if inside in file})
 
 
 def assert_same_rows(actual, expected) -> None:

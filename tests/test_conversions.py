@@ -95,6 +95,14 @@ FREE_FORMS = {
             "2025/01/10 09:00:00 UTC",
             "2025-01-10 12:00:00 +0300",
             "2025-01-10 12:00:00 MSK",
+            "10 Jan 2025 11:00:00 CEST +0200",
+            "2025-01-10 04:00:00 EST-05:00",
+            "2025-01-10 09:00:00 +0000 UTC",
+            "2025-01-10 14:30:00 +0530 IST",
+            "2025-01-10T10:00:00+01:00[Europe/Paris]",
+            "Fri Jan 10 2025 10:00:00 GMT+0100 (CET)",
+            "10.1.2025, 10:00 CET",
+            "Jan 10, 2025, 4:00 AM EST",
             "20250110T090000Z",
             "10.01.2025 09:00",
             "10-01-25 9am",

@@ -26,6 +26,7 @@ def damaged_texts() -> set[str]:
     """Deliberately corrupted JSON, made up for the tests."""
     random = Random(5)
     texts = {*OBJECTS, "", "null", '"x"', '""', "[{}]", "{},{}", '{}],"x":[{}', '{"n":NaN}'}
+    texts |= {'{}],"items":[{"page":"B"}', '{"page":"A"},{"~end":""}]} junk', '{1.5:"page"}'}
     for text in OBJECTS * 1_500:
         for _ in range(random.choice([1, 1, 2])):
             place = random.randrange(len(text) + 1)
@@ -73,6 +74,9 @@ def test_properties_fall_back_to_empty_and_zero(spark):
         ('{"Product_ID":"a","page":null,"revenue":" 2"}', "", "", 0.0),
         ('{"inner":{"page":"/"},"revenue":[1]}', "", "", 0.0),
         ('{"revenue":-1e999}', "", "", -inf),
+        ('{"revenue":1e999,"page":"/Infinity"}', "", "/Infinity", inf),
+        ('{"revenue":1e999,"page":"\\/Infinity"}', "", "/Infinity", inf),
+        ('{"revenue":"\\"Infinity\\""}', "", "", 0.0),
         ("{'page':'/'}", "", "", 0.0),
     ]
     texts = frame(spark, "properties string", (row[:1] for row in expected))
@@ -80,6 +84,14 @@ def test_properties_fall_back_to_empty_and_zero(spark):
     assert_same_rows(found, expected)
 
 
+def test_numbers_stay_as_they_were_written(spark):
+    numbers = ["1e999", "0.1234567890123456789012", "12345678.0", "-0", "1.50", "2E+3", "-7"]
+    expected = {f'{{"a": "1.0\\"", "n": {number}}}': {"n": number} for number in numbers}
+    nested = f'{{"k":[{",".join(numbers)}],"1.0":"2.0~"}}'
+    expected[f'{{"n": {nested.replace(",", " , ")}}}'] = {"n": nested}
+    assert applied(spark, json_text.object_fields(F.col("text"), ["n"]), expected) == expected
+
+
 def test_a_very_long_text_is_read_to_its_end(spark):
     text = json.dumps({"trace": 'x"\\' * 100_000, "page": "/last"})
     found = applied(spark, json_text.object_fields(F.col("text"), ["page"]), [text, text[:-1]])

@@ -10,7 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierhouse.functions.binding import let
-from tierhouse.functions.conversions import MONTH_NAMES, epoch_seconds, within_supported_years
+from tierhouse.functions.conversions import (
+    MONTH_NAMES,
+    epoch_seconds,
+    timestamp_or_null,
+    within_supported_years,
+)
 from tierhouse.functions.text import matches, strip
 
 # Zone abbreviations with one widely agreed meaning, in hours east of UTC.
@@ -45,9 +50,11 @@ _MONTH_NAME = (
 )
 _DAY = r"(?<day>\d\d?)(?:st|nd|rd|th)?"
 _YEAR = r"(?<year>\d{4}|\d\d)"
+# Beside an offset, a zone's name is only a comment, and so it may be any name.
 _ZONE = (
-    rf" ?(?<zone>{'|'.join(ZONE_HOURS)})?"
-    r"(?: ?(?<sign>[+-])(?<hh>[01]?\d|2[0-3])(?::?(?<mm>[0-5]\d))?)?(?: \([a-z ]+\))?"
+    rf" ?(?:(?<zone>{'|'.join(ZONE_HOURS)})|(?![ap]m)[a-z]{{2,5}}(?= ?[+-]))?"
+    r"(?: ?(?<sign>[+-])(?<hh>[01]?\d|2[0-3])(?::?(?<mm>[0-5]\d))?(?: (?![ap]m)[a-z]{2,5})?)?"
+    r"(?: \([a-z ]+\)|(?<=z|[+-]\d\d:?\d\d|[+-]\d\d)\[[\w/+-]+\])?"
 )
 _CLOCK = (
     r"(?<hour>\d\d?)(?=:| ?[ap])(?::(?<minute>\d\d?)(?::(?<second>\d\d?)(?:[.,]\d+)?)?)?"
@@ -83,12 +90,18 @@ def free_form_time(text: Column) -> Column:
     Reads all that :func:`tierhouse.functions.conversions.timestamp_or_null` reads, and also mail,
     web log and ``date`` formats, month and weekday names, ordinals, two-digit years (1970 to
     2069), am and pm, zone abbreviations and stray white space. Omitted parts are the earliest
-    possible. A time without a date stays null rather than depend on the day the job runs.
+    possible. A time without a date stays null rather than depend on the day the job runs. An
+    offset wins over a zone's name beside it.
     """
     tidy = F.lower(F.collate(F.regexp_replace(strip(text), r"(?U)\s+", " "), "UNICODE"))
     return let(F.collate(tidy, "UTF8_BINARY"), _read)
 
 
+def best_effort_time(text: Column) -> Column:
+    """The instant in any common notation. The five fixed forms are tried first, being cheaper."""
+    return F.coalesce(timestamp_or_null(text), free_form_time(text)["parsed"])
+
+
 def _read(text: Column) -> Column:
     is_epoch = matches(text, _EPOCH)
     notation, listed = F.when(is_epoch, "epoch"), F.when(is_epoch, None)
@@ -125,4 +138,5 @@ def _seconds(parts: Column) -> Column:
     zones = F.map_from_arrays(F.lit(list(ZONE_HOURS)), F.lit(list(ZONE_HOURS.values())))
     zone_hours = F.coalesce(F.try_element_at(zones, part["zone"]), F.lit(0))
     offset = (number("hh") * 60 + number("mm")) * F.when(part["sign"] == "-", -1).otherwise(1)
-    return epoch_seconds(local_time) - (zone_hours * 60 + offset) * 60
+    minutes_east = F.when(part["sign"] == "", zone_hours * 60).otherwise(offset)
+    return epoch_seconds(local_time) - minutes_east * 60

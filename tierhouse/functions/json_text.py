@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierhouse.functions.binding import let
-from tierhouse.functions.conversions import amount_or_zero
 from tierhouse.functions.text import matches
 
 _STRICT = {
@@ -16,24 +16,38 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_END = "~end"
+# Marks that are put around and into a text. They are random, so no text can imitate them.
+_ITEMS, _END, _NUMBER_TAG = (f"~{token_hex(8)}" for _ in range(3))
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# The next number outside strings, unless it stands where only a key may.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?!\s*+:)'
 
-# An object of only strings without escapes, and of numbers in the form that the parser prints.
+# An object of only numbers, and strings without escapes.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_NUMBER = r"-?[1-9]\d{0,6}\.(?:\d{0,5}[1-9]|0)|0|-?[1-9]\d{0,17}"
-_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})"
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_NUMBER})"
 _PLAIN_OBJECT = rf"\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}"
 
 
 def object_fields(text: Column, keys: Iterable[str]) -> Column:
     """The top-level ``keys`` as a struct of strings; null unless the text is one JSON object.
 
-    Strings give their unescaped content, other values their compact JSON text.
+    Strings give their unescaped content, other values their compact JSON text with every number
+    exactly as it was written. For that, numbers pass through the parser as tagged strings.
     """
+    keys = list(keys)
     fields = ", ".join(f"`{key}`: string" for key in (*keys, _END))
-    return _only_object(text, f"struct<{fields}>", lambda found: found.dropFields(f"`{_END}`"))
+    tagged = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2~"')
+
+    def untagged(value: Column) -> Column:
+        restored = F.regexp_replace(value, f'"?{_NUMBER_TAG}([^~]*+)~"?', "$1")
+        return F.when(value.contains(_NUMBER_TAG), restored).otherwise(value)
+
+    def wanted(found: Column) -> Column:
+        return F.when(found.isNotNull(), F.struct(*(untagged(found[k]).alias(k) for k in keys)))
+
+    return _only_object(tagged, f"struct<{fields}>", wanted)
 
 
 def plain_object_fields(text: Column, keys: Sequence[str]) -> Column:
@@ -74,17 +88,6 @@ def value_types(text: Column) -> Column:
     return F.transform(_only_object(tagged, "map<string, string>", F.map_entries), key_and_type)
 
 
-def number_or_zero(field: Column, text: Column) -> Column:
-    """A field of :func:`object_fields` of ``text`` as a double; strings are read as amounts."""
-    # Spark renders a number too large for a double as the word Infinity in quotes.
-    overflowed = field.endswith('Infinity"') & ~text.contains("Infinity")
-    return (
-        F.when(field.isNull(), 0.0)
-        .when(overflowed, F.btrim(field, F.lit('"')).try_cast("double"))
-        .otherwise(amount_or_zero(field))
-    )
-
-
 def as_sent(field: Column, key: str, text: Column) -> Column:
     """A field of :func:`object_fields` of ``text`` with emoji in nested values left readable.
 
@@ -110,12 +113,12 @@ def _only_object(text: Column, schema: str, then: Callable[[Column], Column]) ->
     ``from_json`` stops at the end of the first value and ignores what follows. Placed in an
     array before an end marker, the text has to be read to its last character.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    enclosed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
 
     def first_of_two(parsed: Column) -> Column:
-        items = parsed["items"]
+        items = parsed[_ITEMS]
         reached_end = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
         return F.when(parsed["broken"].isNull() & reached_end, then(F.get(items, 0)))
 
-    wrapper = f"items array<{schema}>, broken string"
+    wrapper = f"`{_ITEMS}` array<{schema}>, broken string"
     return let(F.from_json(enclosed, wrapper, _STRICT), first_of_two)

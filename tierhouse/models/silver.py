@@ -11,7 +11,8 @@ can compete again with newly landed ones, which makes a merge give exactly what
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,13 @@ from tierhouse.functions.conversions import (
     id_or_zero,
     timestamp_or_null,
 )
+from tierhouse.functions.free_form_time import best_effort_time
 from tierhouse.operators.frames import named, with_computed_once
 from tierhouse.operators.latest import greatest_per_key
 from tierhouse.sources.schemas import CUSTOMER_FIELDS, EVENT_RANK, ORDER_FIELDS
 
 Step = Callable[[DataFrame], DataFrame]
+TimeReader = Callable[[Column], Column]
 
 RANK = "_rank"
 # A later version that lacks one of these does not erase what an earlier version knew.
@@ -46,6 +49,9 @@ class LatestWins:
     def resolve(self, versions: DataFrame) -> DataFrame:
         return self.conform(greatest_per_key(versions, [self.key]))
 
+    def current(self, landed: DataFrame) -> DataFrame:
+        return self.resolve(self.landed_versions(landed))
+
 
 def current_events(landed: DataFrame) -> DataFrame:
     """One row per ``event_id``, with product, page and revenue taken from its properties.
@@ -53,7 +59,7 @@ def current_events(landed: DataFrame) -> DataFrame:
     The version with the latest ``ingest_ts`` wins, however late it came. ``user_id`` and
     ``session_id`` each come from the highest version in which they are not null.
     """
-    return EVENTS.resolve(_event_versions(landed))
+    return EVENTS.current(landed)
 
 
 def deduplicated_events(landed: DataFrame) -> DataFrame:
@@ -63,12 +69,17 @@ def deduplicated_events(landed: DataFrame) -> DataFrame:
 
 def current_customers(landed: DataFrame) -> DataFrame:
     """One typed row per customer from the latest load. Unreadable ids share customer 0."""
-    return CUSTOMERS.resolve(CUSTOMERS.landed_versions(landed))
+    return CUSTOMERS.current(landed)
 
 
 def current_orders(landed: DataFrame) -> DataFrame:
     """One typed row per order from the latest load. Unreadable ids share order 0."""
-    return ORDERS.resolve(ORDERS.landed_versions(landed))
+    return ORDERS.current(landed)
+
+
+def with_best_effort_times(rule: LatestWins) -> LatestWins:
+    """The rule for customers or orders, reading times in any common notation."""
+    return replace(rule, conform=partial(rule.conform, read_time=best_effort_time))
 
 
 def with_properties(rows: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ def with_properties(rows: DataFrame) -> DataFrame:
         "is_object": parsed.isNotNull(),
         "product_id": F.coalesce(parsed["product_id"], F.lit("")),
         "page_path": F.coalesce(parsed["page"], F.lit("")),
-        "revenue": json_text.number_or_zero(parsed["revenue"], properties),
+        "revenue": amount_or_zero(parsed["revenue"]),
     }
     return with_computed_once(rows, "_parsed", fields).withColumns(extracted).drop("_parsed")
 
@@ -136,25 +147,25 @@ def _load_versions(fields: tuple[str, ...]) -> Step:
     )
 
 
-def _conform_customer(winners: DataFrame) -> DataFrame:
+def _conform_customer(winners: DataFrame, read_time: TimeReader = timestamp_or_null) -> DataFrame:
     raw = F.col(RANK)
     return winners.withColumns(
         {
             "email": F.trim(raw["email"]),
             "country_code": text.upper(F.trim(raw["country_code"])),
-            "created_at": timestamp_or_null(raw["created_at"]),
+            "created_at": read_time(raw["created_at"]),
             "signup_date": date_or_null(raw["signup_date"]),
         }
     )
 
 
-def _conform_order(winners: DataFrame) -> DataFrame:
+def _conform_order(winners: DataFrame, read_time: TimeReader = timestamp_or_null) -> DataFrame:
     raw = F.col(RANK)
     return winners.withColumns(
         {
             "customer_id": id_or_zero(raw["customer_id"]),
             "order_total": amount_or_zero(raw["order_total"]),
-            "order_ts": timestamp_or_null(raw["order_ts"]),
+            "order_ts": read_time(raw["order_ts"]),
             "currency": F.trim(raw["currency"]),
         }
     )
