@@ -82,6 +82,54 @@ def test_a_large_file_with_quoted_line_breaks_is_cut_up(small_blocks, deliver, l
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=repr)
+def test_stray_quotes_give_the_same_rows_whatever_the_size(spark, small_blocks, deliver, line_end):
+    random = Random(1)
+    fields = ["7", "", '5" disk', 'a""b"', '"two\nlines"', '"\n"', '",""\n"",x"', '"a"b"', '"a" b']
+    records = (",".join([str(n), *random.choices(fields, k=4)]) for n in range(3_000))
+    delivery = deliver(line_end.join([HEADER, *records]))
+    (whole,), (divided,) = (deliveries.check(each, [delivery]) for each in (spark, small_blocks))
+    assert whole.verdict == divided.verdict == Verdict("ok", 3_000, 0, 0)
+    assert len(whole.parts) == 1 and len(divided.parts) > 40
+    assert_same_rows(
+        deliveries.read(small_blocks, [divided], "orders").drop("load_id"),
+        deliveries.read(spark, [whole], "orders").drop("load_id"),
+    )
+
+
+def test_a_field_longer_than_several_blocks_stays_whole(small_blocks, deliver):
+    long_field = '"' + 'line, with ""quotes""\n' * 400 + '"'
+    text = f"{HEADER}\n" + "".join(f"{n},2,3,4,{long_field}\n" for n in range(5))
+    assert len(assert_lands_like_python(small_blocks, deliver(text), text).parts) == 5
+
+
+def test_a_very_wide_record_loads_and_an_unreadable_file_fails_alone(spark, deliver):
+    wide = f"{HEADER}\n1,2,3,4,5{',x' * 21_000}\n"
+    endless = deliver(f"{HEADER}\n1{',x' * deliveries.MAX_FIELDS}\n", "endless.csv")
+    loads = deliveries.check(spark, [deliver(wide), endless])
+    assert [load.verdict for load in loads] == [Verdict("ok", 1, 0, 1), Verdict("unreadable", 0)]
+    landed = deliveries.read(spark, loads, "orders")
+    assert landed.count() == 1 and rows_of(landed.select(*ORDER_FIELDS)) == [tuple("12345")]
+
+
+def test_validation_and_landing_agree_on_blank_records(spark, tmp_path):
+    files = [(n, "orders", "o", at("2025-07-01"), HEADER) for n in range(3)]
+    lines = [(n, 2, text) for n, text in enumerate(["\r", "", " "])]
+    lines += [(n, 1, "1,2,3,4,5") for n in range(3)]
+    tables = frame(spark, archive.FILE_COLUMNS, files), frame(spark, archive.LINE_COLUMNS, lines)
+    loads = deliveries.check(spark, archive.restore(*tables, str(tmp_path / "files")))
+    verdicts = [("ok", 1, 0, 0), ("ok", 1, 0, 0), ("short_record", 2, 1, 0)]
+    assert_same_rows([load.verdict for load in loads], verdicts)
+    assert_same_rows(archive.validate(*tables).select(*Verdict._fields), verdicts)
+
+
+def test_any_number_of_deliveries_is_validated(spark):
+    columns = "id AS file_id", "'orders' AS dataset", "'o' AS file_name", f"'{HEADER}' header_line"
+    lines = frame(spark, archive.LINE_COLUMNS, [(7, 1, "1")])
+    report = archive.validate(spark.range(120_000).selectExpr(*columns), lines)
+    assert rows_of(report.groupBy("status").count()) == [("ok", 119_999), ("short_record", 1)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=repr)
 def test_a_large_file_of_single_lines_is_split_in_place(small_blocks, deliver, line_end):
     text = messy_csv(1_500, line_end, ONE_LINE)
     load = assert_lands_like_python(small_blocks, deliver(text), text)

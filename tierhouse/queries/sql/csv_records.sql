@@ -18,4 +18,4 @@ placed AS (
 )
 SELECT placed.*, @csv_fields(line_text) AS fields
 FROM placed
-LEFT JOIN (FROM csv_lines WHERE line_text <> '') USING (file_id)
+LEFT JOIN (FROM csv_lines WHERE line_text NOT IN ('', chr(13))) USING (file_id)

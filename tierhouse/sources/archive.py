@@ -7,14 +7,13 @@ record after the header: ``file_id``, ``line_no`` and ``line_text``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.frames import small_frame, union_all
-from tierhouse.sources.deliveries import FIELDS, Delivery, Header, Verdict, count_fields, tally
+from tierhouse.operators.frames import union_all
+from tierhouse.operators.joins import lookup_join
+from tierhouse.sources.deliveries import FIELDS, Delivery, count_fields, is_record
+from tierhouse.sources.large_files import FIELD
 
 FILE_COLUMNS = {
     "file_id": "bigint",
@@ -25,39 +24,48 @@ FILE_COLUMNS = {
 }
 LINE_COLUMNS = {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
 
-MAX_DELIVERIES = 100_000
 # Restored parts have this many records, or more where that would make too many files.
 RECORDS_PER_PART = 200_000
 MAX_PARTS = 200_000
 
-_VALIDATION_COLUMNS = {
-    "file_id": "bigint",
-    "dataset": "string",
-    "file_name": "string",
-    "status": "string",
-    "records": "bigint",
-    "short_records": "bigint",
-    "surplus_records": "bigint",
-}
-
 
 def validate(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per delivery: is it there, has it the needed columns, is every record complete?"""
-    announced = _announced(files)
-    headers = {
-        file_id: Header.of(file["dataset"], [file["header_line"]])
-        for file_id, file in announced.items()
-        if file["header_line"] is not None
-    }
-    too_many = max((header.width for header in headers.values()), default=0) + 1
-    records = _of_files(lines, announced).where(F.col("line_text") != "")
-    fields = F.least(count_fields(F.col("line_text")), F.lit(too_many))
-    tallies = tally(records.withColumn("fields", fields), "file_id")
-    rows = (
-        (key, file["dataset"], file["file_name"], *Verdict.of([(headers.get(key), tallies[key])]))
-        for key, file in announced.items()
+    shapes = (
+        lines.where(is_record(F.col("line_text")))
+        .groupBy("file_id", count_fields(F.col("line_text")).alias("fields"))
+        .count()
+    )
+    named = _announced(files).withColumn("names", _header_names(F.col("header_line")))
+    headers = named.select(
+        "file_id",
+        "dataset",
+        "file_name",
+        F.array_size("names").alias("width"),
+        _fields_needed(F.col("dataset"), F.col("names")).alias("needed"),
+    )
+    fields, width, needed = F.col("fields"), F.col("width"), F.col("needed")
+
+    def records(condition: Column) -> Column:
+        return F.when(needed.isNotNull(), F.zeroifnull(F.sum(F.when(condition, F.col("count")))))
+
+    status = (
+        F.when(width.isNull(), "missing")
+        .when(needed.isNull(), "missing_column")
+        .when(records(fields < needed) > 0, "short_record")
+        .otherwise("ok")
+    )
+    return (
+        headers.join(shapes, "file_id", "left")
+        .groupBy(*headers.columns)
+        .agg(
+            status.alias("status"),
+            F.zeroifnull(F.sum("count")).alias("records"),
+            records(fields < needed).alias("short_records"),
+            records(fields > width).alias("surplus_records"),
+        )
+        .drop("width", "needed")
     )
-    return small_frame(files.sparkSession, rows, _VALIDATION_COLUMNS)
 
 
 def restore(files: DataFrame, lines: DataFrame, folder: str) -> list[Delivery]:
@@ -66,18 +74,19 @@ def restore(files: DataFrame, lines: DataFrame, folder: str) -> list[Delivery]:
     A delivery becomes as many parts as its size calls for, each with the header, so that the
     largest is written and read in parallel too. One that never came gets no file.
     """
-    spark, announced = files.sparkSession, _announced(files)
-    arrived = [file_id for file_id, file in announced.items() if file["header_line"] is not None]
-    sizes = dict(_of_files(lines, arrived).groupBy("file_id").count().collect())
-    part_size = max(RECORDS_PER_PART, sum(sizes.values()) / MAX_PARTS)
-    counts = ((file_id, ceil(sizes.get(file_id, 1) / part_size)) for file_id in arrived)
-    parts = F.broadcast(small_frame(spark, counts, {"file_id": "bigint", "parts": "int"}))
-
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    headers = files.join(parts, "file_id").select(
-        "file_id", every_part.alias("part"), F.col("header_line").alias("line_text")
+    announced = _announced(files)
+    sizes = announced.join(lines.groupBy("file_id").count(), "file_id", "left").toArrow()
+    listed = sizes.to_pylist()
+    part_size = max(RECORDS_PER_PART, sum(file["count"] or 0 for file in listed) / MAX_PARTS)
+    arrived = (
+        files.sparkSession.createDataFrame(sizes)
+        .where(F.col("header_line").isNotNull())
+        .withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / part_size).cast("int"))
     )
-    records = lines.join(parts, "file_id").withColumn("part", F.pmod(F.hash("line_no"), "parts"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    headers = arrived.select("file_id", every_part, F.col("header_line").alias("line_text"))
+    records = lookup_join(lines, arrived.select("file_id", "parts"), ["file_id"], "line_no")
+    records = records.withColumn("part", F.pmod(F.hash("line_no"), "parts"))
     (
         union_all([records, headers])
         .repartition("file_id", "part")
@@ -87,19 +96,31 @@ def restore(files: DataFrame, lines: DataFrame, folder: str) -> list[Delivery]:
         .text(folder)
     )
     return [
-        Delivery(one["dataset"], f"{folder}/file_id={key}", one["delivered_at"], one["file_name"])
-        for key, one in announced.items()
+        Delivery(
+            file["dataset"],
+            f"{folder}/file_id={file['file_id']}",
+            file["delivered_at"],
+            file["file_name"],
+        )
+        for file in listed
     ]
 
 
-def _announced(files: DataFrame) -> dict[int, dict]:
-    """The list of deliveries, by ``file_id``. It names files and holds none of their records."""
-    listed = files.where(F.col("dataset").isin(*FIELDS)).limit(MAX_DELIVERIES + 1).toArrow()
-    if listed.num_rows > MAX_DELIVERIES:
-        raise ValueError(f"More than {MAX_DELIVERIES} deliveries; load them in several runs.")
-    return {file["file_id"]: file for file in listed.to_pylist()}
+def _announced(files: DataFrame) -> DataFrame:
+    return files.where(F.col("dataset").isin(*FIELDS))
+
+
+def _header_names(header: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        content = F.regexp_replace(field.substr(F.lit(2), F.length(field)), '"("?)', "$1")
+        return F.when(field.startswith('"'), content).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
+    return F.transform(fields, unquoted)
 
 
-def _of_files(lines: DataFrame, file_ids: Iterable[int]) -> DataFrame:
-    """A plain filter, so that Parquet can skip the other files' records."""
-    return lines.where(F.col("file_id").isin(list(file_ids)))
+def _fields_needed(dataset: Column, names: Column) -> Column:
+    """How many fields a record needs to reach all of the dataset's; null if a header lacks one."""
+    wanted = F.coalesce(*(F.when(dataset == name, F.lit([*own])) for name, own in FIELDS.items()))
+    from_end = F.array_min(F.transform(wanted, lambda one: F.array_position(F.reverse(names), one)))
+    return F.when(from_end > 0, F.size(names) + 1 - from_end)

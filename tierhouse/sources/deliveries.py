@@ -17,12 +17,15 @@ from itertools import chain
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
 from tierhouse.functions.text import occurrences, strip
 from tierhouse.operators.frames import empty_frame, named, small_frame, union_all
+from tierhouse.operators.joins import lookup_join
 from tierhouse.sources import schemas
 from tierhouse.sources.files import Entry, Files, source_file_key, without_wildcards
 from tierhouse.sources.large_files import Piece, divide, large_file_bytes
@@ -31,14 +34,15 @@ from tierhouse.sources.schemas import LINEAGE, ddl
 FIELDS = {"customers": schemas.CUSTOMER_FIELDS, "orders": schemas.ORDER_FIELDS}
 LANDING_TABLE = {"customers": schemas.CUSTOMERS_RAW, "orders": schemas.ORDERS_RAW}
 
-# The list of files is broadcast to tell each record its load.
-MAX_FILES = 1_000_000
+# The parser sets aside room for this many fields. A longer record makes its file unreadable.
+MAX_FIELDS = 2**20
 HEADER_READERS = 16
 
 # How many records of a file have each number of fields.
 Tally = Mapping[int, int]
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_PARSER_FAILURE = "MALFORMED_CSV_RECORD|TextParsingException"
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,7 @@ class Header(NamedTuple):
 
 
 class Verdict(NamedTuple):
-    """Whether a delivery can be loaded: 'ok', 'missing', 'missing_column' or 'short_record'."""
+    """A delivery is 'ok', 'missing', 'unreadable', or has a 'missing_column' or 'short_record'."""
 
     status: str
     records: int
@@ -141,19 +145,16 @@ def check(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Load]:
     """Decide for every delivery, in one pass over all files, whether it can be loaded."""
     with ThreadPoolExecutor(HEADER_READERS) as readers, ThreadPoolExecutor() as listers:
         listed = list(listers.map(lambda each: _list_parts(spark, each, readers), deliveries))
-    divided = divide(spark, {part.piece for part in chain(*listed) if part.is_large})
+    divided = {}
+    for line_end in "\n\r":
+        large = {one.piece for one in chain(*listed) if one.is_large and one.line_end == line_end}
+        divided |= divide(spark, large, line_end)
     parts = [
         [part._replace(piece=p) for part in own for p in divided.get(part.piece, [part.piece])]
         for own in listed
     ]
-    tallies = tally(_records(spark, chain(*parts)), "file") if any(parts) else {}
-    if strays := tallies.keys() - {part.piece.key for part in chain(*parts)}:
-        raise RuntimeError(f"Cannot tell which delivery the records of {min(strays)} belong to.")
-
-    def verdict(own: Sequence[Part]) -> Verdict:
-        return Verdict.of([(part.header, tallies.get(part.piece.key, {})) for part in own])
-
-    return [Load(str(uuid4()), each, own, verdict(own)) for each, own in zip(deliveries, parts)]
+    checked = zip(deliveries, parts, _verdicts(spark, parts))
+    return [Load(str(uuid4()), *load) for load in checked]
 
 
 def read(spark: SparkSession, loads: Sequence[Load], dataset: str) -> DataFrame:
@@ -166,17 +167,18 @@ def read(spark: SparkSession, loads: Sequence[Load], dataset: str) -> DataFrame:
         for load_id, delivery, parts, _ in loads
         for part in parts
     ]
-    if len(files) > MAX_FILES:
-        raise ValueError(f"More than {MAX_FILES} files; load them in several runs.")
     columns = {"file": "string", **LINEAGE, **dict.fromkeys(FIELDS[dataset], "int")}
     values = (
         strip(F.coalesce(F.get("values", name), F.lit(""))).alias(name) for name in FIELDS[dataset]
     )
-    return (
-        _records(spark, chain(*(load.parts for load in loads)))
-        .join(F.broadcast(small_frame(spark, files, columns)), "file")
-        .select(*LINEAGE, *values)
-    )
+    records = _records(spark, chain(*(load.parts for load in loads)))
+    owned = lookup_join(records, small_frame(spark, files, columns), ["file"], "values")
+    return owned.select(*LINEAGE, *values)
+
+
+def is_record(line: Column) -> Column:
+    """Whether a line counts: it does unless it is empty, but for the CR of a CRLF."""
+    return ~line.isin("", "\r")
 
 
 def count_fields(record: Column) -> Column:
@@ -185,10 +187,26 @@ def count_fields(record: Column) -> Column:
     return occurrences(unquoted.otherwise(record), ",") + 1
 
 
-def tally(records: DataFrame, file: str) -> dict[Any, Tally]:
-    """Count records by the column ``file`` and by their number of ``fields``."""
-    tallies = defaultdict(dict)
-    for key, fields, count in records.groupBy(file, "fields").count().collect():
+def _verdicts(spark: SparkSession, deliveries: Sequence[Sequence[Part]]) -> list[Verdict]:
+    """Judge each delivery's parts. If the parser gives up on a file, halving finds out whose."""
+    try:
+        tallies = _tallies(spark, list(chain(*deliveries)))
+    except (Py4JJavaError, PySparkException) as error:
+        if not re.search(_PARSER_FAILURE, str(error)):
+            raise
+        if len(deliveries) == 1:
+            return [Verdict("unreadable", 0)]
+        middle = len(deliveries) // 2
+        return _verdicts(spark, deliveries[:middle]) + _verdicts(spark, deliveries[middle:])
+    return [Verdict.of([(p.header, tallies[p.piece.key]) for p in own]) for own in deliveries]
+
+
+def _tallies(spark: SparkSession, parts: Sequence[Part]) -> dict[str, Tally]:
+    tallies = {part.piece.key: {} for part in parts}
+    counts = _records(spark, parts).groupBy("file", "fields").count().collect() if parts else ()
+    for key, fields, count in counts:
+        if key not in tallies:
+            raise RuntimeError(f"Cannot tell which delivery the records of {key} belong to.")
         tallies[key][fields] = count
     return tallies
 
@@ -202,7 +220,7 @@ def _list_parts(spark: SparkSession, delivery: Delivery, readers: ThreadPoolExec
             header = Header.of(delivery.dataset, chain([first], lines))
         # The CR of a CRLF is read as white space at the end of a record.
         line_end = "\r" if first.endswith("\r") else "\n"
-        is_large = file.size > large and line_end == "\n" and not files.is_compressed(file.path)
+        is_large = file.size > large and not files.is_compressed(file.path)
         return Part(Piece(file.path, files.key(file.path)), header, line_end, is_large)
 
     return list(readers.map(part, files.walk(delivery.path))) if files.exists(delivery.path) else []
@@ -231,10 +249,13 @@ def _scan(spark: SparkSession, paths: set[str], names: Sequence[str], **options:
         .when(F.col(names[-1]).isNotNull(), width + 1)
         .otherwise(F.least(count_fields(uneven), F.lit(width + 1)))
     )
+    # The last test follows from the others. Spark refuses a scan that uses no proper column.
+    counts = uneven.isNull() | is_record(uneven) | (F.length(names[0]) > 1)
+    options |= {"columnPruning": False, "maxColumns": MAX_FIELDS}
     return (
         spark.read.schema(ddl(dict.fromkeys([*names, "_uneven"], "string")))
-        .options(escape='"', columnNameOfCorruptRecord="_uneven", columnPruning=False, **options)
+        .options(escape='"', columnNameOfCorruptRecord="_uneven", **options)
         .csv(sorted(map(without_wildcards, paths)))
-        .where(uneven.isNull() | ~uneven.isin("", "\r"))
+        .where(counts)
         .select(named({"file": source_file_key(), "values": F.array(*names), "fields": fields}))
     )

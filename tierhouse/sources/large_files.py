@@ -1,28 +1,32 @@
 """Reading a large CSV file with many tasks, although its quoted fields may hold line breaks.
 
 Spark gives such a file to one task, since a task in the middle of it cannot know whether it starts
-inside quotes. One parallel pass counts the quotes of every block, which settles that. A file whose
-records all fit on one line is then read in place, by line. Any other is copied into pieces that
+inside quotes. One parallel pass works out how every block would end in either case, by the parser's
+own rule that a quote opens a field only at its start. Chaining the blocks then settles each. A file
+whose records all fit on one line is read in place, by line. Any other is copied into pieces that
 each start with a record.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.text import matches, occurrences
+from tierhouse.functions.text import matches
 from tierhouse.operators.frames import small_frame
+from tierhouse.operators.joins import lookup_join
 from tierhouse.sources import scratch
 from tierhouse.sources.files import Files, source_file_key, without_wildcards
 
 LARGE_FILE_BYTES_SETTING = "spark.tierhouse.largeCsvBytes"
 DEFAULT_LARGE_FILE_BYTES = 2**30
 
+# A complete field. After its closing quote, or without an opening one, a quote is plain text.
+FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+
 
 class Piece(NamedTuple):
     """A file to scan, and how."""
@@ -38,69 +42,92 @@ def large_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_FILE_BYTES_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
 
 
-def divide(spark: SparkSession, whole: Collection[Piece]) -> dict[Piece, list[Piece]]:
-    """What to scan in place of each of some uncompressed files with LF or CRLF line ends."""
+def divide(
+    spark: SparkSession, whole: Collection[Piece], line_end: str
+) -> dict[Piece, list[Piece]]:
+    """What to scan in place of each of some uncompressed files whose lines end alike."""
     if not whole:
         return {}
-    blocks = _blocks(_lines(spark, whole))
-    needs_cutting = [file for file in whole if any(b["is_awkward"] for b in blocks[file.key])]
+    paths = [without_wildcards(file.path) for file in whole]
+    lines = spark.read.text(paths, lineSep=line_end).select(
+        source_file_key().alias("key"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    blocks = scratch.materialize(_blocks(lines))
+    awkward = {key for (key,) in blocks.where("is_awkward").select("key").distinct().collect()}
+    needs_cutting = [file for file in whole if file.key in awkward]
     in_place = {file: [file._replace(multi_line=False)] for file in whole}
-    return in_place | (_cut(spark, needs_cutting, blocks) if needs_cutting else {})
+    return in_place | (_cut(lines, blocks, needs_cutting, line_end) if needs_cutting else {})
 
 
-def _lines(spark: SparkSession, files: Collection[Piece]) -> DataFrame:
-    paths = [without_wildcards(file.path) for file in files]
-    return spark.read.text(paths, lineSep="\n").select(
-        source_file_key().alias("key"), F.col("_metadata.file_block_start").alias("start"), "value"
-    )
+def _ends_inside(line: Column) -> Column:
+    return ~matches(line, f"(?:{FIELD},)*+{FIELD}")
 
 
-def _blocks(lines: DataFrame) -> dict[str, list[Row]]:
-    """Per file, one row for each block that Spark's scan has split it into, in order."""
-    is_open = occurrences(F.col("value"), '"') % 2 == 1
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row for each block that Spark's scan has split a file into.
+
+    A line *settles* the quoting if it ends the same way however it starts; any other keeps or
+    flips it. ``settled`` is how the block's last such line ends, and ``flips`` counts the flipping
+    lines after it. ``closing_line`` is where a field that is open at the block's start would end.
+    """
+    text, line = F.col("value"), F.col("line")
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     # Reading by line, Spark would drop a record of only blanks rather than show it as too short.
-    is_blank = matches(F.col("value"), r"(?!\r\z)[\x00-\x20]+")
-    counted = lines.groupBy("key", "start").agg(
-        (F.count_if(is_open) % 2 == 1).alias("flips_quoting"),
-        F.bool_or(is_open | is_blank).alias("is_awkward"),
+    is_blank = matches(text, r"(?!\r\z)[\x00-\x20]+")
+    last = F.col("last_settling")
+    later_flips = F.filter("flipping", lambda flip: last.isNull() | (flip > last["line"]))
+    return (
+        lines.withColumn("from_outside", text.contains('"') & _ends_inside(text))
+        .withColumn("from_inside", ~text.contains('"') | _ends_inside(F.concat(F.lit('"'), text)))
+        .groupBy("key", "start")
+        .agg(
+            F.max(F.when(from_outside == from_inside, F.struct(line, from_outside))),
+            F.collect_list(F.when(from_outside & ~from_inside, line)),
+            F.min(F.when(~from_inside, line)),
+            F.bool_or(from_outside | is_blank),
+        )
+        .toDF("key", "start", "last_settling", "flipping", "closing_line", "is_awkward")
+        .withColumns({"settled": last["from_outside"].cast("int"), "flips": F.size(later_flips)})
+        .drop("last_settling", "flipping")
     )
-    blocks = defaultdict(list)
-    for block in sorted(counted.collect()):
-        blocks[block["key"]].append(block)
-    return blocks
 
 
-def _piece_starts(blocks: Sequence[Row]) -> Iterator[tuple[int, int]]:
-    """Each block's start and that of its piece. One that starts inside quotes continues a piece."""
-    is_inside, piece = False, 0
-    for block in blocks:
-        piece = piece if is_inside else block["start"]
-        yield block["start"], piece
-        is_inside ^= block["flips_quoting"]
+def _chained(blocks: DataFrame) -> DataFrame:
+    """Add whether each block ``starts_inside`` quotes, and the piece that it then continues."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    since_settled = Window.partitionBy("key", "stretch").orderBy("start")
+    ends_inside = F.sum(F.zeroifnull("settled") + F.col("flips")).over(since_settled) % 2 == 1
+    own_piece = F.when(~F.col("starts_inside") | F.isnotnull("closing_line"), F.col("start"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocks.withColumn("stretch", F.count("settled").over(in_order))
+        .withColumn("ends_inside", ends_inside)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_order))
+        .withColumn("earlier_piece", F.max(own_piece).over(earlier))
+        .select("key", "start", "starts_inside", "closing_line", "earlier_piece")
+    )
 
 
 def _cut(
-    spark: SparkSession, whole: Sequence[Piece], blocks: dict[str, list[Row]]
+    lines: DataFrame, blocks: DataFrame, whole: Sequence[Piece], line_end: str
 ) -> dict[Piece, list[Piece]]:
-    routes = small_frame(
-        spark,
-        (
-            (file.key, start, number, piece)
-            for number, file in enumerate(whole)
-            for start, piece in _piece_starts(blocks[file.key])
-        ),
-        {"key": "string", "start": "bigint", "file": "int", "piece": "bigint"},
-    )
+    spark, numbered = lines.sparkSession, ((file.key, n) for n, file in enumerate(whole))
+    numbers = small_frame(spark, numbered, {"key": "string", "file": "int"})
+    routes = scratch.materialize(_chained(blocks).join(numbers, "key"))
+    is_carried_over = F.col("starts_inside") & (F.col("line") <= F.coalesce("closing_line", "line"))
+    piece = F.when(is_carried_over, F.col("earlier_piece")).otherwise(F.col("start"))
     folder = f"{scratch.session_folder(spark, 'csv')}/pieces"
     (
-        _lines(spark, whole)
-        .withColumn("line", F.monotonically_increasing_id())
-        .join(routes, ["key", "start"])
+        lookup_join(lines, routes, ["key", "start"], "line")
+        .select("file", piece.alias("piece"), "start", "line", "value")
         .repartition("file", "piece")
         .sortWithinPartitions("file", "piece", "start", "line")
         .select("file", "piece", "value")
         .write.partitionBy("file", "piece")
-        .text(folder)
+        .text(folder, lineSep=line_end)
     )
     files = Files(spark, folder)
     return {
