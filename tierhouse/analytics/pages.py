@@ -11,7 +11,7 @@ from tierhouse.models.gold import PURCHASE, is_named
 from tierhouse.operators.joins import is_small, salted_join
 from tierhouse.operators.sequences import with_neighbour
 from tierhouse.operators.skew import HotKeys, hot_keys, with_group_totals
-from tierhouse.sources.scratch import materialize
+from tierhouse.sources.scratch import Iterations, materialize
 
 # Stands for a purchase where a page is expected. No real page is empty.
 _BUYING = ""
@@ -35,12 +35,13 @@ def purchase_probability(events: DataFrame, horizon: int = 10) -> DataFrame:
     moves = materialize(_moves_until_purchase(events))
     has_few_pages = is_small(moves.select("from_page").distinct(), copies=horizon)
     hubs = {} if has_few_pages else hot_keys(moves, ["to_page"])
+    steps = Iterations()
 
     def with_worth(values: DataFrame) -> DataFrame:
         worth = values.selectExpr("page_path AS to_page", "probability AS worth")
         if has_few_pages:
             return moves.join(F.broadcast(worth), "to_page", "left")
-        return salted_join(moves, materialize(worth), ["to_page"], "from_page", "left", hubs)
+        return salted_join(moves, steps.advance(worth), ["to_page"], "from_page", "left", hubs)
 
     values = _page_values(moves.withColumn("worth", F.lit(0.0)))
     for _ in range(horizon - 1):

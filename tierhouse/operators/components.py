@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.skew import HotKeys, hot_keys, with_group_totals
-from tierhouse.sources.scratch import materialize
+from tierhouse.sources.scratch import Iterations
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
+    steps = Iterations()
     while True:
-        links = materialize(links.distinct())
+        links = steps.advance(links.distinct())
         neighbours = links.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
         if _forms_stars(neighbours):
             return links

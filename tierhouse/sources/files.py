@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
@@ -31,6 +31,13 @@ class Entry(NamedTuple):
         return self.path.rsplit("/", 1)[-1]
 
 
+class OwnFolder(NamedTuple):
+    """A folder that this application made, and the way to remove it before the end."""
+
+    path: str
+    release: Callable[[], None]
+
+
 def without_wildcards(path: str) -> str:
     """Escape the characters that Spark's readers would take for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -41,12 +48,13 @@ def source_file_key() -> Column:
     return F.regexp_replace("_metadata.file_path", _SCHEME, "")
 
 
-def file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
-    """A reader of all files that appear below a folder, a limited number at a time."""
+def file_stream(
+    spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None
+) -> DataStreamReader:
+    """A reader of all files that appear below a folder, limited in files or in bytes a batch."""
+    limit = ("maxBytesPerTrigger", max_bytes) if max_bytes else ("maxFilesPerTrigger", max_files)
     # By default Spark ignores a file whose time is over a week behind the newest one's.
-    return spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
-    )
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").option(*limit)
 
 
 class Files:
@@ -76,6 +84,10 @@ class Files:
         millis = self._system.getFileStatus(self._path(path)).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def folder_names(self, path: str) -> list[str]:
         return [entry.name for entry in self._entries(path) if entry.is_folder]
 
@@ -90,21 +102,17 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_session_folder(self, parent: str, prefix: str) -> str:
+    def make_session_folder(self, parent: str, prefix: str) -> OwnFolder:
         """Create a folder with a fresh name that is removed when this application ends."""
         path = self.qualified(f"{parent}/{prefix}-{uuid4().hex}")
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
-        return path
 
-    @contextmanager
-    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
-        """Create a folder with a fresh name that is removed on leaving the block."""
-        path = self.make_session_folder(parent, prefix)
-        try:
-            yield path
-        finally:
+        def release() -> None:
             self._system.delete(self._path(path), True)
+            self._system.cancelDeleteOnExit(self._path(path))
+
+        return OwnFolder(path, release)
 
     def rename(self, source: str, target: str) -> None:
         self._system.rename(self._path(source), self._path(target))

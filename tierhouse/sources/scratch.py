@@ -3,33 +3,56 @@
 from __future__ import annotations
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.sources.files import Files
+from tierhouse.sources.files import Files, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def session_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder under ``spark.checkpoint.dir`` that lasts as long as the session."""
-    root = _shared_root(spark)
-    return Files(spark, root).make_session_folder(root, f"tierhouse-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
-def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Create an empty folder under ``spark.checkpoint.dir`` that lasts for a ``with`` block."""
-    root = _shared_root(spark)
-    return Files(spark, root).temporary_folder(root, f"tierhouse-{purpose}")
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows as Parquet and read them back: computed once, without lineage, of known size."""
-    spark = rows.sparkSession
-    path = f"{session_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Iterations().advance(rows)
+
+
+class Iterations:
+    """The successive results of a loop, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` rows. The result of the call before cannot be read afterwards."""
+        folder = _new_folder(rows.sparkSession, "step")
+        path = f"{folder.path}/rows"
+        rows.write.parquet(path)
+        if self._latest:
+            self._latest.release()
+        self._latest = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    root = _shared_root(spark)
+    return Files(spark, root).make_session_folder(root, f"tierhouse-{purpose}")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.sources import scratch
-from tierhouse.sources.files import file_stream
+from tierhouse.sources.files import Files, file_stream
 from tierhouse.sources.schemas import ddl
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 16 * 2**30
 
 
 @contextmanager
@@ -23,7 +24,8 @@ def replayed(
     """A stream of all Parquet rows at ``path`` that delivers them in about ``batch_count`` batches.
 
     A batch is made of whole files. Data with several files for every batch is streamed in place;
-    any other is first dealt out to more files, which last as long as the ``with`` block.
+    any other is first dealt out to more files, which last as long as the ``with`` block. Where that
+    many batches would exceed ``MAX_BATCH_BYTES``, there are more of them.
     """
     schema = ddl(columns)
 
@@ -31,8 +33,11 @@ def replayed(
         return len(spark.read.schema(schema).parquet(folder).inputFiles())
 
     def stream(folder: str) -> DataFrame:
-        limit = max(ceil(file_count(folder) / batch_count), 1)
-        return file_stream(spark, limit).schema(schema).parquet(folder)
+        if Files(spark, folder).size(folder) > batch_count * MAX_BATCH_BYTES:
+            reader = file_stream(spark, max_bytes=MAX_BATCH_BYTES)
+        else:
+            reader = file_stream(spark, max(ceil(file_count(folder) / batch_count), 1))
+        return reader.schema(schema).parquet(folder)
 
     if file_count(path) >= batch_count**2:
         yield stream(path)
