@@ -14,7 +14,7 @@ from tests import awkward
 from tests.support import assert_same_rows, at, data_dir, frame, rows_of
 from tierhouse.analytics.sessions import in_sessions
 from tierhouse.learning.purchase_model import predict_purchases
-from tierhouse.learning.recommendations import interactions, recommend
+from tierhouse.learning.recommendations import interactions, recommend, ties
 from tierhouse.learning.segments import segment_buyers
 from tierhouse.queries.tiers import tiers
 from tierhouse.sources.schemas import FCT_ORDERS
@@ -77,6 +77,21 @@ def test_recommendations_ignore_the_future_and_cope_with_a_tiny_catalogue(awkwar
     assert checked_picks(awkward_events) == checked_picks(past)
 
 
+@pytest.mark.parametrize("head", [3, 12])
+def test_picks_equal_a_brute_force_score_over_all_ties(spark, head):
+    sample = materialize(tiers(spark, data_dir("sf0.01")).events())
+    neighbours, expected = defaultdict(dict), []
+    for one, other, tie in rows_of(ties(interactions(sample).where(F.col("event_ts") < CUT_OFF))):
+        neighbours[one][other] = tie
+    for user, own in products_by_user(sample, before=True).items():
+        scores = Counter()
+        for product in own:
+            scores.update(neighbours[product])
+        best = sorted((-score, product) for product, score in scores.items() if product not in own)
+        expected += [(user, rank, pick, -loss) for rank, (loss, pick) in enumerate(best[:10], 1)]
+    assert_same_rows(recommend(sample, CUT_OFF, head=head).where("score > 0"), expected)
+
+
 def test_purchase_model_ranks_and_is_calibrated(events):
     sessions = defaultdict(list)
     steps = in_sessions(events).select("session_id", "event_ts", "event_id", "event_name")

@@ -1,10 +1,9 @@
 """Personal product recommendations from a nearest-neighbour model of products.
 
-Two products are tied when users go from one straight to the other, and the model consists of each
-product's strongest ties (Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms",
-2004). Every product has a score for every user, and the picks are exactly the best by that score.
-Yet no user is compared with the whole catalogue: learning costs one row per interaction, and
-picking a fixed number per product that a user knows.
+Two products are tied when users go from one straight to the other (after Deshpande and Karypis,
+"Item-Based Top-N Recommendation Algorithms", 2004). Every tie counts, every product has a score for
+every user, and the picks are exactly the best by that score. The long lists of weak ties that
+popular products have are read in full only for users whose picks they could change.
 """
 
 from __future__ import annotations
@@ -18,13 +17,15 @@ from tierhouse.analytics.sessions import EVENT_ORDER
 from tierhouse.functions.text import is_filled
 from tierhouse.models.gold import ADD_TO_CART, PRODUCT_VIEW, PURCHASE
 from tierhouse.operators.frames import union_all
-from tierhouse.operators.joins import lookup_join
+from tierhouse.operators.joins import grid_join, lookup_join
 from tierhouse.operators.latest import first_per_key
 from tierhouse.operators.sequences import counted_up, with_neighbour, with_position
 from tierhouse.sources.scratch import materialize
 
 # Added to a product's number of steps, so that a few chance steps do not look like a strong tie.
 PRIOR_STEPS = 10
+# Above this many long lists, reading them through is cheaper than looking contenders up in each.
+_LISTS_TO_PROBE = 32
 
 
 def interactions(events: DataFrame) -> DataFrame:
@@ -35,19 +36,19 @@ def interactions(events: DataFrame) -> DataFrame:
 
 
 def recommend(
-    events: DataFrame, trained_before: datetime, count: int = 10, neighbours: int = 10
+    events: DataFrame, trained_before: datetime, count: int = 10, head: int = 50
 ) -> DataFrame:
     """For every user seen before a time, the best ``count`` products that they had not touched.
 
     A product scores the sum of the model's ties from the user's own products. All products
     without such a tie follow by popularity, with scores of 0 and below. Only a user who has
-    touched nearly the whole catalogue gets fewer. ``neighbours`` is the size of the model.
+    touched nearly the whole catalogue gets fewer. ``head``, the number of each product's ties
+    that are read for everybody, changes the cost but never a pick.
     """
     history = materialize(interactions(events).where(F.col("event_ts") < trained_before))
     known = materialize(history.select("user_id", "product_id").distinct())
-    tied = lookup_join(known, _ties(history, neighbours), ["product_id"], "user_id")
     candidates = [
-        tied.select("user_id", F.col("neighbour").alias("product_id"), "tie"),
+        _deciding_ties(known, ties(history), count, head),
         _popular(known, count),
         known.withColumn("is_known", F.lit(True)),
     ]
@@ -64,8 +65,8 @@ def recommend(
     return picks.select("user_id", "pick_rank", "product_id", "score")
 
 
-def _ties(history: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's strongest neighbours, with the share of its steps that they take."""
+def ties(history: DataFrame) -> DataFrame:
+    """Each product's neighbours, with the share of its steps that they take."""
     both_ways = "stack(2, product_id, before, before, product_id) AS (product_id, neighbour)"
     steps = materialize(
         with_neighbour(history, ["user_id"], EVENT_ORDER, "product_id", "before")
@@ -74,12 +75,46 @@ def _ties(history: DataFrame, neighbours: int) -> DataFrame:
         .groupBy("product_id", "neighbour")
         .count()
     )
-    totals = steps.groupBy("product_id").agg(F.sum("count").alias("total"))
-    strongest = first_per_key(steps, ["product_id"], [F.desc("count"), "neighbour"], neighbours)
+    totals = materialize(steps.groupBy("product_id").agg(F.sum("count").alias("total")))
     # Multiples of a power of two add up exactly, so the picks do not depend on the order of rows.
     tie = F.ceil(F.col("count") / (F.col("total") + PRIOR_STEPS) * 2**24) / 2**24
-    ties = strongest.join(totals, "product_id").select("product_id", "neighbour", tie.alias("tie"))
-    return materialize(ties)
+    shares = lookup_join(steps, totals, ["product_id"], "neighbour")
+    return materialize(shares.select("product_id", "neighbour", tie.alias("tie")))
+
+
+def _deciding_ties(known: DataFrame, every_tie: DataFrame, count: int, head: int) -> DataFrame:
+    """``user_id``, ``product_id`` and ``tie``: all ties to any product that can be a user's pick.
+
+    The heads of the lists give each user partial scores. What the tails can add to one product is
+    at most the *slack*, the sum of their strongest ties. If that is less than the ``count``-th
+    partial score, only products within the slack of it contend, and just their ties are fetched.
+    """
+    strongest_first = [F.desc("tie"), "neighbour"]
+    heads = materialize(first_per_key(every_tie, ["product_id"], strongest_first, head))
+    tails = materialize(every_tie.join(heads, ["product_id", "neighbour"], "anti"))
+    own = known.toDF("user_id", "neighbour")
+    partial = materialize(
+        lookup_join(known, heads, ["product_id"], "user_id")
+        .groupBy("user_id", "neighbour")
+        .agg(F.sum("tie").alias("tie"))
+        .join(own, own.columns, "anti")
+    )
+    bounds = materialize(tails.groupBy("product_id").agg(F.max("tie").alias("bound")))
+    with_tail = materialize(lookup_join(known, bounds, ["product_id"], "user_id"))
+    last_pick = first_per_key(partial, ["user_id"], strongest_first, count, "place")
+    settled = materialize(
+        with_tail.groupBy("user_id")
+        .agg(F.sum("bound").alias("slack"), F.count("*").alias("lists"))
+        .join(last_pick.where(F.col("place") == count), "user_id")
+        .where((F.col("slack") < F.col("tie")) & (F.col("lists") <= _LISTS_TO_PROBE))
+        .select("user_id", (F.col("tie") - F.col("slack")).alias("needed"))
+    )
+    contenders = partial.join(settled, "user_id").where("tie >= needed").drop("tie")
+    probed = contenders.join(with_tail, "user_id").join(tails, ["product_id", "neighbour"])
+    unsettled = lookup_join(with_tail, settled, ["user_id"], "product_id", "anti")
+    read_through = grid_join(unsettled, tails, ["product_id"])
+    found = union_all([partial, probed, read_through])
+    return found.select("user_id", F.col("neighbour").alias("product_id"), "tie")
 
 
 def _popular(known: DataFrame, count: int) -> DataFrame:
