@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, recorded_writes
 from tierhouse.operators import joins, sequences
 from tierhouse.operators.components import smallest_connected
 from tierhouse.operators.cooccurrence import top_companions
@@ -151,3 +152,23 @@ def test_companions_do_not_depend_on_the_route(any_session, small_basket):
     rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     found = top_companions(frame(any_session, "basket int, item int", rows * 2), 3, small_basket)
     assert_same_rows(found.select("item", "rank", "other", "shared", "baskets"), expected)
+
+
+def test_crawlers_that_overlap_in_every_way_write_few_rows_per_item(spark):
+    items = 1_200
+    holds = np.random.default_rng(1).integers(2, size=(20, items))
+    shared = holds.T @ holds * (1 - np.eye(items, dtype=int))
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5].tolist()
+    expected = [(a, b, int(shared[a, b])) for a in range(items) for b in best[a] if shared[a, b]]
+    with recorded_writes() as written:
+        found = top_companions(frame(spark, "basket int, item int", np.argwhere(holds).tolist()), 5)
+    assert_same_rows(found.select("item", "other", "shared"), expected)
+    assert sum(spark.read.parquet(path).count() for path in written) < 35 * items
+
+
+def test_more_keys_than_the_filter_holds_are_matched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_FILTER_CAPACITY", 2)
+    rows, wanted = (frame(spark, "key int", zip(k)) for k in ([1, 2, 2, None], [2, 2, 3, None]))
+    found = joins.possible_matches(rows, wanted, ["key"])
+    assert "LeftSemi" in plan_of(found)
+    assert_same_rows(found, [(2,), (2,), (None,)])

@@ -5,11 +5,14 @@ of crawlers, are handled by *profiles*: items that lie in exactly the same large
 interchangeable as far as those go. Overlaps are counted once per profile instead of per item, and
 of each profile only the few smallest items can win on that overlap alone. A single basket of a
 million items is one profile, and costs a few rows per item.
+
+Profiles meet a block of others at a time, and only the block's winners become rows. A first block
+tells what overlap a winner needs, which rules out most other baskets and blocks without loss.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import grid_join, lookup_join, salted_join
@@ -17,8 +20,9 @@ from tierhouse.operators.latest import first_per_key
 from tierhouse.sources.scratch import materialize
 
 SMALL_BASKET = 200
+BLOCK_ITEMS = 256
 
-_AS_OTHER = {"item": "other", "profile": "other_profile"}
+_AS_OTHER = {"item": "other", "baskets": "other_baskets"}
 
 
 def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
@@ -56,38 +60,90 @@ def _count_directly(members: DataFrame) -> DataFrame:
 
 def _add_large(direct: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Add the large baskets to the direct counts, and the best companions found only in them."""
-    # Two independent 64-bit digests name a set of baskets without collecting it.
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"d{seed}") for seed in (1, 2))
-    profiles = materialize(members.groupBy("item").agg(F.struct(*digests).alias("profile")))
+    sizes = materialize(members.groupBy("basket").count())
+    smallest_first = F.sort_array(F.collect_list(F.struct("count", "basket")))["basket"]
+    # Two independent 64-bit digests name a list of baskets.
+    digests = (F.xxhash64(F.lit(seed), "baskets").alias(f"d{seed}") for seed in (1, 2))
+    profiles = materialize(
+        lookup_join(members, sizes, ["basket"], "item")
+        .groupBy("item")
+        .agg(smallest_first.alias("baskets"))
+        .withColumn("profile", F.struct(*digests))
+    )
     # One more than is asked for, since an item is not its own companion.
     leaders = materialize(first_per_key(profiles, ["profile"], ["item"], count + 1, "place"))
-    overlaps = _profile_overlaps(members, leaders.where(F.col("place") == 1))
-
-    others = leaders.drop("place").withColumnsRenamed(_AS_OTHER)
-    offered = overlaps.join(others, "other_profile")
-    best = first_per_key(offered, ["profile"], [F.desc("overlap"), "other"], count + 1)
+    best = _best_overlaps(leaders, count + 1)
     from_large_only = (
-        salted_join(profiles, best, ["profile"], "item")
+        salted_join(profiles.drop("baskets"), best, ["profile"], "item")
         .where(F.col("item") != F.col("other"))
         .select("item", "other", F.col("overlap").alias("shared"))
     )
-    candidates = _with_overlaps(direct, profiles, overlaps).unionByName(from_large_only)
+    candidates = _with_overlaps(direct, profiles.drop("profile")).unionByName(from_large_only)
     return candidates.groupBy("item", "other").agg(F.max("shared").alias("shared"))
 
 
-def _profile_overlaps(members: DataFrame, examples: DataFrame) -> DataFrame:
-    """How many large baskets two profiles share, going by one example item of each."""
-    present = lookup_join(members, examples, ["item"], "basket").select("basket", "profile")
-    present = materialize(present)
-    met = grid_join(present, present.withColumnsRenamed(_AS_OTHER), ["basket"])
-    return materialize(met.groupBy("profile", "other_profile").agg(F.count("*").alias("overlap")))
+def _best_overlaps(leaders: DataFrame, count: int) -> DataFrame:
+    """For each ``profile``, the ``count`` leaders with the greatest ``overlap``, as ``other``.
+
+    To share n of a profile's baskets, a leader must have n baskets itself, and must lie in one of
+    any choice of the profile's baskets that leaves out n - 1. The smallest ones are chosen.
+    """
+    blocks = _blocks(leaders)
+    examples = leaders.where("place = 1").select("profile", "baskets")
+    richest = first_per_key(blocks, ["basket"], [F.desc("richest"), F.desc(F.size("block")), "lot"])
+    probing = examples.withColumn("basket", F.col("baskets")[0])
+    trial = _winners(F.col("block"), count)
+    needy = materialize(
+        salted_join(probing, richest, ["basket"], "profile").select(
+            *examples.columns,
+            F.coalesce(-F.get(trial, count - 1)["loss"], F.lit(1)).alias("needed"),
+        )
+    )
+    chosen = F.slice("baskets", 1, F.size("baskets") - F.col("needed") + 1)
+    offers = (
+        grid_join(needy.withColumn("basket", F.explode(chosen)), blocks, ["basket"], BLOCK_ITEMS)
+        .where("richest >= needed")
+        .select("profile", "needed", F.inline(trial))
+        .where("-loss >= needed")
+    )
+    # A leader may be met in several baskets, so equal offers share a rank.
+    rank = F.dense_rank().over(Window.partitionBy("profile").orderBy("loss", "other"))
+    best = offers.withColumn("rank", rank).where(F.col("rank") <= count)
+    return materialize(best.selectExpr("profile", "other", "-loss AS overlap").distinct())
+
+
+def _blocks(leaders: DataFrame) -> DataFrame:
+    """Each basket's leaders in blocks of about ``BLOCK_ITEMS`` with like numbers of baskets."""
+    present = leaders.select(
+        F.explode("baskets").alias("basket"),
+        F.floor(F.log2(F.size("baskets")) * 2).alias("grade"),
+        F.struct("item", "baskets").alias("leader"),
+    )
+    lots = F.ceil(F.count("*") / BLOCK_ITEMS).alias("lots")
+    counts = materialize(present.groupBy("basket", "grade").agg(lots))
+    return materialize(
+        lookup_join(present, counts, ["basket", "grade"], "leader")
+        .groupBy("basket", "grade", F.pmod(F.hash("leader.item"), "lots").alias("lot"))
+        .agg(
+            F.collect_list("leader").alias("block"),
+            F.max(F.size("leader.baskets")).alias("richest"),
+        )
+    )
+
+
+def _winners(block: Column, count: int) -> Column:
+    """A block's best leaders for the row's ``baskets``; ``loss`` is the negative overlap."""
+
+    def offer(leader: Column) -> Column:
+        overlap = F.size(F.array_intersect("baskets", leader["baskets"]))
+        return F.struct((-overlap).alias("loss"), leader["item"].alias("other"))
+
+    return F.slice(F.sort_array(F.transform(block, offer)), 1, count)
 
 
-def _with_overlaps(direct: DataFrame, profiles: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The directly counted pairs, with the overlap of their two profiles added."""
-    one_side = lookup_join(direct, profiles, ["item"], "other", "left")
-    as_other = profiles.withColumnsRenamed(_AS_OTHER)
-    both_sides = materialize(lookup_join(one_side, as_other, ["other"], "item", "left"))
-    joined = lookup_join(both_sides, overlaps, ["profile", "other_profile"], "item", "left")
-    shared = F.col("shared") + F.coalesce("overlap", F.lit(0))
-    return joined.select("item", "other", shared.alias("shared"))
+def _with_overlaps(direct: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The directly counted pairs, with the large baskets that they share added."""
+    one_side = lookup_join(direct, baskets, ["item"], "other", "left")
+    both = lookup_join(one_side, baskets.withColumnsRenamed(_AS_OTHER), ["other"], "item", "left")
+    overlap = F.zeroifnull(F.array_size(F.array_intersect("baskets", "other_baskets")))
+    return both.select("item", "other", (F.col("shared") + overlap).alias("shared"))

@@ -22,6 +22,7 @@ MAX_SALTS = 4_096
 GRID_CELL_ROWS = 2_000
 # With 2**21 words of 64 bits, ten million keys let about one other row in a hundred through.
 KEY_FILTER_BITS = 21
+KEY_FILTER_CAPACITY = 10_000_000
 
 
 def is_small(rows: DataFrame, copies: int = 1) -> bool:
@@ -102,8 +103,12 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
     This narrows a huge table down before it is joined or merged with a batch. Each key of
     ``others`` sets three bits in one word of a Bloom filter, which is broadcast as at most
-    ``2 ** KEY_FILTER_BITS`` pairs of numbers however many keys there are.
+    ``2 ** KEY_FILTER_BITS`` pairs of numbers. More rows than its capacity would let nearly
+    everything through, so they take an exact semi-join instead, which does shuffle.
     """
+    if others.count() > KEY_FILTER_CAPACITY:
+        wanted = others.select(F.struct(*keys).alias("_wanted"))
+        return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "semi")
     digest = F.xxhash64(*keys)
     word = F.shiftrightunsigned(digest, 64 - KEY_FILTER_BITS).alias("_word")
     places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
