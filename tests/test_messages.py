@@ -34,6 +34,8 @@ def test_the_first_reason_that_applies_is_given(spark):
         body() + "x": "bad_json",
         f"[{body()}]": "bad_json",
         body().replace('"', "'"): "bad_json",
+        '{}],"items":[' + body(): "bad_json",
+        body() + ',{"~end":""}]} junk': "bad_json",
         "{}": "bad_event_id",
         body().replace("event_id", "Event_ID"): "bad_event_id",
         body(event_id=ID + "\n", event_ts="x"): "bad_event_id",
@@ -103,3 +105,21 @@ def test_replay_recovers_each_message_once(warehouse, stop_at):
     landed = warehouse[EVENTS].read().select("event_ts", "ingest_ts")
     assert_same_rows(landed, [(at("2025-07-01 10:00:00"), at("2025-07-01 10:00:05"))] * 2)
     assert_same_rows(warehouse[QUARANTINE].read().select("body", "reason"), hopeless.items())
+
+
+def test_numbers_land_as_they_were_sent(spark):
+    properties = '{"revenue":1e999,"rate":0.1234567890123456789012}'
+    sent = f'{body()[:-1]}, "user_id": 12345678.0, "properties": {properties}}}'
+    landed = routed(spark, [sent]).select("user_id", "properties")
+    assert_same_rows(landed, [("12345678.0", properties)])
+
+
+def test_a_direct_insert_with_any_invalid_message_lands_nothing(warehouse):
+    stamped = body(ingest_ts="2025-07-01 10:00:01", ingest_source="app")
+    with pytest.raises(events.InvalidMessages) as refusal:
+        events.insert_direct(warehouse, routed(warehouse.spark, [stamped, body(), None]))
+    reported = refusal.value.faults.select("message_id", "body", "reason")
+    assert_same_rows(reported, [(1, body(), "no_ingest_stamp"), (2, None, "bad_json")])
+    assert warehouse[EVENTS].read().isEmpty()
+    assert events.insert_direct(warehouse, routed(warehouse.spark, [stamped] * 2)).count() == 2
+    assert warehouse[EVENTS].read().count() == 2

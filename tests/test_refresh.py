@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date, timedelta
 from random import Random
 from unittest.mock import patch
 
 import pytest
 
 from tests import awkward
-from tests.support import Crash, assert_same_rows, at, crash_at_publication, frame, rows_of
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    at,
+    crash_at_publication,
+    files_read,
+    frame,
+    recorded_writes,
+    rows_of,
+)
 from tierhouse.models.quality import not_null
-from tierhouse.plans import shop
+from tierhouse.operators.joins import possible_matches
+from tierhouse.plans import incremental, shop
 from tierhouse.plans.compaction import compact
 from tierhouse.plans.models import Model, with_check
 from tierhouse.plans.refresh import refresh
@@ -226,3 +237,97 @@ def test_a_stopped_incremental_refresh_is_simply_run_again(warehouse, stop_at):
         refresh(warehouse, EVENT_MODELS, incremental=True)
     refresh(warehouse, EVENT_MODELS, incremental=True)
     assert_equal_to_a_rebuild(warehouse, EVENT_MODELS)
+
+
+def view(number: int, day: str, landed_on: str = "2025-04-01", user: str | None = None) -> tuple:
+    who = user or f"u{number}"
+    return str(number), at(day), "page_view", who, who, "{}", at(landed_on), "app", None
+
+
+def test_a_merge_reads_whole_rows_only_from_files_with_its_keys(warehouse):
+    land_rows(warehouse, EVENTS, [view(n, f"2025-0{n}-10") for n in (1, 2, 3)])
+    shop.FCT_EVENTS.rebuild(warehouse)
+    for number, months in ((9, []), (2, ["202502"])):
+        land_rows(warehouse, EVENTS, [view(number, "2025-03-11", "2025-04-02")])
+        with recorded_writes() as written:
+            shop.FCT_EVENTS.catch_up(warehouse)
+        read = files_read(written.values(), warehouse[FCT_EVENTS].data_path)
+        assert [file.split("/")[-2][-6:] for file in read] == months
+    assert_equal_to_a_rebuild(warehouse, [shop.FCT_EVENTS])
+
+
+def test_a_backfill_scans_only_its_months_facts(warehouse):
+    land_rows(warehouse, EVENTS, [view(n, f"2025-0{n}-10") for n in (1, 2, 3)])
+    refresh(warehouse, EVENT_MODELS)
+    with recorded_writes() as written:
+        shop.FUNNEL_DAILY.backfill_month(warehouse, 2025, 2)
+    (file,) = files_read(written.values(), warehouse[FCT_EVENTS].data_path)
+    assert "partition_month=202502" in file
+
+
+def test_changes_that_a_backfill_took_in_are_not_added_again(warehouse):
+    land_events(warehouse, 1)
+    refresh(warehouse, EVENT_MODELS)
+    land_events(warehouse, 2)
+    shop.FCT_EVENTS.catch_up(warehouse)
+    shop.FUNNEL_DAILY.backfill_month(warehouse, 2025, 5)
+    shop.FUNNEL_DAILY.catch_up(warehouse)
+    assert_equal_to_a_rebuild(warehouse, [shop.FUNNEL_DAILY])
+
+
+def test_scattered_corrections_count_only_their_own_users_again(warehouse, monkeypatch):
+    days = [f"2025-01-{day:02}" for day in range(1, 21)]
+    land_rows(warehouse, EVENTS, [view(n, days[n % 20]) for n in range(2_000)])
+    refresh(warehouse, EVENT_MODELS)
+    land_rows(warehouse, EVENTS, [view(n, days[n], "2025-04-02", f"u{n + 20}") for n in range(20)])
+    counted = []
+
+    def recording(*arguments):
+        counted.append(possible_matches(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(incremental, "possible_matches", recording)
+    refresh(warehouse, EVENT_MODELS, incremental=True)
+    assert [rows.count() for rows in counted] == [2 * 2 * 20]
+    assert_equal_to_a_rebuild(warehouse, [shop.FUNNEL_DAILY])
+
+
+def test_thousands_of_changed_days_leave_other_months_alone(warehouse):
+    def orders(days) -> list[tuple]:
+        load = ("l", "f", at("2025-07-01"))
+        return [(*load, str(day.toordinal()), "1", "1", str(day), "USD") for day in days]
+
+    def land_and_merge(days) -> set[str]:
+        land_rows(warehouse, ORDERS_RAW, orders(days))
+        shop.FCT_ORDERS.catch_up(warehouse)
+        shop.SALES_DAILY.catch_up(warehouse)
+        return set(warehouse[schemas.SALES_DAILY].version().folders)
+
+    before = land_and_merge([date(2025, 6, 1)])
+    assert before < land_and_merge(date(2010, 1, 1) + timedelta(n) for n in range(2_010))
+    assert warehouse[schemas.SALES_DAILY].read().count() == 2_011
+
+
+def test_best_effort_times_are_an_option_that_moves_orders_off_the_null_day(warehouse):
+    times = ["2025-01-10", "Fri, 10 Jan 2025 23:30:00 EST-05:00", "soon"]
+    rows = [("l", "f", at("2025-02-01"), str(n), "1", "1", t, "USD") for n, t in enumerate(times)]
+    land_rows(warehouse, ORDERS_RAW, rows)
+    usual = [(None, 2), (date(2025, 1, 10), 1)]
+    lenient = [(None, 1), (date(2025, 1, 10), 1), (date(2025, 1, 11), 1)]
+    chain = [shop.FCT_ORDERS, shop.SALES_DAILY]
+    for models, expected in ((chain, usual), (shop.with_best_effort_times(chain), lenient)):
+        refresh(warehouse, models, incremental=True)
+        sales = warehouse[schemas.SALES_DAILY].read()
+        assert rows_of(sales.select("order_date", "order_count")) == expected
+
+
+def test_views_follow_any_writer_of_their_own_warehouse(warehouse, tmp_path):
+    register_views(warehouse, [EVENTS.name, FCT_EVENTS.name])
+    reader, writer = warehouse.spark.newSession(), Warehouse(warehouse.spark, warehouse.root)
+    for count in (1, 2):
+        land_rows(writer, EVENTS, [view(count, "2025-01-10")])
+        shop.FCT_EVENTS.catch_up(writer)
+        assert reader.table(EVENTS.name).count() == reader.table(FCT_EVENTS.name).count() == count
+    register_views(Warehouse(warehouse.spark, str(tmp_path / "other")), [EVENTS.name])
+    land_rows(writer, EVENTS, [view(3, "2025-01-10")])
+    assert reader.table(EVENTS.name).isEmpty()

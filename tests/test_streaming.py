@@ -11,19 +11,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import arrow_table, assert_same_rows, crash_at_publication, stated
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    crash_at_publication,
+    files_read,
+    recorded_writes,
+    stated,
+)
 from tierhouse.plans import shop
 from tierhouse.plans.compaction import compact
+from tierhouse.plans.events import markers
 from tierhouse.queries.inputs import Inputs
 from tierhouse.queries.streams import realtime_events_to_gold
 from tierhouse.sources import schemas
 from tierhouse.sources.messages import stream_json_lines
 from tierhouse.sources.schemas import EVENTS, FCT_EVENTS, FCT_ORDERS
+from tierhouse.streaming import replay
 from tierhouse.streaming.carts import start_cart_matching
 from tierhouse.streaming.monitor import start_monitor
 from tierhouse.streaming.realtime import start_landing, start_realtime
 from tierhouse.streaming.replay import replayed
-from tierhouse.streaming.upserts import start_upserts
+from tierhouse.streaming.upserts import start_following, start_upserts
 
 # Per job: how to start it, its source, and the statement of what each table must end up holding.
 JOBS = {
@@ -126,16 +135,42 @@ def test_a_match_is_listed_once_even_if_both_events_come_again_on_another_day(wa
     assert_same_rows(found, [("s", "p", awkward.event_id(1), awkward.event_id(2))])
 
 
-def test_silver_can_follow_the_landing_table_through_a_compaction(inputs):
+def test_new_purchases_read_no_past_matches(warehouse, inbox):
+    for hour in (1, 5):
+        time = f"2025-07-01 0{hour}:00:00"
+        lines = cart_line(hour, "add_to_cart", time) + cart_line(hour + 1, "purchase", time)
+        (inbox / f"{hour}.json").write_text(lines)
+        with recorded_writes() as written:
+            stream = stream_json_lines(warehouse.spark, str(inbox), 1)
+            start_cart_matching(warehouse, stream, None).awaitTermination()
+    found = warehouse[schemas.CART_PURCHASES]
+    assert written and files_read(written.values(), found.data_path) == []
+    assert found.read().count() == 2
+
+
+def test_silver_follows_what_the_landing_table_publishes(inputs, tmp_path):
     warehouse = inputs.warehouse()
-    for part in inputs.landed(EVENTS).randomSplit([1.0, 1.0], seed=1):
+    adopted, *appended = inputs.landed(EVENTS).randomSplit([1.0, 1.0, 1.0], seed=1)
+    adopted.write.parquet(str(tmp_path / "adopted"))
+    warehouse[EVENTS].adopt(str(tmp_path / "adopted"))
+    for part in appended:
         warehouse[EVENTS].append(part)
+        warehouse[EVENTS].write(markers(inputs.spark))
         compact(warehouse[EVENTS])
-        landed = warehouse[EVENTS].read_stream(100)
-        start_upserts(warehouse, landed, shop.FCT_EVENTS, interval=None).awaitTermination()
+        start_following(warehouse, [shop.FCT_EVENTS], interval=None).awaitTermination()
     assert_same_rows(warehouse[FCT_EVENTS].read(), stated(inputs.data_dir, "silver_fct_events"))
 
 
+def test_a_large_replay_takes_more_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_BATCH_BYTES", 1_200)
+    spark.range(0, 120, 1, 12).write.parquet(str(tmp_path / "rows"))
+    sizes = []
+    with replayed(spark, str(tmp_path / "rows"), {"id": "bigint"}) as stream:
+        writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) > 3 and sum(sizes) == 120
+
+
 @pytest.mark.parametrize("files", [1, 12])
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
     spark.range(0, 120, 1, files).write.parquet(str(tmp_path / "rows"))

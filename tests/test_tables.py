@@ -124,7 +124,8 @@ def test_adopted_data_is_read_in_place_once_and_never_offered_for_removal(table,
     assert_same_rows(table.read(), second.union(second))
     table.replace(second)
     obsolete = table.obsolete_folders(utc.now() + timedelta(minutes=1))
-    assert obsolete and all(folder.startswith(table.data_path) for folder in obsolete)
+    own = table.data_path, table.versions.path
+    assert obsolete and all(folder.startswith(own) for folder in obsolete)
     with pytest.raises(FileNotFoundError):
         table.adopt(str(tmp_path / "absent"))
 
@@ -189,3 +190,31 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spar
         assert local(folder).parent == tmp_path
     assert not local(folder).exists()
     assert kept.count() == 3 and all(str(tmp_path) in file for file in kept.inputFiles())
+
+
+def test_a_loop_keeps_only_its_latest_result(spark):
+    steps, folders, rows = scratch.Iterations(), [], spark.range(3)
+    for _ in range(3):
+        rows = steps.advance(rows.selectExpr("id + 1 AS id"))
+        folders.append(local(rows.inputFiles()[0]).parent)
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert rows_of(rows) == [(3,), (4,), (5,)]
+
+
+def test_version_files_grow_about_linearly_and_old_ones_can_go(warehouse, table, monkeypatch):
+    table.create()
+    names, sizes = [f"write={number:032}" for number in range(300)], []
+    for half in (names[:150], names[150:]):
+        for name in half:
+            table.publish_added([name])
+        sizes.append(table.files.size(table.versions.path))
+    assert sizes[1] < 2.3 * sizes[0]
+
+    removed = tuple(f"{path}/" for path in table.obsolete_folders(utc.now() + timedelta(minutes=1)))
+    assert len(removed) > 280
+    later = Warehouse(warehouse.spark, warehouse.root)[EVENTS]
+    exists = later.files.exists
+    monkeypatch.setattr(later.files, "exists", lambda p: not p.startswith(removed) and exists(p))
+    later.exchange(names[:1], ["write=last"])
+    assert later.version().folders == [*names[1:], "write=last"]
+    assert later.versions.added_between(100, 301) is None

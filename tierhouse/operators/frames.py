@@ -40,10 +40,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def summed_by(key: str, frames: Iterable[DataFrame]) -> DataFrame:
+def summed_by(key: str | Sequence[str], frames: Iterable[DataFrame]) -> DataFrame:
     """Add up frames of counts: one row per key with the sum of every other column."""
-    rows = union_all(frames)
-    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+    rows, keys = union_all(frames), [key] if isinstance(key, str) else key
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

@@ -10,8 +10,10 @@ import logging
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
+from tierhouse.plans.models import Model
 from tierhouse.plans.parallel import side_by_side
 from tierhouse.plans.refresh import Run, refresh
+from tierhouse.plans.shop import ALL_MODELS
 from tierhouse.sources import deliveries as csv_source
 from tierhouse.sources.deliveries import LANDING_TABLE, Delivery, Load
 from tierhouse.sources.schemas import CSV_LOADS
@@ -28,7 +30,10 @@ class RejectedDelivery(RuntimeError):
 
 
 def run_batch(
-    warehouse: Warehouse, deliveries: Sequence[Delivery], strict: bool = False
+    warehouse: Warehouse,
+    deliveries: Sequence[Delivery],
+    strict: bool = False,
+    models: Sequence[Model] = ALL_MODELS,
 ) -> tuple[list[Load], Run]:
     """The whole batch job: create what is absent, reload both landing tables, refresh and test.
 
@@ -40,7 +45,7 @@ def run_batch(
         rejected = [load.delivery.file_name for load in loads if not load.verdict.is_loadable]
         if strict and rejected:
             raise RejectedDelivery(f"Nothing was loaded because of {', '.join(rejected)}")
-    return loads, refresh(warehouse)
+    return loads, refresh(warehouse, models)
 
 
 def reload(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.plans.parallel import side_by_side
 from tierhouse.sources.keyed import is_correction
-from tierhouse.sources.tables import Table, is_adopted, month_of_folder
+from tierhouse.sources.tables import NO_MONTH, Table, is_adopted, month_of_folder
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -31,10 +31,11 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Co
     compaction. A month's new files take the old ones' place in one step, and rows appended
     meanwhile are kept. A keyed table that has corrections is rewritten whole, which folds them in.
     """
-    folders_by_month = defaultdict(list)
-    for folder in table.version().folders:
+    folders, folders_by_month = table.version().folders, defaultdict(list)
+    is_whole = any(map(is_correction, folders))
+    for folder in folders:
         if not is_adopted(folder):
-            folders_by_month[month_of_folder(folder)].append(folder)
+            folders_by_month[NO_MONTH if is_whole else month_of_folder(folder)].append(folder)
 
     def compact_month(month: int) -> Compacted:
         return Compacted(month, *_rewrite(table, folders_by_month[month], target_file_bytes))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
 from tierhouse.functions.conversions import timestamp_or_null
 from tierhouse.models.gold import PAGE_VIEW, PRODUCT_VIEW
+from tierhouse.operators.frames import small_frame
 from tierhouse.sources.messages import accepted, rejected, route
 from tierhouse.sources.schemas import EVENTS, QUARANTINE
 from tierhouse.sources.scratch import materialize
@@ -23,6 +24,16 @@ _REPLAY = "replay"
 _BAD_TIME = "bad_event_ts"
 
 
+class InvalidMessages(ValueError):
+    """A direct insert was refused whole. ``faults`` holds every invalid message and its reason."""
+
+    def __init__(self, faults: DataFrame):
+        self.faults = faults
+        first = F.min(F.struct("message_id", "reason"))
+        self.count, (self.first_id, self.first_reason) = faults.agg(F.count("*"), first).first()
+        super().__init__(f"Nothing was inserted; invalid messages: {self.count}")
+
+
 def land(warehouse: Warehouse, routed: DataFrame, batch: Batch | None = None) -> None:
     """Append the accepted ones of routed messages to the landing table, the rest to quarantine.
 
@@ -43,11 +54,18 @@ def quarantine(warehouse: Warehouse, routed: DataFrame, batch: Batch | None = No
 
 
 def insert_direct(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
-    """Bypass the router: append, and return, the valid events that carry both ingest stamps."""
-    landing = warehouse[EVENTS]
-    folders = landing.write(accepted(routed).where("self_stamped"))
-    landing.publish_added(folders)
-    return landing.read(folders)
+    """Bypass the router: append a delivery of routed messages whole, and return the added rows.
+
+    This path has no quarantine and no clock. If any message is invalid, or lacks one of the ingest
+    stamps (``no_ingest_stamp``), nothing lands and :class:`InvalidMessages` is raised.
+    """
+    reason = F.coalesce("reason", F.when(~F.col("self_stamped"), "no_ingest_stamp"))
+    body = F.when(reason.isNotNull(), F.col("body"))
+    checked = materialize(routed.withColumns({"reason": reason, "body": body}))
+    if not rejected(checked).isEmpty():
+        raise InvalidMessages(rejected(checked))
+    with warehouse[EVENTS].appending(checked) as added:
+        return added
 
 
 def import_history(warehouse: Warehouse, landed: DataFrame) -> None:
@@ -59,11 +77,17 @@ def import_history(warehouse: Warehouse, landed: DataFrame) -> None:
 
 def seed(warehouse: Warehouse) -> None:
     """Append two marker events with fresh ids and the current time, to see data flow."""
+    warehouse[EVENTS].append(markers(warehouse.spark))
+
+
+def markers(spark: SparkSession) -> DataFrame:
+    """The ``SEED_EVENTS`` as landing rows."""
     now = utc.now()
-    warehouse[EVENTS].append_rows(
+    rows = (
         (str(uuid4()), now, name, "u1", "s1", properties, now, "seed", None)
         for name, properties in SEED_EVENTS.items()
     )
+    return small_frame(spark, rows, EVENTS.columns).coalesce(1)
 
 
 def replay_dead_letters(warehouse: Warehouse) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
@@ -22,8 +22,9 @@ from tierhouse.sources.tables import NO_MONTH, Table, month_of_folder
 from tierhouse.sources.versions import Marks, Version
 from tierhouse.sources.warehouse import Warehouse
 
-# A daily mart with more changed days than this is rebuilt instead.
-MAX_CHANGED_DAYS = 2_000
+# Set on a mart while some of its months may be ahead of the source version that it has noted.
+_BACKFILLED = "backfilled"
+_FUNNEL_KEYS = ["event_date", "event_name"]
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,13 @@ class KeyedModel(Model):
     def merge(self, warehouse: Warehouse, landed: DataFrame, marks: Marks | None = None) -> None:
         """Upsert landing rows, with the outcome of a rebuild over all rows.
 
-        The stored table is scanned once for the keys of ``landed``. Only those rows are shuffled,
-        and only the ones that change are written, so merging the same rows again writes none.
+        Only the stored rows with the keys of ``landed`` are shuffled, and only the ones that
+        change are written, so merging the same rows again writes none.
         """
         table, rule = warehouse[self.table], self.rule
         before, incoming = table.version(), rule.landed_versions(landed)
         row, stored_row = F.struct(*self.table.stored_columns), F.col("_stored.row")
-        stored = possible_matches(table.written_rows(before.folders), incoming, [rule.key])
+        stored = table.written_rows_of(incoming, before.folders)
         rivals = rule.stored_versions(
             stored.withColumn("_stored", F.struct(UPSERT_NUMBER, row.alias("row")))
         )
@@ -81,22 +82,20 @@ class DailyModel(Model):
         """Redo the days that changed facts have entered or left."""
         facts = warehouse[self.source]
         moved = _signed(facts.written_rows(backlog.added), self.fact_time)
-        changed = moved.select(utc.day(self.fact_time)).distinct()
-        days = [day for (day,) in changed.take(MAX_CHANGED_DAYS + 1)]
-        if len(days) > MAX_CHANGED_DAYS:
-            self.rebuild(warehouse)
-        else:
-            current = facts.read(backlog.source.folders)
-            self._replace_days(warehouse[self.table], backlog.target, days, current, backlog.marks)
+        days = _days(moved, self.fact_time)
+        current = facts.read_months(_months(days), backlog.source.folders)
+        marks = {**backlog.marks, _BACKFILLED: False}
+        self._replace_days(warehouse[self.table], backlog.target, days, current, marks)
 
     def backfill_month(
         self, warehouse: Warehouse, year: int, month: int, facts: DataFrame | None = None
     ) -> None:
         """Recompute one month, from silver or from ``facts``. Other months stay as they are."""
         days = [date(year, month, day + 1) for day in range(monthrange(year, month)[1])]
-        before = warehouse[self.table].version()
-        facts = warehouse[self.source].read() if facts is None else facts
-        self._replace_days(warehouse[self.table], before, days, facts)
+        before, source = warehouse[self.table].version(), warehouse[self.source]
+        if facts is None:
+            facts = source.read_months(_months(days), source.version().folders)
+        self._replace_days(warehouse[self.table], before, days, facts, {_BACKFILLED: True})
 
     def _replace_days(
         self,
@@ -104,21 +103,54 @@ class DailyModel(Model):
         before: Version,
         days: Collection[date | None],
         facts: DataFrame,
-        marks: Marks | None = None,
+        marks: Marks,
     ) -> None:
         """Recompute some days from the facts, rewriting only their months.
 
-        Distinct counts cannot be adjusted, and a sum that once held NaN or a huge total cannot be
-        undone, so these days are aggregated afresh. Groups that have become empty disappear.
+        A sum that once held NaN or a huge total cannot be undone, so these days are aggregated
+        afresh. Groups that have become empty disappear.
         """
-        months = {day.year * 100 + day.month if day else NO_MONTH for day in days}
-        touched = [folder for folder in before.folders if month_of_folder(folder) in months]
+        touched = _folders_of(days, before)
         other_days = mart.read(touched).where(~utc.is_among(self.table.month_of, days))
         recomputed = self.build(facts.where(utc.on_days(self.fact_time, days)))
         written = mart.write(recomputed.unionByName(other_days).hint("rebalance"))
         mart.exchange(touched, written, marks=marks, unchanged_since=before)
 
 
+class FunnelModel(DailyModel):
+    """The funnel mart, whose exact distinct counts are adjusted rather than counted again."""
+
+    def apply(self, warehouse: Warehouse, backlog: Backlog) -> None:
+        """Add the signed changes to the mart's rows.
+
+        A user or session enters a group's distinct count when its events in the group go from none
+        to some, and leaves it the other way round. So only the events of those users and sessions
+        are counted whose number has changed; the rest of a changed day is never shuffled.
+        """
+        if backlog.target.marks.get(_BACKFILLED):
+            super().apply(warehouse, backlog)
+            return
+        facts, mart, before = warehouse[self.source], warehouse[self.table], backlog.target
+        changes = facts.written_rows(backlog.added)
+        moved = _signed(changes, "event_ts", "event_name", "session_id", "user_id")
+        days, keys = _days(moved, "event_ts"), [*_FUNNEL_KEYS, "measure", "member"]
+        current = facts.read_months(_months(days), backlog.source.folders)
+        present = _members(current.where(utc.on_days("event_ts", days)), F.lit(1).alias("now"))
+        shifts = _members(moved, "sign")
+        now, earlier = F.col("now"), F.col("now") - F.col("sign")
+        distinct = (
+            summed_by(keys, [possible_matches(present, shifts, keys), shifts])
+            .fillna(0)
+            .withColumn("change", (now > 0).cast("bigint") - (earlier > 0).cast("bigint"))
+            .select(*_FUNNEL_KEYS, *map(_change_of, ("sessions", "users")))
+        )
+        events = moved.select(_event_date(), "event_name", F.col("sign").alias("event_count"))
+        touched = _folders_of(days, before)
+        after = summed_by(_FUNNEL_KEYS, [mart.read(touched), distinct, events]).fillna(0)
+        written = mart.write(after.where(F.col("event_count") > 0))
+        mart.exchange(touched, written, marks=backlog.marks, unchanged_since=before)
+
+
 class PopularityModel(Model):
     """The product mart, whose plain counts can be adjusted without reading the facts."""
 
@@ -139,3 +171,31 @@ def _signed(changes: DataFrame, *columns: str) -> DataFrame:
     left = F.struct(*(previous[name].alias(name) for name in columns), F.lit(-1).alias("sign"))
     both = F.when(previous.isNull(), F.array(entered)).otherwise(F.array(entered, left))
     return changes.select(F.inline(both))
+
+
+def _days(rows: DataFrame, time: str) -> list[date | None]:
+    """The different days of some rows. The calendar bounds the list."""
+    return [day for (day,) in rows.select(utc.day(time)).distinct().collect()]
+
+
+def _months(days: Iterable[date | None]) -> set[int]:
+    return {day.year * 100 + day.month if day else NO_MONTH for day in days}
+
+
+def _folders_of(days: Iterable[date | None], mart: Version) -> list[str]:
+    months = _months(days)
+    return [folder for folder in mart.folders if month_of_folder(folder) in months]
+
+
+def _event_date() -> Column:
+    return utc.day("event_ts").alias("event_date")
+
+
+def _members(events: DataFrame, weight: Column | str) -> DataFrame:
+    """A row for each event's session and one for its user, under the count that they go into."""
+    both = F.expr("stack(2, 'sessions', session_id, 'users', user_id) AS (measure, member)")
+    return events.select(_event_date(), "event_name", both, weight).where("member IS NOT NULL")
+
+
+def _change_of(measure: str) -> Column:
+    return F.when(F.col("measure") == measure, F.col("change")).alias(measure)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from tierhouse.sources.warehouse import Warehouse
 CATCH_UP_ATTEMPTS = 3
 
 _SOURCE_VERSION = "source_version"
+_VARIANT = "variant"
 
 
 class Backlog(NamedTuple):
@@ -42,12 +43,14 @@ class Model:
     The table notes which version of its source it reflects, in the same step that publishes its
     rows. :meth:`catch_up` works from that note alone, so it is right after any stop, repeat or
     skipped run. The subclasses in :mod:`tierhouse.plans.incremental` do so without a rebuild.
+    ``variant`` names an optional way to build the table; a change of it forces a rebuild.
     """
 
     table: TableSpec
     source: TableSpec
     build: Callable[[DataFrame], DataFrame]
     checks: tuple[Check, ...]
+    variant: str | None = field(default=None, kw_only=True)
 
     def rebuild(self, warehouse: Warehouse, landed_before: datetime | None = None) -> None:
         """Replace the table by a full build from its source.
@@ -58,7 +61,8 @@ class Model:
         rows, reflected = warehouse[self.source].read(version.folders), version.number
         if landed_before and self.source in LANDED_AT:
             rows, reflected = rows.where(F.col(LANDED_AT[self.source]) < landed_before), None
-        warehouse[self.table].replace(self.build(rows), {_SOURCE_VERSION: reflected})
+        marks = {_SOURCE_VERSION: reflected, _VARIANT: self.variant}
+        warehouse[self.table].replace(self.build(rows), marks)
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Apply what the source has gained, if anything; rebuild if its rows were replaced.
@@ -69,7 +73,7 @@ class Model:
         for _ in range(CATCH_UP_ATTEMPTS):
             target, source = warehouse[self.table].version(), warehouse[self.source].version()
             added = warehouse[self.source].added_since(target.marks.get(_SOURCE_VERSION), source)
-            if added is None:
+            if added is None or target.marks.get(_VARIANT) != self.variant:
                 break
             with suppress(ConcurrentChange):
                 if added:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from tierhouse.models import gold, silver
 from tierhouse.models.quality import not_null, unique
-from tierhouse.plans.incremental import DailyModel, KeyedModel, PopularityModel
+from tierhouse.plans.incremental import DailyModel, FunnelModel, KeyedModel, PopularityModel
+from tierhouse.plans.models import Model
 from tierhouse.sources import schemas
 
 FCT_EVENTS = KeyedModel(
@@ -28,7 +32,7 @@ FCT_ORDERS = KeyedModel(
     checks=(not_null("order_id"), unique("order_id")),
     rule=silver.ORDERS,
 )
-FUNNEL_DAILY = DailyModel(
+FUNNEL_DAILY = FunnelModel(
     table=schemas.FUNNEL_DAILY,
     source=schemas.FCT_EVENTS,
     build=gold.funnel_daily,
@@ -51,3 +55,19 @@ PRODUCT_POPULARITY = PopularityModel(
 
 ALL_MODELS = (FCT_EVENTS, DIM_CUSTOMER, FCT_ORDERS, FUNNEL_DAILY, SALES_DAILY, PRODUCT_POPULARITY)
 EVENT_MODELS = (FCT_EVENTS, FUNNEL_DAILY, PRODUCT_POPULARITY)
+CSV_MODELS = (DIM_CUSTOMER, FCT_ORDERS, SALES_DAILY)
+
+
+def with_best_effort_times(models: Sequence[Model]) -> list[Model]:
+    """The same models, with ``created_at`` and ``order_ts`` read in any common notation.
+
+    The same rows win, and a time in one of the five fixed forms keeps its value. Orders whose
+    time can now be read move from the sales mart's null day to their own.
+    """
+
+    def lenient(model: KeyedModel) -> KeyedModel:
+        rule = silver.with_best_effort_times(model.rule)
+        return replace(model, build=rule.current, rule=rule, variant="best-effort times")
+
+    with_text_times = (schemas.DIM_CUSTOMER, schemas.FCT_ORDERS)
+    return [lenient(model) if model.table in with_text_times else model for model in models]

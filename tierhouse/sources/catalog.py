@@ -3,31 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import TYPE_CHECKING
+from urllib.parse import quote
 
 from tierhouse.sources.files import without_wildcards
 from tierhouse.sources.keyed import UPSERT_NUMBER, is_correction
 from tierhouse.sources.schemas import TABLES
 from tierhouse.sources.tables import Table, is_adopted
-from tierhouse.sources.warehouse import Warehouse
+
+if TYPE_CHECKING:
+    from tierhouse.sources.warehouse import Warehouse
+
+# The property of a view that names the table it follows.
+_OWNER = "tierhouse.table"
 
 
 def register_views(warehouse: Warehouse, names: Iterable[str] = TABLES) -> None:
-    """Create a database per layer and point a view at the newest version of each named table.
+    """Create a database per layer, and a view that follows each named table from now on.
 
-    A view keeps showing that version until this is called again. Tables that were never written
-    appear empty.
+    Whoever publishes a version also repoints the view, so a reader never has to refresh anything.
+    That reaches every session of the writer's application, and other applications if they share
+    its metastore. Tables that were never written appear empty.
     """
     spark = warehouse.spark
     for layer in dict.fromkeys(spec.layer for spec in TABLES.values()):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     for name in names:
-        # Replacing a view drops it first; altering it leaves no moment without one.
-        verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-        spark.sql(f"{verb} VIEW {name} AS {_definition(warehouse[name])}")
+        table = warehouse[name]
+        table.files.make_folder(_marker(table))
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {_definition(table, [])}")
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('{_OWNER}' = '{quote(table.data_path)}')")
+        _repoint(table)
+
+
+def follow(table: Table) -> None:
+    """After a publication, repoint the table's view, if the name is still this warehouse's."""
+    spark, name = table.spark, table.spec.name
+    if table.files.exists(_marker(table)) and spark.catalog.tableExists(name):
+        owner = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_OWNER}')").first()["value"]
+        if owner == quote(table.data_path):
+            _repoint(table)
+
+
+def _marker(table: Table) -> str:
+    """Exists once a table has had a view, so that other tables' writers never touch a catalog."""
+    return f"{table.data_path}/_has_view"
+
+
+def _repoint(table: Table) -> None:
+    """Altering leaves no moment without a view. Going on to the newest version settles races."""
+    shown = None
+    while (newest := table.version()).number != shown:
+        table.spark.sql(f"ALTER VIEW {table.spec.name} AS {_definition(table, newest.folders)}")
+        shown = newest.number
 
 
-def _definition(table: Table) -> str:
-    spec, folders = table.spec, table.version().folders
+def _definition(table: Table, folders: Sequence[str]) -> str:
+    spec = table.spec
     if not folders:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items())
         return f"SELECT {nulls} WHERE false"

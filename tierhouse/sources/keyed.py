@@ -2,20 +2,23 @@
 
 Corrections are few but fall anywhere in history, so rewriting the files they touch would rewrite
 the table. An upsert only adds files: rows of new keys as ordinary data, rows of known keys as
-corrections that hide the older row when the table is read. A rebuild or compaction folds them in.
+corrections that hide the older row when the table is read. A rebuild or compaction folds them in,
+and sorts them into months if the table has any.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.frames import empty_frame
 from tierhouse.operators.joins import possible_matches
 from tierhouse.operators.latest import first_per_key
 from tierhouse.sources.schemas import ddl
-from tierhouse.sources.tables import Table
+from tierhouse.sources.tables import Table, in_months
 from tierhouse.sources.versions import Marks, Version
 
 PREVIOUS = "_previous"
@@ -37,18 +40,40 @@ class KeyedTable(Table):
         """Like :meth:`read`, but only the keys that occur in ``others``, and a few more."""
         return self._current(folders, others).select(*self.spec.columns)
 
+    def read_months(self, months: Collection[int], folders: Sequence[str]) -> DataFrame:
+        """Like :meth:`read`, without opening the folders of other months."""
+        return self.read(in_months(folders, months))
+
     def first_versions(self, folders: Sequence[str]) -> DataFrame:
         """The rows as they were before any correction: as many as the table has, without a join."""
-        return super().read_stored([folder for folder in folders if not is_correction(folder)])
+        plain = [folder for folder in folders if not is_correction(folder)]
+        return self.written_rows(plain).select(*self.spec.stored_columns)
 
     def written_rows(self, folders: Sequence[str]) -> DataFrame:
-        """All rows in some folders, superseded ones too; of added folders, the change feed.
+        """All rows in some folders or files, superseded ones too; of added ones, the change feed.
 
         ``_previous`` is the row that one replaced, or null for a new key. ``_upsert_number``
         rises with every upsert and is null on the rows of a full build.
         """
         history = {PREVIOUS: f"struct<{ddl(self.spec.columns)}>", UPSERT_NUMBER: "bigint"}
-        return self._scan(folders, {**self.spec.stored_columns, **history})
+        columns = {**self.spec.stored_columns, **history}
+        return self._parquet(folders, columns) if folders else empty_frame(self.spark, columns)
+
+    def written_rows_of(self, others: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The :meth:`written_rows` with the keys that occur in ``others``, and a few more.
+
+        The key column alone is searched. Whole rows are read only from the files with a hit, so
+        new keys read none. The list of these files is no longer than Spark's own for the search.
+        """
+        key, hits = self.spec.key, []
+        if folders:
+            places = self.written_rows(folders).select(key, "_metadata.file_path")
+            wanted = others.select(F.col(key).alias("_wanted"))
+            likely = possible_matches(places, others, [key])
+            found = likely.join(wanted, F.equal_null(key, "_wanted"), "semi")
+            hits = [unquote(path) for (path,) in found.select("file_path").distinct().collect()]
+        rows = self.written_rows(hits)
+        return possible_matches(rows, others, [key]) if hits else rows
 
     def last_changes(self) -> DataFrame:
         """The :meth:`written_rows` of the newest version; none unless that was an upsert."""

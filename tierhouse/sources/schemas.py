@@ -111,6 +111,7 @@ FCT_EVENTS = TableSpec(
         "properties": "string",
         "ingest_ts": "timestamp",
     },
+    month_of="event_ts",
     sort_by=("event_ts",),
     key="event_id",
     merge_columns={
@@ -140,6 +141,7 @@ FCT_ORDERS = TableSpec(
         "order_ts": "timestamp",
         "currency": "string",
     },
+    month_of="order_ts",
     sort_by=("order_ts",),
     key="order_id",
     merge_columns={"_rank": _struct({"loaded_at": "timestamp", **_text(ORDER_FIELDS)})},
@@ -178,11 +180,14 @@ CART_STEPS = TableSpec(
         "event_id": "string",
         "event_ts": "timestamp",
     },
-    sort_by=("event_ts",),
+    month_of="event_ts",
+    sort_by=("event_name", "event_ts"),
 )
 CART_PURCHASES = TableSpec(
     "gold.cart_purchases",
     _text(("session_id", "product_id", "cart_event_id", "purchase_event_id")),
+    month_of="_purchased_at",
+    merge_columns={"_purchased_at": "timestamp"},
 )
 AUDIENCE_SKETCHES = TableSpec(
     "gold.audience_sketches",

@@ -12,8 +12,10 @@ changed or deleted here; :meth:`Table.obsolete_folders` tells a retention job wh
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,7 @@ MONTH = "partition_month"
 NO_MONTH = 0
 
 _WRITE = "write"
+_PUBLICATIONS_PER_BATCH = 10_000
 
 
 class ConcurrentChange(RuntimeError):
@@ -46,13 +49,26 @@ def month_of_folder(folder: str) -> int:
     return int(month) if is_partitioned else NO_MONTH
 
 
+def in_months(folders: Iterable[str], months: Collection[int]) -> list[str]:
+    """The folders that may hold rows of some months: theirs, and those of no single month."""
+    return [name for name in folders if month_of_folder(name) in {NO_MONTH, *months}]
+
+
 class Table:
     """One table of a warehouse."""
 
-    def __init__(self, spark: SparkSession, files: Files, path: str, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Files,
+        path: str,
+        spec: TableSpec,
+        on_publish: Callable[[Table], None],
+    ):
         self.spark, self.files, self.spec = spark, files, spec
         self.data_path = f"{path}/data"
-        self.versions = Versions(files, f"{path}/versions", ddl(spec.columns))
+        published = partial(on_publish, self)
+        self.versions = Versions(files, f"{path}/versions", ddl(spec.columns), published)
 
     def version(self) -> Version:
         """The newest published state."""
@@ -70,10 +86,13 @@ class Table:
         folders = self.version().folders if folders is None else folders
         return self._scan(folders, self.spec.stored_columns)
 
-    def read_stream(self, max_files_per_batch: int) -> DataFrame:
-        """Every row that is written to the table, at least once: a compaction repeats rows."""
-        reader = file_stream(self.spark, max_files_per_batch)
-        return reader.schema(ddl(self.spec.columns)).parquet(self.data_path)
+    def publications(self) -> DataFrame:
+        """A stream with a row for every published version, to trigger a job that follows the table.
+
+        The data folder itself must not be streamed: it also holds unpublished and compacted
+        writes, and lacks adopted data.
+        """
+        return file_stream(self.spark, _PUBLICATIONS_PER_BATCH).text(self.versions.path)
 
     def added_since(self, earlier: int | None, now: Version) -> list[str] | None:
         """The folders of the rows that came after version ``earlier``.
@@ -107,6 +126,13 @@ class Table:
         if not self.version().holds(batch):
             self.publish_added(self.write(rows), batch)
 
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write rows on entry, give them to the block, and publish them unless the block raises."""
+        folders = self.write(rows)
+        yield self.read(folders)
+        self.publish_added(folders)
+
     def append_rows(self, rows: Iterable[Sequence]) -> None:
         """Add a few Python rows, given in column order, as one file."""
         self.append(small_frame(self.spark, rows, self.spec.columns).coalesce(1))
@@ -178,36 +204,37 @@ class Table:
         return folder if is_adopted(folder) else f"{self.data_path}/{folder}"
 
     def obsolete_folders(self, unused_since: datetime) -> list[str]:
-        """Own folders written before ``unused_since`` that no version has needed from then on."""
+        """Own data and version folders that have not been needed from ``unused_since`` on."""
         if not self.files.exists(self.data_path):
             return []
         in_use = self.versions.folders_in_use(unused_since)
-        return [
+        data = [
             self.location(folder)
             for write in self.files.folder_names(self.data_path)
             if self.files.modified_at(self.location(write)) < unused_since
             for folder in self._partitions(write) or [write]
             if folder not in in_use
         ]
+        return data + self.versions.obsolete(unused_since)
 
     def _month(self) -> Column:
         column = self.spec.month_of
-        day = F.col(column) if self.spec.columns[column] == "date" else utc.day(column)
+        day = F.col(column) if self.spec.stored_columns[column] == "date" else utc.day(column)
         return F.coalesce(utc.month_number(day), F.lit(NO_MONTH))
 
-    def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-        def parquet(chosen: list[str], schema: Mapping[str, str], **options: str) -> DataFrame:
-            paths = (without_wildcards(self.location(folder)) for folder in chosen)
-            return self.spark.read.schema(ddl(schema)).options(**options).parquet(*paths)
+    def _parquet(self, folders: Sequence[str], columns: Mapping[str, str], **options) -> DataFrame:
+        paths = (without_wildcards(self.location(folder)) for folder in folders)
+        return self.spark.read.schema(ddl(columns)).options(**options).parquet(*paths)
 
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         partitioned = {**columns, MONTH: "int"} if self.spec.month_of else columns
         own = [folder for folder in folders if not is_adopted(folder)]
-        scans = [parquet([folder], columns) for folder in folders if is_adopted(folder)]
+        scans = [self._parquet([folder], columns) for folder in folders if is_adopted(folder)]
         if self.spec.month_of:
             scans = [scan.withColumn(MONTH, self._month()) for scan in scans]
         if own:
             discovery = {"basePath": self.data_path} if self.spec.month_of else {}
-            scans.append(parquet(own, partitioned, **discovery))
+            scans.append(self._parquet(own, partitioned, **discovery))
         if not scans:
             return empty_frame(self.spark, partitioned)
         return union_all(scan.select(*partitioned) for scan in scans)

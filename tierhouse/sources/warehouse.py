@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tierhouse.sources import scratch
+from tierhouse.sources import catalog, scratch
 from tierhouse.sources.files import Files
 from tierhouse.sources.keyed import KeyedTable
 from tierhouse.sources.schemas import LANDING_TABLES, LAYERS, TABLES, TableSpec
@@ -47,7 +47,7 @@ class Warehouse:
         if spec.name not in self._tables:
             kind = KeyedTable if spec.key else Table
             path = f"{self.root}/{spec.name.replace('.', '/')}"
-            self._tables[spec.name] = kind(self.spark, self.files, path, spec)
+            self._tables[spec.name] = kind(self.spark, self.files, path, spec, catalog.follow)
         return self._tables[spec.name]
 
     def create(self) -> None:

@@ -2,11 +2,12 @@
 
 Either side may arrive first and however late, so a stream-to-stream join could never clear its
 state. The additions and purchases are kept in a narrow table instead, and each batch looks up
-only its own sessions and products, on the days around its own events.
+only its own sessions and products, on the days around its own events. Both tables lie by month.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from tierhouse.models.silver import with_properties
 from tierhouse.operators.joins import grid_join, possible_matches
 from tierhouse.sources.messages import accepted, route
 from tierhouse.sources.schemas import CART_PURCHASES, CART_STEPS
+from tierhouse.sources.tables import MONTH, Table, in_months
 from tierhouse.sources.versions import Batch
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming import batches
@@ -73,9 +75,9 @@ def matches(steps: DataFrame, partners: DataFrame) -> DataFrame:
     purchase = F.when(F.col("partner_buys"), F.col("partner")).otherwise(F.col("own"))
     return (
         pairs.where((purchase["at"] - cart["at"]).between(0, MATCH_WITHIN_MILLIS))
-        .select(*_BASKET_LINE, cart["event_id"], purchase["event_id"])
-        .toDF(*CART_PURCHASES.columns)
-        .distinct()
+        .groupBy(*_BASKET_LINE, cart["event_id"], purchase["event_id"])
+        .agg(F.timestamp_millis(F.min(purchase["at"])))
+        .toDF(*CART_PURCHASES.stored_columns)
     )
 
 
@@ -83,14 +85,33 @@ def _match_new_steps(warehouse: Warehouse) -> None:
     """Match the steps stored since the last matching. Known matches are not repeated."""
     steps, found = warehouse[CART_STEPS], warehouse[CART_PURCHASES]
     now, matched_up_to = steps.version(), found.version().marks.get(CART_STEPS.name, 0)
-    new = steps.read(steps.added_since(matched_up_to, now))
-    partners = possible_matches(steps.read(now.folders).where(_near(new)), new, _BASKET_LINE)
-    known = possible_matches(found.read(), new, _BASKET_LINE)
-    fresh = matches(new, partners).join(known, known.columns, "left_anti")
-    found.append(fresh, Batch(CART_STEPS.name, now.number))
-
-
-def _near(steps: DataFrame) -> Column:
-    """A filter for the steps' days and those next to them. Valid times span under 50,000 days."""
-    days = [day for (day,) in steps.select(utc.day("event_ts")).distinct().collect()]
-    return utc.on_days("event_ts", {day + timedelta(shift) for day in days for shift in (-1, 0, 1)})
+    added = steps.added_since(matched_up_to, now)
+    new = steps.read(now.folders if added is None else added)
+    earlier = sorted(set(now.folders).difference(added or ()))
+    fresh = matches(new, possible_matches(_near(new, steps, now.folders), new, _BASKET_LINE))
+    try:
+        months = _months_seen(fresh.persist(), steps, earlier)
+        listed = found.read(in_months(found.version().folders, months))
+        known = possible_matches(listed, new, _BASKET_LINE)
+        found.append(fresh.join(known, known.columns, "anti"), Batch(CART_STEPS.name, now.number))
+    finally:
+        fresh.unpersist()
+
+
+def _near(new: DataFrame, steps: Table, folders: Sequence[str]) -> DataFrame:
+    """The steps on the new ones' days and those next to them. The calendar bounds the days."""
+    own = [day for (day,) in new.select(utc.day("event_ts")).distinct().collect()]
+    days = {day + timedelta(shift) for day in own for shift in (-1, 0, 1)}
+    nearby = in_months(folders, {day.year * 100 + day.month for day in days})
+    return steps.read(nearby).where(utc.on_days("event_ts", days))
+
+
+def _months_seen(found: DataFrame, steps: Table, earlier: Sequence[str]) -> set[int]:
+    """Where some matches may be listed already: the months in which their purchases came before.
+
+    A message may be repeated with any other time, so the ids of all earlier purchases are probed.
+    """
+    wanted = found.select(F.col("purchase_event_id").alias("event_id"))
+    purchases = steps.read_stored(earlier).where(is_named(PURCHASE)).select("event_id", MONTH)
+    seen = possible_matches(purchases, wanted, ["event_id"]).join(wanted, "event_id", "semi")
+    return {month for (month,) in seen.select(MONTH).distinct().collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,10 +23,18 @@ _STREAM = "event_messages"
 
 
 def start_landing(
-    warehouse: Warehouse, messages: DataFrame, interval: str | None = LANDING_INTERVAL
+    warehouse: Warehouse,
+    messages: DataFrame,
+    interval: str | None = LANDING_INTERVAL,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Validate and enrich messages; each ends up once in ``bronze.events`` or the quarantine."""
-    return batches.start(warehouse, _STREAM, route(messages), partial(land, warehouse), interval)
+
+    def handle(routed: DataFrame, batch: Batch) -> None:
+        land(warehouse, routed, batch)
+        after_batch()
+
+    return batches.start(warehouse, _STREAM, route(messages), handle, interval)
 
 
 def start_realtime(
@@ -35,9 +44,5 @@ def start_realtime(
 
     The refresh is incremental and also takes in what other jobs have landed meanwhile.
     """
-
-    def land_and_refresh(routed: DataFrame, batch: Batch) -> None:
-        land(warehouse, routed, batch)
-        refresh(warehouse, EVENT_MODELS, incremental=True)
-
-    return batches.start(warehouse, _STREAM, route(messages), land_and_refresh, interval)
+    update = partial(refresh, warehouse, EVENT_MODELS, incremental=True)
+    return start_landing(warehouse, messages, interval, update)

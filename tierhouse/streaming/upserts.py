@@ -28,7 +28,7 @@ def start_upserts(
     """Merge each batch of landing rows into a silver ``model``, then update ``marts`` from it.
 
     Arrival order, batch sizes and repeated rows do not change the outcome, so ``landed`` may be
-    any source that delivers at least once, such as ``warehouse[EVENTS].read_stream(1000)``.
+    any source that delivers at least once. A landing table is read by :func:`start_following`.
     """
 
     def apply(rows: DataFrame, _batch: Batch) -> None:
@@ -37,3 +37,22 @@ def start_upserts(
             mart.catch_up(warehouse)
 
     return batches.start(warehouse, model.table.name, landed, apply, interval)
+
+
+def start_following(
+    warehouse: Warehouse, chain: Sequence[Model], interval: str | None = batches.REFRESH_INTERVAL
+) -> StreamingQuery:
+    """Keep tables current, in order, whenever the source of the first one publishes a version.
+
+    They see exactly what is published, adopted data included, and each row once: a stopped write
+    never reaches them, and a compaction gives them nothing to do.
+    """
+    source = warehouse[chain[0].source]
+    source.create()
+
+    def catch_up(_publications: DataFrame, _batch: Batch) -> None:
+        for model in chain:
+            model.catch_up(warehouse)
+
+    name = f"{chain[0].table.name}.following"
+    return batches.start(warehouse, name, source.publications(), catch_up, interval)
