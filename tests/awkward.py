@@ -165,7 +165,7 @@ def archive(random: Random) -> tuple[list[tuple], list[tuple]]:
 
 
 def write_inputs(folder: Path, seed: int | None) -> str:
-    """Write all six input tables to a folder; without a seed, they are empty."""
+    """Write all input tables to a folder; without a seed, they are empty."""
     tables = {}
     if seed is not None:
         random = Random(seed)
@@ -174,6 +174,8 @@ def write_inputs(folder: Path, seed: int | None) -> str:
         tables["event_messages"] = messages(random, 1_000)
         tables["customers_raw"] = landed(random, customer, 120)
         tables["orders_raw"] = landed(random, order, 500)
+        tables["partner_customers_raw"] = landed(random, customer, 20)
+        tables["partner_orders_raw"] = landed(random, order, 60)
     for name, columns in INPUT_COLUMNS.items():
         pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

@@ -71,11 +71,13 @@ def test_the_realtime_path(run, file, sql, capsys):
     assert run("init") == run("seed") == run("stream", messages.parent, "--once") == 0
     assert sql("SELECT count(*) FROM silver.fct_events") == [(3,)]
 
-    assert run("replay") == run("insert", file("direct.json", stamped + event_line(4))) == 0
+    assert run("insert", file("faulty.json", stamped + event_line(4) + "{\n")) == 1
+    assert run("replay") == run("insert", file("direct.json", stamped)) == 0
     assert run("compact") == run("refresh", "--incremental") == run("inspect") == 0
     assert sql("SELECT * FROM gold.mart_product_popularity") == [("SKU-1", 1, 0), ("unknown", 0, 3)]
     printed = capsys.readouterr().out
-    assert "Inserted 1 of 2 lines" in printed and "bronze.events 202503: 3 -> 1 files" in printed
+    assert "no_ingest_stamp" in printed and "bad_json" in printed
+    assert "Inserted lines: 1" in printed and "bronze.events 202503: 3 -> 1 files" in printed
 
     assert run("stream", messages.parent, "--job", "monitor", "--once") == 0
     assert sql("SELECT accepted, rejected FROM ops.ingest_monitor") == [(1, 2)]

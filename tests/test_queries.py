@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import awkward
-from tests.support import assert_same_table, data_dir, plan_of, rows_of, stated
+from tests.support import assert_same_table, data_dir, plan_of, recorded_writes, rows_of, stated
 from tierhouse.plans.refresh import refresh
 from tierhouse.queries.inputs import Inputs
 from tierhouse.queries.registry import QUERIES
@@ -25,6 +25,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 class Results(NamedTuple):
     folder: str
     runs: dict[str, Future]
+    written: dict[str, DataFrame]
 
     def table(self, name: str) -> pa.Table:
         return self.runs[name].result()[0]
@@ -47,8 +48,10 @@ def results(request, spark, strained, tmp_path_factory):
         return result.toArrow(), result
 
     threads = ThreadPoolExecutor(6)
-    yield Results(folder, {name: threads.submit(run, query) for name, query in QUERIES.items()})
-    threads.shutdown(cancel_futures=True)
+    with recorded_writes() as written:
+        runs = {name: threads.submit(run, query) for name, query in QUERIES.items()}
+        yield Results(folder, runs, written)
+        threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
@@ -80,6 +83,17 @@ def test_compaction_keeps_every_month_and_leaves_one_file_each(results):
 def test_every_query_runs_without_cross_joins_or_python_functions(results):
     for name in QUERIES:
         assert not [step for step in UNSCALABLE_STEPS if step in results.plan(name)], name
+    with ThreadPoolExecutor(6) as threads:
+        for plan in threads.map(plan_of, list(results.written.values())):
+            assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+
+
+def test_best_effort_times_only_add_to_the_usual_ones(results):
+    times = rows_of(results.table("best_effort_times_to_gold"))
+    assert all(usual in (None, lenient) for _, _, usual, lenient in times)
+    assert len({row[:2] for row in times}) == len(times)
+    if results.folder == data_dir("sf0.01"):
+        assert sum(lenient is None for *_, lenient in times) < 0.04 * len(times)
 
 
 def test_reports_give_the_same_from_a_warehouse(spark, tmp_path):

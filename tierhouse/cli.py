@@ -1,7 +1,7 @@
 """Run a web shop's bronze, silver and gold warehouse on Spark.
 
 Start with 'init' or 'batch'. A stopped command can simply be run again. The exit status is 1 if a
-data test failed or a delivery was not loaded, so that a scheduler marks the run as failed.
+data test failed or a delivery was refused, so that a scheduler marks the run as failed.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from tierhouse.functions import utc
 from tierhouse.plans import batch, events
 from tierhouse.plans.compaction import compact
 from tierhouse.plans.incremental import DailyModel
+from tierhouse.plans.models import Model
 from tierhouse.plans.refresh import OK, Run, refresh
-from tierhouse.plans.shop import ALL_MODELS
+from tierhouse.plans.shop import ALL_MODELS, with_best_effort_times
 from tierhouse.queries.registry import QUERIES
 from tierhouse.session import build_session
 from tierhouse.sources import messages, schemas
@@ -69,7 +70,8 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _batch(spark: SparkSession, args: Namespace) -> int:
     """Replace both CSV landing tables by deliveries, then rebuild and test silver and gold."""
-    loads, run = batch.run_batch(Warehouse(spark, args.warehouse), _deliveries(args), args.strict)
+    warehouse = Warehouse(spark, args.warehouse)
+    loads, run = batch.run_batch(warehouse, _deliveries(args), args.strict, _models(args))
     return _report(run, loads)
 
 
@@ -77,12 +79,13 @@ def _merge(spark: SparkSession, args: Namespace) -> int:
     """Add deliveries to what has landed, then update and test silver and gold."""
     warehouse = Warehouse.existing(spark, args.warehouse)
     loads = batch.add(warehouse, _deliveries(args))
-    return _report(refresh(warehouse, incremental=True), loads)
+    return _report(refresh(warehouse, _models(args), incremental=True), loads)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Rebuild and test silver and gold. This is the job to schedule every five minutes."""
-    return _report(refresh(Warehouse.existing(spark, args.warehouse), incremental=args.incremental))
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    return _report(refresh(warehouse, _models(args), incremental=args.incremental))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -94,11 +97,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(Warehouse.existing(spark, args.warehouse), source).awaitTermination()
 
 
-def _insert(spark: SparkSession, args: Namespace) -> None:
-    """Append JSON lines that carry their own ingest stamps straight to the landing table."""
-    lines = messages.read_json_lines(spark, args.path)
-    added = events.insert_direct(Warehouse.existing(spark, args.warehouse), messages.route(lines))
-    print(f"Inserted {added.count()} of {lines.count()} lines")
+def _insert(spark: SparkSession, args: Namespace) -> int:
+    """Append JSON lines that carry their own ingest stamps: all, or none if any is invalid."""
+    routed = messages.route(messages.read_json_lines(spark, args.path))
+    try:
+        added = events.insert_direct(Warehouse.existing(spark, args.warehouse), routed)
+    except events.InvalidMessages as refusal:
+        log.error("%s", refusal)
+        _emit(refusal.faults, args.faults)
+        return 1
+    print(f"Inserted lines: {added.count()}")
+    return 0
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +167,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _emit(QUERIES[args.name](spark, args.data_dir), args.output)
 
 
+def _models(args: Namespace) -> Sequence[Model]:
+    return with_best_effort_times(ALL_MODELS) if args.best_effort_times else ALL_MODELS
+
+
 def _deliveries(args: Namespace) -> list[Delivery]:
     """Files count as delivered in the order given, so a later one wins over an earlier one."""
     now = utc.now()
@@ -213,6 +226,9 @@ def _parser() -> ArgumentParser:
 
     sub = command(_refresh)
     sub.add_argument("--incremental", action="store_true", help="merge only what is new")
+    any_notation = "read customer and order times in any common notation"
+    for building in (reload, merge, sub):
+        building.add_argument("--best-effort-times", action="store_true", help=any_notation)
 
     sub = command(_stream)
     sub.add_argument("folder", help="where files of messages arrive")
@@ -224,7 +240,9 @@ def _parser() -> ArgumentParser:
     pace.add_argument("--interval", help="between batches; 5 minutes, or 30 seconds to land only")
     pace.add_argument("--once", action="store_true", help="take in what has arrived, then end")
 
-    command(_insert).add_argument("path", help="a file or folder with one event per line")
+    sub = command(_insert)
+    sub.add_argument("path", help="a file or folder with one event per line")
+    sub.add_argument("--faults", help="a new folder to write all invalid lines to, as Parquet")
 
     sub = command(_backfill)
     sub.add_argument("mart", choices=_DAILY_MARTS)

@@ -6,19 +6,26 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.functions import utc
 from tierhouse.models.quality import not_null
 from tierhouse.operators.frames import small_frame
+from tierhouse.plans import shop
 from tierhouse.plans.batch import reloading
+from tierhouse.plans.compaction import compact
+from tierhouse.plans.events import markers
 from tierhouse.plans.models import with_check
 from tierhouse.plans.parallel import side_by_side
 from tierhouse.plans.refresh import Run, refresh
 from tierhouse.plans.shop import ALL_MODELS
 from tierhouse.queries.inputs import LAST_CLOSE, Inputs
-from tierhouse.sources.schemas import FCT_EVENTS, LANDING_TABLES
+from tierhouse.sources.schemas import EVENTS, FCT_EVENTS, LANDING_TABLES
+from tierhouse.streaming.realtime import start_landing
+from tierhouse.streaming.upserts import start_following
 
 
 class Stopped(BaseException):
@@ -73,6 +80,35 @@ def refresh_during_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_during_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop an append and compact the landing table while one stream fills and another follows it.
+
+    Both happen after the first batch of messages. Returns each month's bronze and silver counts.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.loaded_warehouse(EVENTS)
+
+    @cache
+    def disturb_once() -> None:
+        with suppress(Stopped), warehouse[EVENTS].appending(markers(spark)):
+            raise Stopped
+        compact(warehouse[EVENTS])
+
+    following = start_following(warehouse, [shop.FCT_EVENTS], "1 second")
+    try:
+        with inputs.stream("event_messages") as messages:
+            start_landing(warehouse, messages, None, disturb_once).awaitTermination()
+        disturb_once()
+        following.processAllAvailable()
+    finally:
+        following.stop()
+    month = utc.month_number(utc.day("event_ts")).alias("event_month")
+    bronze = warehouse[EVENTS].read().groupBy(month).agg(F.count("*").alias("bronze_rows"))
+    totals = F.count("*").alias("silver_events"), F.max("ingest_ts").alias("last_ingest_ts")
+    silver = warehouse[FCT_EVENTS].read().groupBy(month).agg(*totals)
+    return bronze.join(silver, "event_month", "left").fillna({"silver_events": 0})
+
+
 def _sizes(run: Run) -> list[int]:
     """The row counts that a run read from the published tables."""
     return [outcome.findings.row_count for outcome in run.outcomes]

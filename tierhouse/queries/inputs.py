@@ -8,6 +8,9 @@
 ``csv_files``        CSV deliveries that wait to land, see :mod:`tierhouse.sources.archive`
 ``csv_lines``        the records of those deliveries
 ===================  ==================================================================
+
+``partner_customers_raw`` and ``partner_orders_raw`` hold the same kinds of landed rows from partner
+shops, whose times come in many notations. Only the best-effort build reads them.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ INPUT_COLUMNS = {
     "bronze_events": EVENTS.columns,
     "customers_raw": CUSTOMERS_RAW.columns,
     "orders_raw": ORDERS_RAW.columns,
+    "partner_customers_raw": CUSTOMERS_RAW.columns,
+    "partner_orders_raw": ORDERS_RAW.columns,
     "event_messages": MESSAGE_COLUMNS,
     "csv_files": archive.FILE_COLUMNS,
     "csv_lines": archive.LINE_COLUMNS,
@@ -57,11 +62,11 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(self._path(name))
+        return self.spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(self.path(name))
 
     def stream(self, name: str) -> AbstractContextManager[DataFrame]:
         """A whole table as a stream of several batches."""
-        return replayed(self.spark, self._path(name), INPUT_COLUMNS[name])
+        return replayed(self.spark, self.path(name), INPUT_COLUMNS[name])
 
     def landed(self, table: TableSpec) -> DataFrame:
         return self.table(_LANDED[table])
@@ -81,7 +86,7 @@ class Inputs:
         """A temporary warehouse whose named landing tables start as the inputs, read in place."""
         warehouse = Warehouse.temporary(self.spark)
         for table in landed:
-            warehouse[table].adopt(self._path(_LANDED[table]))
+            warehouse[table].adopt(self.path(_LANDED[table]))
         return warehouse
 
     def loaded_warehouse(self, *landed: TableSpec) -> Warehouse:
@@ -91,5 +96,5 @@ class Inputs:
         side_by_side(self.spark, lambda table: warehouse[table].append(self.landed(table)), landed)
         return warehouse
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

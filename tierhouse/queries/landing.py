@@ -11,11 +11,22 @@ from tierhouse.plans.compaction import compact
 from tierhouse.queries.inputs import Inputs
 from tierhouse.sources import archive
 from tierhouse.sources.deliveries import LANDING_TABLE
-from tierhouse.sources.messages import route
+from tierhouse.sources.messages import accepted, route
 from tierhouse.sources.schemas import CUSTOMERS_RAW, EVENTS, LANDING_TABLES, ORDERS_RAW, QUARANTINE
+from tierhouse.sources.scratch import materialize
 from tierhouse.sources.tables import MONTH
 from tierhouse.sources.warehouse import Warehouse
 
+_ATTEMPT_COLUMNS = {
+    "attempt": "int",
+    "status": "string",
+    "submitted": "bigint",
+    "invalid": "bigint",
+    "first_invalid_id": "bigint",
+    "first_reason": "string",
+    "rows_after": "bigint",
+}
+
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every announced CSV delivery for presence, columns and complete records."""
@@ -79,7 +90,7 @@ def direct_events_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.loaded_warehouse(EVENTS)
     before = warehouse[EVENTS].read_stored().withColumn("is_after", F.lit(False))
-    events.insert_direct(warehouse, route(inputs.messages()))
+    events.insert_direct(warehouse, accepted(route(inputs.messages())).where("self_stamped"))
     after = warehouse[EVENTS].read_stored().withColumn("is_after", F.lit(True))
     rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
     return (
@@ -93,6 +104,28 @@ def direct_events_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def direct_insert_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert a delivery that has invalid messages; if it is refused, send it again without them."""
+    inputs, attempts = Inputs(spark, data_dir), []
+    warehouse = inputs.loaded_warehouse(EVENTS)
+
+    def note(status: str, delivery: DataFrame, *faults: int | str | None) -> None:
+        rows_after = warehouse[EVENTS].read().count()
+        attempts.append((len(attempts) + 1, status, delivery.count(), *faults, rows_after))
+
+    delivery = materialize(route(inputs.messages()).where("self_stamped OR reason IS NOT NULL"))
+    try:
+        events.insert_direct(warehouse, delivery)
+    except events.InvalidMessages as refusal:
+        note("failed", delivery, refusal.count, refusal.first_id, refusal.first_reason)
+        identity = F.struct("message_id", F.xxhash64("body").alias("body"))
+        reported = refusal.faults.select(identity.alias("reported"))
+        delivery = materialize(delivery.join(reported, identity == F.col("reported"), "anti"))
+        events.insert_direct(warehouse, delivery)
+    note("ok", delivery, 0, None, None)
+    return small_frame(spark, attempts, _ATTEMPT_COLUMNS)
+
+
 def seed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the two marker events; count rows and ids by source and event name."""
     warehouse = Inputs(spark, data_dir).loaded_warehouse(EVENTS)

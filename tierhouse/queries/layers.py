@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierhouse.operators.frames import small_frame, union_all
 from tierhouse.plans import shop
 from tierhouse.plans.batch import run_batch
 from tierhouse.plans.models import Model
+from tierhouse.plans.parallel import side_by_side
 from tierhouse.plans.refresh import refresh
 from tierhouse.queries.inputs import Inputs
 from tierhouse.queries.tiers import DerivedTiers
+from tierhouse.sources.catalog import register_views
 from tierhouse.sources.schemas import CUSTOMERS_RAW, EVENTS, LANDING_TABLES, ORDERS_RAW, SALES_DAILY
 from tierhouse.sources.warehouse import Warehouse
+from tierhouse.streaming.realtime import start_realtime
 
 
 def silver_fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +70,49 @@ def batch_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[SALES_DAILY].read()
 
 
+def best_effort_times_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build shop and partner rows up to the sales mart twice: as usual, then reading any time."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse(CUSTOMERS_RAW, ORDERS_RAW)
+    warehouse[CUSTOMERS_RAW].adopt(inputs.path("partner_customers_raw"))
+    warehouse[ORDERS_RAW].adopt(inputs.path("partner_orders_raw"))
+    time_columns = {shop.DIM_CUSTOMER.table: "created_at", shop.FCT_ORDERS.table: "order_ts"}
+
+    def stored_times(models: Sequence[Model], name: str) -> DataFrame:
+        refresh(warehouse, models)
+        return union_all(
+            warehouse[table].read().select(F.lit(table.name), table.key, time).toDF(*keys, name)
+            for table, time in time_columns.items()
+        )
+
+    keys = ["table_name", "id"]
+    usual = stored_times(shop.CSV_MODELS, "default_ts")
+    lenient = stored_times(shop.with_best_effort_times(shop.CSV_MODELS), "best_effort_ts")
+    return usual.join(lenient, keys)
+
+
+def sql_names_stay_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, stream and reload one warehouse while another session counts its tables in SQL."""
+    inputs, reader = Inputs(spark, data_dir), spark.newSession()
+    names = [table.name for table in (*LANDING_TABLES, *(one.table for one in shop.ALL_MODELS))]
+    warehouse = inputs.warehouse(*LANDING_TABLES)
+    register_views(warehouse, names)
+
+    def count(name: str) -> int:
+        return reader.sql(f"SELECT count(*) FROM {name}").first()[0]
+
+    refresh(warehouse)
+    counts = {"rows_start": side_by_side(reader, count, names)}
+    with inputs.stream("event_messages") as messages:
+        start_realtime(warehouse, messages, interval=None).awaitTermination()
+    counts["rows_realtime"] = side_by_side(reader, count, names)
+    with inputs.deliveries() as deliveries:
+        run_batch(warehouse, deliveries)
+    counts["rows_batch"] = side_by_side(reader, count, names)
+    columns = {"table_name": "string", **dict.fromkeys(counts, "bigint")}
+    return small_frame(spark, zip(names, *counts.values()), columns)
+
+
 def _published(model: Model, source_rows: DataFrame) -> DataFrame:
     table = Warehouse.temporary(source_rows.sparkSession)[model.table]
     table.replace(model.build(source_rows))
