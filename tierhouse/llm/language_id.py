@@ -1,9 +1,9 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017), with
-one more class, "none of these", whose logit stays zero. Embeddings start at zero, so a text made of
-unknown subwords is not confidently taken for anything. Confidence is calibrated on held-out texts
-by a temperature that depends on the text's length.
+one more class, "none of these", whose logit stays zero. Embeddings start at zero, so in a text made
+of unknown subwords no language gets ahead of that class, and all are improbable. The choice among
+the languages is calibrated on held-out texts, by a temperature that depends on the text's length.
 """
 
 from __future__ import annotations
@@ -55,9 +55,9 @@ class LanguageModel:
         return self.weights @ means, np.diff(words.offsets)
 
     def log_probabilities(self, logits: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """Calibrated; the last row is "none of these"."""
+        """Calibrated, for a text that is in one of the languages."""
         trust = word_counts / (word_counts + self.half_trust_words)
-        return log_softmax(logits * self.sharpness * trust)
+        return log_softmax(logits[:-1] * self.sharpness * trust)
 
 
 def fit_language_model(
@@ -102,10 +102,12 @@ def with_language(
         readable = np.array([_has_letter(text) for text in texts])
         if not model.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), ~readable
-        likelihoods = model.log_probabilities(*model.logits(texts))[:-1]
-        names = np.array(model.languages, object)[likelihoods.argmax(axis=0)]
-        scores = np.exp(likelihoods.max(axis=0)).round(6) * readable
-        return np.where(readable, names, UNDETERMINED), scores, ~readable | (scores < min_confidence)
+        logits, word_counts = model.logits(texts)
+        likeliest = np.exp(model.log_probabilities(logits, word_counts).max(axis=0))
+        scores = (likeliest * np.tanh(logits.max(axis=0)) * readable).round(6)
+        names = np.array(model.languages, object)[logits[:-1].argmax(axis=0)]
+        names[~readable] = UNDETERMINED
+        return names, scores, ~readable | (scores < min_confidence)
 
     return with_results(docs, identify, "lang_pred string, score double, rejected boolean")
 
@@ -114,9 +116,11 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """The rows that :func:`with_language` does not reject, with their columns unchanged."""
-    return surviving(
-        docs, ["text"], lambda rows: with_language(rows, model, min_confidence).where("NOT rejected")
-    )
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return with_language(rows, model, min_confidence).where("NOT rejected")
+
+    return surviving(docs, ["text"], keep)
 
 
 def _has_letter(text: str) -> bool:
@@ -178,13 +182,13 @@ def _calibrated(model: LanguageModel, examples: list[tuple[str, int]]) -> Langua
         return model
     texts, labels = zip(*examples)
     parts = (model.logits(texts[rows]) for rows in portions(list(map(len, texts)), BATCH_BYTES))
-    logits, word_counts = map(np.hstack, zip(*parts))
+    logits, lengths = map(np.hstack, zip(*parts))
     # As in Platt scaling, targets fall short of certainty by what so few examples cannot show.
     doubt = 1 / (len(examples) + 2)
-    targets = np.full(logits.shape, doubt / len(model.languages))
-    targets[labels, np.arange(len(labels))] = 1 - doubt
+    count = len(model.languages)
+    targets = (1 - doubt) * np.eye(count)[:, labels] + doubt / count
     options = (
         replace(model, sharpness=sharpness, half_trust_words=words)
-        for sharpness, words in product(np.geomspace(0.25, 8, 21), np.geomspace(0.5, 16, 6))
+        for sharpness, words in product(np.geomspace(0.125, 8, 193), np.geomspace(0.5, 16, 6))
     )
-    return max(options, key=lambda one: (targets * one.log_probabilities(logits, word_counts)).sum())
+    return max(options, key=lambda one: np.vdot(targets, one.log_probabilities(logits, lengths)))
