@@ -17,18 +17,20 @@ def labelled_sample(rows: DataFrame, label: str, max_rows: int, max_bytes: int)
     Every label gets an equal part of the bounds, so a rare one is taken in full. Rows with a null
     text or label are left out. The choice depends only on the texts, not on the partitioning.
 
-    Texts are dealt by their hash into a few hundred lots of geometrically growing size. The lots
-    are measured, and only those that fit are fetched, so the bounds hold exactly.
+    Texts are dealt by their hash into a few hundred lots of geometrically growing size, each split
+    by length so that a huge text keeps no others out. The lots are measured, and only those that
+    fit are fetched, so the bounds hold exactly.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 1) + 1.0
-    lot = F.floor(F.log2(draw) * _LOTS_PER_DOUBLING)
+    digest, size = F.xxhash64("text"), F.octet_length("text")
+    draw = F.floor(F.log2(F.shiftrightunsigned(digest, 1) + 1.0) * _LOTS_PER_DOUBLING)
+    lot = F.array(draw, F.floor(F.log10(size + 1)))
     pairs = rows.select("text", F.col(label).alias("label")).dropna()
     dealt = pairs.withColumns({"lot": lot, "lot_key": F.xxhash64("label", lot)})
     lots = (
-        dealt.select("label", "lot", "lot_key", F.xxhash64("text"), F.octet_length("text").alias("n"))
+        dealt.select("label", "lot", "lot_key", digest, size.alias("size"))
         .distinct()
         .groupBy("label", "lot", "lot_key")
-        .agg(F.count("*"), F.sum("n"))
+        .agg(F.count("*"), F.sum("size"))
         .collect()
     )
     by_label = [list(group) for _, group in groupby(sorted(lots), itemgetter(0))]
@@ -41,5 +43,6 @@ def labelled_sample(rows: DataFrame, label: str, max_rows: int, max_bytes: int)
                 rows_left, bytes_left = rows_left - count, bytes_left - size
     if not chosen:
         return []
-    sample = dealt.where(f"lot_key IN ({', '.join(chosen)})").select("text", "label").distinct()
+    fitting = dealt.where(f"lot_key IN ({', '.join(chosen)})")
+    sample = fitting.select(F.make_valid_utf8("text"), "label").distinct()
     return sorted(zip(*(column.to_pylist() for column in sample.toArrow().columns)))
