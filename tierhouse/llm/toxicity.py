@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -143,7 +144,9 @@ def _fitted(
     blamed = [word for chunk in chunks for word in _blamed_words(chunk, toxic, clean)]
     insults = [word for word, _ in Counter(blamed).most_common(max(landmarks // 2, 1))]
     lookalikes = _lookalikes(insults, clean)[: landmarks - len(insults)]
-    disguised = _Chunk.of([(word, True) for word in _with_inserted_letters(blamed, random)])
+    settings = cycle(text for text, is_toxic in sample if not is_toxic)
+    variants = zip(_with_inserted_letters(blamed, random), settings)
+    disguised = _Chunk.of([(f"{word} {sentence}", True) for word, sentence in variants])
     return _trained(Landmarks(insults + lookalikes), [*chunks[:1], disguised, *chunks[1:]], cost)
 
 
@@ -182,7 +185,8 @@ def _trained(landmarks: Landmarks, chunks: Sequence[_Chunk], cost: float) -> Tox
     solution = np.zeros(projection.shape[1] + 1)
     carried = np.zeros((0, len(solution)), np.float32)
     for chunk in chunks:
-        features = np.pad(chunk.kernel_matrix(landmarks) @ projection, ((0, 0), (0, 1)), constant_values=1)
+        projected = chunk.kernel_matrix(landmarks) @ projection
+        features = np.pad(projected, ((0, 0), (0, 1)), constant_values=1)
         signed = np.vstack([carried, features * chunk.signs[:, None].astype(np.float32)])
         solution = _widest_margin(signed, cost, solution)
         margins = signed @ solution.astype(np.float32)
