@@ -41,7 +41,8 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     The index exists once Spark has committed its table of shards.
     """
     folder = Files(captures.sparkSession, folder).qualified(folder)
-    ordered = captures.select(*_CAPTURE).repartitionByRange(*_CAPTURE).sortWithinPartitions(*_CAPTURE)
+    ranged = captures.select(*_CAPTURE).repartitionByRange(*_CAPTURE)
+    ordered = ranged.sortWithinPartitions(*_CAPTURE)
     shards = map_partitions(ordered, partial(_write_shard, folder, block_lines), _SHARD_FIELDS)
     shards.write.parquet(f"{folder}/shards")
 
@@ -90,10 +91,13 @@ def _captures_between(bounds: DataFrame, folder: str) -> DataFrame:
 
 def _overlapping(spans: list, low: str, high: str) -> range:
     """Of sorted spans that start with a first and a last key, those that meet a range of keys."""
-    return range(bisect_left(spans, low, key=itemgetter(1)), bisect_right(spans, high, key=itemgetter(0)))
+    first = bisect_left(spans, low, key=itemgetter(1))
+    return range(first, bisect_right(spans, high, key=itemgetter(0)))
 
 
-def _write_shard(folder: str, block_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _write_shard(
+    folder: str, block_lines: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     captures = records(batches)
     blocks = iter(lambda: list(islice(captures, block_lines)), [])
     first = next(blocks, None)

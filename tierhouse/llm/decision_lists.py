@@ -79,8 +79,8 @@ def learn_rules(
     enough evidence, as in an empty table, the list is empty. Of equally good conditions the one
     on the earlier feature wins. ``rows`` is read a few times for each rule: pass a stored table.
     """
-    is_held_back = F.pmod(F.xxhash64(*features), F.lit(3)) == 0
-    remaining = rows.select(*features, target.alias("_target"), is_held_back.alias("_held")).dropna()
+    is_held_back = (F.pmod(F.xxhash64(*features), F.lit(3)) == 0).alias("_held")
+    remaining = rows.select(*features, target.alias("_target"), is_held_back).dropna()
     rules = []
     while len(rules) < max_rules:
         rule = _pruned(_grown(remaining.where("NOT _held"), features, max_conditions), remaining)
@@ -149,8 +149,8 @@ def _pruned(rule: Rule, rows: DataFrame) -> Rule | None:
     outcome = F.when(F.col("_target"), 1).otherwise(-1)
     totals = (
         F.struct(
-            F.sum(F.when(option.column() & F.col("_held"), outcome).otherwise(0)).alias("held_lead"),
-            F.sum(F.when(option.column(), outcome).otherwise(0)).alias("lead"),
+            F.sum(outcome * (option.column() & F.col("_held")).cast("int")).alias("held_lead"),
+            F.sum(outcome * option.column().cast("int")).alias("lead"),
             F.count_if(option.column()).alias("rows"),
         )
         for option in options

@@ -61,7 +61,9 @@ def as_questions_and_answers(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def contamination(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def contamination(
+    docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``contaminated``, ``item_ids`` and ``leaks``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. An item has leaked if its question, its
@@ -89,11 +91,11 @@ def keep_uncontaminated(
 ) -> DataFrame:
     """The rows in which :func:`contamination` finds nothing, with their columns unchanged."""
     leaking = _leaks(docs, items, search).select(*_ROW_KEY)
-    return surviving(
-        docs,
-        ["doc_id", "text"],
-        lambda rows: lookup_join(_with_row_key(rows).drop("text"), leaking, _ROW_KEY, "doc_id", "anti"),
-    )
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return lookup_join(_with_row_key(rows).drop("text"), leaking, _ROW_KEY, "doc_id", "anti")
+
+    return surviving(docs, ["doc_id", "text"], keep)
 
 
 def _with_row_key(docs: DataFrame) -> DataFrame:
@@ -171,7 +173,8 @@ class _Detector:
         known = np.flatnonzero(terms != NOT_INDEXED)
         first, last = np.searchsorted(known, starts), np.searchsorted(known, ends)
         bases = np.arange(len(starts) + 1) * term_count
-        keys = distinct(np.repeat(bases[:-1], last - first) + terms[known][ranges(first, last - first)])
+        in_passages = terms[known][ranges(first, last - first)]
+        keys = distinct(np.repeat(bases[:-1], last - first) + in_passages)
         queries = keys % term_count, np.searchsorted(keys, bases)
         for passage, entry, score in self._index.search(*queries, self._search.min_score):
             text, item = text_of[passage], self._item_of_entry[entry]
@@ -185,7 +188,8 @@ class _Detector:
         parts = [part.tolist() for part in self._parts(item)]
         covered = [_covered_words(part, surroundings) for part in parts]
         overlaps = [count / len(part) if part else None for count, part in zip(covered, parts)]
-        leaked = sum(n for n, share in zip(covered, overlaps) if n and share >= self._search.min_overlap)
+        enough = self._search.min_overlap
+        leaked = sum(count for count, share in zip(covered, overlaps) if count and share >= enough)
         return leaked if leaked >= min(TELLING_WORDS, sum(map(len, parts))) else 0, overlaps
 
 

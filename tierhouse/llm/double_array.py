@@ -68,12 +68,12 @@ def build_trie(keys: Mapping[bytes, int]) -> DoubleArrayTrie:
             taken[child], parents[child] = 1, node
             pending.append((child, depth + 1, group))
 
-    def as_array(cells: dict[int, int], default: int) -> np.ndarray:
+    def as_array(cells: dict[int, int], default: int = NOTHING) -> np.ndarray:
         array = np.full(len(taken), default, np.intp)
         array[list(cells)] = list(cells.values())
         return array
 
-    return DoubleArrayTrie(as_array(bases, 0), as_array(parents, NOTHING), as_array(values, NOTHING))
+    return DoubleArrayTrie(as_array(bases, 0), as_array(parents), as_array(values))
 
 
 def _free_base(taken: bytearray, labels: list[int], cell: int) -> int:

@@ -93,7 +93,8 @@ def _passed_up(count: str, strength: float) -> Column:
 def _updated(evidence: DataFrame, prior_rate: Column, strength: float) -> DataFrame:
     rate = F.greatest(F.least(prior_rate, F.lit(1 - 1e-9)), F.lit(1e-9))
     bad, good = F.col("bad_pages"), F.greatest(F.col("pages") - F.col("bad_pages"), F.lit(0))
-    return evidence.withColumns({"alpha": strength * rate + bad, "beta": strength * (1 - rate) + good})
+    alpha, beta = strength * rate + bad, strength * (1 - rate) + good
+    return evidence.withColumns({"alpha": alpha, "beta": beta})
 
 
 def _prior_strength(children: DataFrame, parent: str) -> float:

@@ -61,9 +61,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     from their first common shingle on. A shingle is kept for a set only if that rest could reach
     the similarity with the smallest set that holds the shingle.
     """
-    entries = sets.select(
-        "doc_id", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("bucket")
-    )
+    entries = sets.selectExpr("doc_id", "bigint(size(shingles)) size", "explode(shingles) bucket")
     totals = {"holders": F.count("*"), "smallest": F.min("size")}
     shared = with_group_totals(entries, ["bucket"], totals).where("holders > 1")
     common_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), "bucket")

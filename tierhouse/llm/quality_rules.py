@@ -55,9 +55,11 @@ def with_quality_verdict(statistics: DataFrame, rules: Sequence[Rule]) -> DataFr
 
 def keep_good_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows whose ``text`` no rule rejects, with their columns unchanged."""
-    return surviving(
-        docs, ["text"], lambda rows: with_quality_verdict(with_statistics(rows), rules).where("kept")
-    )
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return with_quality_verdict(with_statistics(rows), rules).where("kept")
+
+    return surviving(docs, ["text"], keep)
 
 
 def _with_ratios(statistics: DataFrame) -> DataFrame:

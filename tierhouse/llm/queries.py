@@ -71,10 +71,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity. A fifth is ``held_out`` from learning, to measure accuracy."""
-    held_out = in_fold(0, 5)
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    labelled = with_label(docs, read_table(spark, sf_dir, "labels").where(~held_out), "toxic")
-    return with_toxicity(docs, fit_toxicity_model(labelled_sentences(labelled))).drop("text")
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(0, 5)
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    labelled = with_label(texts, read_table(spark, sf_dir, "labels").where(~held_out), "toxic")
+    return with_toxicity(texts, fit_toxicity_model(labelled_sentences(labelled))).drop("text")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

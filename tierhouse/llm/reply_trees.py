@@ -52,11 +52,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     paths, jumps = _paths_to_roots(nodes)
     parents = nodes.select("tree", F.col("ancestor").alias("node")).distinct()
-    best_first = Window.partitionBy("tree").orderBy(F.desc("branch_score"), F.desc("length"), "node")
+    ranking = Window.partitionBy("tree").orderBy(*map(F.desc, ("branch_score", "length")), "node")
     turns = (
         paths.join(parents, _NODE, "anti")
         .withColumn("branch_score", F.round(F.col("total") / F.col("length"), 9))
-        .withColumn("branch", F.row_number().over(best_first))
+        .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= branches)
         .select("tree", "branch", "branch_score", "node", (F.col("length") - 1).alias("turn"))
     )

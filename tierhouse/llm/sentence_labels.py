@@ -27,6 +27,7 @@ from tierhouse.sources.scratch import materialize
 # A telling word is taken to multiply the odds that its document is toxic by this much.
 _ODDS_RATIO = 200
 _CONTEXT_BITS = 64
+_WORD_COUNTS = "word bigint, toxic bigint, clean bigint, contexts bigint"
 
 
 def labelled_sentences(docs: DataFrame, max_telling_words: int = 10_000) -> DataFrame:
@@ -77,7 +78,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _telling_words(docs: DataFrame, limit: int) -> np.ndarray:
     """The hashes of the words whose likelihood ratio exceeds the number of words tested."""
     counts = materialize(
-        map_partitions(docs, _count_words, "word bigint, toxic bigint, clean bigint, contexts bigint")
+        map_partitions(docs, _count_words, _WORD_COUNTS)
         .groupBy("word")
         .agg(
             F.sum("toxic").alias("toxic"),

@@ -88,7 +88,8 @@ class PieceModel:
         shortest = np.full(len(data), len(data) + 1)
         np.minimum.at(shortest, starts, ends)
         unknown = np.flatnonzero(shortest[characters] != character_ends)
-        starts, ends = np.append(characters[unknown], starts), np.append(character_ends[unknown], ends)
+        starts = np.append(characters[unknown], starts)
+        ends = np.append(character_ends[unknown], ends)
         scores = np.append(np.full(len(unknown), self.fallback_score), self.scores[pieces])
         pieces = np.append(np.full(len(unknown), NOTHING), pieces)
 

@@ -25,8 +25,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if len(rows.inputFiles()) > 1:
         return rows
     cores = spark.sparkContext.defaultParallelism
-    size = sum(file.size for file in Files(spark, path).walk(path))
-    return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else rows
+    is_small = Files(spark, path).size(path) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def with_label(rows: DataFrame, labels: DataFrame, name: str) -> DataFrame:

@@ -92,8 +92,8 @@ class Collection:
             F.col("refers_to").alias("page_id"), F.col("refers_to_url").alias("url")
         )
         wanted = materialize(targets.distinct())
-        captures = captures_of(wanted, f"{self.folder}/index")
-        return self._read(captures.join(wanted, "page_id", "semi")).where("record_type = 'response'")
+        captures = captures_of(wanted, f"{self.folder}/index").join(wanted, "page_id", "semi")
+        return self._read(captures).where("record_type = 'response'")
 
     def _captures(self) -> DataFrame:
         path = without_wildcards(f"{self.folder}/captures")
@@ -125,7 +125,8 @@ def scan_archives(archives: DataFrame) -> DataFrame:
 
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     paths = archives.select("path").dropna().repartition(tasks, "path")
-    return map_partitions(paths, scan, f"{RECORD_FIELDS}, path string, offset bigint, length bigint")
+    fields = f"{RECORD_FIELDS}, path string, offset bigint, length bigint"
+    return map_partitions(paths, scan, fields)
 
 
 def payload_report(collection: Collection, urls: DataFrame) -> DataFrame:
