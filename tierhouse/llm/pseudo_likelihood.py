@@ -23,7 +23,7 @@ from tierhouse.llm.arrays import as_lists, offsets_of, ranges, run_sums
 from tierhouse.llm.batches import Columns, map_partitions, text_portions, with_results
 from tierhouse.llm.window_network import BOUNDARY, PARAMETERS, RADIUS, SYMBOLS, WindowNetwork
 from tierhouse.llm.words import alphanumeric, split_words
-from tierhouse.sources.scratch import materialize
+from tierhouse.sources.scratch import Iterations
 
 # Tokens are told apart by their hash among this many slots, which bounds the table of counts.
 SLOTS = 2**20
@@ -75,14 +75,14 @@ def fit_masked_model(
 
     An epoch deals the documents into ``merges`` parts by the hash of their text, and averages the
     replicas after each. Like any data-parallel training, the result depends a little on how the
-    rows are partitioned. A corpus without tokens gives a model that finds all tokens equally likely.
+    rows are partitioned. A corpus without tokens makes all tokens equally likely.
     """
     texts = docs.select("text")
-    model = _from_counts(_slot_counts(texts), seed)
+    model, steps = _from_counts(_slot_counts(texts), seed), Iterations()
     for step in range(epochs * merges):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == step % merges)
         train = partial(_train_replica, model, rate / (1 + step) ** 0.5, seed + step)
-        parameters = _averaged(map_partitions(part, train, _REPLICA))
+        parameters = _averaged(map_partitions(part, train, _REPLICA), steps)
         if parameters is not None:
             model = MaskedModel(model.symbols, model.log_shares, WindowNetwork(parameters))
     return model
@@ -133,7 +133,8 @@ def _from_counts(counts: np.ndarray, seed: int) -> MaskedModel:
     symbols = np.where(ranks < own_symbols, ranks, own_symbols + ranks % SHARED_SYMBOLS)
     frequencies = np.bincount(symbols, counts)
     log_shares = np.log(counts / frequencies[symbols]).astype(np.float32)
-    return MaskedModel(symbols.astype(np.int16), log_shares, WindowNetwork.untrained(frequencies, seed))
+    network = WindowNetwork.untrained(frequencies, seed)
+    return MaskedModel(symbols.astype(np.int16), log_shares, network)
 
 
 def _train_replica(
@@ -141,26 +142,28 @@ def _train_replica(
 ) -> Iterator[Columns]:
     """One pass of AdaGrad over a partition's tokens, shuffled within each batch of texts."""
     network = WindowNetwork(model.network.parameters.copy())
-    squares, random, tokens = np.ones(PARAMETERS, np.float32), np.random.default_rng(seed), 0
+    squares, spare = np.ones((2, PARAMETERS), np.float32)
+    random, tokens = np.random.default_rng(seed), 0
     for slots, offsets in _read(batches):
         contexts, targets = model.windows(slots, offsets)
         order = random.permutation(len(slots))
         tokens += len(slots)
         for start in range(0, len(slots), _TRAINING_BATCH):
             examples = order[start : start + _TRAINING_BATCH]
-            gradient = network.gradient(contexts[examples], targets[examples])
-            squares += gradient**2
-            network.parameters -= rate * gradient / np.sqrt(squares)
+            step = network.gradient(contexts.take(examples, axis=0), targets[examples])
+            squares += np.square(step, out=spare)
+            step /= np.sqrt(squares, out=spare)
+            network.parameters -= np.multiply(step, rate, out=step)
     if tokens:
         yield [0], [tokens], as_lists(network.parameters, [0, PARAMETERS])
 
 
-def _averaged(replicas: DataFrame) -> np.ndarray | None:
+def _averaged(replicas: DataFrame, steps: Iterations) -> np.ndarray | None:
     """The replicas' mean, weighted by their tokens, merging ``_FAN_IN`` at a time."""
-    replicas = materialize(replicas.withColumn("number", F.spark_partition_id().cast("bigint")))
+    replicas = steps.advance(replicas.withColumn("number", F.spark_partition_id().cast("bigint")))
     while replicas.count() > _FAN_IN:
-        grouped = replicas.withColumn("number", F.floor(F.col("number") / _FAN_IN)).groupBy("number")
-        replicas = materialize(grouped.applyInArrow(_merged, _REPLICA))
+        grouped = replicas.withColumn("number", F.floor(F.col("number") / _FAN_IN))
+        replicas = steps.advance(grouped.groupBy("number").applyInArrow(_merged, _REPLICA))
     last = replicas.toArrow().sort_by("number")
     return _merged(last)["parameters"][0].values.to_numpy() if len(last) else None
 

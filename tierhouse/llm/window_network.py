@@ -3,7 +3,7 @@
 The neighbours' embeddings are concatenated and passed through one tanh layer. The output is a
 softmax in two steps, first over ``GROUPS`` groups and then over the ``GROUP_SIZE`` symbols of one
 group (Goodman, 2001), which is exactly normalised at the cost of 128 logits instead of 4,096.
-Matrices of activations have one column for each example.
+Logits have one column for each example, and are worked on in place to stay in the CPU's cache.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from math import prod
 
 import numpy as np
 
-from tierhouse.llm.arrays import log_softmax, offsets_of
+from tierhouse.llm.arrays import offsets_of
 
-GROUPS = 64
-GROUP_SIZE = 64
+GROUPS = GROUP_SIZE = 64
 SYMBOLS = GROUPS * GROUP_SIZE
 # Stands for the neighbours beyond either end of a text.
 BOUNDARY = SYMBOLS
@@ -25,7 +24,7 @@ RADIUS = 2
 EMBEDDING = 16
 HIDDEN = 32
 
-# Each layer's input has one more row, always 1, whose weights are the layer's biases.
+# Each layer's input has one more value, always 1, whose weights are the layer's biases.
 _SHAPES = (
     (SYMBOLS + 1, EMBEDDING),
     (HIDDEN, 2 * RADIUS * EMBEDDING + 1),
@@ -62,47 +61,56 @@ class WindowNetwork:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target, given its row of ``2 * RADIUS`` neighbours."""
         order = np.argsort(targets, kind="stable")
-        groups, members = np.divmod(targets[order], GROUP_SIZE)
-        *_, of_groups, of_members = self._forward(contexts[order], groups)
-        result, columns = np.empty(len(targets)), np.arange(len(targets))
-        result[order] = of_groups[groups, columns] + of_members[members, columns]
+        *_, logits, wanted = self._forward(contexts.take(order, axis=0), targets[order])
+        result, numerators = np.empty(len(targets)), logits.take(wanted)
+        denominators = np.log(np.exp(logits, out=logits).sum(axis=1))
+        result[order] = (numerators - denominators).sum(axis=0)
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, by backpropagation."""
         order = np.argsort(targets, kind="stable")
-        contexts, (groups, members) = contexts[order], np.divmod(targets[order], GROUP_SIZE)
-        inputs, hidden, *outputs = self._forward(contexts, groups)
-        group_error, member_error = map(np.exp, outputs)
-        group_error[groups, np.arange(len(targets))] -= 1
-        member_error[members, np.arange(len(targets))] -= 1
-
-        slopes = WindowNetwork(np.zeros_like(self.parameters))
-        slopes.to_group[:] = group_error @ hidden.T
-        hidden_error = self.to_group.T @ group_error
-        for group, own in _columns_by_group(groups):
-            slopes.to_member[group] = member_error[:, own] @ hidden[:, own].T
-            hidden_error[:, own] += self.to_member[group].T @ member_error[:, own]
-        hidden_error = (hidden_error * (1 - hidden**2))[:-1]
-        slopes.to_hidden[:, :-1] = hidden_error @ inputs
-        slopes.to_hidden[:, -1] = hidden_error.sum(axis=1)
-        cells = contexts.astype(np.intp).reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
-        input_error = hidden_error.T @ self.to_hidden[:, :-1]
-        sums = np.bincount(cells.ravel(), input_error.ravel(), self.embeddings.size)
-        slopes.embeddings[:] = sums.reshape(self.embeddings.shape)
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        inputs, hidden, errors, wanted = self._forward(contexts, targets)
+        np.exp(errors, out=errors)
+        errors *= 1 / errors.sum(axis=1, keepdims=True)
+        errors.reshape(-1)[wanted] -= 1
+        group_error, member_error = errors
+
+        slopes, hidden_error = WindowNetwork(np.zeros_like(self.parameters)), np.empty_like(hidden)
+        for group, own in _columns_by_group(targets):
+            np.matmul(member_error[:, own], hidden[own], out=slopes.to_member[group])
+            np.matmul(member_error[:, own].T, self.to_member[group], out=hidden_error[own])
+        np.matmul(group_error, hidden, out=slopes.to_group)
+        hidden_error += group_error.T @ self.to_group
+        hidden_error *= 1 - hidden**2
+        slopes.to_hidden[:, :-1] = hidden_error[:, :-1].T @ inputs
+        slopes.to_hidden[:, -1] = hidden[:, -1] @ hidden_error[:, :-1]
+        by_dimension = self.to_hidden[:, :-1].reshape(HIDDEN, -1, EMBEDDING).T.reshape(-1, HIDDEN)
+        input_errors = (by_dimension @ hidden_error[:, :-1].T).reshape(EMBEDDING, -1)
+        symbols = contexts.T.ravel().astype(np.intp)
+        for dimension, error in enumerate(input_errors):
+            slopes.embeddings[:, dimension] = np.bincount(symbols, error, len(self.embeddings))
         return slopes.parameters
 
-    def _forward(self, contexts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, hidden layer and both steps' log-probabilities, for examples sorted by group."""
-        inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.ones((HIDDEN + 1, len(contexts)), inputs.dtype)
-        np.tanh(self.to_hidden[:, :-1] @ inputs.T + self.to_hidden[:, -1:], out=hidden[:-1])
-        logits = np.empty((GROUP_SIZE, len(contexts)), inputs.dtype)
-        for group, own in _columns_by_group(groups):
-            logits[:, own] = self.to_member[group] @ hidden[:, own]
-        return inputs, hidden, log_softmax(self.to_group @ hidden), log_softmax(logits)
-
-
-def _columns_by_group(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
-    bounds = pairwise(np.searchsorted(groups, np.arange(GROUPS + 1)).tolist())
+    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For sorted targets: inputs, hidden layer, both steps' logits, and the targets' cells."""
+        count = len(targets)
+        inputs = self.embeddings.take(contexts, axis=0).reshape(count, -1)
+        weights = np.pad(self.to_hidden.T, ((0, 0), (0, 1)))
+        hidden = inputs @ weights[:-1]
+        np.tanh(np.add(hidden, weights[-1], out=hidden), out=hidden)
+        hidden[:, -1] = 1
+        logits = np.empty((2, GROUPS, count), inputs.dtype)
+        np.matmul(self.to_group, hidden.T, out=logits[0])
+        for group, own in _columns_by_group(targets):
+            np.matmul(self.to_member[group], hidden[own].T, out=logits[1, :, own])
+        logits -= logits.max(axis=1, keepdims=True)
+        groups, members = np.divmod(targets.astype(np.intp), GROUP_SIZE)
+        cells = np.array([groups, GROUPS + members]) * count + np.arange(count)
+        return inputs, hidden, logits, cells
+
+
+def _columns_by_group(targets: np.ndarray) -> Iterator[tuple[int, slice]]:
+    bounds = pairwise(np.searchsorted(targets, np.arange(GROUPS + 1) * GROUP_SIZE).tolist())
     return ((group, slice(a, b)) for group, (a, b) in enumerate(bounds) if a < b)
