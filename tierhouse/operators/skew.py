@@ -18,13 +18,16 @@ from tierhouse.operators.frames import named
 HOT_KEY_ROWS_SETTING = "spark.tierhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
+# Over many partitions a smaller key is hot too: one with this many times a partition's mean rows.
+HOT_KEY_SHARES = 3
+LEAST_HOT_KEY_ROWS = 200
 
 # The row counts of hot keys, by the key's 64-bit hash.
 HotKeys = Mapping[int, int]
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key counts as hot."""
+    """The number of rows above which a key counts as hot in any table."""
     return max(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), 1)
 
 
@@ -34,9 +37,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     At most the ``MAX_HOT_KEYS`` largest are returned, so any other key holds less than one
     ten-thousandth of the rows. A key that shares a hash with a hot one merely takes its route.
     """
+    spark, count = rows.sparkSession, F.col("count")
+    always_hot = hot_key_rows(spark)
+    maybe_hot = F.when(count > min(always_hot, LEAST_HOT_KEY_ROWS), F.col("hash"))
     counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = counts.where(F.col("count") > hot_key_rows(rows.sparkSession))
-    return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    # All small keys are summed under a null hash, so that one job gives the total too.
+    summed = counts.groupBy(maybe_hot).agg(F.sum(count).alias("count"))
+    largest = dict(summed.orderBy(count.desc()).limit(MAX_HOT_KEYS).collect())
+    share = sum(largest.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(always_hot, HOT_KEY_SHARES * share)
+    return {key: size for key, size in largest.items() if key is not None and size > limit}
 
 
 def split_hot(
