@@ -10,6 +10,7 @@ words' features, raised to ``DEGREE`` so that faint resemblances do not add up.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tierhouse.llm.words import Words, alphabetic, split_words
 
 DECAY = 0.8
 MAX_SKIPPED = 3
-DEGREE = 2
+DEGREE = 3
 
 # An occurrence is sorted as one number: word, then a 45-bit hash of its characters, then skips.
 _SKIP_BITS = 3
@@ -58,7 +59,7 @@ class Landmarks:
                 height = part.stop - part.start
                 cosines = np.bincount(cells + self._holders[postings], products, height * count)
                 place = slice(batch.start + part.start, batch.start + part.stop)
-                yield place, cosines.reshape(height, count) ** DEGREE
+                yield place, reduce(np.multiply, [cosines.reshape(height, count)] * DEGREE)
 
     def gram_matrix(self) -> np.ndarray:
         """The kernel between any two landmarks."""

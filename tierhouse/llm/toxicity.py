@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import compress, cycle
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,6 +28,9 @@ from tierhouse.llm.words import Words, alphabetic, split_words
 _SCORE_SLOPE = 3.0
 _CHUNK_CHARACTERS = 2**18
 _VARIANTS = 4_000
+# About the kernel between a word and itself with one more letter.
+_VARIANT_LIKENESS = 0.3
+_FEW_NEIGHBOURS = 2
 _CACHED_WORDS = 2**21
 
 
@@ -50,7 +53,7 @@ def fit_toxicity_model(
     sentences: DataFrame,
     max_rows: int = 200_000,
     max_bytes: int = 12 * 2**20,
-    landmarks: int = 384,
+    landmarks: int = 512,
     cost: float = 10.0,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -143,11 +146,12 @@ def _fitted(
         return ToxicityModel(Landmarks([]), np.zeros(0), -1.0)
     blamed = [word for chunk in chunks for word in _blamed_words(chunk, toxic, clean)]
     insults = [word for word, _ in Counter(blamed).most_common(max(landmarks // 2, 1))]
-    lookalikes = _lookalikes(insults, clean)[: landmarks - len(insults)]
+    lookalikes, distinctive = _lookalikes(insults, clean)
+    variants = _with_inserted_letters([word for word in blamed if word in distinctive], random)
     settings = cycle(text for text, is_toxic in sample if not is_toxic)
-    variants = zip(_with_inserted_letters(blamed, random), settings)
-    disguised = _Chunk.of([(f"{word} {sentence}", True) for word, sentence in variants])
-    return _trained(Landmarks(insults + lookalikes), [*chunks[:1], disguised, *chunks[1:]], cost)
+    if disguised := [(f"{word} {text}", True) for word, text in zip(variants, settings)]:
+        chunks.insert(1, _Chunk.of(disguised))
+    return _trained(Landmarks((insults + lookalikes)[:landmarks]), chunks, cost)
 
 
 def _blamed_words(chunk: _Chunk, toxic: Counter, clean: Counter) -> list[str]:
@@ -159,19 +163,27 @@ def _blamed_words(chunk: _Chunk, toxic: Counter, clean: Counter) -> list[str]:
     return [spellings[code] for code in codes[worst[chunk.signs[sentence[worst]] > 0]]]
 
 
-def _lookalikes(insults: list[str], clean: Counter) -> list[str]:
-    """The clean words, those first that are common and resemble an insult."""
+def _lookalikes(insults: list[str], clean: Counter) -> tuple[list[str], set[str]]:
+    """The clean words, those first that are common and like an insult; and distinctive insults.
+
+    An insult is distinctive if few clean words come as near to it as a variant does. The variants
+    of any other could well be ordinary words.
+    """
     others = sorted(clean.keys() - set(insults))
-    words, likeness = split_words(others, alphabetic), np.zeros(len(others))
+    words = split_words(others, alphabetic)
+    likeness, neighbours = np.zeros(len(others)), np.zeros(len(insults))
     for part, rows in Landmarks(insults).kernel_rows(words, words.codes):
         likeness[part] = rows.max(axis=1)
+        neighbours += (rows >= _VARIANT_LIKENESS).sum(axis=0)
     danger = likeness**2 * np.log1p([clean[word] for word in others])
-    return [others[place] for place in np.argsort(-danger, kind="stable")]
+    ranked = [others[place] for place in np.argsort(-danger, kind="stable")]
+    return ranked, set(compress(insults, neighbours <= _FEW_NEIGHBOURS))
 
 
 def _with_inserted_letters(words: list[str], random: np.random.Generator) -> Iterator[str]:
     """Virtual examples, which widen the margin enough to take in an insult's variants."""
-    for word, donor in random.integers(len(words), size=(min(_VARIANTS, 8 * len(words)), 2)):
+    for _ in range(min(_VARIANTS, 8 * len(words))):
+        word, donor = random.integers(len(words), size=2)
         letters = list(words[word])
         letters.insert(random.integers(len(letters) + 1), random.choice(list(words[donor])))
         yield "".join(letters)
