@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.frames import union_all
-from tierhouse.operators.skew import HOT_KEY_SHARES, MAX_HOT_KEYS, HotKeys, hot_key_rows, hot_keys
+from tierhouse.operators.skew import MAX_HOT_KEYS, HotKeys, hot_key_rows, hot_keys
 
 BROADCAST_BYTES_SETTING = "spark.tierhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-MAX_SALTS = 4_096
+MIN_SALTS, MAX_SALTS = 4, 4_096
 # A cell of a grid join compares up to this many rows of each side.
 GRID_CELL_ROWS = 2_000
 # With 2**21 words of 64 bits, ten million keys let about one other row in a hundred through.
@@ -60,7 +60,7 @@ def salted_join(
     hot = hot_keys(left, keys) if hot is None else hot
     if not hot:
         return left.join(right, list(keys), how)
-    per_salt = min(hot_key_rows(left.sparkSession), ceil(min(hot.values()) / HOT_KEY_SHARES))
+    per_salt = min(hot_key_rows(left.sparkSession), ceil(min(hot.values()) / MIN_SALTS))
     needed = (f"({key}L, {min(ceil(count / per_salt), MAX_SALTS)})" for key, count in hot.items())
     salts = left.sparkSession.sql(f"VALUES {', '.join(needed)} AS salts(_hash, _salts)")
     dealt = _sized(left, keys, salts).select(*left.columns, _one_of("_salts", [spread_by]))

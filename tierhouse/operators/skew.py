@@ -18,8 +18,7 @@ from tierhouse.operators.frames import named
 HOT_KEY_ROWS_SETTING = "spark.tierhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
-# Over many partitions a smaller key is hot too: one with this many times a partition's mean rows.
-HOT_KEY_SHARES = 3
+# A smaller key is hot too if it alone exceeds a partition's mean load, and this many rows.
 LEAST_HOT_KEY_ROWS = 200
 
 # The row counts of hot keys, by the key's 64-bit hash.
@@ -45,7 +44,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     summed = counts.groupBy(maybe_hot).agg(F.sum(count).alias("count"))
     largest = dict(summed.orderBy(count.desc()).limit(MAX_HOT_KEYS).collect())
     share = sum(largest.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(always_hot, HOT_KEY_SHARES * share)
+    limit = min(always_hot, share)
     return {key: size for key, size in largest.items() if key is not None and size > limit}
 
 
