@@ -18,7 +18,7 @@ from tierhouse.operators.frames import empty_frame
 from tierhouse.operators.joins import possible_matches
 from tierhouse.operators.latest import first_per_key
 from tierhouse.sources.schemas import ddl
-from tierhouse.sources.tables import Table, in_months
+from tierhouse.sources.tables import MONTH, Table, in_months
 from tierhouse.sources.versions import Marks, Version
 
 PREVIOUS = "_previous"
@@ -79,6 +79,12 @@ class KeyedTable(Table):
         """The :meth:`written_rows` of the newest version; none unless that was an upsert."""
         return self.written_rows(self.version().added or ())
 
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Rows come dealt by key, so without regrouping every task would write to every month."""
+        if self.spec.month_of:
+            rows = rows.withColumn(MONTH, self._month()).hint("rebalance", MONTH)
+        super().replace(rows, marks)
+
     def upsert(self, rows: DataFrame, read: Version, marks: Marks | None = None) -> None:
         """Store the rows that differ from version ``read``, each with its ``_previous``."""
         stored = rows.select(
