@@ -50,7 +50,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 
 def test_scores_are_calibrated_under_label_noise(spark):
-    noisy = fit_language_model(frame(spark, LABELLED, labelled(3, 2_000, noise=0.2)))
+    # A fifth of these calibrates the model, which measures the noise to about one percent.
+    noisy = fit_language_model(frame(spark, LABELLED, labelled(3, 8_000, noise=0.2)))
     found = with_language(frame(spark, LABELLED, labelled(4, 2_000, noise=0.2)), noisy).toPandas()
     accuracy = (found.lang == found.lang_pred).mean()
     assert accuracy > 0.72 and found.score.mean() == pytest.approx(accuracy, abs=0.05)

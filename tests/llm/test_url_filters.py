@@ -64,7 +64,8 @@ def test_evidence_is_shared_within_a_domain_and_a_huge_host_speaks_only_for_itse
         "h1.spam.org": "allow",
         "tied.org": "block",
     }
-    rules = [UrlRule("allow", "h1.spam.org"), *(UrlRule(way, "tied.org") for way in ("allow", "block"))]
+    rules = [UrlRule("allow", "h1.spam.org")]
+    rules += [UrlRule("allow", "tied.org"), UrlRule("block", "tied.org")]
     pages = frame(any_session, PAGES, [(None, f"http://{host}/") for host in expected] * 2)
     clashing = with_clashes(pages, "host", "bad", "verdict", "alpha")
     judged = url_verdicts(clashing, frame(any_session, OUTCOMES, known), rules)

@@ -33,13 +33,18 @@ _HELD_OUT_EVERY = 5
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted classifier. Logits count ``sharpness * words / (words + half_trust_words)``."""
+    """A fitted classifier.
+
+    Logits count ``sharpness * words / (words + half_trust_words)``. ``noise`` is the share of
+    texts whose label has nothing to do with their words, which caps the confidence.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
     sharpness: float = 1.0
     half_trust_words: float = 1.0
+    noise: float = 0.0
 
     def logits(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """A column of raw logits for each text, and the texts' numbers of words."""
@@ -54,10 +59,11 @@ class LanguageModel:
         means = sums / np.maximum(text_sums(buckets != _NO_SUBWORD), 1)
         return self.weights @ means, np.diff(words.offsets)
 
-    def log_probabilities(self, logits: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    def probabilities(self, logits: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """Calibrated, for a text that is in one of the languages."""
         trust = word_counts / (word_counts + self.half_trust_words)
-        return log_softmax(logits[:-1] * self.sharpness * trust)
+        by_words = np.exp(log_softmax(logits[:-1] * self.sharpness * trust))
+        return (1 - self.noise) * by_words + self.noise / len(self.languages)
 
 
 def fit_language_model(
@@ -103,7 +109,7 @@ def with_language(
         if not model.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), ~readable
         logits, word_counts = model.logits(texts)
-        likeliest = np.exp(model.log_probabilities(logits, word_counts).max(axis=0))
+        likeliest = model.probabilities(logits, word_counts).max(axis=0)
         scores = (likeliest * np.tanh(logits.max(axis=0)) * readable).round(6)
         names = np.array(model.languages, object)[logits[:-1].argmax(axis=0)]
         names[~readable] = UNDETERMINED
@@ -177,7 +183,7 @@ def _trained(
 
 
 def _calibrated(model: LanguageModel, examples: list[tuple[str, int]]) -> LanguageModel:
-    """The temperature with the least log-loss on held-out texts."""
+    """The temperature and noise with the least log-loss on held-out texts."""
     if not examples:
         return model
     texts, labels = zip(*examples)
@@ -187,8 +193,10 @@ def _calibrated(model: LanguageModel, examples: list[tuple[str, int]]) -> Langua
     doubt = 1 / (len(examples) + 2)
     count = len(model.languages)
     targets = (1 - doubt) * np.eye(count)[:, labels] + doubt / count
-    options = (
-        replace(model, sharpness=sharpness, half_trust_words=words)
-        for sharpness, words in product(np.geomspace(0.125, 8, 193), np.geomspace(0.5, 16, 6))
-    )
-    return max(options, key=lambda one: np.vdot(targets, one.log_probabilities(logits, lengths)))
+    grid = product(np.geomspace(0.125, 8, 31), (0.5, 2, 8), np.geomspace(0.001, 0.7, 40))
+    options = (replace(model, sharpness=s, half_trust_words=h, noise=n) for s, h, n in grid)
+
+    def likelihood(option: LanguageModel) -> float:
+        return np.vdot(targets, np.log(option.probabilities(logits, lengths)))
+
+    return max(options, key=likelihood)
