@@ -45,22 +45,19 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Co
 
 def _rewrite(table: Table, folders: list[str], target_bytes: int) -> tuple[int, int]:
     """Compact the folders of one month, and return its numbers of files before and after."""
-    sizes = {folder: _file_sizes(table, folder) for folder in folders}
-    files_before, must_fold = sum(map(len, sizes.values())), any(map(is_correction, folders))
-    chosen = [
-        folder
-        for folder, files in sizes.items()
-        if must_fold or sum(files) < len(files) * target_bytes / 2
-    ]
-    old_files = [size for folder in chosen for size in sizes[folder]]
-    file_count = ceil(sum(old_files) / target_bytes)
-    if file_count >= len(old_files) and not must_fold:
+    sizes = {folder: table.files.size(table.location(folder)) for folder in folders}
+    counts = {folder: table.files.file_count(table.location(folder)) for folder in folders}
+    files_before, must_fold = sum(counts.values()), any(map(is_correction, folders))
+    chosen = [one for one in folders if must_fold or sizes[one] < counts[one] * target_bytes / 2]
+    old_files = sum(map(counts.get, chosen))
+    file_count = ceil(sum(map(sizes.get, chosen)) / target_bytes)
+    if file_count >= old_files and not must_fold:
         return files_before, files_before
 
     written = table.write(_in_ranges(table, chosen, file_count))
     table.exchange(chosen, written, added=())
-    new_files = sum(len(_file_sizes(table, folder)) for folder in written)
-    return files_before, files_before - len(old_files) + new_files
+    new_files = sum(table.files.file_count(table.location(folder)) for folder in written)
+    return files_before, files_before - old_files + new_files
 
 
 def _in_ranges(table: Table, folders: list[str], count: int) -> DataFrame:
@@ -72,7 +69,3 @@ def _in_ranges(table: Table, folders: list[str], count: int) -> DataFrame:
     tie_break = F.col(spec.key) if spec.key else F.monotonically_increasing_id()
     rows = table.read_stored(folders).withColumn("_tie_break", tie_break)
     return rows.repartitionByRange(count, *spec.sort_by, "_tie_break")
-
-
-def _file_sizes(table: Table, folder: str) -> list[int]:
-    return [file.size for file in table.files.walk(table.location(folder))]

@@ -88,6 +88,11 @@ class Files:
         """The bytes of a file, or of all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def file_count(self, path: str) -> int:
+        """The number of data files below a folder that Spark wrote, without listing them here."""
+        count = self._system.getContentSummary(self._path(path)).getFileCount()
+        return count - self.exists(f"{path}/_SUCCESS")
+
     def folder_names(self, path: str) -> list[str]:
         return [entry.name for entry in self._entries(path) if entry.is_folder]
 
