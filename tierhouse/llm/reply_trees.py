@@ -14,6 +14,7 @@ from tierhouse.operators.joins import salted_join
 from tierhouse.operators.skew import hot_keys
 from tierhouse.sources.scratch import materialize
 
+# A tree's key is a struct, so that a null ``conv_id`` joins like any other.
 _NODE = ["tree", "node"]
 
 
@@ -46,9 +47,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     content = F.struct(score.alias("total"), F.col("parent_id").alias("ancestor"), "role", "text")
     nodes = materialize(
         messages.where(F.col("message_id").isNotNull())
-        .groupBy(F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"))
+        .groupBy("conv_id", F.col("message_id").alias("node"))
         .agg(F.max(content).alias("content"))
-        .select(*_NODE, "content.*")
+        .select(F.struct("conv_id").alias("tree"), "node", "content.*")
     )
     paths, jumps = _paths_to_roots(nodes)
     parents = nodes.select("tree", F.col("ancestor").alias("node")).distinct()
