@@ -75,6 +75,21 @@ def test_positions_run_through_all_slices(strained):
     assert_same_rows(numbered.select("place", "n"), [(place, 300 - place) for place in range(300)])
 
 
+def test_row_numbers_of_hot_null_and_repeated_keys(any_session):
+    rows = skewed_rows() + [(0, 7, -1)] * 40 + [(None, place % 9, None) for place in range(30)]
+    by_key = defaultdict(list)
+    for key, place, _ in rows:
+        by_key[key].append(place)
+    expected = [
+        (key, place, number)
+        for key, places in by_key.items()
+        for number, place in enumerate(sorted(places, reverse=True), 1)
+    ]
+    table = frame(any_session, COLUMNS, rows)
+    numbered = sequences.with_row_number(table, ["key"], [F.desc("place")], "n")
+    assert_same_rows(numbered.select("key", "place", "n"), expected)
+
+
 def test_counting_up_in_runs(spark, monkeypatch):
     monkeypatch.setattr(sequences, "NUMBERS_PER_RUN", 4)
     lasts = [1, 4, 5, 11]

@@ -63,6 +63,39 @@ def with_neighbour(
     return result.unionByName(stitched.drop("_slice", "_carried"))
 
 
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1 in ``order``. Null is a key like any other.
+
+    Equal rows of a hot key are counted first, so a flood of them is spread over many tasks too.
+    ``rows`` is read more than once.
+    """
+    ordinary_rows, hot_rows = split_hot(rows, keys)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    result = ordinary_rows.withColumn(name, number.cast("bigint"))
+    if hot_rows is None:
+        return result
+
+    def earlier(count: str, partition: Sequence[str], ordering: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*ordering)
+        return F.zeroifnull(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    counted = hot_rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    sliced = _slices(counted, [*keys, *order]).withColumn("_key", F.struct(*keys))
+    # At most one row per hot key plus one per slice.
+    carried = (
+        sliced.groupBy("_key", "_slice")
+        .agg(F.sum("_copies").alias("_size"))
+        .select("_key", "_slice", earlier("_size", ["_key"], ["_slice"]).alias("_carried"))
+    )
+    placed = sliced.withColumn("_within", earlier("_copies", ["_key", "_slice"], order))
+    stitched = placed.join(F.broadcast(carried), ["_key", "_slice"])
+    number = (F.col("_carried") + F.col("_within") + F.col("_copy")).alias(name)
+    numbered = counted_up(stitched, F.col("_copies"), "_copy").select(*rows.columns, number)
+    return result.unionByName(numbered)
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, without moving them to one task."""
     sliced = _slices(rows, order)
