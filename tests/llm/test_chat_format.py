@@ -17,6 +17,7 @@ from tierhouse.llm.chat_format import (
     unescaped,
 )
 from tierhouse.llm.reply_trees import as_reply_chains, best_branches
+from tierhouse.sources.scratch import materialize
 
 MESSAGES = "conv_id int, message_id int, parent_id int, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -27,6 +28,16 @@ def hostile_text(random: Random) -> str:
     return "".join(random.choices(pieces, k=random.randrange(8)))
 
 
+def digests_of(talks: dict) -> list[tuple]:
+    expected = []
+    for key, turns in talks.items():
+        lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
+        trained = "".join(text or "" for _, role, text in turns if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (lines, trained)]
+        expected.append((key, len(turns), digests[0], len(trained), digests[1]))
+    return expected
+
+
 def test_the_best_paths_are_those_of_a_walk_from_every_leaf(any_session):
     random, rows, expected = Random(1), [], []
     for tree, reach in ((None, 2), (1, 3), (2, 100), (3, 1)):
@@ -39,7 +50,8 @@ def test_the_best_paths_are_those_of_a_walk_from_every_leaf(any_session):
                 path.insert(0, parents[path[0]])
         ranked = sorted((-sum(map(scores.get, p)) / len(p), -len(p), p[-1], p) for p in paths)
         for rank, (loss, *_, path) in enumerate(ranked[:3], 1):
-            expected += [(tree, rank, -loss, turn, "user", str(n)) for turn, n in enumerate(path)]
+            branch = tree, rank, -loss, len(path)
+            expected += [(*branch, turn, "user", str(n)) for turn, n in enumerate(path)]
     assert_same_rows(best_branches(frame(any_session, MESSAGES, rows * 2), 3), expected)
 
 
@@ -75,14 +87,24 @@ def test_hostile_null_tied_and_long_turns_are_read_back_exactly(spark):
     talks[None] = [(0, None, None), *[(1, "assistant", "a")] * 2, (1, "user", ""), (None, "b", "c")]
     talks[-1] = [(0, "assistant", "long <s> " * 100_000), (1, "assistant", None)]
     rows = [(key, *one) for key, turns in talks.items() for one in reversed(turns)]
-    expected = []
-    for key, turns in talks.items():
-        lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
-        trained = "".join(text or "" for _, role, text in turns if role == "assistant")
-        digests = [sha256(text.encode()).hexdigest() for text in (lines, trained)]
-        expected.append((key, len(turns), digests[0], len(trained), digests[1]))
-    found = read_back(format_reply_trees(as_reply_chains(frame(spark, TURNS, rows))))
-    assert_same_rows(found.drop("formatted_chars"), expected)
+    table = with_clashes(frame(spark, TURNS, rows), "message_id", "section", "offset")
+    found = read_back(format_reply_trees(as_reply_chains(table)))
+    assert_same_rows(found.drop("formatted_chars"), digests_of(talks))
+
+
+def test_a_huge_conversation_is_cut_into_rows_that_join_to_the_whole(spark):
+    random = Random(4)
+    huge = [(n, random.choice(["user", "assistant"]), hostile_text(random)) for n in range(200)]
+    talks = {None: huge + [(200, "assistant", "again")] * 50, 1: [(0, "assistant", "short")]}
+    rows = [(key, *one) for key, turns in talks.items() for one in reversed(turns)]
+    messages = as_reply_chains(frame(spark, TURNS, rows))
+    cut = materialize(format_reply_trees(messages, row_turns=40, row_chars=500))
+    assert_same_rows(read_back(cut).drop("formatted_chars"), digests_of(talks))
+
+    parts = cut.where("NOT is_whole").orderBy("first_turn").collect()
+    assert len(parts) > 250 / 40 and max(len(part.formatted) for part in parts) < 700
+    whole = format_reply_trees(messages).where("conv_id IS NULL AND is_whole").first()
+    assert "".join(part.formatted for part in parts) == whole.formatted
 
 
 def test_an_empty_table_gives_no_rows(spark):

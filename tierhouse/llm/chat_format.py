@@ -15,10 +15,16 @@ the backslashes out restores it exactly.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import add, itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.llm.batches import Columns, map_partitions, records
 from tierhouse.llm.reply_trees import best_branches
 
 START, ROLE_START, ROLE_END, TURN_END = "<s>", "<|", "|>\n", "</s>\n"
@@ -27,36 +33,48 @@ CONTROL_STRINGS = ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]")
 TRAINED_ROLE = "assistant"
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int = 1, row_turns: int = 10_000, row_chars: int = 2**22
+) -> DataFrame:
     """One formatted conversation for each of the :func:`best_branches` of every tree.
 
-    Returns ``conv_id``, ``branch``, ``branch_score``, ``formatted`` and ``loss_spans``. A span is
-    the ``start``, from 0, and ``length`` in code points of one assistant text, without the marks
-    around it. A null role or text is written as an empty one. A conversation becomes one string,
-    so it must fit into one row; the tree that it comes from may be of any size.
+    Returns ``conv_id``, ``branch``, ``branch_score``, ``first_turn``, ``is_whole``, ``formatted``
+    and ``loss_spans``. A span is the ``start``, from 0, and ``length`` in code points of one
+    assistant text in ``formatted``, without the marks around it. A null role or text is written
+    as an empty one, and an empty table gives no rows.
+
+    A conversation is one row, which ``is_whole``, unless it has more than ``row_turns`` turns or
+    about ``row_chars`` characters. It is then cut between turns into several rows, which give the
+    whole text when joined in the order of ``first_turn``. So no task ever holds a huge one.
     """
     head = F.concat(F.lit(ROLE_START), escaped(F.col("role")), F.lit(ROLE_END))
-    keys = "conv_id", "branch", "branch_score"
+    opening = F.when(F.col("turn") == 0, START).otherwise("")
+    keys = "conv_id", "branch", "branch_score", "n_turns", "section"
     so_far = Window.partitionBy(*keys).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length("rendered")).over(so_far) + len(START) - len(TURN_END)
-    span = F.struct((end - F.col("length")).alias("start"), "length")
+    span = F.struct((F.col("end") - len(TURN_END) - F.col("length")).alias("start"), "length")
     rendered = F.sort_array(F.collect_list(F.struct("turn", "rendered"))).rendered
+    in_row = F.transform("spans", lambda one: one.withField("start", one.start - F.col("offset")))
     return (
         best_branches(messages, branches)
-        .withColumn("text", escaped(F.col("text")))
+        .withColumns({"text": escaped(F.col("text")), "section": F.expr(f"turn div {row_turns:d}")})
         .select(
             *keys,
             "turn",
-            "role",
-            F.concat(head, "text", F.lit(TURN_END)).alias("rendered"),
+            (F.col("role") == TRAINED_ROLE).alias("is_trained"),
+            F.concat(opening, head, "text", F.lit(TURN_END)).alias("rendered"),
             F.length("text").cast("bigint").alias("length"),
         )
-        .withColumn("span", F.when(F.col("role") == TRAINED_ROLE, span))
-        .groupBy(*keys)
+        .withColumn("end", F.sum(F.length("rendered")).over(so_far))
+        .withColumn("offset", F.col("end") - F.length("rendered"))
+        .groupBy(*keys, F.floor(F.col("offset") / row_chars))
         .agg(
-            F.concat(F.lit(START), F.array_join(rendered, "")).alias("formatted"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
+            F.min("turn").alias("first_turn"),
+            F.min("offset").alias("offset"),
+            (F.count("*") == F.col("n_turns")).alias("is_whole"),
+            F.array_join(rendered, "").alias("formatted"),
+            F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("spans"),
         )
+        .select(*keys[:3], "first_turn", "is_whole", "formatted", in_row.alias("loss_spans"))
     )
 
 
@@ -92,21 +110,48 @@ def read_back(conversations: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests by which formatted conversations can be checked against a source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn, and
-    ``loss_sha256`` the :func:`trained_text`.
+    ``loss_sha256`` the :func:`trained_text`. Rows are parsed where they lie. As a SHA-256 digest
+    cannot be computed in parts, those of a cut conversation then stream through one task in order.
     """
     formatted = F.col("formatted")
-    read = conversations.select(
-        "conv_id",
-        parsed_turns(formatted).alias("turns"),
-        trained_text(formatted, F.col("loss_spans")).alias("trained"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
-    )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read.select(
+    read = conversations.withColumns(
+        {"turns": parsed_turns(formatted), "trained": trained_text(formatted, F.col("loss_spans"))}
+    ).withColumns(
+        {
+            "lines": F.array_join(lines, ""),
+            "n_turns": F.size("turns").cast("bigint"),
+            "loss_chars": F.length("trained").cast("bigint"),
+            "formatted_chars": F.length(formatted).cast("bigint"),
+        }
+    )
+    whole = read.where("is_whole").select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+    contents = F.array("lines", "trained").cast("array<binary>").alias("contents")
+    sizes = F.array("n_turns", "loss_chars", "formatted_chars").alias("sizes")
+    parts = (
+        read.where("NOT is_whole")
+        .select("conv_id", "branch", "first_turn", contents, sizes)
+        .repartition("conv_id", "branch")
+        .sortWithinPartitions("conv_id", "branch", "first_turn")
+    )
+    fields = ", ".join(map(" ".join, whole.dtypes))
+    return whole.union(map_partitions(parts, _digest_parts, fields))
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for (conv_id, _), parts in groupby(records(batches), itemgetter(0, 1)):
+        of_turns, of_loss, totals = sha256(), sha256(), (0, 0, 0)
+        for *_, (lines, trained), sizes in parts:
+            of_turns.update(lines)
+            of_loss.update(trained)
+            totals = tuple(map(add, totals, sizes))
+        n_turns, loss_chars, all_chars = totals
+        row = conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), all_chars
+        yield [[value] for value in row]

@@ -11,21 +11,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import salted_join
+from tierhouse.operators.sequences import with_row_number
 from tierhouse.operators.skew import hot_keys
 from tierhouse.sources.scratch import materialize
 
 # A tree's key is a struct, so that a null ``conv_id`` joins like any other.
 _NODE = ["tree", "node"]
+_PATH = ["branch", "branch_score", "n_turns"]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each answering the last.
 
     No row is lost: null turns come last, and rows with equal turns are ordered by role and text.
+    A huge conversation is numbered in slices, by many tasks. Other columns are ignored.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    number = F.row_number().over(order).cast("bigint")
-    return turns.select("conv_id", number.alias("message_id"), "role", "text").withColumns(
+    content = "turn", "role", "text"
+    order = list(map(F.asc_nulls_last, content))
+    numbered = with_row_number(turns.select("conv_id", *content), ["conv_id"], order, "message_id")
+    return numbered.select("conv_id", "message_id", "role", "text").withColumns(
         {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
     )
 
@@ -34,9 +38,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The turns of each tree's best ``branches`` paths from a root to a leaf.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-    The result has ``conv_id``, ``branch`` (its rank, from 1), ``branch_score``, ``turn`` (from 0),
-    ``role`` and ``text``. Paths rank by their messages' mean score, then by length, then by the
-    smaller id of the leaf.
+    The result has ``conv_id``, ``branch`` (its rank, from 1), ``branch_score``, ``n_turns``,
+    ``turn`` (from 0), ``role`` and ``text``. Paths rank by their messages' mean score, then by
+    length, then by the smaller id of the leaf.
 
     A null or NaN score counts as 0, and a null ``conv_id`` is a tree like any other. A message
     whose parent is null or absent is a root. Of rows with one id, that with the best score counts.
@@ -59,16 +63,16 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         .withColumn("branch_score", F.round(F.col("total") / F.col("length"), 9))
         .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= branches)
-        .select("tree", "branch", "branch_score", "node", (F.col("length") - 1).alias("turn"))
+        .withColumns({"n_turns": F.col("length"), "turn": F.col("length") - 1})
+        .select(*_NODE, *_PATH, "turn")
     )
     # Each turn lies a sum of different powers of two above the leaf, so it is reached just once.
     for power, jump in reversed(list(enumerate(jumps))):
         above = F.struct(F.col("ancestor").alias("node"), (F.col("turn") - 2**power).alias("turn"))
         both = F.inline(F.array(F.struct("node", "turn"), above))
         joined = turns.join(jump, _NODE, "left")
-        turns = joined.select("tree", "branch", "branch_score", both).where("turn >= 0")
-    columns = "tree.conv_id", "branch", "branch_score", "turn", "role", "text"
-    return turns.join(nodes, _NODE).select(*columns)
+        turns = joined.select("tree", *_PATH, both).where("turn >= 0")
+    return turns.join(nodes, _NODE).select("tree.conv_id", *_PATH, "turn", "role", "text")
 
 
 def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
