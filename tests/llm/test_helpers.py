@@ -6,12 +6,16 @@ import re
 from itertools import pairwise
 from random import Random
 
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, plan_of, rows_of
 from tierhouse.llm.batches import BATCH_BYTES, with_results
+from tierhouse.llm.queries import standard_pieces
 from tierhouse.llm.sampling import labelled_sample
+from tierhouse.llm.sentences import split_sentences
 from tierhouse.llm.tables import with_label
-from tierhouse.llm.words import non_blank, split_words
+from tierhouse.llm.words import Words, alphabetic, non_blank, split_words
 
 
 def test_words_are_those_of_a_regular_expression_and_hash_alike_in_any_batch():
@@ -26,6 +30,27 @@ def test_words_are_those_of_a_regular_expression_and_hash_alike_in_any_batch():
     assert split_words(["ab"], non_blank).hashes().tolist() == [hashes["ab"]]
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 50])
+def test_reading_a_text_in_stretches_changes_no_word_sentence_or_token(monkeypatch, stretch):
+    random, pieces = Random(2), standard_pieces()
+    noise = ("".join(random.choices("aab é*.!   \n\t▁", k=120)) for _ in range(20))
+    texts = [*ODD_TEXTS[1:], " " * 99, "ends with a blank ", prose(random, 300), *noise]
+
+    def listed(words: Words) -> tuple:
+        return words.spellings(), words.codes.tolist(), words.offsets.tolist()
+
+    def readings(text: str) -> list:
+        (sentences, counts), (ids, offsets) = split_sentences([text]), pieces.encode([text])
+        assert pieces.decode(ids, offsets) == [text]
+        by_fold = (listed(split_words([text], fold)) for fold in (non_blank, alphabetic))
+        return [*by_fold, listed(sentences), counts.tolist(), ids.tolist(), offsets.tolist()]
+
+    at_once = list(map(readings, texts))
+    monkeypatch.setattr("tierhouse.llm.words.STRETCH_CHARACTERS", stretch)
+    monkeypatch.setattr("tierhouse.llm.sentence_pieces._IDS_AT_ONCE", stretch)
+    assert list(map(readings, texts)) == at_once
+
+
 def test_texts_come_whole_in_bounded_portions_and_are_computed_once(spark):
     lengths = [BATCH_BYTES // 3] * 7 + [2 * BATCH_BYTES]
 

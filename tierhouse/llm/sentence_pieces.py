@@ -31,11 +31,15 @@ from tierhouse.llm.arrays import (
 )
 from tierhouse.llm.batches import BATCH_BYTES, Columns, with_results
 from tierhouse.llm.double_array import NOTHING, DoubleArrayTrie, build_trie
+from tierhouse.llm.words import is_one_huge, stretches
 
 WHITESPACE_MARKER = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 # How far a character without a piece scores below the worst piece.
 FALLBACK_PENALTY = 10.0
+# The blank that starts a word. Left out at a cut, it returns as the next stretch's marker.
+_WORD_GAP = r"(?<=[^ ]) (?!\Z)"
+_IDS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,22 @@ class PieceModel:
         A text starts with a marker, as if a blank stood before it. Each different word of the
         batch is searched once. Of equally good cuts, that with the longer last piece wins.
         """
+        if self.spans_words or not is_one_huge(texts):
+            return self._encode(texts)
+        ids = np.concatenate([self._encode([part])[0] for part in stretches(*texts, _WORD_GAP)])
+        return ids, offsets_of([len(ids)])
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The texts of runs of ids. Markers become blanks, except one that starts a text."""
+        size = len(self.scores)
+        ids = np.where((ids >= 0) & (ids < size), ids, size)
+        starts, lengths = self.surface_offsets, np.diff(self.surface_offsets)
+        parts = np.array_split(ids, len(ids) // _IDS_AT_ONCE + 1)
+        data = b"".join(self.surfaces[ranges(starts[part], lengths[part])] for part in parts)
+        bounds = pairwise(offsets_of(run_sums(lengths[ids], offsets)).tolist())
+        return [data[a:b].removeprefix(b" ").decode(errors="replace") for a, b in bounds]
+
+    def _encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [f" {text}".encode() if text else b"" for text in texts]
         data = np.frombuffer(b"".join(encoded), np.uint8)
         text_offsets = offsets_of(list(map(len, encoded)))
@@ -70,15 +90,6 @@ class PieceModel:
         offsets = offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
         return ids[ranges(id_offsets[codes], counts)], offsets
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
-        """The texts of runs of ids. Markers become blanks, except one that starts a text."""
-        size = len(self.scores)
-        ids = np.where((ids >= 0) & (ids < size), ids, size)
-        lengths = np.diff(self.surface_offsets)[ids]
-        data = self.surfaces[ranges(self.surface_offsets[ids], lengths)].tobytes()
-        bounds = pairwise(offsets_of(lengths)[offsets].tolist())
-        return [data[a:b].removeprefix(b" ").decode(errors="replace") for a, b in bounds]
-
     def _search(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best ids for each run of bytes, and their offsets."""
         characters = np.flatnonzero(data & 0xC0 != 0x80)

@@ -12,15 +12,33 @@ from dataclasses import replace
 import numpy as np
 
 from tierhouse.llm.arrays import distinct, offsets_of, owners, ranges
-from tierhouse.llm.words import SEPARATOR, Words, alphabetic, code_points, folded, words_of
+from tierhouse.llm.words import (
+    SEPARATOR,
+    Words,
+    alphabetic,
+    code_points,
+    end_to_end,
+    folded,
+    is_one_huge,
+    stretches,
+    words_of,
+)
 
 # A longer sentence is read as several, so that a word weighs alike wherever it stands.
 MAX_SENTENCE_WORDS = 16
 _SKIPPED = -2
+_SENTENCE_GAP = r"\n|(?<=[.!?]) "
 
 
 def split_sentences(texts: Sequence[str]) -> tuple[Words, np.ndarray]:
     """The words of every sentence that has any, and the offsets of each text's sentences."""
+    if not is_one_huge(texts):
+        return _split(texts)
+    sentences = end_to_end([_split([stretch])[0] for stretch in stretches(*texts, _SENTENCE_GAP)])
+    return sentences, offsets_of([len(sentences.offsets) - 1])
+
+
+def _split(texts: Sequence[str]) -> tuple[Words, np.ndarray]:
     points, text_offsets = code_points(texts)
     characters = folded(points, _fold)
     before = np.roll(points, 1)

@@ -1,13 +1,15 @@
 """Splitting a batch of texts into words inside a task, with no Python object per word.
 
 Each different word of a batch is held once, so what depends only on its spelling is computed once.
+A huge text is split one stretch at a time, which bounds the arrays of characters.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -16,8 +18,9 @@ from tierhouse.llm.arrays import distinct_runs, mix, offsets_of, ranges, run_sum
 
 SEPARATOR = -1
 WORD_EDGE = ord(" ")
+STRETCH_CHARACTERS = 2**20
 
-# Gives a character's code point within a word, or SEPARATOR. A line feed must be a separator.
+# Gives a character's code point within a word, or SEPARATOR. Blanks and line feeds must separate.
 Fold = Callable[[str], int]
 
 
@@ -77,8 +80,40 @@ class Words:
 
 def split_words(texts: Sequence[str], fold: Fold) -> Words:
     """The words of whole texts."""
-    points, offsets = code_points(texts)
-    return words_of(folded(points, fold), offsets)
+
+    def split(batch: Sequence[str]) -> Words:
+        points, offsets = code_points(batch)
+        return words_of(folded(points, fold), offsets)
+
+    if not is_one_huge(texts):
+        return split(texts)
+    words = end_to_end([split([stretch]) for stretch in stretches(*texts, gap=r"[ \n]")])
+    return replace(words, offsets=words.offsets[[0, -1]])
+
+
+def is_one_huge(texts: Sequence[str]) -> bool:
+    """Whether a batch is a single text of several stretches. Batches of more are bounded anyway."""
+    return len(texts) == 1 and len(texts[0]) > STRETCH_CHARACTERS
+
+
+def stretches(text: str, gap: str) -> Iterator[str]:
+    """Cut a text at the first match of ``gap`` after every ``STRETCH_CHARACTERS``, omitting it."""
+    pattern, start = re.compile(gap), 0
+    while found := pattern.search(text, start + STRETCH_CHARACTERS):
+        yield text[start : found.start()]
+        start = found.end()
+    yield text[start:]
+
+
+def end_to_end(parts: Sequence[Words]) -> Words:
+    """The texts or sentences of all parts, with one code for each different word."""
+    letters = np.concatenate([part.letters for part in parts])
+    word_lengths = np.concatenate([np.diff(part.letter_offsets) for part in parts])
+    numbers, *vocabulary = distinct_runs(letters, offsets_of(word_lengths))
+    firsts = offsets_of([part.vocabulary_size for part in parts])
+    codes = np.concatenate([numbers[first + part.codes] for first, part in zip(firsts, parts)])
+    lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+    return Words(codes, *vocabulary, offsets_of(lengths))
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
