@@ -8,7 +8,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashes
-from tests.support import applied, assert_same_rows, frame, rows_of
+from tests.support import applied, assert_same_rows, frame, plan_of, rows_of
 from tierhouse.llm.chat_format import (
     CONTROL_STRINGS,
     escaped,
@@ -76,6 +76,11 @@ def test_the_template_and_its_loss_mask(spark):
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["no"]
 
 
+def test_stored_texts_of_small_trees_are_shuffled_once(spark):
+    rows = [(tree, n, n - 1, "assistant", "hello", 0.5) for tree in range(9) for n in range(2)]
+    assert plan_of(format_reply_trees(frame(spark, MESSAGES, rows))).count("Exchange (") == 1
+
+
 def test_hostile_null_tied_and_long_turns_are_read_back_exactly(spark):
     random = Random(3)
 

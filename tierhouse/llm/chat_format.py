@@ -49,7 +49,7 @@ def format_reply_trees(
     """
     head = F.concat(F.lit(ROLE_START), escaped(F.col("role")), F.lit(ROLE_END))
     opening = F.when(F.col("turn") == 0, START).otherwise("")
-    keys = "conv_id", "branch", "branch_score", "n_turns", "section"
+    keys = "conv_id", "branch", "n_turns", "section"
     so_far = Window.partitionBy(*keys).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     span = F.struct((F.col("end") - len(TURN_END) - F.col("length")).alias("start"), "length")
     rendered = F.sort_array(F.collect_list(F.struct("turn", "rendered"))).rendered
@@ -59,6 +59,7 @@ def format_reply_trees(
         .withColumns({"text": escaped(F.col("text")), "section": F.expr(f"turn div {row_turns:d}")})
         .select(
             *keys,
+            "branch_score",
             "turn",
             (F.col("role") == TRAINED_ROLE).alias("is_trained"),
             F.concat(opening, head, "text", F.lit(TURN_END)).alias("rendered"),
@@ -68,13 +69,15 @@ def format_reply_trees(
         .withColumn("offset", F.col("end") - F.length("rendered"))
         .groupBy(*keys, F.floor(F.col("offset") / row_chars))
         .agg(
+            F.max("branch_score").alias("branch_score"),
             F.min("turn").alias("first_turn"),
             F.min("offset").alias("offset"),
             (F.count("*") == F.col("n_turns")).alias("is_whole"),
             F.array_join(rendered, "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("spans"),
         )
-        .select(*keys[:3], "first_turn", "is_whole", "formatted", in_row.alias("loss_spans"))
+        .withColumn("loss_spans", in_row)
+        .select(*keys[:2], "branch_score", "first_turn", "is_whole", "formatted", "loss_spans")
     )
 
 

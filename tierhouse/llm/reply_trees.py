@@ -2,7 +2,7 @@
 
 Paths are found by pointer jumping. Each self-join doubles the stretch of ancestors that a message
 knows, so a depth of d takes log2(d) joins. Only ids and sums go through these joins. The texts are
-joined once, to the messages on the chosen paths.
+attached once, to the messages on the chosen paths.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.operators.frames import union_all
 from tierhouse.operators.joins import salted_join
 from tierhouse.operators.sequences import with_row_number
 from tierhouse.operators.skew import hot_keys
@@ -55,7 +56,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         .agg(F.max(content).alias("content"))
         .select(F.struct("conv_id").alias("tree"), "node", "content.*")
     )
-    paths, jumps = _paths_to_roots(nodes)
+    has_large_tree = bool(hot_keys(nodes, ["tree"]))
+    paths, jumps = _paths_to_roots(nodes, has_large_tree)
     parents = nodes.select("tree", F.col("ancestor").alias("node")).distinct()
     ranking = Window.partitionBy("tree").orderBy(*map(F.desc, ("branch_score", "length")), "node")
     turns = (
@@ -72,13 +74,29 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         both = F.inline(F.array(F.struct("node", "turn"), above))
         joined = turns.join(jump, _NODE, "left")
         turns = joined.select("tree", *_PATH, both).where("turn >= 0")
-    return turns.join(nodes, _NODE).select("tree.conv_id", *_PATH, "turn", "role", "text")
+    return _with_texts(materialize(turns), nodes, has_large_tree)
 
 
-def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _with_texts(turns: DataFrame, nodes: DataFrame, has_large_tree: bool) -> DataFrame:
+    """Group each message with its places, of which it has at most one on every chosen path.
+
+    Unlike a join, this can leave each tree in one partition, so formatting needs no more shuffle.
+    """
+    places = turns.select("tree.conv_id", "node", F.struct(*_PATH, "turn").alias("place"))
+    stacked = union_all([places, nodes.select("tree.conv_id", "node", "role", "text")])
+    content = (F.max(name).alias(name) for name in ("role", "text"))
+    return (
+        (stacked if has_large_tree else stacked.repartition("conv_id"))
+        .groupBy("conv_id", "node")
+        .agg(F.collect_list("place").alias("places"), *content)
+        .select("conv_id", F.inline("places"), "role", "text")
+    )
+
+
+def _paths_to_roots(nodes: DataFrame, has_large_tree: bool) -> tuple[DataFrame, list[DataFrame]]:
     """Each message's path as ``length`` and ``total`` score, and its ancestors 1, 2, 4, … above."""
     # Only a large tree can have an ancestor that very many messages point to.
-    hot = None if hot_keys(nodes, ["tree"]) else {}
+    hot = None if has_large_tree else {}
     spans = nodes.select(*_NODE, "ancestor", "total", F.lit(1).cast("bigint").alias("length"))
     jumps, before = [], None
     while True:
