@@ -35,6 +35,16 @@ def test_probabilities_over_all_symbols_add_up_to_one(network):
     assert np.exp(network.log_probabilities(contexts, np.arange(SYMBOLS))).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("shift", [-500, -25, 25, 500])
+def test_probabilities_survive_any_common_shift_of_the_logits(network, shift):
+    shifted = WindowNetwork(network.parameters.astype(np.float32))
+    shifted.to_group[:, -1] += shift
+    shifted.to_member[::2, :, -1] -= shift
+    examples = np.tile([5, 900, SYMBOLS, 17], (SYMBOLS, 1)), np.arange(SYMBOLS)[::-1]
+    expected = network.log_probabilities(*examples)
+    assert shifted.log_probabilities(*examples) == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_gradient_equals_finite_differences(network):
     random = np.random.default_rng(2)
     examples = random.integers(40, size=(200, 2 * RADIUS)), random.integers(SYMBOLS, size=200)

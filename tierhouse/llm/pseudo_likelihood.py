@@ -31,7 +31,6 @@ SLOTS = 2**20
 SHARED_SYMBOLS = 512
 _PRIOR_COUNT = 0.01
 _TRAINING_BATCH = 2_048
-_SCORING_BATCH = 4_096
 _FAN_IN = 16
 _REPLICA = "number bigint, tokens bigint, parameters array<float>"
 
@@ -60,12 +59,8 @@ class MaskedModel:
     def token_log_probabilities(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The log-probability of every token given both its sides, and the texts' offsets."""
         slots, offsets = _slots(texts)
-        contexts, targets = self.windows(slots, offsets)
-        result = self.log_shares[slots].astype(np.float64)
-        for start in range(0, len(slots), _SCORING_BATCH):
-            part = slice(start, start + _SCORING_BATCH)
-            result[part] += self.network.log_probabilities(contexts[part], targets[part])
-        return result, offsets
+        of_symbols = self.network.log_probabilities(*self.windows(slots, offsets))
+        return of_symbols + self.log_shares[slots], offsets
 
 
 def fit_masked_model(

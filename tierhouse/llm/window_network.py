@@ -3,12 +3,11 @@
 The neighbours' embeddings are concatenated and passed through one tanh layer. The output is a
 softmax in two steps, first over ``GROUPS`` groups and then over the ``GROUP_SIZE`` symbols of one
 group (Goodman, 2001), which is exactly normalised at the cost of 128 logits instead of 4,096.
-Logits have one column for each example, and are worked on in place to stay in the CPU's cache.
+Layers have one column for each example, and are worked on in place to stay in the CPU's cache.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import pairwise
 from math import prod
 
@@ -33,6 +32,10 @@ _SHAPES = (
 )
 _BOUNDS = offsets_of([prod(shape) for shape in _SHAPES])
 PARAMETERS = int(_BOUNDS[-1])
+# While every softmax's greatest logit is this near to zero, its sum fits a 32-bit float unshifted.
+_SAFE_LOGIT = 30
+_SCORED_AT_ONCE = 1_024
+_PAIRS_OF_SYMBOL = np.arange((SYMBOLS + 1) * EMBEDDING // 2).reshape(SYMBOLS + 1, -1)
 
 
 class WindowNetwork:
@@ -59,58 +62,83 @@ class WindowNetwork:
         return network
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target, given its row of ``2 * RADIUS`` neighbours."""
-        order = np.argsort(targets, kind="stable")
-        *_, logits, wanted = self._forward(contexts.take(order, axis=0), targets[order])
-        result, numerators = np.empty(len(targets)), logits.take(wanted)
-        denominators = np.log(np.exp(logits, out=logits).sum(axis=1))
-        result[order] = (numerators - denominators).sum(axis=0)
+        """The log-probability of each target, given its row of ``2 * RADIUS`` neighbours.
+
+        Examples are taken in the order of their targets, so each step meets only a few groups.
+        """
+        order, result = np.argsort(targets, kind="stable"), np.empty(len(targets))
+        for start in range(0, len(order), _SCORED_AT_ONCE):
+            part = order[start : start + _SCORED_AT_ONCE]
+            _, hidden = self._hidden_layer(contexts.take(part, axis=0))
+            logits = self._logits(hidden, _columns_by_group(targets[part]))
+            numerators = logits.take(_cells_of(targets[part]))
+            denominators = np.log(np.exp(logits, out=logits).sum(axis=1))
+            result[part] = (numerators - denominators).sum(axis=0)
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, by backpropagation."""
         order = np.argsort(targets, kind="stable")
         contexts, targets = contexts.take(order, axis=0), targets[order]
-        inputs, hidden, errors, wanted = self._forward(contexts, targets)
+        groups = _columns_by_group(targets)
+        inputs, hidden = self._hidden_layer(contexts)
+        errors = self._logits(hidden, groups)
         np.exp(errors, out=errors)
         errors *= 1 / errors.sum(axis=1, keepdims=True)
-        errors.reshape(-1)[wanted] -= 1
+        errors.reshape(-1)[_cells_of(targets)] -= 1
         group_error, member_error = errors
 
-        slopes, hidden_error = WindowNetwork(np.zeros_like(self.parameters)), np.empty_like(hidden)
-        for group, own in _columns_by_group(targets):
-            np.matmul(member_error[:, own], hidden[own], out=slopes.to_member[group])
-            np.matmul(member_error[:, own].T, self.to_member[group], out=hidden_error[own])
-        np.matmul(group_error, hidden, out=slopes.to_group)
-        hidden_error += group_error.T @ self.to_group
-        hidden_error *= 1 - hidden**2
-        slopes.to_hidden[:, :-1] = hidden_error[:, :-1].T @ inputs
-        slopes.to_hidden[:, -1] = hidden[:, -1] @ hidden_error[:, :-1]
-        by_dimension = self.to_hidden[:, :-1].reshape(HIDDEN, -1, EMBEDDING).T.reshape(-1, HIDDEN)
-        input_errors = (by_dimension @ hidden_error[:, :-1].T).reshape(EMBEDDING, -1)
-        symbols = contexts.T.ravel().astype(np.intp)
-        for dimension, error in enumerate(input_errors):
-            slopes.embeddings[:, dimension] = np.bincount(symbols, error, len(self.embeddings))
+        slopes, units = WindowNetwork(np.zeros_like(self.parameters)), hidden[:-1]
+        unit_error, from_member = np.empty_like(units), self.to_member[:, :, :-1].transpose(0, 2, 1)
+        for group, own in groups.items():
+            error = member_error[:, own]
+            np.matmul(error, hidden[:, own].T, out=slopes.to_member[group])
+            np.matmul(from_member[group], error, out=unit_error[:, own])
+        np.matmul(group_error, hidden.T, out=slopes.to_group)
+        unit_error += self.to_group[:, :-1].T @ group_error
+        unit_error *= np.subtract(1, np.square(units, out=units), out=units)
+        np.matmul(unit_error, inputs, out=slopes.to_hidden[:, :-1])
+        slopes.to_hidden[:, -1] = unit_error.sum(axis=1)
+        input_error = np.matmul(unit_error.T, self.to_hidden[:, :-1], out=inputs)
+        _add_to_rows(slopes.embeddings, contexts, input_error)
         return slopes.parameters
 
-    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For sorted targets: inputs, hidden layer, both steps' logits, and the targets' cells."""
-        count = len(targets)
-        inputs = self.embeddings.take(contexts, axis=0).reshape(count, -1)
-        weights = np.pad(self.to_hidden.T, ((0, 0), (0, 1)))
-        hidden = inputs @ weights[:-1]
-        np.tanh(np.add(hidden, weights[-1], out=hidden), out=hidden)
-        hidden[:, -1] = 1
-        logits = np.empty((2, GROUPS, count), inputs.dtype)
-        np.matmul(self.to_group, hidden.T, out=logits[0])
-        for group, own in _columns_by_group(targets):
-            np.matmul(self.to_member[group], hidden[own].T, out=logits[1, :, own])
-        logits -= logits.max(axis=1, keepdims=True)
-        groups, members = np.divmod(targets.astype(np.intp), GROUP_SIZE)
-        cells = np.array([groups, GROUPS + members]) * count + np.arange(count)
-        return inputs, hidden, logits, cells
-
-
-def _columns_by_group(targets: np.ndarray) -> Iterator[tuple[int, slice]]:
+    def _hidden_layer(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of inputs and a column of hidden values for each example."""
+        inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+        hidden = np.empty((HIDDEN + 1, len(contexts)), inputs.dtype)
+        units = np.matmul(self.to_hidden[:, :-1], inputs.T, out=hidden[:-1])
+        np.tanh(np.add(units, self.to_hidden[:, -1:], out=units), out=units)
+        hidden[-1] = 1
+        return inputs, hidden
+
+    def _logits(self, hidden: np.ndarray, groups: dict[int, slice]) -> np.ndarray:
+        """The logits of all groups, and of the members of each example's own group."""
+        logits = np.empty((2, GROUPS, hidden.shape[1]), hidden.dtype)
+        of_groups, of_members = logits
+        np.matmul(self.to_group, hidden, out=of_groups)
+        for group, own in groups.items():
+            np.matmul(self.to_member[group], hidden[:, own], out=of_members[:, own])
+        peaks = logits.max(axis=1, keepdims=True)
+        if np.abs(peaks).max() > _SAFE_LOGIT:
+            logits -= peaks
+        return logits
+
+
+def _columns_by_group(targets: np.ndarray) -> dict[int, slice]:
+    """Where each group lies among sorted targets."""
     bounds = pairwise(np.searchsorted(targets, np.arange(GROUPS + 1) * GROUP_SIZE).tolist())
-    return ((group, slice(a, b)) for group, (a, b) in enumerate(bounds) if a < b)
+    return {group: slice(a, b) for group, (a, b) in enumerate(bounds) if a < b}
+
+
+def _cells_of(targets: np.ndarray) -> np.ndarray:
+    """The places of each target's group and member among the flattened logits."""
+    groups, members = np.divmod(targets.astype(np.intp), GROUP_SIZE)
+    return np.array([groups, GROUPS + members]) * len(targets) + np.arange(len(targets))
+
+
+def _add_to_rows(embeddings: np.ndarray, symbols: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at`` for whole rows. Read as complex numbers, two values are added in each step."""
+    pair = np.result_type(values, np.complex64)
+    places = _PAIRS_OF_SYMBOL.take(symbols, axis=0).ravel()
+    np.add.at(embeddings.view(pair).reshape(-1), places, values.view(pair).reshape(-1))
