@@ -26,7 +26,8 @@ ITEMS = "item_id bigint, question string, answer string"
 
 
 @pytest.mark.parametrize(("block_entries", "threshold"), [(1, 0.5), (4, 0.3), (64, 0.5), (7, 1.0)])
-def test_wand_retrieves_exactly_what_exhaustive_scoring_does(block_entries, threshold):
+@pytest.mark.parametrize("left_out", [0, 0.5, 0.99])
+def test_wand_retrieves_exactly_what_exhaustive_scoring_does(block_entries, threshold, left_out):
     random = np.random.default_rng(1)
     entries = [random.zipf(1.3, random.integers(1, 40)) % 500 for _ in range(200)]
     queries = [set(random.zipf(1.3, size) % 500) for size in range(250)] + list(map(set, entries))
@@ -42,12 +43,23 @@ def test_wand_retrieves_exactly_what_exhaustive_scoring_does(block_entries, thre
         shares = (sum(map(weights.get, query & weights.keys())) / total for query in queries)
         expected += [(q, number, s) for q, s in enumerate(shares) if round(s, 9) >= threshold]
 
-    index = build_index(entries, block_entries)
+    index = build_index(entries, block_entries, common_share=left_out * threshold)
     known = [list(query & holders.keys()) for query in queries]
     terms = index.term_numbers(np.array([term for query in known for term in query]))
     assert_same_rows(index.search(terms, offsets_of(list(map(len, known))), threshold), expected)
 
 
+def test_words_that_all_entries_share_lead_to_no_block():
+    index = build_index([np.array([0, 1, 2, 10 + n, 10_000 + n]) for n in range(2_000)])
+    common = index.term_numbers(np.arange(3))
+    assert not np.diff(index.rare.term_offsets)[common].any()
+    assert list(np.diff(index.complete.term_offsets)[common]) == [500] * 3
+    query = index.term_numbers(np.array([0, 1, 2, 17, 10_007])), offsets_of([5])
+    assert list(index.search(*query, 1.0)) == [(0, 7, 1.0)]
+    with pytest.raises(ValueError, match="only thresholds above"):
+        list(index.search(*query, index.common_share))
+
+
 @pytest.mark.parametrize("index_bytes", [10**6, 2_500])
 def test_planted_items_are_found_wherever_they_lie_with_any_number_of_indexes(spark, index_bytes):
     random = Random(2)

@@ -5,6 +5,11 @@ Strategies for Block-Max Indexes" (2013). A query first adds up its terms' block
 out most blocks without reading a posting. In the blocks that stay live, WAND moves cursors from
 pivot to pivot. All queries of a batch take each step together, so the loops run inside NumPy.
 
+A common word occurs in nearly every block, so its maxima would cost each query the whole index.
+The maxima therefore have two tiers. The first leaves out each entry's commonest terms, up to a
+known share of its weight. Only blocks that come within that share of the threshold there are looked
+up in the second, which is complete. No entry is missed.
+
 An entry's score is given as a share of the score that its own text would get as a query. One
 threshold then suits short and long entries.
 """
@@ -13,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +35,56 @@ _CELLS_AT_ONCE = 2**18
 _SLACK = 1e-7
 
 
+@dataclass(frozen=True)
+class BlockMaxima:
+    """The greatest impact in each list, which is the postings of one term in one block.
+
+    The lists of term ``t`` are numbers ``term_offsets[t]:term_offsets[t + 1]``. ``keys`` holds
+    ``term * block_count + block`` for each list.
+    """
+
+    block_count: int
+    term_offsets: np.ndarray
+    keys: np.ndarray
+    maxima: np.ndarray
+    posting_offsets: np.ndarray
+
+    def reaching(
+        self, terms: np.ndarray, offsets: np.ndarray, bound: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, the queries and blocks whose maxima add up to a positive ``bound``."""
+        firsts = self.term_offsets[terms]
+        lengths, queries = self.term_offsets[terms + 1] - firsts, owners(offsets)
+        for part in portions(run_sums(lengths, offsets) + self.block_count, _CELLS_AT_ONCE):
+            own = slice(offsets[part.start], offsets[part.stop])
+            lists = ranges(firsts[own], lengths[own])
+            term_to_query = (queries[own] - part.start - terms[own]) * self.block_count
+            cells = self.keys[lists] + np.repeat(term_to_query, lengths[own])
+            reached = np.flatnonzero(np.bincount(cells, self.maxima[lists]) >= bound)
+            yield part.start + reached // self.block_count, reached % self.block_count
+
+    def list_numbers(self, terms: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The list of each term in the block beside it, or ``NOT_INDEXED``."""
+        wanted = terms.astype(np.int64) * self.block_count + blocks
+        lists = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys.take(lists, mode="clip") == wanted, lists, NOT_INDEXED)
+
+
 @dataclass(frozen=True)
 class InvertedIndex:
-    """Postings sorted by term and entry, and for each term the blocks in which it occurs.
+    """Postings sorted by term and entry, with both tiers of their block maxima.
 
-    ``keys`` holds ``term * size + entry`` for each posting. The blocks of term ``t`` are numbers
-    ``term_offsets[t]:term_offsets[t + 1]`` of ``blocks``, ``maxima`` and ``posting_offsets``.
+    ``keys`` holds ``term * size + entry`` for each posting. The postings that ``rare`` leaves out
+    add at most ``common_share`` to any entry's score.
     """
 
     size: int
     terms: np.ndarray
     keys: np.ndarray
     impacts: np.ndarray
-    term_offsets: np.ndarray
-    blocks: np.ndarray
-    maxima: np.ndarray
-    posting_offsets: np.ndarray
+    common_share: float
+    rare: BlockMaxima
+    complete: BlockMaxima
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word's term, or ``NOT_INDEXED``."""
@@ -53,28 +93,31 @@ class InvertedIndex:
     def search(
         self, terms: np.ndarray, offsets: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:
-        """``(query, entry, score)`` for all scores from a positive ``threshold`` up.
+        """``(query, entry, score)`` for all scores from ``threshold`` up.
 
-        Each query is a run of different term numbers.
+        Each query is a run of different term numbers. The threshold must exceed ``common_share``.
         """
-        block_count = int(self.blocks.max(initial=0)) + 1
-        lengths = np.diff(self.term_offsets)[terms]
-        queries = owners(offsets)
-        for part in portions(run_sums(lengths, offsets) + block_count, _CELLS_AT_ONCE):
-            own = slice(offsets[part.start], offsets[part.stop])
-            lists = ranges(self.term_offsets[terms[own]], lengths[own])
-            first_cells = (queries[own] - part.start) * block_count
-            cells = np.repeat(first_cells, lengths[own]) + self.blocks[lists]
-            is_live = np.bincount(cells, self.maxima[lists]) >= threshold - _SLACK
-            live = np.flatnonzero(is_live[cells])
-            for cell, entry, score in self._wand(cells[live], lists[live], threshold):
-                yield part.start + cell // block_count, entry, score
+        rare_bound, sizes = threshold - self.common_share - _SLACK, np.diff(offsets)
+        if rare_bound <= 0:
+            raise ValueError(f"This index serves only thresholds above {self.common_share}.")
+        for queries, blocks in self.rare.reaching(terms, offsets, rare_bound):
+            for part in portions(sizes[queries], _CELLS_AT_ONCE):
+                asking = queries[part]
+                cells = np.repeat(np.arange(part.start, part.stop), sizes[asking])
+                asked = terms[ranges(offsets[asking], sizes[asking])]
+                lists = self.complete.list_numbers(asked, blocks[cells])
+                cells, lists = cells[lists != NOT_INDEXED], lists[lists != NOT_INDEXED]
+                is_live = np.bincount(cells, self.complete.maxima[lists]) >= threshold - _SLACK
+                live = np.flatnonzero(is_live[cells])
+                for cell, entry, score in self._wand(cells[live], lists[live], threshold):
+                    yield int(queries[cell]), entry, score
 
     def _wand(
         self, cells: np.ndarray, lists: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:
         """Walk one cursor through each list. A cell's lists belong to one query and one block."""
-        cursors = self.posting_offsets[lists]
+        maxima, posting_offsets = self.complete.maxima, self.complete.posting_offsets
+        cursors = posting_offsets[lists]
         while len(cursors):
             entries = self.keys[cursors] % self.size
             order = np.argsort(cells * self.size + entries)
@@ -83,7 +126,7 @@ class InvertedIndex:
             firsts, run = runs[:-1], owners(runs)
 
             # No entry before the pivot occurs in enough lists to reach the threshold.
-            bounds = np.append(0, np.cumsum(self.maxima[lists]))
+            bounds = np.append(0, np.cumsum(maxima[lists]))
             pivots = np.searchsorted(bounds, bounds[firsts] + threshold - _SLACK) - 1
             has_pivot = pivots < runs[1:]
             targets = entries[np.clip(pivots, firsts, runs[1:] - 1)]
@@ -94,12 +137,17 @@ class InvertedIndex:
 
             skipped = np.maximum((targets + is_aligned)[run] - entries, 0)
             cursors = np.searchsorted(self.keys, self.keys[cursors] + skipped)
-            going_on = has_pivot[run] & (cursors < self.posting_offsets[lists + 1])
+            going_on = has_pivot[run] & (cursors < posting_offsets[lists + 1])
             cells, lists, cursors = cells[going_on], lists[going_on], cursors[going_on]
 
 
-def build_index(entries: Sequence[np.ndarray], block_entries: int = 4) -> InvertedIndex:
-    """Index one or more entries, each the hashes of one or more words."""
+def build_index(
+    entries: Sequence[np.ndarray], block_entries: int = 4, common_share: float = 0.25
+) -> InvertedIndex:
+    """Index one or more entries, each the hashes of one or more words.
+
+    ``common_share`` changes only the speed of a search. Half of its threshold does well.
+    """
     size, lengths = len(entries), np.array(list(map(len, entries)))
     terms, numbers = np.unique(np.concatenate(entries), return_inverse=True)
     keys, counts = np.unique(numbers * size + owners(offsets_of(lengths)), return_counts=True)
@@ -111,15 +159,23 @@ def build_index(entries: Sequence[np.ndarray], block_entries: int = 4) -> Invert
     weights = rarity * counts * (K1 + 1) / (counts + damping)
     impacts = weights / np.bincount(entry, weights)[entry]
 
-    posting_offsets = equal_runs(term * size + entry // block_entries)
-    firsts = posting_offsets[:-1]
-    return InvertedIndex(
-        size=size,
-        terms=terms,
-        keys=keys,
-        impacts=impacts,
-        term_offsets=equal_runs(term[firsts]),
-        blocks=entry[firsts] // block_entries,
-        maxima=np.maximum.reduceat(impacts, firsts),
-        posting_offsets=posting_offsets,
-    )
+    def block_maxima(postings: np.ndarray | slice) -> BlockMaxima:
+        block_count = ceil(size / block_entries)
+        lists = (term * block_count + entry // block_entries)[postings]
+        offsets = equal_runs(lists)
+        firsts = offsets[:-1]
+        list_keys, maxima = lists[firsts], np.maximum.reduceat(impacts[postings], firsts)
+        term_offsets = np.searchsorted(list_keys, np.arange(len(terms) + 1) * block_count)
+        return BlockMaxima(block_count, term_offsets, list_keys, maxima, offsets)
+
+    rare = block_maxima(_share_from_commonest(entry, holders, impacts) > common_share)
+    return InvertedIndex(size, terms, keys, impacts, common_share, rare, block_maxima(slice(None)))
+
+
+def _share_from_commonest(entry: np.ndarray, holders: np.ndarray, impact: np.ndarray) -> np.ndarray:
+    """For each posting, its impact plus those of the commoner terms of its entry."""
+    order = np.lexsort((-holders, entry))
+    running = np.append(0, np.cumsum(impact[order]))
+    shares, runs = np.empty(len(order)), equal_runs(entry[order])
+    shares[order] = running[1:] - np.repeat(running[runs[:-1]], np.diff(runs))
+    return shares

@@ -142,7 +142,7 @@ class _Detector:
             for entry in _index_entries(*self._parts(item)):
                 entries.append(entry)
                 self._item_of_entry.append(item)
-        self._index = build_index(entries) if entries else None
+        self._index = build_index(entries, common_share=search.min_score / 2) if entries else None
 
     def leak_columns(self, texts: list[str]) -> Columns:
         best: list[dict[int, tuple]] = [{} for _ in texts]
