@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from hashlib import sha256
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashes
@@ -12,6 +14,7 @@ from tests.support import applied, assert_same_rows, frame, plan_of, rows_of
 from tierhouse.llm.chat_format import (
     CONTROL_STRINGS,
     escaped,
+    format_conversations,
     format_reply_trees,
     read_back,
     unescaped,
@@ -22,6 +25,12 @@ from tierhouse.sources.scratch import materialize
 MESSAGES = "conv_id int, message_id int, parent_id int, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
+both_ways = pytest.mark.parametrize(
+    "formatted",
+    [format_conversations, lambda turns: format_reply_trees(as_reply_chains(turns))],
+    ids=["links without texts", "links from the messages"],
+)
+
 
 def hostile_text(random: Random) -> str:
     pieces = [*CONTROL_STRINGS, *"\\<|>/s[\né\U0001f600", "</s>\n<|assistant|>\n", "$1"]
@@ -76,12 +85,26 @@ def test_the_template_and_its_loss_mask(spark):
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["no"]
 
 
-def test_stored_texts_of_small_trees_are_shuffled_once(spark):
+def test_texts_of_small_trees_are_shuffled_once_and_never_stored(spark):
     rows = [(tree, n, n - 1, "assistant", "hello", 0.5) for tree in range(9) for n in range(2)]
-    assert plan_of(format_reply_trees(frame(spark, MESSAGES, rows))).count("Exchange (") == 1
+    messages = frame(spark, MESSAGES, rows)
+    turns = messages.withColumnRenamed("message_id", "turn")
+    for plan in map(plan_of, (format_reply_trees(messages), format_conversations(turns))):
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+        assert sorted("text#" in one or "version#" in one for one in shuffled) == [False, True]
+        (stored,) = re.findall("ReadSchema: .*", plan)
+        assert "string" not in stored
+
+
+def test_the_best_version_of_a_message_gives_both_its_parent_and_its_text(any_session):
+    roots = [(0, 1, None, "user", "first", 0), (0, 2, None, "user", "second", 0)]
+    versions = [(0, 3, 2, "assistant", "worse", 1), (0, 3, 1, "assistant", "better", 2)]
+    best = best_branches(frame(any_session, MESSAGES, roots + versions))
+    assert_same_rows(best.select("turn", "text"), [(0, "first"), (1, "better")])
 
 
-def test_hostile_null_tied_and_long_turns_are_read_back_exactly(spark):
+@both_ways
+def test_hostile_null_tied_and_long_turns_are_read_back_exactly(spark, formatted):
     random = Random(3)
 
     def turn(number: int) -> tuple:
@@ -93,7 +116,7 @@ def test_hostile_null_tied_and_long_turns_are_read_back_exactly(spark):
     talks[-1] = [(0, "assistant", "long <s> " * 100_000), (1, "assistant", None)]
     rows = [(key, *one) for key, turns in talks.items() for one in reversed(turns)]
     table = with_clashes(frame(spark, TURNS, rows), "message_id", "section", "offset")
-    found = read_back(format_reply_trees(as_reply_chains(table)))
+    found = read_back(formatted(table))
     assert_same_rows(found.drop("formatted_chars"), digests_of(talks))
 
 
@@ -103,7 +126,7 @@ def test_a_huge_conversation_is_cut_into_rows_that_join_to_the_whole(spark):
     talks = {None: huge + [(200, "assistant", "again")] * 50, 1: [(0, "assistant", "short")]}
     rows = [(key, *one) for key, turns in talks.items() for one in reversed(turns)]
     messages = as_reply_chains(frame(spark, TURNS, rows))
-    cut = materialize(format_reply_trees(messages, row_turns=40, row_chars=500))
+    cut = materialize(format_conversations(frame(spark, TURNS, rows), row_turns=40, row_chars=500))
     assert_same_rows(read_back(cut).drop("formatted_chars"), digests_of(talks))
 
     parts = cut.where("NOT is_whole").orderBy("first_turn").collect()
@@ -112,5 +135,6 @@ def test_a_huge_conversation_is_cut_into_rows_that_join_to_the_whole(spark):
     assert "".join(part.formatted for part in parts) == whole.formatted
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert format_reply_trees(as_reply_chains(frame(spark, TURNS, []))).isEmpty()
+@both_ways
+def test_an_empty_table_gives_no_rows(spark, formatted):
+    assert formatted(frame(spark, TURNS, [])).isEmpty()

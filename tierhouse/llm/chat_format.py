@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.batches import Columns, map_partitions, records
-from tierhouse.llm.reply_trees import best_branches
+from tierhouse.llm.reply_trees import as_reply_chains, best_branches
 
 START, ROLE_START, ROLE_END, TURN_END = "<s>", "<|", "|>\n", "</s>\n"
 # The template's own marks, and those of instruction templates that tokenizers treat specially.
@@ -33,8 +33,21 @@ CONTROL_STRINGS = ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]")
 TRAINED_ROLE = "assistant"
 
 
+def format_conversations(turns: DataFrame, **row_limits: int) -> DataFrame:
+    """:func:`format_reply_trees` for the rows that :func:`as_reply_chains` takes.
+
+    A chain's links do not depend on what is said, so they are found without reading any text.
+    """
+    links = as_reply_chains(turns.withColumns({"role": F.lit(""), "text": F.lit("")}))
+    return format_reply_trees(as_reply_chains(turns), links=links, **row_limits)
+
+
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, row_turns: int = 10_000, row_chars: int = 2**22
+    messages: DataFrame,
+    branches: int = 1,
+    row_turns: int = 10_000,
+    row_chars: int = 2**22,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """One formatted conversation for each of the :func:`best_branches` of every tree.
 
@@ -55,7 +68,7 @@ def format_reply_trees(
     rendered = F.sort_array(F.collect_list(F.struct("turn", "rendered"))).rendered
     in_row = F.transform("spans", lambda one: one.withField("start", one.start - F.col("offset")))
     return (
-        best_branches(messages, branches)
+        best_branches(messages, branches, links)
         .withColumns({"text": escaped(F.col("text")), "section": F.expr(f"turn div {row_turns:d}")})
         .select(
             *keys,

@@ -2,7 +2,7 @@
 
 Paths are found by pointer jumping. Each self-join doubles the stretch of ancestors that a message
 knows, so a depth of d takes log2(d) joins. Only ids and sums go through these joins. The texts are
-attached once, to the messages on the chosen paths.
+never stored in between, and are shuffled once, to meet the chosen paths.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     )
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_branches(
+    messages: DataFrame, branches: int = 1, links: DataFrame | None = None
+) -> DataFrame:
     """The turns of each tree's best ``branches`` paths from a root to a leaf.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
@@ -47,14 +49,15 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     whose parent is null or absent is a root. Of rows with one id, that with the best score counts.
     Messages without an id, and those on or below a cycle, lie on no path and are left out. Other
     columns are ignored.
+
+    ``messages`` is read twice, first without roles and texts. If it is not a stored table, pass as
+    ``links`` the same rows computed without them.
     """
-    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(score.alias("total"), F.col("parent_id").alias("ancestor"), "role", "text")
     nodes = materialize(
-        messages.where(F.col("message_id").isNotNull())
-        .groupBy("conv_id", F.col("message_id").alias("node"))
-        .agg(F.max(content).alias("content"))
-        .select(F.struct("conv_id").alias("tree"), "node", "content.*")
+        _versions(messages if links is None else links)
+        .groupBy("conv_id", "node")
+        .agg(F.max("version").alias("version"))
+        .select(F.struct("conv_id").alias("tree"), "node", "version.*")
     )
     has_large_tree = bool(hot_keys(nodes, ["tree"]))
     paths, jumps = _paths_to_roots(nodes, has_large_tree)
@@ -74,22 +77,31 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         both = F.inline(F.array(F.struct("node", "turn"), above))
         joined = turns.join(jump, _NODE, "left")
         turns = joined.select("tree", *_PATH, both).where("turn >= 0")
-    return _with_texts(materialize(turns), nodes, has_large_tree)
+    return _with_texts(materialize(turns), messages, has_large_tree)
+
+
+def _versions(messages: DataFrame, *content: str) -> DataFrame:
+    """``conv_id``, ``node`` and a struct ``version``, of which a message's greatest counts."""
+    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    version = F.struct(score.alias("total"), F.col("parent_id").alias("ancestor"), *content)
+    return messages.where(F.col("message_id").isNotNull()).select(
+        "conv_id", F.col("message_id").alias("node"), version.alias("version")
+    )
 
 
-def _with_texts(turns: DataFrame, nodes: DataFrame, has_large_tree: bool) -> DataFrame:
+def _with_texts(turns: DataFrame, messages: DataFrame, has_large_tree: bool) -> DataFrame:
     """Group each message with its places, of which it has at most one on every chosen path.
 
     Unlike a join, this can leave each tree in one partition, so formatting needs no more shuffle.
+    Each side is partitioned on its own: messages that already lie by tree then stay where they are.
     """
     places = turns.select("tree.conv_id", "node", F.struct(*_PATH, "turn").alias("place"))
-    stacked = union_all([places, nodes.select("tree.conv_id", "node", "role", "text")])
-    content = (F.max(name).alias(name) for name in ("role", "text"))
+    sides = places, _versions(messages, "role", "text")
     return (
-        (stacked if has_large_tree else stacked.repartition("conv_id"))
+        union_all(side if has_large_tree else side.repartition("conv_id") for side in sides)
         .groupBy("conv_id", "node")
-        .agg(F.collect_list("place").alias("places"), *content)
-        .select("conv_id", F.inline("places"), "role", "text")
+        .agg(F.collect_list("place").alias("places"), F.max("version").alias("version"))
+        .select("conv_id", F.inline("places"), "version.role", "version.text")
     )
 
 
