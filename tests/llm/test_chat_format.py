@@ -71,6 +71,30 @@ def test_orphans_are_roots_and_cycles_are_left_out(spark):
     assert rows_of(best_branches(messages, 9).select("turn", "text")) == [(0, "1"), (1, "2")]
 
 
+def test_rings_of_every_size_are_left_out_and_orphaned_chains_are_whole(spark):
+    sizes = range(1, 10)
+    rings = [(-size, n, (n - 1) % size, "user", "", 0) for size in sizes for n in range(size)]
+    chains = [(size, n, n - 1, "user", str(n), 0) for size in sizes for n in range(size)]
+    found = best_branches(frame(spark, MESSAGES, rings + chains), 9)
+    expected = [(size, size, n, str(n)) for size in sizes for n in range(size)]
+    assert_same_rows(found.select("conv_id", "n_turns", "turn", "text"), expected)
+
+
+def test_a_deep_thread_does_not_keep_short_ones_in_the_joins(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("tierhouse.llm.reply_trees.materialize", recorded)
+    sizes = enumerate([64] + [2] * 100)
+    rows = [(tree, n + 1, n or None, "user", "", 0) for tree, size in sizes for n in range(size)]
+    assert best_branches(frame(spark, MESSAGES, rows)).count() == len(rows)
+    spans = [step.count() for step in stored if "length" in step.columns]
+    assert spans == [100 + 63, 62, 60, 56, 48, 32]
+
+
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
     random = Random(2)
     texts, safe = {hostile_text(random) for _ in range(3_000)}, escaped(F.col("text"))

@@ -1,8 +1,9 @@
 """Choosing conversations from trees of replies.
 
 Paths are found by pointer jumping. Each self-join doubles the stretch of ancestors that a message
-knows, so a depth of d takes log2(d) joins. Only ids and sums go through these joins. The texts are
-never stored in between, and are shuffled once, to meet the chosen paths.
+knows, so a depth of d takes log2(d) joins. A tree drops out of them as soon as it can, so one deep
+thread adds no shuffles for the others. Only ids and sums go through these joins. The texts are
+never stored in between, and those of small trees are shuffled once, to meet the chosen paths.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.joins import salted_join
 from tierhouse.operators.sequences import with_row_number
-from tierhouse.operators.skew import hot_keys
+from tierhouse.operators.skew import hot_keys, with_group_totals
 from tierhouse.sources.scratch import materialize
 
 # A tree's key is a struct, so that a null ``conv_id`` joins like any other.
@@ -53,17 +54,18 @@ def best_branches(
     ``messages`` is read twice, first without roles and texts. If it is not a stored table, pass as
     ``links`` the same rows computed without them.
     """
-    nodes = materialize(
-        _versions(messages if links is None else links)
-        .groupBy("conv_id", "node")
+    versions, tree = _versions(messages if links is None else links), F.struct("conv_id")
+    large_trees = hot_keys(versions.withColumn("tree", tree), ["tree"])
+    counting = (
+        versions.groupBy("conv_id", "node")
         .agg(F.max("version").alias("version"))
-        .select(F.struct("conv_id").alias("tree"), "node", "version.*")
+        .select(tree.alias("tree"), "node", "version.*")
     )
-    has_large_tree = bool(hot_keys(nodes, ["tree"]))
-    paths, jumps = _paths_to_roots(nodes, has_large_tree)
+    nodes = materialize(with_group_totals(counting, ["tree"], {"size": F.count("*")}, large_trees))
+    paths, jumps = _paths_to_roots(nodes, bool(large_trees))
     parents = nodes.select("tree", F.col("ancestor").alias("node")).distinct()
     ranking = Window.partitionBy("tree").orderBy(*map(F.desc, ("branch_score", "length")), "node")
-    turns = (
+    leaves = materialize(
         paths.join(parents, _NODE, "anti")
         .withColumn("branch_score", F.round(F.col("total") / F.col("length"), 9))
         .withColumn("branch", F.row_number().over(ranking))
@@ -71,13 +73,22 @@ def best_branches(
         .withColumns({"n_turns": F.col("length"), "turn": F.col("length") - 1})
         .select(*_NODE, *_PATH, "turn")
     )
-    # Each turn lies a sum of different powers of two above the leaf, so it is reached just once.
+    return _with_texts(materialize(_turns_above(leaves, jumps)), messages, bool(large_trees))
+
+
+def _turns_above(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """The leaves and all their ancestors. A path takes part from the longest jump that fits it.
+
+    Each turn lies a sum of different powers of two above its leaf, so it is reached just once.
+    """
+    turns = leaves.limit(0)
     for power, jump in reversed(list(enumerate(jumps))):
         above = F.struct(F.col("ancestor").alias("node"), (F.col("turn") - 2**power).alias("turn"))
         both = F.inline(F.array(F.struct("node", "turn"), above))
-        joined = turns.join(jump, _NODE, "left")
+        starting = leaves.where(F.shiftright("turn", power) == 1)
+        joined = turns.unionByName(starting).join(jump, _NODE, "left")
         turns = joined.select("tree", *_PATH, both).where("turn >= 0")
-    return _with_texts(materialize(turns), messages, has_large_tree)
+    return turns.unionByName(leaves.where("turn = 0"))
 
 
 def _versions(messages: DataFrame, *content: str) -> DataFrame:
@@ -109,19 +120,25 @@ def _paths_to_roots(nodes: DataFrame, has_large_tree: bool) -> tuple[DataFrame,
     """Each message's path as ``length`` and ``total`` score, and its ancestors 1, 2, 4, … above."""
     # Only a large tree can have an ancestor that very many messages point to.
     hot = None if has_large_tree else {}
-    spans = nodes.select(*_NODE, "ancestor", "total", F.lit(1).cast("bigint").alias("length"))
-    jumps, before = [], None
+    spans = nodes.select(*_NODE, "ancestor", "total", "size").withColumn("length", F.expr("1L"))
+    arrived, jumps, before = [], [], None
     while True:
-        climbing, arrived = spans.where("ancestor IS NOT NULL"), spans.where("ancestor IS NULL")
+        arrived.append(spans.where("ancestor IS NULL"))
+        # A span that is longer than its tree is large has run into a cycle.
+        climbing = spans.where("ancestor IS NOT NULL AND length <= size")
         count = climbing.count()
         # While any message can still reach a root, some message does so in every step.
         if count in (0, before):
-            return arrived, jumps
-        jumps.append(climbing.select(*_NODE, "ancestor"))
-        above = spans.toDF("tree", "ancestor", "next", "total_above", "length_above")
+            return union_all(arrived), jumps
+        open_trees = union_all([climbing, *arrived]).where(F.col("size") >= 2 ** len(jumps))
+        above = open_trees.select(*_NODE, "ancestor", "total", "length").toDF(
+            "tree", "ancestor", "next", "total_above", "length_above"
+        )
         doubled = salted_join(climbing, above, ["tree", "ancestor"], "node", "left", hot).select(
             *_NODE,
+            "size",
             F.col("next").alias("ancestor"),
             *((F.col(c) + F.zeroifnull(f"{c}_above")).alias(c) for c in ("total", "length")),
         )
-        spans, before = materialize(arrived.unionByName(doubled)), count
+        jumps.append(climbing.select(*_NODE, "ancestor"))
+        spans, before = materialize(doubled), count
