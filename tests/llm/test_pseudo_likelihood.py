@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, WORDLESS, by_id, documents, with_clashes
-from tierhouse.llm.pseudo_likelihood import SLOTS, fit_masked_model, with_pseudo_likelihood
+from tests.support import frame
+from tierhouse.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
+from tierhouse.llm.vocabulary import OWN_SYMBOLS, PRIOR_COUNT, UNSEEN_PER_SYMBOL, UNSEEN_WORDS
 from tierhouse.llm.window_network import PARAMETERS, RADIUS, SYMBOLS, WindowNetwork
 
 
@@ -18,6 +20,17 @@ def rhymes(random: Random, count: int) -> str:
     return " ".join(f"a{number} b{number}" for number in random.choices(range(30), k=count))
 
 
+def summed_shares(model) -> np.ndarray:
+    """For each symbol, the shares of all its words, seen or not."""
+    own = dict(zip(model.vocabulary.own, model.vocabulary.own_symbols))
+    sums = np.zeros(SYMBOLS)
+    sums[len(own) :] = PRIOR_COUNT
+    sums[OWN_SYMBOLS:] *= UNSEEN_PER_SYMBOL
+    for word, shared, tokens in model.counts.collect():
+        sums[own.get(word, shared)] += tokens + PRIOR_COUNT
+    return sums / model.vocabulary.frequencies
+
+
 @pytest.fixture(scope="module")
 def network():
     return WindowNetwork(np.random.default_rng(1).normal(0, 0.3, PARAMETERS))
@@ -62,7 +75,7 @@ def test_tokens_are_predicted_from_both_sides_but_not_from_themselves(model):
     assert min(from_the_right, from_the_left) > log(1 / 3)
     shuffled = " ".join(Random(3).sample(rhymes(Random(2), 500).split(), 1_000))
     assert model.token_log_probabilities([shuffled])[0].mean() < log(1 / 60)
-    assert np.allclose(np.bincount(model.symbols, np.exp(model.log_shares)), 1)
+    assert np.allclose(summed_shares(model), 1)
 
 
 def test_a_score_is_the_sum_over_the_tokens_of_its_own_whole_text(spark, model):
@@ -79,4 +92,33 @@ def test_an_empty_corpus_finds_all_tokens_equally_likely(spark):
     ignorant = fit_masked_model(documents(spark, []))
     assert with_pseudo_likelihood(documents(spark, []), ignorant).isEmpty()
     (row,) = by_id(with_pseudo_likelihood(documents(spark, ["any words"]), ignorant))
-    assert row["perplexity"] == pytest.approx(SLOTS, rel=1e-3)
+    assert row["perplexity"] == pytest.approx(UNSEEN_WORDS, rel=1e-3)
+
+
+def test_each_of_over_a_million_words_keeps_its_own_count(spark):
+    texts = [" ".join(f"w{row}x{n}" for n in range(1_000)) for row in range(1_100)]
+    docs = documents(spark, [*texts, "common " * 100_000])
+    unigrams = fit_masked_model(docs, epochs=0)
+    rows = by_id(with_pseudo_likelihood(documents(spark, [*texts[:50], "unseen"]), unigrams))
+    *once, never = (row["perplexity"] for row in rows)
+    assert once == pytest.approx([never * PRIOR_COUNT / (1 + PRIOR_COUNT)] * 50, rel=1e-4)
+    assert unigrams.counts.count() == 1_100_001 and len(unigrams.vocabulary.head) == 1
+
+
+def test_joined_counts_give_the_scores_of_counts_at_hand(strained):
+    random = Random(5)
+    texts = [" ".join(f"w{random.randrange(6_000)}" for _ in range(300)) for _ in range(40)]
+    whole, split = (
+        fit_masked_model(documents(strained, texts), merges=1, head_words=size)
+        for size in (10_000, 100)
+    )
+    assert len(split.vocabulary.head) <= 100 and np.allclose(summed_shares(split), 1)
+    rows = [*enumerate([*texts, *WORDLESS, *["w1 w1 new"] * 40]), (None, texts[0]), (1, texts[2])]
+    docs = frame(strained, "doc_id bigint, text string", rows)
+    scored = by_id(with_pseudo_likelihood(docs, split))
+    asked = [row["text"] or "" for row in scored]
+    values, offsets = whole.token_log_probabilities(asked)
+    expected = [part.sum() for part in np.split(values, offsets[1:-1])]
+    assert len(scored) == len(rows)
+    assert [row["log_likelihood"] for row in scored] == pytest.approx(expected, rel=1e-6)
+    assert split.token_log_probabilities(asked)[0] == pytest.approx(values, rel=1e-6)

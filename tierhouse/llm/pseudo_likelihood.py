@@ -6,12 +6,15 @@ the document's score. Tokens are runs of letters and digits in lower case.
 The model is learned from the whole corpus. Its tokens are counted, and then every partition trains
 a replica of the network on its own documents. The replicas are averaged in a tree of shuffles, a
 few times in the course of one pass. What a task or the calling process holds has a fixed size.
+
+Every word has its own count, in a table that stays in Spark. The counts of the commonest words go
+along with the tasks, and the others are joined to the documents that hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,68 +22,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.arrays import as_lists, offsets_of, ranges, run_sums
-from tierhouse.llm.batches import Columns, map_partitions, text_portions, with_results
-from tierhouse.llm.window_network import BOUNDARY, PARAMETERS, RADIUS, SYMBOLS, WindowNetwork
-from tierhouse.llm.words import alphanumeric, split_words
-from tierhouse.sources.scratch import Iterations
-
-# Tokens are told apart by their hash among this many slots, which bounds the table of counts.
-SLOTS = 2**20
-# The commonest slots have a symbol each; the rest share this many.
-SHARED_SYMBOLS = 512
-_PRIOR_COUNT = 0.01
+from tierhouse.llm.arrays import as_lists, offsets_of, owners, ranges, run_sums
+from tierhouse.llm.batches import Columns, map_partitions, with_results
+from tierhouse.llm.vocabulary import (
+    PRIOR_COUNT,
+    Vocabulary,
+    count_words,
+    fetched,
+    looked_up,
+    read_words,
+    vocabulary_of,
+    word_hashes,
+)
+from tierhouse.llm.window_network import BOUNDARY, PARAMETERS, RADIUS, WindowNetwork
+from tierhouse.llm.words import Words, alphanumeric, split_words
+from tierhouse.operators.joins import salted_join
+from tierhouse.sources.scratch import Iterations, materialize
+
 _TRAINING_BATCH = 2_048
 _FAN_IN = 16
 _REPLICA = "number bigint, tokens bigint, parameters array<float>"
+_PARTIAL_SCORES = "n_tokens bigint, known double, word array<bigint>, times array<bigint>"
+_TEXT_KEY = "_text_digest"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
     """P(token | neighbours) is the network's P(symbol | neighbours) times the token's share of it.
 
-    ``symbols`` and ``log_shares`` hold each slot's symbol and the logarithm of that share.
+    The shares follow from ``counts``, a stored table that lasts as long as its session.
     """
 
-    symbols: np.ndarray
-    log_shares: np.ndarray
+    counts: DataFrame
+    vocabulary: Vocabulary
     network: WindowNetwork
 
-    def windows(self, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's neighbours within its own text, and its symbol."""
-        lengths, targets = np.diff(offsets), self.symbols[slots]
-        starts = offsets_of(lengths + RADIUS) + RADIUS
-        places = ranges(starts[:-1], lengths)
-        padded = np.full(starts[-1], BOUNDARY, targets.dtype)
-        padded[places] = targets
-        steps = (step for step in range(-RADIUS, RADIUS + 1) if step)
-        return np.stack([padded[places + step] for step in steps], axis=1), targets
-
     def token_log_probabilities(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The log-probability of every token given both its sides, and the texts' offsets."""
-        slots, offsets = _slots(texts)
-        of_symbols = self.network.log_probabilities(*self.windows(slots, offsets))
-        return of_symbols + self.log_shares[slots], offsets
+        """The log-probability of every token given both its sides, and the texts' offsets.
+
+        This may query ``counts``, so it cannot run inside a task.
+        """
+        words = split_words(texts, alphanumeric)
+        hashes = word_hashes(words)
+        counts = self.vocabulary.counts(hashes)
+        if not counts.all():
+            wanted = self.counts.sparkSession.createDataFrame(pa.table({"word": hashes}))
+            counts = looked_up(hashes, *fetched(self.counts.join(wanted, "word", "semi")), counts)
+        per_count = _log_probabilities_per_count(self.vocabulary, self.network, words, hashes)
+        return per_count + np.log(counts + PRIOR_COUNT)[words.codes], words.offsets
 
 
 def fit_masked_model(
-    docs: DataFrame, epochs: int = 1, merges: int = 4, rate: float = 0.1, seed: int = 0
+    docs: DataFrame,
+    epochs: int = 1,
+    merges: int = 4,
+    rate: float = 0.1,
+    seed: int = 0,
+    head_words: int = 2**19,
 ) -> MaskedModel:
     """Count and train on every token of every ``text``; null and empty texts add nothing.
 
     An epoch deals the documents into ``merges`` parts by the hash of their text, and averages the
     replicas after each. Like any data-parallel training, the result depends a little on how the
-    rows are partitioned. A corpus without tokens makes all tokens equally likely.
+    rows are partitioned. A corpus without tokens makes all tokens equally likely. ``head_words``
+    bounds the counts that go along with tasks, and changes no score.
     """
-    texts = docs.select("text")
-    model, steps = _from_counts(_slot_counts(texts), seed), Iterations()
+    texts, steps = docs.select("text"), Iterations()
+    counts = count_words(texts)
+    vocabulary = vocabulary_of(counts, head_words)
+    without_head = replace(vocabulary, head=np.zeros(0), head_counts=np.zeros(0))
+    network = WindowNetwork.untrained(vocabulary.frequencies, seed)
     for step in range(epochs * merges):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == step % merges)
-        train = partial(_train_replica, model, rate / (1 + step) ** 0.5, seed + step)
+        own_rate = rate / (1 + step) ** 0.5
+        train = partial(_train_replica, without_head, network, own_rate, seed + step)
         parameters = _averaged(map_partitions(part, train, _REPLICA), steps)
         if parameters is not None:
-            model = MaskedModel(model.symbols, model.log_shares, WindowNetwork(parameters))
-    return model
+            network = WindowNetwork(parameters)
+    return MaskedModel(counts, vocabulary, network)
 
 
 def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -88,62 +107,87 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     ``log_likelihood`` is the summed natural logarithm, and ``perplexity`` the exponential of its
     negative mean. A null text or one without tokens has 0, 0.0 and null. Repeated rows get equal
-    scores up to rounding, and columns with the names of the added ones are replaced.
+    scores, and columns with the names of the added ones are replaced. The scores are stored and
+    joined back; many copies of a text are spread over tasks by ``doc_id``, if there is one.
     """
-
-    def score(texts: list[str]) -> Columns:
-        values, offsets = model.token_log_probabilities(texts)
-        return np.diff(offsets), run_sums(values, offsets)
-
-    scored = with_results(docs, score, "n_tokens bigint, log_likelihood double")
+    keyed = docs.drop("n_tokens", "log_likelihood").withColumn(
+        _TEXT_KEY, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    )
+    scores = _scores(keyed.select(_TEXT_KEY, "text"), model)
+    spread_by = "doc_id" if "doc_id" in docs.columns else _TEXT_KEY
+    scored = salted_join(keyed, scores, [_TEXT_KEY], spread_by, "left").drop(_TEXT_KEY)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def _slots(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """The key, ``n_tokens`` and ``log_likelihood`` of each different text."""
+    score = partial(_partial_scores, model.vocabulary, model.network)
+    scored = with_results(texts, score, _PARTIAL_SCORES).drop("text")
+    scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
+    tail = scored.select("number", F.inline(F.arrays_zip("word", "times")))
+    counted = salted_join(tail, model.counts.select("word", "tokens"), ["word"], "number", "left")
+    log_counts = F.col("times") * F.ln(F.zeroifnull("tokens") + PRIOR_COUNT)
+    rests = counted.groupBy("number").agg(F.sum(log_counts).alias("rest"))
+    total = F.col("known") + F.zeroifnull("rest")
+    return (
+        scored.join(rests, "number", "left")
+        .groupBy(_TEXT_KEY)
+        .agg(F.max("n_tokens").alias("n_tokens"), F.max(total).alias("log_likelihood"))
+    )
+
+
+def _partial_scores(vocabulary: Vocabulary, network: WindowNetwork, texts: list[str]) -> Columns:
+    """Scores but for the log counts of words beyond the head, and how often each text has those."""
     words = split_words(texts, alphanumeric)
-    return (words.hashes() % np.uint64(SLOTS)).astype(np.intp)[words.codes], words.offsets
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_slots(texts) for batch in batches for _, texts in text_portions(batch["text"]))
-
-
-def _slot_counts(texts: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(SLOTS, np.int64)
-        for slots, _ in _read(batches):
-            np.add.at(counts, slots, 1)
-        yield np.flatnonzero(counts), counts[counts > 0]
-
-    partial_counts = map_partitions(texts, count, "slot int, tokens bigint")
-    slots, totals = partial_counts.groupBy("slot").sum("tokens").toArrow().columns
-    return np.bincount(slots.to_numpy(), totals.to_numpy(), SLOTS)
-
-
-def _from_counts(counts: np.ndarray, seed: int) -> MaskedModel:
-    """The unigram model of the corpus, as a network that has yet to learn from neighbours."""
-    counts, own_symbols = counts + _PRIOR_COUNT, SYMBOLS - SHARED_SYMBOLS
-    ranks = np.empty(SLOTS, np.int64)
-    ranks[np.argsort(-counts, kind="stable")] = np.arange(SLOTS)
-    symbols = np.where(ranks < own_symbols, ranks, own_symbols + ranks % SHARED_SYMBOLS)
-    frequencies = np.bincount(symbols, counts)
-    log_shares = np.log(counts / frequencies[symbols]).astype(np.float32)
-    network = WindowNetwork.untrained(frequencies, seed)
-    return MaskedModel(symbols.astype(np.int16), log_shares, network)
+    hashes, size = word_hashes(words), words.vocabulary_size
+    counts = vocabulary.counts(hashes)
+    values = _log_probabilities_per_count(vocabulary, network, words, hashes)
+    values += np.where(counts > 0, np.log(counts + PRIOR_COUNT), 0)[words.codes]
+    tail = np.flatnonzero((counts == 0)[words.codes])
+    pairs = owners(np.searchsorted(tail, words.offsets)) * size + words.codes[tail]
+    pairs, times = np.unique(pairs, return_counts=True)
+    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * size)
+    lists = (as_lists(column, offsets) for column in (hashes[pairs % size], times))
+    return np.diff(words.offsets), run_sums(values, words.offsets), *lists
+
+
+def _log_probabilities_per_count(
+    vocabulary: Vocabulary, network: WindowNetwork, words: Words, hashes: np.ndarray
+) -> np.ndarray:
+    """Each token's log-probability, less the logarithm of its word's smoothed count."""
+    targets = vocabulary.symbols(words, hashes)[words.codes]
+    of_symbols = network.log_probabilities(_neighbours(targets, words.offsets), targets)
+    return of_symbols - np.log(vocabulary.frequencies)[targets]
+
+
+def _neighbours(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The symbols on both sides of each token, within its own text."""
+    lengths = np.diff(offsets)
+    starts = offsets_of(lengths + RADIUS) + RADIUS
+    places = ranges(starts[:-1], lengths)
+    padded = np.full(starts[-1], BOUNDARY, symbols.dtype)
+    padded[places] = symbols
+    steps = (step for step in range(-RADIUS, RADIUS + 1) if step)
+    return np.stack([padded[places + step] for step in steps], axis=1)
 
 
 def _train_replica(
-    model: MaskedModel, rate: float, seed: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary,
+    original: WindowNetwork,
+    rate: float,
+    seed: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     """One pass of AdaGrad over a partition's tokens, shuffled within each batch of texts."""
-    network = WindowNetwork(model.network.parameters.copy())
+    network = WindowNetwork(original.parameters.copy())
     squares, spare = np.ones((2, PARAMETERS), np.float32)
     random, tokens = np.random.default_rng(seed), 0
-    for slots, offsets in _read(batches):
-        contexts, targets = model.windows(slots, offsets)
-        order = random.permutation(len(slots))
-        tokens += len(slots)
-        for start in range(0, len(slots), _TRAINING_BATCH):
+    for words in read_words(batches):
+        targets = vocabulary.symbols(words, word_hashes(words))[words.codes]
+        contexts = _neighbours(targets, words.offsets)
+        order = random.permutation(len(targets))
+        tokens += len(targets)
+        for start in range(0, len(targets), _TRAINING_BATCH):
             examples = order[start : start + _TRAINING_BATCH]
             step = network.gradient(contexts.take(examples, axis=0), targets[examples])
             squares += np.square(step, out=spare)
