@@ -117,3 +117,13 @@ def test_empty_tables(spark):
     assert_same_rows(contamination(documents(spark, ["a b c d e"]), none), [(0, False, [], [])])
     assert contamination(documents(spark, []), some).isEmpty()
     assert contamination(documents(spark, [None]), some).count() == 1
+
+
+def test_a_long_verbatim_run_is_a_leak_whatever_its_share(spark):
+    question, answer = ([f"{part}{n}" for n in range(k)] for part, k in (("q", 400), ("a", 20)))
+    runs = (question[:length] + question[56:length:-1] for length in (13, 12))
+    texts = map(" ".join, [question[100:290], *runs])
+    items = frame(spark, ITEMS, [(1, " ".join(question), " ".join(answer))])
+    rows = by_id(contamination(documents(spark, texts), items))
+    assert [row["contaminated"] for row in rows] == [True, True, False]
+    assert rows[0]["leaks"][0]["question_overlap"] == 190 / 400

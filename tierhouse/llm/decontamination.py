@@ -44,13 +44,15 @@ class LeakSearch:
     """What counts as a leak, and how large an index may be.
 
     ``min_score`` is the share of an entry's BM25 weight that a passage must hold to be checked,
-    and ``min_overlap`` the share of a question or an answer that must then be found. Items beyond
+    and ``min_overlap`` the share of a question or an answer that must then be found. A verbatim
+    run of ``long_run`` words suffices too, whatever its share of the item. Items beyond
     ``index_bytes`` are dealt out to several indexes, each of which takes a pass over the documents.
     """
 
     min_score: float = 0.5
     min_overlap: float = 0.5
     index_bytes: int = 32 * 2**20
+    long_run: int = 13
 
 
 def as_questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -68,6 +70,7 @@ def contamination(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. An item has leaked if its question, its
     answer or both are found, and these found words are ``TELLING_WORDS`` or the whole item.
+    It has also leaked if a retrieved passage quotes ``search.long_run`` of its words in a row.
     ``leaks`` lists, by item id, the best ``bm25_share``, ``question_overlap`` and
     ``answer_overlap``; the overlap of an empty part is null.
 
@@ -190,7 +193,9 @@ class _Detector:
         overlaps = [count / len(part) if part else None for count, part in zip(covered, parts)]
         enough = self._search.min_overlap
         leaked = sum(count for count, share in zip(covered, overlaps) if count and share >= enough)
-        return leaked if leaked >= min(TELLING_WORDS, sum(map(len, parts))) else 0, overlaps
+        whole, long_run = parts[0] + parts[1], self._search.long_run
+        quoted = _covered_words(whole, surroundings, long_run) if len(whole) >= long_run else 0
+        return max(quoted, leaked if leaked >= min(TELLING_WORDS, len(whole)) else 0), overlaps
 
 
 def _index_entries(question: np.ndarray, answer: np.ndarray) -> Iterator[np.ndarray]:
@@ -201,9 +206,9 @@ def _index_entries(question: np.ndarray, answer: np.ndarray) -> Iterator[np.ndar
             yield from np.array_split(part, ceil(len(part) / ENTRY_WORDS))
 
 
-def _covered_words(part: list[int], surroundings: list[int]) -> int:
+def _covered_words(part: list[int], surroundings: list[int], run_words: int = RUN_WORDS) -> int:
     """The part's words in runs that the surroundings hold too; a short part must be whole."""
-    length = min(RUN_WORDS, len(part))
+    length = min(run_words, len(part))
     own, present = (zip(*(words[i:] for i in range(length))) for words in (part, surroundings))
     present = set(present)
     starts = (start for start, run in enumerate(own) if run in present)
