@@ -127,3 +127,15 @@ def test_a_long_verbatim_run_is_a_leak_whatever_its_share(spark):
     rows = by_id(contamination(documents(spark, texts), items))
     assert [row["contaminated"] for row in rows] == [True, True, False]
     assert rows[0]["leaks"][0]["question_overlap"] == 190 / 400
+
+
+def test_partial_leaks_score_alike_with_any_number_of_indexes(spark):
+    random = Random(6)
+    questions = [words(random, 30 + 3 * n) for n in range(12)]
+    items = frame(spark, ITEMS, [(n, " ".join(own), "so") for n, own in enumerate(questions)])
+    docs = documents(spark, (" ".join(own[: len(own) * 3 // 4]) for own in questions))
+    one, several = (
+        by_id(contamination(docs, items, LeakSearch(index_bytes=size))) for size in (10**6, 3_000)
+    )
+    assert all(0.5 < row["leaks"][0]["bm25_share"] < 1 for row in one)
+    assert several == one

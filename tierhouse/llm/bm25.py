@@ -35,6 +35,18 @@ _CELLS_AT_ONCE = 2**18
 _SLACK = 1e-7
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """Of a whole collection: its entries, their mean length, and how many hold each term.
+
+    ``holders`` covers the terms of the part being indexed, in ascending order of their hashes.
+    """
+
+    size: int
+    mean_length: float
+    holders: np.ndarray
+
+
 @dataclass(frozen=True)
 class BlockMaxima:
     """The greatest impact in each list, which is the postings of one term in one block.
@@ -142,20 +154,25 @@ class InvertedIndex:
 
 
 def build_index(
-    entries: Sequence[np.ndarray], block_entries: int = 4, common_share: float = 0.25
+    entries: Sequence[np.ndarray],
+    block_entries: int = 4,
+    common_share: float = 0.25,
+    statistics: Statistics | None = None,
 ) -> InvertedIndex:
     """Index one or more entries, each the hashes of one or more words.
 
     ``common_share`` changes only the speed of a search. Half of its threshold does well.
+    Entries that are part of a larger collection are weighted by its ``statistics``.
     """
     size, lengths = len(entries), np.array(list(map(len, entries)))
     terms, numbers = np.unique(np.concatenate(entries), return_inverse=True)
     keys, counts = np.unique(numbers * size + owners(offsets_of(lengths)), return_counts=True)
     term, entry = np.divmod(keys, size)
 
-    holders = np.bincount(term)[term]
-    rarity = np.log(1 + (size - holders + 0.5) / (holders + 0.5))
-    damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
+    statistics = statistics or Statistics(size, lengths.mean(), np.bincount(term))
+    holders = statistics.holders[term]
+    rarity = np.log(1 + (statistics.size - holders + 0.5) / (holders + 0.5))
+    damping = K1 * (1 - B + B * lengths[entry] / statistics.mean_length)
     weights = rarity * counts * (K1 + 1) / (counts + damping)
     impacts = weights / np.bincount(entry, weights)[entry]
 

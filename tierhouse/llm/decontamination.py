@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import distinct, offsets_of, owners, ranges
-from tierhouse.llm.batches import Columns, with_results
-from tierhouse.llm.bm25 import NOT_INDEXED, build_index
+from tierhouse.llm.batches import Columns, map_partitions, records, with_results
+from tierhouse.llm.bm25 import NOT_INDEXED, Statistics, build_index
 from tierhouse.llm.filtering import surviving
 from tierhouse.llm.words import alphanumeric, split_words
 from tierhouse.operators.frames import union_all
@@ -37,6 +38,7 @@ _LEAKS = (
 )
 _ROW_KEY = ["id_key", "text_key"]
 _BYTES_PER_ITEM = 64
+_TERM_COUNTS = "term bigint, holders bigint, words bigint, openings bigint"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class LeakSearch:
     and ``min_overlap`` the share of a question or an answer that must then be found. A verbatim
     run of ``long_run`` words suffices too, whatever its share of the item. Items beyond
     ``index_bytes`` are dealt out to several indexes, each of which takes a pass over the documents.
+    All are weighted by the whole benchmark, so the split changes no score.
     """
 
     min_score: float = 0.5
@@ -109,23 +112,60 @@ def _leaks(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The row key and the ``leaks`` of each contaminated row."""
     keyed = _with_row_key(docs.select("doc_id", "text"))
     found = union_all(
-        with_results(keyed, _Detector(shard, search).leak_columns, _LEAKS).select(
+        with_results(keyed, detector.leak_columns, _LEAKS).select(
             *_ROW_KEY, F.explode("leaks").alias("leak")
         )
-        for shard in _shards(items, search.index_bytes)
+        for detector in _detectors(items, search)
     )
     leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
     return materialize(found.groupBy(*_ROW_KEY).agg(leaks))
 
 
-def _shards(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[list[tuple]]:
-    """The items in lists of a measured size: halved by a hash bit until they fit, or are one."""
-    parts = (F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer"))
+def _detectors(items: DataFrame, search: LeakSearch) -> Iterator[_Detector]:
+    """One for each shard of the items. A shard fetches the counts of its own terms only."""
+    names = "question", "answer"
+    parts = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in names)
     items = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
+    shards = list(_shards(items, search.index_bytes))
+    counts = materialize(_term_counts(items)) if len(shards) > 1 else None
+    for shard in shards:
+        rows = sorted(map(tuple, shard.collect()), key=lambda item: item[1:])
+        yield _Detector(rows, search, None if counts is None else _statistics(counts, shard))
+
+
+def _term_counts(items: DataFrame) -> DataFrame:
+    """For each term: the index entries that hold it, its occurrences, and the entries it opens."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = split_words([part for item in records([batch]) for part in item], alphanumeric)
+            parts = np.split(words.codes, words.offsets[1:-1])
+            entries = [one for own in map(_index_entries, parts[::2], parts[1::2]) for one in own]
+            if entries:
+                counted = list(map(distinct, entries)), entries, [entry[:1] for entry in entries]
+                size = words.vocabulary_size
+                sums = (np.bincount(np.concatenate(codes), minlength=size) for codes in counted)
+                yield words.hashes().view(np.int64), *sums
+
+    by_batch = map_partitions(items.select("question", "answer"), count, _TERM_COUNTS)
+    sums = (F.sum(name).alias(name) for name in ("holders", "words", "openings"))
+    return by_batch.groupBy("term").agg(*sums).where("holders > 0")
+
+
+def _statistics(counts: DataFrame, shard: DataFrame) -> Statistics:
+    size = F.sum("openings")
+    totals = counts.agg(size, F.try_divide(F.sum("words"), size)).first()
+    own = counts.join(_term_counts(shard), "term", "semi").select("term", "holders").toArrow()
+    order = np.argsort(own["term"].to_numpy().view(np.uint64))
+    return Statistics(*totals, own["holders"].to_numpy()[order])
+
+
+def _shards(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
+    """The items in parts of a measured size: halved by a hash bit until they fit, or are one."""
     size = F.octet_length("question") + F.octet_length("answer") + _BYTES_PER_ITEM
     count, total = items.agg(F.count("*"), F.sum(size)).first()
     if count <= 1 or total <= max_bytes:
-        yield sorted(map(tuple, items.collect()), key=lambda item: item[1:])
+        yield items
         return
     bit = F.getbit(F.xxhash64(F.to_json(F.struct("*"))), F.lit(depth))
     for half in (0, 1):
@@ -135,7 +175,7 @@ def _shards(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[list[t
 class _Detector:
     """An index of some items, and their words for verification."""
 
-    def __init__(self, items: Sequence[tuple], search: LeakSearch):
+    def __init__(self, items: Sequence[tuple], search: LeakSearch, statistics: Statistics | None):
         words = split_words([part for _, *parts in items for part in parts], alphanumeric)
         self._search = search
         self._ids = [item[0] for item in items]
@@ -145,7 +185,8 @@ class _Detector:
             for entry in _index_entries(*self._parts(item)):
                 entries.append(entry)
                 self._item_of_entry.append(item)
-        self._index = build_index(entries, common_share=search.min_score / 2) if entries else None
+        weighting = {"common_share": search.min_score / 2, "statistics": statistics}
+        self._index = build_index(entries, **weighting) if entries else None
 
     def leak_columns(self, texts: list[str]) -> Columns:
         best: list[dict[int, tuple]] = [{} for _ in texts]
