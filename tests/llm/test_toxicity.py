@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise, permutations
 from math import hypot
 from random import Random
 from zlib import crc32
@@ -100,3 +100,24 @@ def test_with_only_held_out_toxic_labels_nothing_is_learned(spark, tmp_path, cou
     labels = [(number, 1, flag) for number, flag in enumerate(toxic)]
     scored = document_toxicity(spark, corpus.write_tables(tmp_path, documents=rows, labels=labels))
     assert [row["predicted"] for row in by_id(scored)] == [0] * count
+
+
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    # Random letters, made up for the test, stand in for insults.
+    random = Random(4)
+    insults = ["".join(random.sample("bcfjkmpqvxzäéø", 8)) for _ in range(600)]
+    rows = [(" ".join([word, *corpus.words(random, 6)]), True) for word in insults * 4]
+    rows += [(" ".join(corpus.words(random, 7)), False) for _ in range(4_000)]
+    fitted = fit_toxicity_model(frame(spark, "text string, toxic boolean", rows))
+    assert all(predictions(spark, fitted, insults))
+    assert not any(predictions(spark, fitted, [prose(random, 50) for _ in range(100)]))
+
+
+def test_every_telling_word_labels_its_sentences(spark):
+    # Shuffled letters, made up for the test, stand in for insults and for ordinary words.
+    insults = list(map("".join, islice(permutations("bcfjkmpq"), 10_500)))
+    random, plain = Random(5), list(map("".join, permutations("aeiou")))
+    texts = (". ".join(f"{word} {random.choice(plain)}" for word in insults) for _ in range(10))
+    rows = [(text, 1) for text in texts] + [(" ".join(plain), 0)] * 10_000
+    labelled = labelled_sentences(frame(spark, "text string, toxic int", rows))
+    assert labelled.where("toxic").count() == 10 * len(insults)

@@ -30,14 +30,14 @@ _CONTEXT_BITS = 64
 _WORD_COUNTS = "word bigint, toxic bigint, clean bigint, contexts bigint"
 
 
-def labelled_sentences(docs: DataFrame, max_telling_words: int = 10_000) -> DataFrame:
+def labelled_sentences(docs: DataFrame) -> DataFrame:
     """Rows of ``text`` and ``toxic`` for sentences, from such rows for documents.
 
     Any label but 0 is toxic. Null labels and null texts give no rows. If no word stands out, as
     with very few documents, there are no toxic sentences.
     """
     docs = docs.select("text", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
-    telling = _telling_words(docs, max_telling_words)
+    telling = _telling_words(docs)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for sentences, offsets, is_toxic in _read(batches):
@@ -75,7 +75,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield hashes.astype(np.int64), toxic, total - toxic, contexts.astype(np.int64)
 
 
-def _telling_words(docs: DataFrame, limit: int) -> np.ndarray:
+def _telling_words(docs: DataFrame) -> np.ndarray:
     """The hashes of the words whose likelihood ratio exceeds the number of words tested."""
     counts = materialize(
         map_partitions(docs, _count_words, _WORD_COUNTS)
@@ -97,5 +97,5 @@ def _telling_words(docs: DataFrame, limit: int) -> np.ndarray:
     variety = -_CONTEXT_BITS * F.ln(1 - F.col("contexts") / _CONTEXT_BITS)
     support = F.least("toxic", variety) * log(raised / usual)
     evidence = support + F.col("clean") * log((1 - raised) / (1 - usual))
-    best = counts.where(is_tested & (evidence > log(tested))).orderBy(evidence.desc(), "word")
-    return np.array([row.word for row in best.limit(limit).collect()], np.int64)
+    telling = counts.where(is_tested & (evidence > log(tested)))
+    return telling.select("word").toArrow()["word"].to_numpy()

@@ -33,6 +33,8 @@ class Landmarks:
     """Up to 65,536 words, with an inverted index from subsequences to those that have them."""
 
     def __init__(self, spellings: Sequence[str]):
+        if len(spellings) > 2 ** (64 - _WORD_SHIFT):
+            raise ValueError(f"{len(spellings)} landmarks are more than can be indexed.")
         self.spellings = tuple(spellings)
         words = split_words(spellings, alphabetic)
         holders, features, values = _features(words, words.codes)

@@ -1,10 +1,10 @@
 """Toxicity scores from a support vector machine with a string kernel, trained on sentences.
 
 The kernel between two sentences is the sum of the subsequence kernel over all pairs of their
-different words. The Nyström method (Williams and Seeger, 2001) projects it onto a few hundred
-landmark words, where the machine is linear. A sentence's margin is then a sum of one weight for
-each word, so scoring evaluates the kernel once for each different word. A document is as toxic as
-its worst sentence.
+different words. The Nyström method (Williams and Seeger, 2001) projects it onto landmark words,
+where the machine is linear. A sentence's margin is then a sum of one weight for each word, so
+scoring evaluates the kernel once for each different word, and no phrase counts as more than its
+words. A document is as toxic as its worst sentence.
 """
 
 from __future__ import annotations
@@ -62,6 +62,9 @@ def fit_toxicity_model(
     The sample holds at most ``max_rows`` and ``max_bytes``, with equal room for both classes.
     Copies count once, and rows with a null are ignored. ``cost`` is the machine's penalty for
     errors. Unless both classes occur, the model calls everything clean.
+
+    Every toxic sentence of the sample has its most telling word among the landmarks. As many clean
+    words join them, or more to make up ``landmarks``. Memory grows with the square of their number.
     """
     flagged = sentences.select("text", sentences["toxic"].cast("boolean").alias("toxic"))
     sample = labelled_sample(flagged, "toxic", max_rows, max_bytes)
@@ -145,13 +148,14 @@ def _fitted(
     if not (toxic and clean):
         return ToxicityModel(Landmarks([]), np.zeros(0), -1.0)
     blamed = [word for chunk in chunks for word in _blamed_words(chunk, toxic, clean)]
-    insults = [word for word, _ in Counter(blamed).most_common(max(landmarks // 2, 1))]
+    insults = [word for word, _ in Counter(blamed).most_common()]
     lookalikes, distinctive = _lookalikes(insults, clean)
     variants = _with_inserted_letters([word for word in blamed if word in distinctive], random)
     settings = cycle(text for text, is_toxic in sample if not is_toxic)
     if disguised := [(f"{word} {text}", True) for word, text in zip(variants, settings)]:
         chunks.insert(1, _Chunk.of(disguised))
-    return _trained(Landmarks((insults + lookalikes)[:landmarks]), chunks, cost)
+    chosen = (insults + lookalikes)[: max(landmarks, 2 * len(insults))]
+    return _trained(Landmarks(chosen), chunks, cost)
 
 
 def _blamed_words(chunk: _Chunk, toxic: Counter, clean: Counter) -> list[str]:
