@@ -13,6 +13,7 @@ from tests.llm import corpus
 from tests.llm.corpus import COLUMNS, with_clashes
 from tests.support import assert_same_rows, assert_same_table, at, data_dir, frame, rows_of
 from tierhouse.llm.queries import archived_pages
+from tierhouse.llm.urls import MAX_KEY_CHARACTERS
 from tierhouse.llm.warc import Collection, scan_archives
 from tierhouse.llm.warc_records import members, parsed_record
 
@@ -85,3 +86,13 @@ def test_foreign_records_are_read_and_damaged_ones_refused():
         parsed_record(record[:-5])
     with pytest.raises(ValueError, match="ends within"):
         list(members(BytesIO((gzip.compress(record) * 2)[:-3])))
+
+
+def test_long_urls_with_a_common_beginning_are_fetched_apart(spark, tmp_path):
+    stem = "https://example.com/" + "x" * (MAX_KEY_CHARACTERS - len("com,example)/"))
+    pages = [(n, stem + end, "<p>") for n, end in enumerate(["", "a", "b", "ab"])]
+    written = Collection(spark, str(tmp_path))
+    written.write(frame(spark, COLUMNS["pages"], pages))
+    found = written.fetch(frame(spark, "url string", zip([stem + "a#top", stem + "c"])))
+    assert rows_of(found.select("page_id")) == [(1,)]
+    assert written.fetch_domains(frame(spark, "domain string", [("example.com",)])).count() == 4

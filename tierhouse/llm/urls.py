@@ -63,11 +63,13 @@ def sort_key(url: Column) -> Column:
 
     URLs that differ only in scheme, user, port, fragment or the host's case share a key, as do
     null and all texts without ``://``. Control characters, plain or escaped, count as blanks.
+    A key beyond ``MAX_KEY_CHARACTERS`` keeps that many, followed by the SHA-256 of all of it.
     """
     path = F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/"))
     key = F.concat(reversed_host(host_name(host_of(url))), F.lit(")"), path, _part(url, 3))
     printable = F.regexp_replace(key, r"[\x00-\x20]|%[01]\p{XDigit}", "%20")
-    return F.substring(printable, 1, MAX_KEY_CHARACTERS)
+    shortened = F.concat(F.substring(printable, 1, MAX_KEY_CHARACTERS), F.sha2(printable, 256))
+    return F.when(F.length(printable) > MAX_KEY_CHARACTERS, shortened).otherwise(printable)
 
 
 def _part(url: Column, group: int) -> Column:
