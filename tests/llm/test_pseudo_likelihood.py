@@ -122,3 +122,18 @@ def test_joined_counts_give_the_scores_of_counts_at_hand(strained):
     assert len(scored) == len(rows)
     assert [row["log_likelihood"] for row in scored] == pytest.approx(expected, rel=1e-6)
     assert split.token_log_probabilities(asked)[0] == pytest.approx(values, rel=1e-6)
+
+
+def test_a_rare_word_costs_more_where_its_ending_does_not_fit(spark):
+    random, forms = Random(6), ["is w{}ing", "has w{}ed"]
+
+    def phrases(patterns: list[str], stems: range) -> str:
+        return " ".join(random.choice(patterns).format(random.choice(stems)) for _ in range(250))
+
+    texts = [phrases(forms, range(50_000)) for _ in range(600)]
+    fitted, unseen = fit_masked_model(documents(spark, texts), merges=1), range(50_000, 60_000)
+    fitting, misplaced = (
+        fitted.token_log_probabilities([phrases(patterns, unseen)])[0][1::2].mean()
+        for patterns in (forms, ["has w{}ing", "is w{}ed"])
+    )
+    assert fitting > misplaced + log(10)

@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.llm.arrays import mix
 from tierhouse.llm.batches import Columns, map_partitions, text_portions
 from tierhouse.llm.window_network import SYMBOLS
 from tierhouse.llm.words import Words, alphanumeric, split_words
 from tierhouse.sources.scratch import materialize
 
-# The commonest words have a symbol each; the rest share this many.
+# The commonest words have a symbol each; the rest share this many, by their last letters.
 SHARED_SYMBOLS = 512
+ENDING_LETTERS = 2
 OWN_SYMBOLS = SYMBOLS - SHARED_SYMBOLS
 # Every word counts this much more than it was seen, and room is left for so many unseen ones.
 PRIOR_COUNT = 0.01
@@ -112,4 +114,9 @@ def _head(counts: DataFrame, limit: int) -> DataFrame:
 
 
 def _shared_symbols(words: Words) -> np.ndarray:
-    return (OWN_SYMBOLS + words.hashes() % np.uint64(SHARED_SYMBOLS)).astype(np.int16)
+    """The symbol of each word's ending, which tells of its language, kind and inflection."""
+    starts, ends = words.letter_offsets[:-1], words.letter_offsets[1:]
+    endings = np.zeros(len(ends), np.uint64)
+    for back in range(1, ENDING_LETTERS + 1):
+        endings = mix(endings + words.letters[np.maximum(ends - back, starts)].astype(np.uint64))
+    return (OWN_SYMBOLS + endings % np.uint64(SHARED_SYMBOLS)).astype(np.int16)
