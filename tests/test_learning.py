@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import islice
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, at, data_dir, frame, rows_of
+from tests.support import assert_same_rows, at, data_dir, frame, recorded_writes, rows_of
 from tierhouse.analytics.sessions import in_sessions
+from tierhouse.learning import recommendations
 from tierhouse.learning.purchase_model import predict_purchases
 from tierhouse.learning.recommendations import interactions, recommend, ties
 from tierhouse.learning.segments import segment_buyers
@@ -92,6 +94,50 @@ def test_picks_equal_a_brute_force_score_over_all_ties(spark, head):
     assert_same_rows(recommend(sample, CUT_OFF, head=head).where("score > 0"), expected)
 
 
+@pytest.fixture(scope="module")
+def wandering(spark):
+    """Made-up views of 300 products, some far more popular: by 400 shoppers and one crawler."""
+    random, weights = Random(3), [1 / (place + 3) for place in range(300)]
+    rows = [
+        (f"u{user}", f"p{product}", "product_view", at("2025-01-01"), f"{step:04}")
+        for user, views in enumerate([600] + [10] * 400)
+        for step, product in enumerate(random.choices(range(300), weights, k=views))
+    ]
+    texts = dict.fromkeys(["user_id", "product_id", "event_name"], "string")
+    return materialize(frame(spark, {**texts, "event_ts": "timestamp", "event_id": "string"}, rows))
+
+
+def test_only_scores_that_can_become_picks_are_stored(spark, wandering):
+    with recorded_writes() as written:
+        picks = recommend(wandering, CUT_OFF).count()
+    assert picks == 401 * 10
+    assert max(spark.read.parquet(path).count() for path in written) < 5 * picks
+
+
+def test_ties_are_scored_in_small_tasks_and_picks_stay_exact(wandering, monkeypatch):
+    joined, grid_join = [], recommendations.grid_join
+
+    def recording(*arguments):
+        joined.append(grid_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(recommendations, "grid_join", recording)
+    monkeypatch.setattr(recommendations, "TIES_PER_TASK", 3_000)
+    picks = recommend(wandering, CUT_OFF, count=3, head=8).where("score > 0")
+
+    neighbours, expected = defaultdict(dict), []
+    for one, other, tie in rows_of(ties(interactions(wandering))):
+        neighbours[one][other] = tie
+    for user, own in products_by_user(wandering, before=True).items():
+        scores = sum((Counter(neighbours[product]) for product in own), Counter())
+        best = sorted((-score, product) for product, score in scores.items() if product not in own)
+        expected += [(user, rank, pick, -loss) for rank, (loss, pick) in enumerate(best[:3], 1)]
+    assert_same_rows(picks, expected)
+    for rows in joined:
+        sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+        assert max(sizes.values()) < 3 * 3_000
+
+
 def test_purchase_model_ranks_and_is_calibrated(events):
     sessions = defaultdict(list)
     steps = in_sessions(events).select("session_id", "event_ts", "event_id", "event_name")

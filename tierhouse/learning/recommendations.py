@@ -3,14 +3,15 @@
 Two products are tied when users go from one straight to the other (after Deshpande and Karypis,
 "Item-Based Top-N Recommendation Algorithms", 2004). Every tie counts, every product has a score for
 every user, and the picks are exactly the best by that score. The long lists of weak ties that
-popular products have are read in full only for users whose picks they could change.
+popular products have are read only as deep as they could change a user's picks.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from math import ceil, isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.analytics.sessions import EVENT_ORDER
@@ -19,13 +20,15 @@ from tierhouse.models.gold import ADD_TO_CART, PRODUCT_VIEW, PURCHASE
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.joins import grid_join, lookup_join
 from tierhouse.operators.latest import first_per_key
-from tierhouse.operators.sequences import counted_up, with_neighbour, with_position
+from tierhouse.operators.sequences import counted_up, with_neighbour, with_position, with_row_number
 from tierhouse.sources.scratch import materialize
 
 # Added to a product's number of steps, so that a few chance steps do not look like a strong tie.
 PRIOR_STEPS = 10
-# Above this many long lists, reading them through is cheaper than looking contenders up in each.
-_LISTS_TO_PROBE = 32
+# Spark sizes tasks by the bytes that enter a join, but scoring needs memory for the rows it makes.
+TIES_PER_TASK = 1_000_000
+# How many times deeper each pass reads the lists of the users who are still undecided.
+_DEEPENING = 4
 
 
 def interactions(events: DataFrame) -> DataFrame:
@@ -85,36 +88,94 @@ def ties(history: DataFrame) -> DataFrame:
 def _deciding_ties(known: DataFrame, every_tie: DataFrame, count: int, head: int) -> DataFrame:
     """``user_id``, ``product_id`` and ``tie``: all ties to any product that can be a user's pick.
 
+    Each pass decides most of the waiting users, and the next reads deeper for the others. The last
+    one reads their lists whole, as soon as that no more than doubles the work.
+    """
+    strongest_first = [F.desc("tie"), "neighbour"]
+    lists = materialize(with_row_number(every_tie, ["product_id"], strongest_first, "place"))
+    lengths = materialize(lists.groupBy("product_id").agg(F.count("*").alias("length")))
+    waiting = lookup_join(known, lengths, ["product_id"], "user_id")
+    found, depth, work, is_last = [], max(head, 1), 0, False
+    while not is_last:
+        waiting = materialize(waiting)
+        sizes = F.sum(F.least("length", F.lit(depth))), F.sum("length"), F.max("length")
+        size, whole_size, longest = waiting.agg(*map(F.zeroifnull, sizes)).first()
+        work += size
+        if is_last := whole_size <= work:
+            depth, size = longest, whole_size
+        tasks = max(ceil(size / TIES_PER_TASK), known.sparkSession.sparkContext.defaultParallelism)
+        decided, waiting = _read_to_depth(waiting, lists, depth, count, tasks)
+        found.append(decided)
+        depth *= _DEEPENING
+    return union_all(found).select("user_id", F.col("neighbour").alias("product_id"), "tie")
+
+
+def _read_to_depth(
+    own: DataFrame, lists: DataFrame, depth: int, count: int, tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The deciding ties of the users for whom ``depth`` suffices, and the others' ``own`` rows.
+
     The heads of the lists give each user partial scores. What the tails can add to one product is
     at most the *slack*, the sum of their strongest ties. If that is less than the ``count``-th
-    partial score, only products within the slack of it contend, and just their ties are fetched.
+    partial score, only products within the slack of it contend. Just their ties are then fetched
+    from the tails, unless that takes more lookups than the heads had rows.
     """
-    strongest_first = [F.desc("tie"), "neighbour"]
-    heads = materialize(first_per_key(every_tie, ["product_id"], strongest_first, head))
-    tails = materialize(every_tie.join(heads, ["product_id", "neighbour"], "anti"))
-    own = known.toDF("user_id", "neighbour")
-    partial = materialize(
-        lookup_join(known, heads, ["product_id"], "user_id")
-        .groupBy("user_id", "neighbour")
-        .agg(F.sum("tie").alias("tie"))
-        .join(own, own.columns, "anti")
+    heads, tails = lists.where(F.col("place") <= depth), lists.where(F.col("place") > depth)
+    bounds = lists.where(F.col("place") == depth + 1).select("product_id", "tie")
+    users = materialize(
+        lookup_join(own, bounds, ["product_id"], "user_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.sum(F.least("length", F.lit(depth))).alias("size"),
+            F.count("tie").alias("tails"),
+            F.zeroifnull(F.sum("tie")).alias("slack"),
+        )
+        .withColumn("lots", F.ceil(F.col("size") / TIES_PER_TASK))
+    )
+    readers = lookup_join(own, users.select("user_id", "slack", "lots"), ["user_id"], "product_id")
+    contenders = materialize(_contenders(materialize(readers), heads, count, tasks))
+    undecided = materialize(
+        users.where("tails > 0")
+        .join(contenders.groupBy("user_id").count(), "user_id", "left")
+        .where("count IS NULL OR lots > 1 OR count * tails > size")
+        .select("user_id")
+    )
+    partial = lookup_join(contenders, undecided, ["user_id"], "neighbour", "anti")
+    probed = (
+        partial.drop("tie")
+        .repartition(tasks, "user_id")
+        .join(own.where(F.col("length") > depth), "user_id")
+        .join(tails, ["product_id", "neighbour"])
+    )
+    others = lookup_join(own, undecided, ["user_id"], "product_id", "semi")
+    return partial.unionByName(probed.select(*partial.columns)), others
+
+
+def _contenders(readers: DataFrame, heads: DataFrame, count: int, tasks: int) -> DataFrame:
+    """The partial scores within the ``slack`` of the ``count``-th; none if the slack reaches it.
+
+    Scores are summed and cut in the same task, so no others are ever stored. A user with too many
+    ties for one task has the products dealt into ``lots``, each of which keeps its own best.
+    """
+    # An endlessly negative tie of each product to itself rules out those that a user knows.
+    to_itself = heads.where("place = 1").withColumns(
+        {"neighbour": F.col("product_id"), "tie": F.lit(float("-inf"))}
     )
-    bounds = materialize(tails.groupBy("product_id").agg(F.max("tie").alias("bound")))
-    with_tail = materialize(lookup_join(known, bounds, ["product_id"], "user_id"))
-    last_pick = first_per_key(partial, ["user_id"], strongest_first, count, "place")
-    settled = materialize(
-        with_tail.groupBy("user_id")
-        .agg(F.sum("bound").alias("slack"), F.count("*").alias("lists"))
-        .join(last_pick.where(F.col("place") == count), "user_id")
-        .where((F.col("slack") < F.col("tie")) & (F.col("lists") <= _LISTS_TO_PROBE))
-        .select("user_id", (F.col("tie") - F.col("slack")).alias("needed"))
+    offered = heads.unionByName(to_itself).drop("place")
+    lot = F.xxhash64("user_id", F.pmod(F.hash("neighbour"), "lots"))
+    by_score = Window.partitionBy("lot", "user_id").orderBy(F.desc("tie"))
+    whole_lot = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        grid_join(readers, offered, ["product_id"], isqrt(TIES_PER_TASK), tasks)
+        .select(lot.alias("lot"), "user_id", "slack", "neighbour", "tie")
+        .repartition(tasks, "lot")
+        .groupBy("lot", "user_id", "neighbour")
+        .agg(F.sum("tie").alias("tie"), F.max("slack").alias("slack"))
+        .where("tie > 0")
+        .withColumn("last_pick", F.zeroifnull(F.nth_value("tie", max(count, 1)).over(whole_lot)))
+        .where("(slack = 0 OR slack < last_pick) AND tie >= last_pick - slack")
+        .select("user_id", "neighbour", "tie")
     )
-    contenders = partial.join(settled, "user_id").where("tie >= needed").drop("tie")
-    probed = contenders.join(with_tail, "user_id").join(tails, ["product_id", "neighbour"])
-    unsettled = lookup_join(with_tail, settled, ["user_id"], "product_id", "anti")
-    read_through = grid_join(unsettled, tails, ["product_id"])
-    found = union_all([partial, probed, read_through])
-    return found.select("user_id", F.col("neighbour").alias("product_id"), "tie")
 
 
 def _popular(known: DataFrame, count: int) -> DataFrame:

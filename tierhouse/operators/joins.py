@@ -69,12 +69,17 @@ def salted_join(
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int = GRID_CELL_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    cell_rows: int = GRID_CELL_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner join in which either side, or both, may have hot keys.
 
     A hot key's matches are laid out as a grid whose cells go to different tasks. A left row lies
     in one grid row and is repeated along it; a right row likewise in one grid column.
+    Name the number of ``tasks`` where the result is far larger than the sides that Spark goes by.
     """
     sides = {"_rows": left, "_columns": right}
     hashes = union_all(
@@ -92,7 +97,8 @@ def grid_join(
     def placed(own: str, other: str) -> DataFrame:
         columns = sides[own].columns
         sized = _sized(sides[own], keys, largest)
-        return sized.select(*columns, _one_of(own, columns), _each_of(other))
+        in_cells = sized.select(*columns, _one_of(own, columns), _each_of(other))
+        return in_cells.repartition(tasks, *keys, *sides) if tasks else in_cells
 
     joined = placed("_rows", "_columns").join(placed("_columns", "_rows"), [*keys, *sides])
     return joined.drop(*sides)
