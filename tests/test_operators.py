@@ -187,3 +187,15 @@ def test_more_keys_than_the_filter_holds_are_matched_exactly(spark, monkeypatch)
     found = joins.possible_matches(rows, wanted, ["key"])
     assert "LeftSemi" in plan_of(found)
     assert_same_rows(found, [(2,), (2,), (None,)])
+
+
+@pytest.mark.parametrize(("filter_bits", "most_suspects"), [(21, 2_100), (5, 20_002)])
+def test_repeats_and_singles_part_the_rows_however_full_the_filter(
+    spark, monkeypatch, filter_bits, most_suspects
+):
+    monkeypatch.setattr(joins, "KEY_FILTER_BITS", filter_bits)
+    rows = frame(spark, "key int", zip([*range(19_000), *range(1_000), None, None]))
+    repeats, singles = joins.possible_repeats(rows, "key"), joins.sure_singles(rows, "key")
+    assert_same_rows(repeats.union(singles), rows)
+    assert singles.where("key < 1000 OR key IS NULL").isEmpty()
+    assert 2_002 <= repeats.count() <= most_suspects

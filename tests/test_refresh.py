@@ -20,6 +20,7 @@ from tests.support import (
     recorded_writes,
     rows_of,
 )
+from tierhouse.models import silver
 from tierhouse.models.quality import not_null
 from tierhouse.operators.joins import possible_matches
 from tierhouse.plans import incremental, shop
@@ -244,6 +245,15 @@ def view(number: int, day: str, landed_on: str = "2025-04-01", user: str | None
     return str(number), at(day), "page_view", who, who, "{}", at(landed_on), "app", None
 
 
+def test_a_rebuild_shuffles_only_the_keys_with_several_versions(warehouse):
+    corrections = [view(n, "2025-02-10", "2025-04-02") for n in range(10)]
+    land_rows(warehouse, EVENTS, [view(n, "2025-01-10") for n in range(1_000)] + corrections)
+    with patch.object(silver, "greatest_per_key", wraps=silver.greatest_per_key) as choosing:
+        shop.FCT_EVENTS.rebuild(warehouse)
+    assert [call.args[0].count() for call in choosing.call_args_list] == [2 * 10]
+    assert_equal_to_a_rebuild(warehouse, [shop.FCT_EVENTS])
+
+
 def test_a_merge_reads_whole_rows_only_from_files_with_its_keys(warehouse):
     land_rows(warehouse, EVENTS, [view(n, f"2025-0{n}-10") for n in (1, 2, 3)])
     shop.FCT_EVENTS.rebuild(warehouse)

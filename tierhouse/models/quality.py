@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.frames import union_all
+from tierhouse.operators.joins import possible_repeats
 
 
 class Check(NamedTuple):
@@ -42,7 +43,11 @@ def unique(column: str) -> Check:
     """Fails once for every non-null value that occurs on more than one row."""
 
     def repeated_values(rows: DataFrame) -> DataFrame:
-        counted = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("_rows"))
+        values = rows.select(column).dropna()
+        # Texts are told apart by their far shorter hashes first; only suspects are shuffled whole.
+        if values.dtypes[0][1] == "string":
+            values = possible_repeats(values, values.columns[0])
+        counted = values.groupBy(*values.columns).agg(F.count("*").alias("_rows"))
         return counted.where(F.col("_rows") > 1)
 
     return Check(column, "unique", repeated_values)

@@ -52,6 +52,10 @@ class LatestWins:
     def current(self, landed: DataFrame) -> DataFrame:
         return self.resolve(self.landed_versions(landed))
 
+    def unrivalled(self, landed: DataFrame) -> DataFrame:
+        """:meth:`current` for rows that are each alone with their key, without a shuffle."""
+        return self.conform(self.landed_versions(landed))
+
 
 def current_events(landed: DataFrame) -> DataFrame:
     """One row per ``event_id``, with product, page and revenue taken from its properties.

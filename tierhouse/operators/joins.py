@@ -6,7 +6,6 @@ Everything that is broadcast here has either been measured first or has a fixed
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +22,8 @@ GRID_CELL_ROWS = 2_000
 # With 2**21 words of 64 bits, ten million keys let about one other row in a hundred through.
 KEY_FILTER_BITS = 21
 KEY_FILTER_CAPACITY = 10_000_000
+# A broadcast costs by the row, so the filter's words travel 2**4 to a row.
+_SLOT_BITS = 4
 
 
 def is_small(rows: DataFrame, copies: int = 1) -> bool:
@@ -109,23 +110,58 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
     This narrows a huge table down before it is joined or merged with a batch. Each key of
     ``others`` sets three bits in one word of a Bloom filter, which is broadcast as at most
-    ``2 ** KEY_FILTER_BITS`` pairs of numbers. More rows than its capacity would let nearly
+    ``2 ** KEY_FILTER_BITS`` numbers. More rows than its capacity would let nearly
     everything through, so they take an exact semi-join instead, which does shuffle.
     """
     if others.count() > KEY_FILTER_CAPACITY:
         wanted = others.select(F.struct(*keys).alias("_wanted"))
         return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "semi")
-    digest = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(digest, 64 - KEY_FILTER_BITS).alias("_word")
-    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    one = F.lit(1).cast("bigint")
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
-    key_filter = others.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    return _passing(rows, keys, _hashes(others, keys))
+
+
+def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key occurs more than once, and a few more. Null is a key like any other.
+
+    Only the keys' 64-bit hashes are shuffled, and the repeated ones go into the filter of
+    :func:`possible_matches`. The fuller it gets, the more others pass. ``rows`` is read twice.
+    """
+    return _passing(rows, [key], _repeated_hashes(rows, key))
+
+
+def sure_singles(rows: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` that :func:`possible_repeats` leaves out, each alone with its key."""
+    tested = _tested(rows, [key], _repeated_hashes(rows, key), "left")
+    return tested.where("_passes IS NOT TRUE").select(*rows.columns)
+
+
+def _hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("_hash"))
+
+
+def _repeated_hashes(rows: DataFrame, key: str) -> DataFrame:
+    return _hashes(rows, [key]).groupBy("_hash").count().where("count > 1")
+
+
+def _passing(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> DataFrame:
+    return _tested(rows, keys, hashes, "inner").where("_passes").select(*rows.columns)
+
+
+def _tested(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, how: str) -> DataFrame:
+    """Join rows to their block of a Bloom filter of ``hashes``, adding ``_passes``."""
+    word = f"shiftrightunsigned(_hash, {64 - KEY_FILTER_BITS})"
+    block, slot = f"shiftright({word}, {_SLOT_BITS})", f"int({word} & {2**_SLOT_BITS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (0, 6, 12))
+    words = ", ".join(f"bit_or(if(_slot = {n}, _bits, 0L))" for n in range(2**_SLOT_BITS))
+    key_filter = (
+        hashes.selectExpr(f"{block} AS _block", f"{slot} AS _slot", f"{bits} AS _bits")
+        .groupBy("_block")
+        .agg(F.expr(f"array({words}) AS _words"))
+    )
     return (
-        rows.select("*", word)
-        .join(F.broadcast(key_filter), "_word")
-        .where(bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-        .select(*rows.columns)
+        rows.withColumn("_hash", F.xxhash64(*keys))
+        .withColumn("_block", F.expr(block))
+        .join(F.broadcast(key_filter), "_block", how)
+        .withColumn("_passes", F.expr(f"(({bits}) & ~_words[{slot}]) = 0"))
     )
 
 

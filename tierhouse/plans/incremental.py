@@ -15,7 +15,7 @@ from tierhouse.models import gold
 from tierhouse.models.quality import Findings, count_failures
 from tierhouse.models.silver import LatestWins
 from tierhouse.operators.frames import summed_by, union_all
-from tierhouse.operators.joins import possible_matches
+from tierhouse.operators.joins import possible_matches, possible_repeats, sure_singles
 from tierhouse.plans.models import Backlog, Model
 from tierhouse.sources.keyed import PREVIOUS, UPSERT_NUMBER
 from tierhouse.sources.tables import NO_MONTH, Table, month_of_folder
@@ -72,6 +72,17 @@ class KeyedModel(Model):
         return findings
 
 
+class EventsModel(KeyedModel):
+    """The events fact, whose rows are wide and whose keys mostly land only once."""
+
+    def _publish_build(self, warehouse: Warehouse, rows: DataFrame, marks: Marks) -> None:
+        """Shuffle only keys with several versions. Other rows are written where they are read."""
+        table, key = warehouse[self.table], self.rule.key
+        winners = table.regrouped(self.build(possible_repeats(rows, key)))
+        current = self.rule.unrivalled(sure_singles(rows, key)).unionByName(winners)
+        table.publish_whole(table.write(current), marks)
+
+
 @dataclass(frozen=True)
 class DailyModel(Model):
     """A mart whose rows each sum up one UTC day of the facts' column ``fact_time``."""

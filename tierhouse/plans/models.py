@@ -62,7 +62,7 @@ class Model:
         if landed_before and self.source in LANDED_AT:
             rows, reflected = rows.where(F.col(LANDED_AT[self.source]) < landed_before), None
         marks = {_SOURCE_VERSION: reflected, _VARIANT: self.variant}
-        warehouse[self.table].replace(self.build(rows), marks)
+        self._publish_build(warehouse, rows, marks)
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Apply what the source has gained, if anything; rebuild if its rows were replaced.
@@ -89,6 +89,9 @@ class Model:
         """Count the published table's rows and the failures of its checks."""
         return evaluate(warehouse[self.table].read(), self.checks)
 
+    def _publish_build(self, warehouse: Warehouse, rows: DataFrame, marks: Marks) -> None:
+        warehouse[self.table].replace(self.build(rows), marks)
+
 
 def with_check(models: Sequence[Model], table: TableSpec, check: Check) -> list[Model]:
     """The same models with one more check on ``table``."""

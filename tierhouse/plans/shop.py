@@ -7,11 +7,17 @@ from dataclasses import replace
 
 from tierhouse.models import gold, silver
 from tierhouse.models.quality import not_null, unique
-from tierhouse.plans.incremental import DailyModel, FunnelModel, KeyedModel, PopularityModel
+from tierhouse.plans.incremental import (
+    DailyModel,
+    EventsModel,
+    FunnelModel,
+    KeyedModel,
+    PopularityModel,
+)
 from tierhouse.plans.models import Model
 from tierhouse.sources import schemas
 
-FCT_EVENTS = KeyedModel(
+FCT_EVENTS = EventsModel(
     table=schemas.FCT_EVENTS,
     source=schemas.EVENTS,
     build=silver.current_events,

@@ -80,10 +80,13 @@ class KeyedTable(Table):
         return self.written_rows(self.version().added or ())
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Rows come dealt by key, so without regrouping every task would write to every month."""
-        if self.spec.month_of:
-            rows = rows.withColumn(MONTH, self._month()).hint("rebalance", MONTH)
-        super().replace(rows, marks)
+        super().replace(self.regrouped(rows), marks)
+
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Gather rows by month. Left dealt by key, every task would write to every month."""
+        if not self.spec.month_of:
+            return rows
+        return rows.withColumn(MONTH, self._month()).hint("rebalance", MONTH).drop(MONTH)
 
     def upsert(self, rows: DataFrame, read: Version, marks: Marks | None = None) -> None:
         """Store the rows that differ from version ``read``, each with its ``_previous``."""
