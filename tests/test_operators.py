@@ -199,3 +199,12 @@ def test_repeats_and_singles_part_the_rows_however_full_the_filter(
     assert_same_rows(repeats.union(singles), rows)
     assert singles.where("key < 1000 OR key IS NULL").isEmpty()
     assert 2_002 <= repeats.count() <= most_suspects
+
+
+@pytest.mark.parametrize("how", ["Semi", "Anti"])
+def test_a_later_join_gets_only_the_rows_that_passed_the_filter(strained, how):
+    rows, wanted = strained.range(1_000), strained.range(0, 1_000, 100)
+    joined = joins.possible_matches(rows, wanted, ["id"]).join(wanted, "id", how)
+    plan = plan_of(joined)
+    assert plan.index(f"Left{how}") < plan.index("BroadcastHashJoin")
+    assert joined.count() == (10 if how == "Semi" else 0)

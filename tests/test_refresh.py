@@ -17,6 +17,7 @@ from tests.support import (
     crash_at_publication,
     files_read,
     frame,
+    plan_of,
     recorded_writes,
     rows_of,
 )
@@ -302,6 +303,20 @@ def test_scattered_corrections_count_only_their_own_users_again(warehouse, monke
     assert_equal_to_a_rebuild(warehouse, [shop.FUNNEL_DAILY])
 
 
+def test_the_funnel_follows_repeated_corrections_without_joining_all_facts(warehouse):
+    land_rows(warehouse, EVENTS, [view(n, "2025-01-10", user=f"u{n // 2}") for n in range(4)])
+    for model in (shop.FCT_EVENTS, shop.FUNNEL_DAILY):
+        model.rebuild(warehouse)
+    for day, landed_on in (("2025-02-10", "2025-04-02"), ("2025-01-10", "2025-04-03")):
+        land_rows(warehouse, EVENTS, [view(n, day, landed_on, "u0") for n in range(3)])
+        shop.FCT_EVENTS.catch_up(warehouse)
+        with recorded_writes() as written:
+            shop.FUNNEL_DAILY.catch_up(warehouse)
+        (plan,) = map(plan_of, written.values())
+        assert "LeftAnti" not in plan
+        assert_equal_to_a_rebuild(warehouse, [shop.FUNNEL_DAILY])
+
+
 def test_thousands_of_changed_days_leave_other_months_alone(warehouse):
     def orders(days) -> list[tuple]:
         load = ("l", "f", at("2025-07-01"))

@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.frames import union_all
+from tierhouse.operators.frames import union_all, with_computed_once
 from tierhouse.operators.skew import MAX_HOT_KEYS, HotKeys, hot_key_rows, hot_keys
 
 BROADCAST_BYTES_SETTING = "spark.tierhouse.broadcastBytes"
@@ -110,13 +110,16 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
     This narrows a huge table down before it is joined or merged with a batch. Each key of
     ``others`` sets three bits in one word of a Bloom filter, which is broadcast as at most
-    ``2 ** KEY_FILTER_BITS`` numbers. More rows than its capacity would let nearly
-    everything through, so they take an exact semi-join instead, which does shuffle.
+    ``2 ** KEY_FILTER_BITS`` numbers. More rows than its capacity would let ever more through, so
+    then an exact semi-join follows, which shuffles the rows that have passed.
     """
+    passed = _passing(rows, keys, _hashes(others, keys))
+    # Otherwise Spark moves a later semi or anti join ahead of the filter, and shuffles all rows.
+    likely = with_computed_once(passed, keys[0], F.col(keys[0]))
     if others.count() > KEY_FILTER_CAPACITY:
         wanted = others.select(F.struct(*keys).alias("_wanted"))
-        return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "semi")
-    return _passing(rows, keys, _hashes(others, keys))
+        return likely.join(wanted, F.struct(*keys) == F.col("_wanted"), "semi")
+    return likely
 
 
 def possible_repeats(rows: DataFrame, key: str) -> DataFrame:

@@ -17,8 +17,8 @@ from tierhouse.models.silver import LatestWins
 from tierhouse.operators.frames import summed_by, union_all
 from tierhouse.operators.joins import possible_matches, possible_repeats, sure_singles
 from tierhouse.plans.models import Backlog, Model
-from tierhouse.sources.keyed import PREVIOUS, UPSERT_NUMBER
-from tierhouse.sources.tables import NO_MONTH, Table, month_of_folder
+from tierhouse.sources.keyed import PREVIOUS, UPSERT_NUMBER, is_correction
+from tierhouse.sources.tables import NO_MONTH, Table, in_months, month_of_folder
 from tierhouse.sources.versions import Marks, Version
 from tierhouse.sources.warehouse import Warehouse
 
@@ -136,17 +136,21 @@ class FunnelModel(DailyModel):
 
         A user or session enters a group's distinct count when its events in the group go from none
         to some, and leaves it the other way round. So only the events of those users and sessions
-        are counted whose number has changed; the rest of a changed day is never shuffled.
+        are counted whose number has changed; the rest of a changed day is never shuffled. Earlier
+        corrections count with their signs too, which spares a join of all facts by event id.
         """
         if backlog.target.marks.get(_BACKFILLED):
             super().apply(warehouse, backlog)
             return
         facts, mart, before = warehouse[self.source], warehouse[self.table], backlog.target
-        changes = facts.written_rows(backlog.added)
-        moved = _signed(changes, "event_ts", "event_name", "session_id", "user_id")
+        counted = "event_ts", "event_name", "session_id", "user_id"
+        moved = _signed(facts.written_rows(backlog.added), *counted)
         days, keys = _days(moved, "event_ts"), [*_FUNNEL_KEYS, "measure", "member"]
-        current = facts.read_months(_months(days), backlog.source.folders)
-        present = _members(current.where(utc.on_days("event_ts", days)), F.lit(1).alias("now"))
+        folders = in_months(backlog.source.folders, _months(days))
+        first = facts.first_versions(folders).select(*counted, F.lit(1).alias("sign"))
+        corrections = facts.written_rows(list(filter(is_correction, folders)))
+        history = first.unionByName(_signed(corrections, *counted))
+        present = _members(history.where(utc.on_days("event_ts", days)), F.col("sign").alias("now"))
         shifts = _members(moved, "sign")
         now, earlier = F.col("now"), F.col("now") - F.col("sign")
         distinct = (
