@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from math import log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, WORDLESS, by_id, documents, with_clashes
 from tests.support import frame
-from tierhouse.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
-from tierhouse.llm.vocabulary import OWN_SYMBOLS, PRIOR_COUNT, UNSEEN_PER_SYMBOL, UNSEEN_WORDS
-from tierhouse.llm.window_network import PARAMETERS, RADIUS, SYMBOLS, WindowNetwork
+from tierhouse.llm.pseudo_likelihood import _neighbours, fit_masked_model, with_pseudo_likelihood
+from tierhouse.llm.tokens import split_tokens
+from tierhouse.llm.vocabulary import (
+    OWN_SYMBOLS,
+    PRIOR_COUNT,
+    UNSEEN_PER_SYMBOL,
+    UNSEEN_WORDS,
+    _task_counts,
+    looked_up,
+)
+from tierhouse.llm.window_network import BOUNDARY, PARAMETERS, RADIUS, SYMBOLS, WindowNetwork
+from tierhouse.llm.words import alphanumeric, split_words
 
 
 def rhymes(random: Random, count: int) -> str:
@@ -137,3 +149,64 @@ def test_a_rare_word_costs_more_where_its_ending_does_not_fit(spark):
         for patterns in (forms, ["has w{}ing", "is w{}ed"])
     )
     assert fitting > misplaced + log(10)
+
+
+def test_scoring_reads_a_text_once_for_its_score_and_once_for_the_result(spark, model):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(number):
+        reads.add(1)
+        return f"a{number} b{number}"
+
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), text_of("id").alias("text"))
+    assert [row["n_tokens"] for row in by_id(with_pseudo_likelihood(docs, model))] == [2] * 10
+    assert reads.value == 2 * 10
+
+
+@pytest.mark.parametrize("stretch", [7, 2**20])
+def test_tokens_have_the_hashes_of_words_and_equal_endings_hash_alike(monkeypatch, stretch):
+    monkeypatch.setattr("tierhouse.llm.words.STRETCH_CHARACTERS", stretch)
+    random, letters = Random(7), "abAB9²éÉÿŸİẞЖ中\u0301\U00010400"
+    of_all_lengths = " ".join("".join(random.choices(letters, k=n % 40)) for n in range(400))
+    texts = [*ODD_TEXTS[1:], "It’s x—y_z\nÀ×b", of_all_lengths]
+    endings = {}
+    for batch in [[], texts, *([text] for text in texts)]:
+        tokens, words = split_tokens(batch), split_words(batch, alphanumeric)
+        assert tokens.hashes.tolist() == words.hashes().view(np.int64)[words.codes].tolist()
+        assert tokens.offsets.tolist() == words.offsets.tolist()
+        spellings = words.spellings()
+        for code, ending in zip(words.codes, tokens.endings, strict=True):
+            assert endings.setdefault((spellings[code] * 2)[-2:], ending) == ending
+    assert len(set(endings.values())) == len(endings)
+
+
+@pytest.mark.parametrize(("held", "rows"), [(2**20, 3), (6, 9)])
+def test_a_task_adds_up_its_counts_as_far_as_it_can_hold_them(monkeypatch, held, rows):
+    monkeypatch.setattr("tierhouse.llm.vocabulary._HELD_COUNTS", held)
+    portions = [WORDLESS, *[["a b A", "c a"]] * 5]
+    results = _task_counts(pa.record_batch({"text": texts}) for texts in portions)
+    words, _, tokens = map(np.concatenate, zip(*results))
+    assert len(words) == rows
+    assert Counter(words.repeat(tokens)) == dict(zip(split_tokens(["a b c"]).hashes, [15, 5, 5]))
+
+
+@pytest.mark.parametrize("spread", [1_000, 2**52, 2**63 - 1])
+def test_hashes_are_found_however_many_share_their_leading_bits(spread):
+    wanted = np.append(np.random.default_rng(8).integers(-spread, spread, 50_000), [-(2**63), -1])
+    keys = np.unique(wanted[wanted % 3 > 0])
+    wanted, values = np.append(wanted, 2**63 - 1), np.arange(len(keys))
+    known = dict(zip(keys.tolist(), values.tolist()))
+    found = looked_up(wanted, keys, values, np.full(len(wanted), -1))
+    assert found.tolist() == [known.get(word, -1) for word in wanted.tolist()]
+
+
+def test_neighbours_end_where_their_text_ends():
+    texts = [[], [1], [2, 3], [], [4, 5, 6, 7, 8, 9], []]
+    padded = [[BOUNDARY] * RADIUS + text + [BOUNDARY] * RADIUS for text in texts]
+    expected = [
+        text[place - RADIUS : place] + text[place + 1 : place + RADIUS + 1]
+        for text in padded
+        for place in range(RADIUS, len(text) - RADIUS)
+    ]
+    assert _neighbours(np.arange(1, 10), np.cumsum([0, *map(len, texts)])).tolist() == expected

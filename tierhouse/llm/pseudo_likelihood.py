@@ -22,26 +22,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.arrays import as_lists, offsets_of, owners, ranges, run_sums
+from tierhouse.llm.arrays import as_lists, distinct, owners, ranges, run_sums
 from tierhouse.llm.batches import Columns, map_partitions, with_results
+from tierhouse.llm.tokens import Tokens, split_tokens
 from tierhouse.llm.vocabulary import (
     PRIOR_COUNT,
     Vocabulary,
     count_words,
     fetched,
     looked_up,
-    read_words,
+    read_tokens,
     vocabulary_of,
-    word_hashes,
 )
 from tierhouse.llm.window_network import BOUNDARY, PARAMETERS, RADIUS, WindowNetwork
-from tierhouse.llm.words import Words, alphanumeric, split_words
 from tierhouse.operators.joins import salted_join
+from tierhouse.operators.skew import hot_keys
 from tierhouse.sources.scratch import Iterations, materialize
 
 _TRAINING_BATCH = 2_048
 _FAN_IN = 16
-_REPLICA = "number bigint, tokens bigint, parameters array<float>"
+# The parameters are the bytes of 32-bit floats, which Spark stores without visiting each number.
+_REPLICA = "number bigint, tokens bigint, parameters binary"
 _PARTIAL_SCORES = "n_tokens bigint, known double, word array<bigint>, times array<bigint>"
 _TEXT_KEY = "_text_digest"
 
@@ -62,14 +63,14 @@ class MaskedModel:
 
         This may query ``counts``, so it cannot run inside a task.
         """
-        words = split_words(texts, alphanumeric)
-        hashes = word_hashes(words)
+        tokens = split_tokens(texts)
+        hashes = tokens.hashes
         counts = self.vocabulary.counts(hashes)
         if not counts.all():
-            wanted = self.counts.sparkSession.createDataFrame(pa.table({"word": hashes}))
+            wanted = self.counts.sparkSession.createDataFrame(pa.table({"word": distinct(hashes)}))
             counts = looked_up(hashes, *fetched(self.counts.join(wanted, "word", "semi")), counts)
-        per_count = _log_probabilities_per_count(self.vocabulary, self.network, words, hashes)
-        return per_count + np.log(counts + PRIOR_COUNT)[words.codes], words.offsets
+        per_count = _log_probabilities_per_count(self.vocabulary, self.network, tokens)
+        return per_count + np.log(counts + PRIOR_COUNT), tokens.offsets
 
 
 def fit_masked_model(
@@ -113,17 +114,17 @@ def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     keyed = docs.drop("n_tokens", "log_likelihood").withColumn(
         _TEXT_KEY, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     )
-    scores = _scores(keyed.select(_TEXT_KEY, "text"), model)
+    score = partial(_partial_scores, model.vocabulary, model.network)
+    partials = with_results(keyed.select(_TEXT_KEY, "text"), score, _PARTIAL_SCORES).drop("text")
+    partials = materialize(partials.withColumn("number", F.monotonically_increasing_id()))
+    scores, hot = _scores(partials, model), hot_keys(partials, [_TEXT_KEY])
     spread_by = "doc_id" if "doc_id" in docs.columns else _TEXT_KEY
-    scored = salted_join(keyed, scores, [_TEXT_KEY], spread_by, "left").drop(_TEXT_KEY)
+    scored = salted_join(keyed, scores, [_TEXT_KEY], spread_by, "left", hot).drop(_TEXT_KEY)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def _scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
-    """The key, ``n_tokens`` and ``log_likelihood`` of each different text."""
-    score = partial(_partial_scores, model.vocabulary, model.network)
-    scored = with_results(texts, score, _PARTIAL_SCORES).drop("text")
-    scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
+def _scores(scored: DataFrame, model: MaskedModel) -> DataFrame:
+    """The key, ``n_tokens`` and ``log_likelihood`` of each different text, from partial scores."""
     tail = scored.select("number", F.inline(F.arrays_zip("word", "times")))
     counted = salted_join(tail, model.counts.select("word", "tokens"), ["word"], "number", "left")
     log_counts = F.col("times") * F.ln(F.zeroifnull("tokens") + PRIOR_COUNT)
@@ -138,37 +139,36 @@ def _scores(texts: DataFrame, model: MaskedModel) -> DataFrame:
 
 def _partial_scores(vocabulary: Vocabulary, network: WindowNetwork, texts: list[str]) -> Columns:
     """Scores but for the log counts of words beyond the head, and how often each text has those."""
-    words = split_words(texts, alphanumeric)
-    hashes, size = word_hashes(words), words.vocabulary_size
-    counts = vocabulary.counts(hashes)
-    values = _log_probabilities_per_count(vocabulary, network, words, hashes)
-    values += np.where(counts > 0, np.log(counts + PRIOR_COUNT), 0)[words.codes]
-    tail = np.flatnonzero((counts == 0)[words.codes])
-    pairs = owners(np.searchsorted(tail, words.offsets)) * size + words.codes[tail]
+    tokens = split_tokens(texts)
+    counts = vocabulary.counts(tokens.hashes)
+    values = _log_probabilities_per_count(vocabulary, network, tokens)
+    values += np.where(counts > 0, np.log(counts + PRIOR_COUNT), 0)
+    tail = np.flatnonzero(counts == 0)
+    words, codes = np.unique(tokens.hashes[tail], return_inverse=True)
+    pairs = owners(np.searchsorted(tail, tokens.offsets)) * len(words) + codes
     pairs, times = np.unique(pairs, return_counts=True)
-    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * size)
-    lists = (as_lists(column, offsets) for column in (hashes[pairs % size], times))
-    return np.diff(words.offsets), run_sums(values, words.offsets), *lists
+    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * len(words))
+    lists = (as_lists(column, offsets) for column in (words[pairs % len(words)], times))
+    return np.diff(tokens.offsets), run_sums(values, tokens.offsets), *lists
 
 
 def _log_probabilities_per_count(
-    vocabulary: Vocabulary, network: WindowNetwork, words: Words, hashes: np.ndarray
+    vocabulary: Vocabulary, network: WindowNetwork, tokens: Tokens
 ) -> np.ndarray:
     """Each token's log-probability, less the logarithm of its word's smoothed count."""
-    targets = vocabulary.symbols(words, hashes)[words.codes]
-    of_symbols = network.log_probabilities(_neighbours(targets, words.offsets), targets)
-    return of_symbols - np.log(vocabulary.frequencies)[targets]
+    targets = vocabulary.symbols(tokens)
+    of_symbols = network.log_probabilities(_neighbours(targets, tokens.offsets), targets)
+    return of_symbols - np.log(vocabulary.frequencies).take(targets)
 
 
 def _neighbours(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The symbols on both sides of each token, within its own text."""
-    lengths = np.diff(offsets)
-    starts = offsets_of(lengths + RADIUS) + RADIUS
-    places = ranges(starts[:-1], lengths)
-    padded = np.full(starts[-1], BOUNDARY, symbols.dtype)
-    padded[places] = symbols
-    steps = (step for step in range(-RADIUS, RADIUS + 1) if step)
-    return np.stack([padded[places + step] for step in steps], axis=1)
+    steps = [step for step in range(-RADIUS, RADIUS + 1) if step]
+    neighbours = np.stack([np.roll(symbols, -step) for step in steps], axis=1)
+    for column, step in zip(neighbours.T, steps):
+        beyond = np.minimum(np.diff(offsets), abs(step))
+        column[ranges(offsets[:-1] if step < 0 else offsets[1:] - beyond, beyond)] = BOUNDARY
+    return neighbours
 
 
 def _train_replica(
@@ -182,9 +182,9 @@ def _train_replica(
     network = WindowNetwork(original.parameters.copy())
     squares, spare = np.ones((2, PARAMETERS), np.float32)
     random, tokens = np.random.default_rng(seed), 0
-    for words in read_words(batches):
-        targets = vocabulary.symbols(words, word_hashes(words))[words.codes]
-        contexts = _neighbours(targets, words.offsets)
+    for portion in read_tokens(batches):
+        targets = vocabulary.symbols(portion)
+        contexts = _neighbours(targets, portion.offsets)
         order = random.permutation(len(targets))
         tokens += len(targets)
         for start in range(0, len(targets), _TRAINING_BATCH):
@@ -194,7 +194,7 @@ def _train_replica(
             step /= np.sqrt(squares, out=spare)
             network.parameters -= np.multiply(step, rate, out=step)
     if tokens:
-        yield [0], [tokens], as_lists(network.parameters, [0, PARAMETERS])
+        yield [0], [tokens], [network.parameters.tobytes()]
 
 
 def _averaged(replicas: DataFrame, steps: Iterations) -> np.ndarray | None:
@@ -204,12 +204,17 @@ def _averaged(replicas: DataFrame, steps: Iterations) -> np.ndarray | None:
         grouped = replicas.withColumn("number", F.floor(F.col("number") / _FAN_IN))
         replicas = steps.advance(grouped.groupBy("number").applyInArrow(_merged, _REPLICA))
     last = replicas.toArrow().sort_by("number")
-    return _merged(last)["parameters"][0].values.to_numpy() if len(last) else None
+    return _mean(last) if len(last) else None
 
 
 def _merged(replicas: pa.Table) -> pa.Table:
+    tokens = replicas["tokens"].to_numpy().sum()
+    columns = [replicas["number"][:1], [tokens], [_mean(replicas).tobytes()]]
+    return pa.table(columns, schema=replicas.schema)
+
+
+def _mean(replicas: pa.Table) -> np.ndarray:
     tokens = replicas["tokens"].to_numpy()
-    vectors = (cell.values.to_numpy() for cell in replicas["parameters"])
+    vectors = (np.frombuffer(cell.as_buffer(), np.float32) for cell in replicas["parameters"])
     mean = sum(share * vector for share, vector in zip(tokens / tokens.sum(), vectors))
-    parameters = as_lists(mean.astype(np.float32), [0, PARAMETERS])
-    return pa.table([replicas["number"][:1], [tokens.sum()], parameters], replicas.column_names)
+    return mean.astype(np.float32)

@@ -10,20 +10,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.arrays import mix
+from tierhouse.llm.arrays import offsets_of
 from tierhouse.llm.batches import Columns, map_partitions, text_portions
+from tierhouse.llm.tokens import Tokens, split_tokens
 from tierhouse.llm.window_network import SYMBOLS
-from tierhouse.llm.words import Words, alphanumeric, split_words
 from tierhouse.sources.scratch import materialize
 
 # The commonest words have a symbol each; the rest share this many, by their last letters.
 SHARED_SYMBOLS = 512
-ENDING_LETTERS = 2
 OWN_SYMBOLS = SYMBOLS - SHARED_SYMBOLS
 # Every word counts this much more than it was seen, and room is left for so many unseen ones.
 PRIOR_COUNT = 0.01
 UNSEEN_WORDS = 2**20
 UNSEEN_PER_SYMBOL = (UNSEEN_WORDS - OWN_SYMBOLS) // SHARED_SYMBOLS
+# A task adds up its counts and hands them to Spark whenever it holds this many.
+_HELD_COUNTS = 2**20
+_LEAST_BUCKET_BITS = 15
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,9 @@ class Vocabulary:
     head_counts: np.ndarray
     frequencies: np.ndarray
 
-    def symbols(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """The symbol of each different word."""
-        return looked_up(hashes, self.own, self.own_symbols, _shared_symbols(words))
+    def symbols(self, tokens: Tokens) -> np.ndarray:
+        """The symbol of each token."""
+        return looked_up(tokens.hashes, self.own, self.own_symbols, _shared_symbols(tokens))
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The count of each word of the head, and 0 for any other."""
@@ -51,13 +53,10 @@ class Vocabulary:
 
 def count_words(texts: DataFrame) -> DataFrame:
     """A stored row for every word: its 64-bit hash ``word``, ``shared`` symbol and ``tokens``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for words in read_words(batches):
-            yield word_hashes(words), _shared_symbols(words), np.bincount(words.codes)
-
-    by_batch = map_partitions(texts, count, "word bigint, shared smallint, tokens bigint")
-    return materialize(by_batch.groupBy("word", "shared").agg(F.sum("tokens").alias("tokens")))
+    by_task = map_partitions(texts, _task_counts, "word bigint, shared smallint, tokens bigint")
+    # The tasks have added up their own rows, so aggregating before the shuffle would save nothing.
+    by_word = by_task.repartition("word").groupBy("word", "shared")
+    return materialize(by_word.agg(F.sum("tokens").alias("tokens")))
 
 
 def vocabulary_of(counts: DataFrame, head_words: int) -> Vocabulary:
@@ -75,16 +74,11 @@ def vocabulary_of(counts: DataFrame, head_words: int) -> Vocabulary:
     return Vocabulary(own[ranks], ranks, *fetched(_head(counts, head_words)), frequencies)
 
 
-def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    """The words of a partition's ``text``, a portion at a time."""
+def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The tokens of a partition's ``text``, a portion at a time."""
     for batch in batches:
         for _, texts in text_portions(batch["text"]):
-            yield split_words(texts, alphanumeric)
-
-
-def word_hashes(words: Words) -> np.ndarray:
-    """The key of each different word in the table of counts."""
-    return words.hashes().view(np.int64)
+            yield split_tokens(texts)
 
 
 def fetched(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +93,46 @@ def looked_up(
     """The values of the ``wanted`` among sorted ``keys``, and the defaults of the absent ones."""
     if not len(keys):
         return defaults
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], defaults).astype(defaults.dtype)
+    places = _places(wanted, keys)
+    found = values.astype(defaults.dtype, copy=False)[places]
+    return defaults + (found - defaults) * (keys[places] == wanted)
+
+
+def _places(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where hashes are among sorted ones, if anywhere.
+
+    Most are the first key with their leading bits, or the second. Only the rest are searched for.
+    """
+    bits = max(len(keys).bit_length(), _LEAST_BUCKET_BITS)
+    shift, middle, last = 64 - bits, 2 ** (bits - 1), len(keys) - 1
+    firsts = offsets_of(np.bincount((keys >> shift) + middle, minlength=2**bits))
+    places = np.minimum(firsts, last, out=firsts)[(wanted >> shift) + middle]
+    later = np.flatnonzero(keys[places] < wanted)
+    places[later] = np.minimum(places[later] + 1, last)
+    later = later[keys[places[later]] < wanted[later]]
+    places[later] = np.minimum(np.searchsorted(keys, wanted[later]), last)
+    return places
+
+
+def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A partition's counts, in which a word has one row for every ``_HELD_COUNTS`` at most."""
+    held = []
+    for tokens in read_tokens(batches):
+        held.append(_summed(tokens.hashes, _shared_symbols(tokens)))
+        if sum(len(words) for words, *_ in held) >= _HELD_COUNTS:
+            yield _summed(*map(np.concatenate, zip(*held)))
+            held = []
+    if held:
+        yield _summed(*map(np.concatenate, zip(*held)))
+
+
+def _summed(words: np.ndarray, shared: np.ndarray, times: np.ndarray | None = None) -> Columns:
+    """The different words, their shared symbols, and their summed ``times`` (by default 1 each)."""
+    encoded = pa.array(words).dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.intp)
+    symbols = np.empty(len(encoded.dictionary), shared.dtype)
+    symbols[codes] = shared
+    return encoded.dictionary.to_numpy(), symbols, np.bincount(codes, times).astype(np.int64)
 
 
 def _head(counts: DataFrame, limit: int) -> DataFrame:
@@ -113,10 +145,6 @@ def _head(counts: DataFrame, limit: int) -> DataFrame:
     return counts
 
 
-def _shared_symbols(words: Words) -> np.ndarray:
-    """The symbol of each word's ending, which tells of its language, kind and inflection."""
-    starts, ends = words.letter_offsets[:-1], words.letter_offsets[1:]
-    endings = np.zeros(len(ends), np.uint64)
-    for back in range(1, ENDING_LETTERS + 1):
-        endings = mix(endings + words.letters[np.maximum(ends - back, starts)].astype(np.uint64))
-    return (OWN_SYMBOLS + endings % np.uint64(SHARED_SYMBOLS)).astype(np.int16)
+def _shared_symbols(tokens: Tokens) -> np.ndarray:
+    """The symbol of each token's ending, which tells of its language, kind and inflection."""
+    return (OWN_SYMBOLS + tokens.endings % SHARED_SYMBOLS).astype(np.int16)

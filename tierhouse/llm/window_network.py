@@ -3,7 +3,8 @@
 The neighbours' embeddings are concatenated and passed through one tanh layer. The output is a
 softmax in two steps, first over ``GROUPS`` groups and then over the ``GROUP_SIZE`` symbols of one
 group (Goodman, 2001), which is exactly normalised at the cost of 128 logits instead of 4,096.
-Layers have one column for each example, and are worked on in place to stay in the CPU's cache.
+Layers have one column for each example. To stay in the CPU's cache they are worked on in place,
+and the two softmaxes use the same array in turn.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ PARAMETERS = int(_BOUNDS[-1])
 # While every softmax's greatest logit is this near to zero, its sum fits a 32-bit float unshifted.
 _SAFE_LOGIT = 30
 _SCORED_AT_ONCE = 1_024
+_GROUP_STARTS = np.arange(0, SYMBOLS + 1, GROUP_SIZE, np.int16)
 _PAIRS_OF_SYMBOL = np.arange((SYMBOLS + 1) * EMBEDDING // 2).reshape(SYMBOLS + 1, -1)
 
 
@@ -66,36 +68,44 @@ class WindowNetwork:
 
         Examples are taken in the order of their targets, so each step meets only a few groups.
         """
-        order, result = np.argsort(targets, kind="stable"), np.empty(len(targets))
+        order = np.argsort(targets, kind="stable")
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        values, result = np.empty(len(targets), self.parameters.dtype), np.empty(len(targets))
         for start in range(0, len(order), _SCORED_AT_ONCE):
-            part = order[start : start + _SCORED_AT_ONCE]
-            _, hidden = self._hidden_layer(contexts.take(part, axis=0))
-            logits = self._logits(hidden, _columns_by_group(targets[part]))
-            numerators = logits.take(_cells_of(targets[part]))
-            denominators = np.log(np.exp(logits, out=logits).sum(axis=1))
-            result[part] = (numerators - denominators).sum(axis=0)
+            part = slice(start, start + _SCORED_AT_ONCE)
+            _, hidden = self._hidden_layer(contexts[part])
+            logits = self.to_group @ hidden
+            values[part] = _log_softmax_at(logits, targets[part] // GROUP_SIZE)
+            for group, own in _columns_by_group(targets[part]).items():
+                np.matmul(self.to_member[group], hidden[:, own], out=logits[:, own])
+            values[part] += _log_softmax_at(logits, targets[part] % GROUP_SIZE)
+        result[order] = values
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, by backpropagation."""
         order = np.argsort(targets, kind="stable")
         contexts, targets = contexts.take(order, axis=0), targets[order]
-        groups = _columns_by_group(targets)
+        slopes = WindowNetwork(np.zeros_like(self.parameters))
         inputs, hidden = self._hidden_layer(contexts)
-        errors = self._logits(hidden, groups)
-        np.exp(errors, out=errors)
-        errors *= 1 / errors.sum(axis=1, keepdims=True)
-        errors.reshape(-1)[_cells_of(targets)] -= 1
-        group_error, member_error = errors
-
-        slopes, units = WindowNetwork(np.zeros_like(self.parameters)), hidden[:-1]
-        unit_error, from_member = np.empty_like(units), self.to_member[:, :, :-1].transpose(0, 2, 1)
-        for group, own in groups.items():
-            error = member_error[:, own]
-            np.matmul(error, hidden[:, own].T, out=slopes.to_member[group])
-            np.matmul(from_member[group], error, out=unit_error[:, own])
-        np.matmul(group_error, hidden.T, out=slopes.to_group)
-        unit_error += self.to_group[:, :-1].T @ group_error
+        errors, units = self.to_group @ hidden, hidden[:-1]
+        _into_errors(errors, targets // GROUP_SIZE)
+        np.matmul(errors, hidden.T, out=slopes.to_group)
+        unit_error = self.to_group[:, :-1].T @ errors
+
+        member_share, from_member = np.empty_like(units), self.to_member[:, :, :-1].swapaxes(1, 2)
+        blocks = [
+            (group, hidden[:, own], errors[:, own], member_share[:, own])
+            for group, own in _columns_by_group(targets).items()
+        ]
+        for group, values, logits, _ in blocks:
+            np.matmul(self.to_member[group], values, out=logits)
+        _into_errors(errors, targets % GROUP_SIZE)
+        for group, values, error, share in blocks:
+            np.matmul(error, values.T, out=slopes.to_member[group])
+            np.matmul(from_member[group], error, out=share)
+
+        unit_error += member_share
         unit_error *= np.subtract(1, np.square(units, out=units), out=units)
         np.matmul(unit_error, inputs, out=slopes.to_hidden[:, :-1])
         slopes.to_hidden[:, -1] = unit_error.sum(axis=1)
@@ -112,29 +122,37 @@ class WindowNetwork:
         hidden[-1] = 1
         return inputs, hidden
 
-    def _logits(self, hidden: np.ndarray, groups: dict[int, slice]) -> np.ndarray:
-        """The logits of all groups, and of the members of each example's own group."""
-        logits = np.empty((2, GROUPS, hidden.shape[1]), hidden.dtype)
-        of_groups, of_members = logits
-        np.matmul(self.to_group, hidden, out=of_groups)
-        for group, own in groups.items():
-            np.matmul(self.to_member[group], hidden[:, own], out=of_members[:, own])
-        peaks = logits.max(axis=1, keepdims=True)
-        if np.abs(peaks).max() > _SAFE_LOGIT:
-            logits -= peaks
-        return logits
-
 
 def _columns_by_group(targets: np.ndarray) -> dict[int, slice]:
     """Where each group lies among sorted targets."""
-    bounds = pairwise(np.searchsorted(targets, np.arange(GROUPS + 1) * GROUP_SIZE).tolist())
+    bounds = pairwise(targets.searchsorted(_GROUP_STARTS).tolist())
     return {group: slice(a, b) for group, (a, b) in enumerate(bounds) if a < b}
 
 
-def _cells_of(targets: np.ndarray) -> np.ndarray:
-    """The places of each target's group and member among the flattened logits."""
-    groups, members = np.divmod(targets.astype(np.intp), GROUP_SIZE)
-    return np.array([groups, GROUPS + members]) * len(targets) + np.arange(len(targets))
+def _log_softmax_at(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The log-probability of one row in each column. The logits are overwritten."""
+    _make_safe(logits)
+    numerators = logits.take(_cells_of(rows))
+    return numerators - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def _into_errors(logits: np.ndarray, rows: np.ndarray) -> None:
+    """Turn each column of logits into probabilities, less 1 in its true row."""
+    _make_safe(logits)
+    np.exp(logits, out=logits)
+    logits *= 1 / logits.sum(axis=0)
+    logits.reshape(-1)[_cells_of(rows)] -= 1
+
+
+def _make_safe(logits: np.ndarray) -> None:
+    peaks = logits.max(axis=0)
+    if np.abs(peaks).max() > _SAFE_LOGIT:
+        logits -= peaks
+
+
+def _cells_of(rows: np.ndarray) -> np.ndarray:
+    """The place of one row in each column, among the flattened logits."""
+    return rows.astype(np.intp) * len(rows) + np.arange(len(rows))
 
 
 def _add_to_rows(embeddings: np.ndarray, symbols: np.ndarray, values: np.ndarray) -> None:
